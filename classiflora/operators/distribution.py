@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,7 +22,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def checkpoint_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Checkpoint the rows and evaluate some aggregates over them in the same pass."""
     observation = Observation()
     stored = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
@@ -34,6 +35,15 @@ def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows_stored"]
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a block. Lost partitions are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def with_row_key(rows: DataFrame) -> DataFrame:
     """Tell even equal rows apart by `ROW_KEY`. The checkpoint keeps retries from renumbering them."""
     return checkpoint(rows.withColumn(ROW_KEY, F.monotonically_increasing_id()))

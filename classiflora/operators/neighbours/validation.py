@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classiflora.functions.votes import top_class, vote_shares
-from classiflora.operators.metrics import accuracy, is_correct, with_accuracy
+from classiflora.operators.metrics import accuracy, is_correct, totals, with_accuracy
 from classiflora.operators.neighbours.index import build_index, nearest
 from classiflora.operators.neighbours.scope import Scope
 from classiflora.operators.running import with_preceding
+from classiflora.sources.tables import literal_rows
 
 
 def predict_nearest(
@@ -48,7 +49,7 @@ def learning_curve(training: DataFrame, held_out: DataFrame, order: str, percent
     ranked = with_preceding(training, [], [order, "id"], earlier=("sum", F.lit(1)))
     members = ranked.select("*", F.inline(models)).where(F.col("earlier") < F.col("n_train"))
     scored = predict_nearest(members, held_out.select("*", F.inline(models)), Scope(same="pct"), at_least=1)
-    every_model = training.sparkSession.range(1).select(F.inline(models))
+    every_model = literal_rows(training.sparkSession, sizes, "pct int, n_train long")
     return accuracy(scored, "pct", "n_train", groups=every_model)
 
 
@@ -65,19 +66,13 @@ def feature_ablation(training: DataFrame, held_out: DataFrame, feature_names: Se
     each_variant = F.posexplode(F.array(*variants)).alias("variant", "features")
     examples, queries = (side.select("id", "label", each_variant) for side in (training, held_out))
     scored = predict_nearest(examples, queries, Scope(same="variant"), at_least=1)
-    every_variant = training.sparkSession.range(len(feature_names) + 1).select(F.col("id").cast("int").alias("variant"))
-    dropped = F.get(F.lit(["none", *feature_names]), "variant").alias("dropped")
-    return accuracy(scored, "variant", groups=every_variant).select(dropped, "n", "n_correct", "accuracy")
+    names = ["none", *feature_names]
+    every_variant = literal_rows(training.sparkSession, [(name,) for name in names], "dropped string")
+    return accuracy(scored.withColumn("dropped", F.get(F.lit(names), "variant")), "dropped", groups=every_variant)
 
 
-def holdout_report(training: DataFrame, scored: DataFrame, *by: str) -> DataFrame:
-    """`n_train`, `n`, `n_correct` and `accuracy` for every group that occurs on either side."""
-    sides = scored.select(*by, is_correct().alias("correct")).unionByName(
-        training.select(*by, F.lit(None).cast("boolean").alias("correct"))
-    )
-    counts = sides.groupBy(*by).agg(
-        F.count_if(F.isnull("correct")).alias("n_train"),
-        F.count("correct").alias("n"),
-        F.count_if("correct").alias("n_correct"),
-    )
-    return with_accuracy(counts)
+def holdout_report(training: DataFrame, scored: DataFrame, *by: str, groups: DataFrame | None = None) -> DataFrame:
+    """`n_train`, `n`, `n_correct` and `accuracy` for every group on either side or in `groups`."""
+    correct = F.col("correct")
+    sides = scored.select(*by, is_correct().alias("correct")).union(training.select(*by, F.lit(None)))
+    return with_accuracy(totals(sides, by, groups, n_train=correct.isNull(), n=correct.isNotNull(), n_correct=correct))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classiflora.operators.arrays import positions_by_value
+from classiflora.operators.distribution import cached
 
 _BINS_PER_UNIT = 256
 _MAX_STEPS = 200
@@ -44,14 +45,12 @@ class Sigmoid(NamedTuple):
 
 def fit_sigmoids(margins: DataFrame) -> dict[int, Sigmoid]:
     """Fit each `pair_id` from its rows of `margin`, `label` and `class_a`."""
-    rows = margins.select("pair_id", "margin", (F.col("label") == F.col("class_a")).alias("is_a")).persist()
-    try:
+    is_a = (F.col("label") == F.col("class_a")).alias("is_a")
+    with cached(margins.select("pair_id", "margin", is_a)) as rows:
         sigmoids, histograms = _histograms(rows)
         start = {pair: np.array(sigmoids[pair].or_prior()) for pair in histograms}
         near = _minimise(lambda at: {pair: _binned_terms(*histograms[pair], at[pair]) for pair in at}, start)
         best = _minimise(partial(_exact_terms, rows, sigmoids), {pair: at for pair, (at, _) in near.items()})
-    finally:
-        rows.unpersist()
     for pair, ((slope, offset), loss) in best.items():
         sigmoids[pair] = sigmoids[pair]._replace(slope=float(slope), offset=float(offset), loss=float(loss))
     return sigmoids

@@ -60,6 +60,10 @@ class KernelModel(Model):
         pairs, vectors = (table.where(F.col(self.by) == value).drop(self.by) for table in (self.pairs, self.vectors))
         return KernelModel(pairs, vectors, self.spec, self.calibrated)
 
+    def vote(self, rows: DataFrame) -> DataFrame:
+        """Like `transform`, but without the cost of computing `probability`."""
+        return self._score(rows, calibrated=False)
+
     def pair_margins(self, examples: DataFrame) -> DataFrame:
         """Add `pair_id`, `class_a`, `class_b` and `margin`: one row per pair that holds an example's class.
 
@@ -69,7 +73,7 @@ class KernelModel(Model):
             F.struct(*map(F.lit, pair), F.col("margins")[position]) for position, pair in enumerate(self.pair_list)
         ]
         pairs = F.array(*entries).cast("array<struct<class_a: int, class_b: int, pair_id: long, margin: double>>")
-        scored = self._score(examples, calibrated=False).select(*examples.columns, F.inline(pairs))
+        scored = self.vote(examples).select(*examples.columns, F.inline(pairs))
         return scored.where(F.col("label").isin(F.col("class_a"), F.col("class_b")))
 
     def similar_vectors(self, rows: DataFrame, threshold: float) -> DataFrame:

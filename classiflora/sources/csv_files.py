@@ -20,14 +20,28 @@ from classiflora.session import ship_package
 
 
 def read_csv_folder(
-    spark: SparkSession, folder: str, columns: Sequence[str], partitions: str | None = None
+    spark: SparkSession,
+    folder: str,
+    columns: Sequence[str],
+    partitions: str | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """Read every file under `folder` into `file`, the raw `line` and `columns` as text.
 
-    `partitions` declares the columns of `name=value` subfolders, such as "dataset_id bigint".
+    `partitions` declares the columns of `name=value` subfolders, such as "dataset_id bigint", and
+    `where` is a condition on those columns that selects the subfolders to read.
     """
-    reader = spark.read.schema(", ".join(filter(None, ["value string", partitions])))
-    return bind_file_lines(locate_lines(reader.text(folder, recursiveFileLookup=not partitions)), columns)
+    reader = spark.read.schema(f"value string, {partitions}" if partitions else "value string")
+    text = reader.text(folder, recursiveFileLookup=not partitions)
+    return bind_file_lines(locate_lines(text if where is None else text.where(where)), columns)
+
+
+def list_files(spark: SparkSession, folder: str, partitions: str | None = None) -> DataFrame:
+    """One row of `file` and the partition columns per non-empty file. No file is opened."""
+    described = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.read.format("binaryFile").schema(f"{described}, {partitions}" if partitions else described)
+    files = reader.load(folder, recursiveFileLookup=not partitions)
+    return files.drop("modificationTime", "length", "content").withColumnRenamed("path", "file")
 
 
 def locate_lines(text: DataFrame) -> DataFrame:

@@ -58,3 +58,9 @@ def replace_table(rows: DataFrame, name: str, location: str | None = None) -> Da
     writer = rows.write.option("path", location) if location else rows.write
     writer.saveAsTable(name, format="parquet", mode="overwrite")
     return rows.sparkSession.table(name)
+
+
+def _options(file_format: str) -> dict[str, str]:
+    if file_format not in _OPTIONS:
+        raise ValueError(f"file_format must be one of {FORMATS}, got {file_format!r}.")
+    return _OPTIONS[file_format]

@@ -24,6 +24,10 @@ class DatasetSpec:
         if len(self.display_names) != len(self.classes):
             raise ValueError("Every class needs exactly one display name.")
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (*self.features, self.label)
+
     @property
     def request_fields(self) -> tuple[str, ...]:
         """The features as JSON requests spell them: `sepal_length` is `sepalLength`."""

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classiflora.functions.messages import accuracy_reply
+from classiflora.functions.numbers import count_percent
 from classiflora.jobs.uploads import quarantine_records
-from classiflora.operators.distribution import cached, checkpoint
+from classiflora.operators.distribution import cached, checkpoint, checkpoint_measured, spread
 from classiflora.operators.features import is_ok, label_rows, label_text_records
-from classiflora.operators.metrics import accuracy
+from classiflora.operators.metrics import accuracy, is_correct
 from classiflora.operators.neighbours.classifier import KNNClassifier, KNNModel
 from classiflora.operators.neighbours.validation import holdout_report
 from classiflora.operators.requests import decode_train_requests
@@ -64,23 +65,30 @@ def evaluate_uploads(spark: SparkSession, folder: str, spec: DatasetSpec = FLOWE
 
 
 def train_on_request(
-    body: str, labelled: DataFrame, model_path: str, reply_dest: str, spec: DatasetSpec = FLOWERS
+    body: str,
+    labelled: DataFrame,
+    model_path: str,
+    reply_dest: str,
+    spec: DatasetSpec = FLOWERS,
+    probability: bool = False,
 ) -> DataFrame:
     """Fit the kernel classifier with the penalty that a request such as `{"C": 2}` asks for.
 
     Invalid rows of `labelled` are left out. Writes the reply `{"accuracy": ...}`, and returns the
-    examples with `penalty`, the reloaded model's `prediction`, and that `accuracy`.
+    examples with `penalty`, the reloaded model's `prediction`, and that `accuracy`. A model that is
+    to answer prediction requests needs `probability`.
     """
     spark = labelled.sparkSession
     request = decode_train_requests(literal_rows(spark, [(body,)], "body string")).first()
     if request.penalty is None:
         raise ValueError(f"The training request {body!r} is invalid: {request.status}.")
     examples = label_rows(labelled, spec, "drop").drop(*spec.columns, "status")
-    model = ModelStore(spark, model_path).save_and_reload(
-        KernelSVC(spec, request.penalty).fit(examples), penalty=request.penalty
+    fitted = KernelSVC(spec, request.penalty, probability=probability).fit(examples)
+    model = ModelStore(spark, model_path).save_and_reload(fitted, penalty=request.penalty)
+    scored, measured = checkpoint_measured(
+        model.vote(spread(examples)).drop("margins"), percent=count_percent(F.count_if(is_correct()), F.count("*"))
     )
-    scored = checkpoint(model.transform(examples).drop("margins"))
-    percent = accuracy(scored).first().accuracy
+    percent = measured["percent"]
     write_records(literal_rows(spark, [(percent,)], "accuracy double"), reply_dest)
     return scored.withColumns({"penalty": F.lit(request.penalty), "accuracy": F.lit(percent)})
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,7 @@ from classiflora.session import broadcast_bytes, scratch_root, ship_package
 
 ROW_KEY = "_row"
 _MAX_TASKS = 100_000
+_SMALL_BYTES_PER_CORE = 8 << 20
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -50,12 +51,13 @@ def with_row_key(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle a scan only if it has fewer partitions than there are cores.
+    """Shuffle a small input over all cores, ahead of costly per-row work.
 
-    Call it on a scan, ahead of costly per-row work. Large inputs and streams pass through.
+    A small Parquet file has few row groups, and so is read by few tasks. Inputs that Spark
+    estimates to be large, and streams, pass through.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    if rows.isStreaming or _estimated_bytes(rows) > cores * _SMALL_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores, *keys)
 
@@ -68,6 +70,15 @@ def task_count(spark: SparkSession, parts: int) -> int:
     return min(max(parts, spark.sparkContext.defaultParallelism), _MAX_TASKS)
 
 
+def group_in_tasks(rows: DataFrame, tasks: int, slot: Column, *keys: str) -> GroupedData:
+    """Group by `keys`, dealing the groups out to `tasks` partitions by their number `slot`.
+
+    Hashing a few heavy groups would give some tasks several of them and leave others idle.
+    """
+    dealt = rows.withColumn("_task", F.pmod(slot, F.lit(tasks)).cast("int"))
+    return dealt.repartitionById(tasks, "_task").groupBy("_task", *keys)
+
+
 def broadcast_if_small(side: DataFrame, row_bytes: int, count: int | None = None) -> DataFrame:
     """Mark a join side for broadcast if its counted size allows; otherwise leave it to be shuffled."""
     count = side.count() if count is None else count
@@ -105,10 +116,14 @@ def cogroup_salted(
     salts = broadcast_if_small(salts, row_bytes=32, count=totals["keys"])
     tasks = task_count(spark, totals["parts"] or 0)
 
-    def grouped(side: DataFrame, salt: Column):
+    def grouped(side: DataFrame, salt: Column) -> GroupedData:
         salted = side.join(salts, key).withColumn("_salt", salt).drop("_salts")
-        return salted.repartition(tasks, key, "_salt").groupBy(key, "_salt")
+        return group_in_tasks(salted, tasks, F.pmod(key, F.lit(tasks)) + F.col("_salt"), key, "_salt")
 
     own = grouped(rows, F.pmod(F.xxhash64(ROW_KEY), F.col("_salts")))
     copies = grouped(shared, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1)))
     return own.cogroup(copies).applyInArrow(function, schema)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -35,7 +35,7 @@ class CellMap:
     def __init__(self, tree: SplitTree, cells: Bounds, width: int, block_rows: int):
         tree.set_bounds(cells)
         self._tree, self._width = tree, width
-        self._shards = np.ones(tree.node_count, np.int64)
+        self._shards = np.zeros(tree.node_count, np.int64)
         self._shards[cells.leaf] = np.ceil(cells.size / (1.5 * block_rows))
         self._first_block = np.cumsum(self._shards) - self._shards
 

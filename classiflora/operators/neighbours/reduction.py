@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classiflora.operators.arrays import squared_distances, tiles, to_matrix
-from classiflora.operators.distribution import checkpoint, checkpoint_counted, spread, task_count
+from classiflora.operators.distribution import checkpoint, checkpoint_counted, group_in_tasks, spread, task_count
 from classiflora.operators.neighbours.cells import divide
 from classiflora.operators.neighbours.index import build_index, nearest
 from classiflora.operators.neighbours.scope import Scope
@@ -65,15 +65,17 @@ def count_changed_predictions(points: DataFrame, prototypes: DataFrame) -> int:
 
 
 def _cover_blocks(points: DataFrame, count: int, width: int) -> DataFrame:
+    unchanged = points.drop("leeway").columns
+
     def cover(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
         matrix = to_matrix(block["features"], width)
         chosen, leeway = _greedy_cover(matrix, block["label"].to_numpy(), block["leeway"].to_numpy())
-        return block.drop_columns(["_block", "leeway"]).take(chosen).append_column("leeway", pa.array(leeway))
+        return block.select(unchanged).take(chosen).append_column("leeway", pa.array(leeway))
 
     blocks, _ = divide(points, count, width, _COVER_BLOCK_ROWS)
     tasks = task_count(points.sparkSession, count // (64 * _COVER_BLOCK_ROWS))
-    return blocks.repartition(tasks, "_block").groupBy("_block").applyInArrow(cover, points.schema.toNullable())
+    return group_in_tasks(blocks, tasks, F.col("_block"), "_block").applyInArrow(cover, points.schema.toNullable())
 
 
 def _greedy_cover(points: np.ndarray, labels: np.ndarray, leeway: np.ndarray) -> tuple[list, list]:

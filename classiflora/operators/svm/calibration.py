@@ -12,7 +12,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classiflora.operators.arrays import positions_by_value
@@ -20,7 +20,9 @@ from classiflora.operators.distribution import cached
 
 _BINS_PER_UNIT = 256
 _MAX_STEPS = 200
-_NEGLIGIBLE_GAIN = 1e-13
+_ROUNDING_NOISE = 1e-12
+# Newton steps square the error, so a step that gains this share of the loss ends within about 1e-10.
+_FINAL_GAIN = 1e-10
 
 
 class Sigmoid(NamedTuple):
@@ -43,28 +45,34 @@ class Sigmoid(NamedTuple):
         return self.slope, self.offset
 
 
+def estimate_sigmoids(margins: DataFrame) -> dict[int, Sigmoid]:
+    """Fit each `pair_id` from rows of `margin`, `label` and `class_a`, to about five digits, in one pass."""
+    sigmoids, histograms = _histograms(margins)
+
+    def evaluate(at: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+        return {pair: _binned_terms(*histograms[pair], at[pair]) for pair in at}
+
+    return sigmoids | _minimise(evaluate, {pair: sigmoids[pair] for pair in histograms})
+
+
 def fit_sigmoids(margins: DataFrame) -> dict[int, Sigmoid]:
-    """Fit each `pair_id` from its rows of `margin`, `label` and `class_a`."""
-    is_a = (F.col("label") == F.col("class_a")).alias("is_a")
-    with cached(margins.select("pair_id", "margin", is_a)) as rows:
-        sigmoids, histograms = _histograms(rows)
-        start = {pair: np.array(sigmoids[pair].or_prior()) for pair in histograms}
-        near = _minimise(lambda at: {pair: _binned_terms(*histograms[pair], at[pair]) for pair in at}, start)
-        best = _minimise(partial(_exact_terms, rows, sigmoids), {pair: at for pair, (at, _) in near.items()})
-    for pair, ((slope, offset), loss) in best.items():
-        sigmoids[pair] = sigmoids[pair]._replace(slope=float(slope), offset=float(offset), loss=float(loss))
-    return sigmoids
+    """Like `estimate_sigmoids`, but continued on all rows to the exact optimum."""
+    with cached(margins.select("pair_id", "margin", "label", "class_a")) as rows:
+        sigmoids = estimate_sigmoids(rows)
+        fitted = {pair: sigmoid for pair, sigmoid in sigmoids.items() if sigmoid.slope is not None}
+        return sigmoids | _minimise(partial(_exact_terms, rows, sigmoids), fitted)
 
 
 def _histograms(rows: DataFrame) -> tuple[dict[int, Sigmoid], dict[int, tuple]]:
     """Every pair's class sizes, and the mean margin, target and size of each bin of those that vary."""
-    bins = rows.groupBy("pair_id", "is_a", F.floor(F.asinh("margin") * _BINS_PER_UNIT).alias("bin")).agg(
-        F.count("*").alias("n"), F.avg("margin").alias("mean"), F.min("margin").alias("low"), F.max("margin").alias("high")
-    )
+    bin_number = F.floor(F.asinh("margin") * _BINS_PER_UNIT).alias("bin")
+    summaries = {"n": F.count, "mean": F.avg, "low": F.min, "high": F.max}
+    grouped = rows.groupBy("pair_id", _is_class_a().alias("is_a"), bin_number)
+    bins = grouped.agg(*(summary("margin").alias(name) for name, summary in summaries.items()))
     table = bins.toArrow().sort_by([("bin", "ascending"), ("is_a", "ascending")])
     sigmoids, histograms = {}, {}
     for pair, own in positions_by_value(table["pair_id"].to_numpy()):
-        is_a, n, mean, low, high = (table[name].to_numpy()[own] for name in ("is_a", "n", "mean", "low", "high"))
+        is_a, n, mean, low, high = (table[name].to_numpy()[own] for name in ("is_a", *summaries))
         sigmoid = sigmoids[pair] = Sigmoid(int(n[is_a].sum()), int(n[~is_a].sum()))
         if sigmoid.n_a and sigmoid.n_b and low.min() < high.max():
             histograms[pair] = mean, np.where(is_a, *sigmoid.targets()), n
@@ -85,7 +93,7 @@ def _exact_terms(rows: DataFrame, sigmoids: dict[int, Sigmoid], at: dict[int, np
     values = np.array([[*at[pair], *sigmoids[pair].targets()] for pair in at])
     position = (F.array_position(F.lit(np.array(list(at), np.int64)), F.col("pair_id")) - 1).cast("int")
     slope, offset, target_a, target_b = (F.get(F.lit(column), position) for column in values.T)
-    margin, target = F.col("margin"), F.when(F.col("is_a"), target_a).otherwise(target_b)
+    margin, target = F.col("margin"), F.when(_is_class_a(), target_a).otherwise(target_b)
     exponent = slope * margin + offset
     softplus = F.greatest(exponent, F.lit(0.0)) + F.log1p(F.exp(-F.abs(exponent)))
     error, bend = target - F.exp(-softplus), F.exp(exponent - 2 * softplus)
@@ -94,19 +102,24 @@ def _exact_terms(rows: DataFrame, sigmoids: dict[int, Sigmoid], at: dict[int, np
     return {row.pair_id: np.array(row.terms) for row in means.collect()}
 
 
-def _minimise(evaluate: Callable[[dict], dict], trials: dict[int, np.ndarray]) -> dict[int, tuple]:
-    """Damped Newton steps for all pairs in lockstep; returns each pair's parameters and loss."""
-    best, trials = {}, dict(trials)
+def _is_class_a() -> Column:
+    return F.col("label") == F.col("class_a")
+
+
+def _minimise(evaluate: Callable[[dict], dict], starts: dict[int, Sigmoid]) -> dict[int, Sigmoid]:
+    """Take Newton steps for all pairs in lockstep, halving any step that makes the loss worse."""
+    trials = {pair: np.array(sigmoid.or_prior()) for pair, sigmoid in starts.items()}
+    accepted, fitted = {}, {}
     for _ in range(_MAX_STEPS):
         if not trials:
-            return best
+            return fitted
         for pair, (loss, *gradient, aa, ab, bb) in evaluate(trials).items():
-            if pair in best and loss > best[pair][1] + _NEGLIGIBLE_GAIN:
-                trials[pair] = (trials[pair] + best[pair][0]) / 2
+            if pair in accepted and loss > accepted[pair][1] + _ROUNDING_NOISE:
+                trials[pair] = (trials[pair] + accepted[pair][0]) / 2
                 continue
             change = np.linalg.lstsq([[aa, ab], [ab, bb]], gradient, rcond=None)[0]
-            best[pair], gain = (trials[pair], loss), change @ gradient / 2
-            trials[pair] = trials[pair] - change
-            if gain < _NEGLIGIBLE_GAIN * loss:
-                best[pair] = trials.pop(pair), loss - gain
+            accepted[pair], trials[pair] = (trials[pair], loss), trials[pair] - change
+            if (gain := change @ gradient / 2) < _FINAL_GAIN * loss:
+                slope, offset = trials.pop(pair).tolist()
+                fitted[pair] = starts[pair]._replace(slope=slope, offset=offset, loss=float(loss - gain))
     raise RuntimeError(f"The sigmoids of pairs {sorted(trials)} did not converge.")

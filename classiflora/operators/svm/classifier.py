@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -11,11 +10,12 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classiflora.operators.distribution import spread
 from classiflora.operators.records import number_records
-from classiflora.operators.svm.calibration import fit_sigmoids
+from classiflora.operators.svm.calibration import estimate_sigmoids
 from classiflora.operators.svm.model import KernelModel
-from classiflora.operators.svm.pair_fit import Setting
-from classiflora.operators.svm.training import FitOptions, fit_pairs, fold_of
+from classiflora.operators.svm.pair_fit import FitOptions, Setting
+from classiflora.operators.svm.training import fit_pairs, fold_of
 from classiflora.spec import DatasetSpec
 
 CALIBRATION_FOLDS = 5
@@ -53,25 +53,26 @@ class KernelSVC(Estimator):
         examples = _training_rows(dataset, self.by)
         gamma = resolve_gamma(self.getOrDefault(self.gamma), examples, len(self.spec.features))
         settings = [Setting(self.getOrDefault(self.penalty), gamma)]
-        fits = _fit_settings(examples, self.spec, settings, self.options)
+        fits = fit_pairs(examples, self.spec, settings, self.options)
         model = _as_model(fits.withColumn("variant", F.lit(0)), self.spec, self.by, F.col("group"))
         return self._calibrate(model, fits, examples) if self.probability else model
 
     def _calibrate(self, model: KernelModel, fits: DataFrame, examples: DataFrame) -> KernelModel:
         variants = fits.withColumn("variant", F.explode(F.sequence(F.lit(1), F.lit(self.options.folds))))
         without_fold = _as_model(variants, self.spec, "fold", F.col("variant") - 1)
-        sigmoids = fit_sigmoids(without_fold.pair_margins(examples.withColumn("fold", fold_of(self.options))))
+        folded = spread(examples).withColumn("fold", fold_of(self.options))
+        sigmoids = estimate_sigmoids(without_fold.pair_margins(folded))
         entries = (F.lit(item) for pair, sigmoid in sigmoids.items() for item in (pair, list(sigmoid.or_prior())))
         fitted = F.create_map(*entries)[F.col("pair_id").cast("int")]
-        pairs = model.pairs.withColumns({"sigmoid_a": fitted[0], "sigmoid_b": fitted[1]})
-        return KernelModel(pairs, model.vectors, self.spec, calibrated=True)
+        terms = model.terms.withColumns({"sigmoid_a": fitted[0], "sigmoid_b": fitted[1]})
+        return KernelModel(terms, self.spec, calibrated=True)
 
 
 def fit_each_setting(
     examples: DataFrame, spec: DatasetSpec, settings: Sequence[Setting], options: FitOptions = FitOptions()
 ) -> KernelModel:
     """Fit all settings in the same passes. The model is grouped by `setting`, their position."""
-    fits = _fit_settings(_training_rows(examples, None), spec, settings, options)
+    fits = fit_pairs(_training_rows(examples, None), spec, settings, options)
     return _as_model(fits.withColumn("variant", F.lit(0)), spec, "setting", F.col("setting"))
 
 
@@ -93,21 +94,18 @@ def _training_rows(dataset: DataFrame, by: str | None) -> DataFrame:
     return number_records(dataset.select(*columns).dropna())
 
 
-def _fit_settings(examples: DataFrame, spec: DatasetSpec, settings: Sequence[Setting], options: FitOptions) -> DataFrame:
-    if not all(0 < value < math.inf for setting in settings for value in setting):
-        raise ValueError(f"The penalty and gamma must be finite and positive, got {settings}.")
-    gammas = F.lit([float(setting.gamma) for setting in settings])
-    return fit_pairs(examples, len(spec.features), settings, options).withColumn("gamma", F.get(gammas, "setting"))
-
-
 def _as_model(fits: DataFrame, spec: DatasetSpec, by: str | None, group: Column) -> KernelModel:
     """The uncalibrated model made of each fit's `variant`, with `group` stored under the name `by`."""
-    pair_id = (F.col("class_a") * len(spec.classes) + F.col("class_b")).cast("long").alias("pair_id")
-    keys = [group.alias(by), pair_id] if by else [pair_id]
-    intercept = F.coalesce(F.get("intercepts", "variant"), F.lit(0.0)).alias("intercept")
-    no_sigmoid = (F.lit(None).cast("double").alias(name) for name in ("sigmoid_a", "sigmoid_b"))
-    pairs = fits.select(*keys, "class_a", "class_b", "gamma", intercept, *no_sigmoid)
-    weighted = F.arrays_zip(F.get("weights", "variant").alias("weight"), F.col("vectors").alias("vector"))
-    entries = fits.select("*", F.posexplode(weighted).alias("position", "entry"))
-    vectors = entries.select(*keys, F.col("position").cast("long").alias("vector_id"), "entry.*")
-    return KernelModel(pairs, vectors, spec, calibrated=False, by=by)
+    terms = fits.select("*", F.posexplode_outer("vectors").alias("position", "vector")).select(
+        *([group.alias(by)] if by else []),
+        (F.col("class_a") * len(spec.classes) + F.col("class_b")).cast("long").alias("pair_id"),
+        "class_a",
+        "class_b",
+        "gamma",
+        F.coalesce(F.get("intercepts", "variant"), F.lit(0.0)).alias("intercept"),
+        *(F.lit(None).cast("double").alias(name) for name in ("sigmoid_a", "sigmoid_b")),
+        F.col("position").cast("long").alias("vector_id"),
+        F.get(F.get("weights", "variant"), "position").alias("weight"),
+        "vector",
+    )
+    return KernelModel(terms, spec, calibrated=False, by=by)

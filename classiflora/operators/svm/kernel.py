@@ -9,23 +9,28 @@ import numpy as np
 from classiflora.operators.arrays import squared_distances, tiles
 
 _NARROW_WIDTH = 8
-_LARGEST_SAFE_EXPONENT = 1e4
+_LARGEST_SAFE_EXPONENT = 1e5
+# Smaller kernel values would lead to subnormal products, which processors handle very slowly.
+_SMALLEST_EXPONENT = -100.0
 _NEGLIGIBLE_RESIDUAL = 1e-5
 
 
-def rbf(points: np.ndarray, basis: np.ndarray, gamma: float) -> np.ndarray:
+def rbf(points: np.ndarray, basis: np.ndarray, gamma: float, quick: bool = False) -> np.ndarray:
     """The kernel between each point (rows) and each basis vector (columns).
 
-    Wide rows use a matrix product, unless they lie so far apart that it would lose precision.
+    Wide rows, and any rows if `quick`, use one matrix product, which is right to about 1e-10. Rows
+    that lie too far apart for that precision are always summed feature by feature.
     """
-    if points.shape[1] > _NARROW_WIDTH and len(basis):
-        with np.errstate(over="ignore", invalid="ignore"):
-            left, right = points - basis[0], basis - basis[0]
-            norms = np.square(left).sum(axis=1)[:, None] + np.square(right).sum(axis=1)
-        if norms.max(initial=0) < _LARGEST_SAFE_EXPONENT / gamma:
-            return np.exp(-gamma * np.maximum(norms - 2 * left @ right.T, 0))
-    with np.errstate(over="ignore"):
-        return np.exp(-gamma * squared_distances(points[:, None], np.asfortranarray(basis)))
+    with np.errstate(over="ignore", invalid="ignore"):
+        if len(basis) and (quick or points.shape[1] > _NARROW_WIDTH):
+            left, right = ((side - basis[0]) * np.sqrt(gamma) for side in (points, basis))
+            left_norms, right_norms = (np.einsum("ij,ij->i", side, side) for side in (left, right))
+            if left_norms.max(initial=0) + right_norms.max() < _LARGEST_SAFE_EXPONENT:
+                left = np.column_stack([left, left_norms, np.ones(len(left))])
+                exponents = left @ np.vstack([2 * right.T, -np.ones(len(right)), -right_norms])
+                return np.exp(exponents.clip(_SMALLEST_EXPONENT, 0, out=exponents), out=exponents)
+        exponents = squared_distances(points[:, None], np.asfortranarray(basis))
+        return np.exp(np.multiply(exponents, -gamma, out=exponents), out=exponents)
 
 
 class Landmarks(NamedTuple):
@@ -38,7 +43,7 @@ class Landmarks(NamedTuple):
     def map(self, points: np.ndarray) -> np.ndarray:
         mapped = np.empty((len(points), self.projection.shape[1]))
         for tile in tiles(len(points), len(self.points)):
-            mapped[tile] = rbf(points[tile], self.points, self.gamma) @ self.projection
+            mapped[tile] = rbf(points[tile], self.points, self.gamma, quick=True) @ self.projection
         return mapped
 
 
@@ -54,7 +59,7 @@ def choose_landmarks(points: np.ndarray, gamma: float, count: int, seed: int) ->
         mass, rank = residual.cumsum(), len(pivots)
         pivot = int(mass.searchsorted(random.random() * mass[-1], side="right"))
         with np.errstate(over="ignore"):
-            column = np.exp(-gamma * squared_distances(by_feature, points[pivot]))
+            column = np.exp(np.maximum(-gamma * squared_distances(by_feature, points[pivot]), _SMALLEST_EXPONENT))
         column -= factor[:rank, pivot] @ factor[:rank]
         factor[rank] = column / np.sqrt(column[pivot])
         residual -= np.square(factor[rank])

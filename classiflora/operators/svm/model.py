@@ -1,10 +1,11 @@
-"""A fitted kernel classifier, held as two tables."""
+"""A fitted kernel classifier, held as a table."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import cached_property, partial
 from itertools import combinations
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -20,72 +21,75 @@ from classiflora.sources.versions import Version
 from classiflora.spec import DatasetSpec
 
 
+class ClassPair(NamedTuple):
+    class_a: int
+    class_b: int
+    pair_id: int
+
+
 class KernelModel(Model):
     """One machine per class pair; with `by`, a separate set of them for each value of that column.
 
-    `pairs` holds `pair_id`, `class_a`, `class_b`, `gamma`, `intercept`, `sigmoid_a` and `sigmoid_b`.
-    `vectors` holds `pair_id`, `vector_id`, `weight` and `vector`.
+    `terms` has a row per basis vector: its `vector_id`, `weight` and `vector`, and its machine's
+    `pair_id`, `class_a`, `class_b`, `gamma`, `intercept`, `sigmoid_a` and `sigmoid_b`. A machine
+    without vectors has one row in which the first three are null.
 
-    `transform` adds `margins`, in the order of the class pairs, and `prediction`, the winner of
-    their vote with ties going to the lowest code. A calibrated model also adds `probability`, whose
-    largest entry can differ from the vote. Rows without features or a model get nulls.
+    `transform` adds `margins`, in the order of `pairs`, and `prediction`, the winner of their vote
+    with ties going to the lowest code. A calibrated model also adds `probability`, whose largest
+    entry can differ from the vote. Rows without features or without a model get nulls.
     """
 
     kind = "kernel_machines"
 
-    def __init__(
-        self, pairs: DataFrame, vectors: DataFrame, spec: DatasetSpec, calibrated: bool, by: str | None = None
-    ):
+    def __init__(self, terms: DataFrame, spec: DatasetSpec, calibrated: bool, by: str | None = None):
         super().__init__()
-        self.pairs, self.vectors, self.spec, self.calibrated, self.by = pairs, vectors, spec, calibrated, by
+        self.terms, self.spec, self.calibrated, self.by = terms, spec, calibrated, by
 
     @classmethod
     def from_tables(cls, class_pairs: DataFrame, support_vectors: DataFrame, spec: DatasetSpec) -> KernelModel:
         """Adopt a calibrated model from elsewhere, whose vectors have one column per feature."""
-        vector = F.array(*spec.features).alias("vector")
-        model = cls(class_pairs, support_vectors.select("pair_id", "vector_id", "weight", vector), spec, True)
-        found = [(pair.class_a, pair.class_b) for pair in model.pair_list]
+        vectors = support_vectors.select("pair_id", "vector_id", "weight", F.array(*spec.features).alias("vector"))
+        model = cls(class_pairs.join(vectors, "pair_id", "left"), spec, calibrated=True)
+        found = [pair[:2] for pair in model.pairs]
         if found != list(combinations(range(len(spec.classes)), 2)):
             raise ValueError(f"The model must hold each pair of {len(spec.classes)} classes once, not {found}.")
         return model
 
-    @cached_property
-    def pair_list(self) -> list:
-        """The distinct rows of `class_a`, `class_b` and `pair_id`, in the order of `margins`."""
-        pairs = self.pairs.select("class_a", "class_b", "pair_id")
-        return sorted((pairs.distinct() if self.by else pairs).take(len(self.spec.classes) ** 2 + 1))
+    @property
+    def pairs(self) -> list[ClassPair]:
+        """The distinct class pairs, in the order of `margins`."""
+        names = list(ClassPair._fields)
+        terms = self.terms.select(names).distinct().toArrow() if self._local_terms is None else self._local_terms
+        return sorted(ClassPair(**pair) for pair in terms.group_by(names).aggregate([]).to_pylist())
 
     def for_group(self, value: int) -> KernelModel:
         """One group's model on its own."""
-        pairs, vectors = (table.where(F.col(self.by) == value).drop(self.by) for table in (self.pairs, self.vectors))
-        return KernelModel(pairs, vectors, self.spec, self.calibrated)
+        return KernelModel(self.terms.where(F.col(self.by) == value).drop(self.by), self.spec, self.calibrated)
 
     def vote(self, rows: DataFrame) -> DataFrame:
         """Like `transform`, but without the cost of computing `probability`."""
         return self._score(rows, calibrated=False)
 
     def pair_margins(self, examples: DataFrame) -> DataFrame:
-        """Add `pair_id`, `class_a`, `class_b` and `margin`: one row per pair that holds an example's class.
+        """Add `class_a`, `class_b`, `pair_id` and `margin`: a row for each pair that holds an example's class.
 
         All groups must have the same classes.
         """
-        entries = [
-            F.struct(*map(F.lit, pair), F.col("margins")[position]) for position, pair in enumerate(self.pair_list)
-        ]
+        entries = (F.struct(*map(F.lit, pair), F.col("margins")[position]) for position, pair in enumerate(self.pairs))
         pairs = F.array(*entries).cast("array<struct<class_a: int, class_b: int, pair_id: long, margin: double>>")
         scored = self.vote(examples).select(*examples.columns, F.inline(pairs))
-        return scored.where(F.col("label").isin(F.col("class_a"), F.col("class_b")))
+        return scored.where("label IN (class_a, class_b)")
 
     def similar_vectors(self, rows: DataFrame, threshold: float) -> DataFrame:
-        """Add `vector_id` and `similarity`: one row per vector whose kernel value reaches `threshold`."""
+        """Add `vector_id` and `similarity`: a row for each vector whose kernel value reaches `threshold`."""
         function = partial(strong_similarities, threshold=threshold)
         found = self._apply(rows, function, "array<struct<vector_id: long, similarity: double>>")
         return found.select(*rows.columns, F.inline("_result"))
 
     def tables(self) -> dict[str, DataFrame]:
         # Sorted files let Parquet statistics skip the other groups when one group is loaded.
-        tables = {"pairs": self.pairs, "vectors": self.vectors}
-        return {name: table.orderBy(self.by) if self.by else table.hint("rebalance") for name, table in tables.items()}
+        groups = [self.by] if self.by else []
+        return {"terms": self.terms.hint("rebalance", *groups).sortWithinPartitions(*groups, "pair_id")}
 
     def parameters(self) -> dict:
         return {"spec": self.spec.to_dict(), "calibrated": self.calibrated, "by": self.by}
@@ -93,26 +97,26 @@ class KernelModel(Model):
     @classmethod
     def restore(cls, version: Version, parameters: dict) -> KernelModel:
         spec = DatasetSpec.from_dict(parameters["spec"])
-        return cls(version.read("pairs"), version.read("vectors"), spec, parameters["calibrated"], parameters["by"])
+        return cls(version.read("terms"), spec, parameters["calibrated"], parameters["by"])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self._score(dataset, self.calibrated)
 
     def _score(self, rows: DataFrame, calibrated: bool) -> DataFrame:
-        fields = "margins: array<double>, prediction: int" + ", probability: array<double>" * calibrated
+        fields = "margins: array<double>, prediction: int" + (", probability: array<double>" if calibrated else "")
         function = partial(score, class_count=len(self.spec.classes), calibrated=calibrated)
         rows = rows.drop("margins", "prediction", "probability")
         return self._apply(rows, function, f"struct<{fields}>").select(*rows.columns, "_result.*")
 
     def _apply(self, rows: DataFrame, function: Callable, result_type: str) -> DataFrame:
         """Add `_result`. A small model goes to the rows; otherwise both are shuffled by group."""
-        width, shared = len(self.spec.features), self._broadcast_machines
-        if shared is None:
+        if self._local_terms is None:
             return self._apply_shuffled(rows, function, result_type)
+        width, machines = len(self.spec.features), self._broadcast_machines
 
         @F.arrow_udf(result_type)
         def apply(features: pa.Array, group: pa.Array) -> pa.Array:
-            return apply_by_group(shared.value, features, group, width, function)
+            return apply_by_group(machines.value, features, group, width, function)
 
         # The flag only stops Catalyst from repeating the work inside filters on its result.
         return rows.withColumn("_result", apply.asNondeterministic()("features", self._group()))
@@ -120,29 +124,29 @@ class KernelModel(Model):
     def _apply_shuffled(self, rows: DataFrame, function: Callable, result_type: str) -> DataFrame:
         width, columns = len(self.spec.features), rows.columns
 
-        def apply(own: pa.Table, parts: pa.Table) -> pa.Table:
+        def apply(own: pa.Table, terms: pa.Table) -> pa.Table:
             features, group = single_chunk(own["features"]), single_chunk(own["_group"])
-            result = apply_by_group(read_machines(parts, width), features, group, width, function)
+            result = apply_by_group(read_machines(terms, width), features, group, width, function)
             return own.select(columns).append_column("_result", result)
 
-        keyed = with_row_key(rows.withColumn("_group", self._group()))
+        keyed, terms = (side.withColumn("_group", self._group()) for side in (with_row_key(rows), self.terms))
         rows_per_task = task_bytes(rows.sparkSession) // (8 * (width + 4)) + 1
         schema = f"{rows.schema.toDDL()}, _result {result_type}"
-        scored = cogroup_salted(keyed, self._parts(), "_group", rows_per_task, apply, schema)
+        scored = cogroup_salted(keyed, terms, "_group", rows_per_task, apply, schema)
         return scored.unionByName(keyed.where(F.isnull("_group")).select(columns), allowMissingColumns=True)
 
     @cached_property
-    def _broadcast_machines(self) -> Broadcast | None:
-        spark, parts, width = self.pairs.sparkSession, self._parts(), len(self.spec.features)
+    def _local_terms(self) -> pa.Table | None:
+        """The terms, unless there are too many to broadcast."""
+        limit = broadcast_bytes(self.terms.sparkSession) // (8 * (len(self.spec.features) + 10))
+        terms = self.terms.withColumn("_group", self._group()).limit(limit + 1).toArrow()
+        return terms if len(terms) <= limit else None
+
+    @cached_property
+    def _broadcast_machines(self) -> Broadcast:
+        spark = self.terms.sparkSession
         ship_package(spark)
-        rows = self.pairs.select("pair_id").union(self.vectors.select("pair_id")).count()
-        if rows * 8 * (width + 10) > broadcast_bytes(spark):
-            return None
-        return spark.sparkContext.broadcast(read_machines(parts.toArrow(), width))
-
-    def _parts(self) -> DataFrame:
-        keys = [*filter(None, [self.by]), "pair_id"]
-        return self.pairs.join(self.vectors, keys, "left").withColumn("_group", self._group())
+        return spark.sparkContext.broadcast(read_machines(self._local_terms, len(self.spec.features)))
 
     def _group(self) -> Column:
         return (F.col(self.by) if self.by else F.lit(0)).cast("long")

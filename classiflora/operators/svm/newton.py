@@ -12,12 +12,16 @@ Weights have one column per variant of the machine; variants differ in the rows
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 
+from classiflora.operators.arrays import tiles
+
 _WIDTH_FACTOR = 0.3
 _DUAL_STEP = 0.95
+_WARM_DUAL = 0.9
 _INTERCEPT_RIDGE = 1e-9
 
 
@@ -43,7 +47,10 @@ class Sums:
 
 def signed_rows(mapped: np.ndarray, signs: np.ndarray | int) -> np.ndarray:
     """Mapped rows with a 1 for the intercept, each times its sign."""
-    return np.column_stack([mapped, np.ones(len(mapped))]) * np.reshape(signs, (-1, 1))
+    rows = np.empty((len(mapped), mapped.shape[1] + 1))
+    rows[:, -1] = signs
+    np.multiply(mapped, rows[:, -1:].copy(), out=rows[:, :-1])
+    return rows
 
 
 class Hinges:
@@ -52,7 +59,8 @@ class Hinges:
     def __init__(self, rows: np.ndarray, counts: np.ndarray, start: Iterate):
         self._rows, self._counts, self._width = rows, counts, start.width
         self._shortfall = 1 - rows @ start.weights
-        self._dual = self._shortfall / self._radius() * start.weights.any()
+        # Dual variables lie between -1 and 1. Starting well inside lets the first steps be long.
+        self._dual = self._shortfall / self._radius() * (_WARM_DUAL if start.weights.any() else 0)
 
     def move(self, to: Iterate) -> None:
         shortfall, radius = 1 - self._rows @ to.weights, self._radius()
@@ -63,10 +71,14 @@ class Hinges:
 
     def sums(self) -> Sums:
         radius = self._radius()
-        scaled = (self._rows * scale[:, None] for scale in np.sqrt(self._counts * self._bend(radius) / 2).T)
+        scales, size = np.sqrt(self._counts * self._bend(radius) / 2), self._rows.shape[1]
+        curvature = np.zeros((scales.shape[1], size, size))
+        for tile, variant in product(tiles(*self._rows.shape), range(len(curvature))):
+            scaled = self._rows[tile] * scales[tile, variant, None]
+            curvature[variant] += scaled.T @ scaled
         return Sums(
             pull=self._rows.T @ (self._counts * (1 + self._shortfall / radius) / 2),
-            curvature=np.array([rows.T @ rows for rows in scaled]),
+            curvature=curvature,
             hinge=np.vdot(self._counts, np.maximum(self._shortfall, 0)),
             rounding=np.vdot(self._counts, radius - np.abs(self._shortfall)) / 2,
         )

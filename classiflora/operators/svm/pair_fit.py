@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -11,8 +11,9 @@ import numpy as np
 from classiflora.operators.svm.kernel import Landmarks, choose_landmarks
 from classiflora.operators.svm.newton import Hinges, Iterate, Sums, settled, signed_rows, step
 
-_START_WIDTH = 0.1
-_FIRST_PASS_WIDTH = 0.02
+_START_WIDTH = 0.03
+_FIRST_PASS_WIDTH = 0.005
+_MIN_STEPS = 3
 _MAX_LOCAL_STEPS = 100
 
 
@@ -23,14 +24,31 @@ class Setting(NamedTuple):
     gamma: float
 
 
+@dataclass(frozen=True)
+class FitOptions:
+    """How machines are fitted.
+
+    `landmarks` is the most basis rows per machine, and `pilot_rows` about the most rows that one
+    task fits by itself. With `folds`, each pair is also fitted once without each fold.
+    """
+
+    landmarks: int = 128
+    pilot_rows: int = 8192
+    max_passes: int = 60
+    folds: int = 0
+    seed: int = 1
+
+
 class _Tolerance(NamedTuple):
+    """The share of the objective due to rounding, and the last step's root-mean-square margin change."""
+
     rounding: float
     margin: float
 
 
-_PILOT = _Tolerance(rounding=math.inf, margin=0.02)
-_LOCAL = _Tolerance(rounding=0.001, margin=0.003)
-_DISTRIBUTED = _Tolerance(rounding=0.005, margin=0.02)
+_PILOT = _Tolerance(rounding=math.inf, margin=0.03)
+_LOCAL = _Tolerance(rounding=0.002, margin=0.005)
+_DISTRIBUTED = _Tolerance(rounding=0.02, margin=0.05)
 
 
 @dataclass
@@ -42,6 +60,7 @@ class PairFit:
     landmarks: Landmarks
     moments: np.ndarray
     path: list[Iterate]
+    steps: int = 0
     done: bool = False
 
     @classmethod
@@ -52,22 +71,20 @@ class PairFit:
         fold: np.ndarray,
         stands_for: np.ndarray,
         setting: Setting,
-        folds: int,
-        landmarks: int,
-        seed: int,
+        options: FitOptions,
     ) -> PairFit:
         """Fit in memory. That is final if each row stands only for itself, and otherwise a pilot."""
-        basis, mapped = choose_landmarks(points, setting.gamma, landmarks, seed)
+        basis, mapped = choose_landmarks(points, setting.gamma, options.landmarks, options.seed)
         rows, whole = signed_rows(mapped, signs), bool((stands_for == 1).all())
         moments = (rows.T * stands_for) @ rows / stands_for.sum()
-        origin = Iterate(np.zeros((rows.shape[1], folds + 1)), _START_WIDTH)
-        fit = cls(setting.penalty, folds, basis, moments, [origin])
+        origin = Iterate(np.zeros((rows.shape[1], options.folds + 1)), _START_WIDTH)
+        fit = cls(setting.penalty, options.folds, basis, moments, [origin])
         hinges = Hinges(rows, fit._counted(fold) * stands_for[:, None], origin)
-        while not fit.done and len(fit.path) <= _MAX_LOCAL_STEPS:
+        while not fit.done and fit.steps < _MAX_LOCAL_STEPS:
             fit.advance(hinges.sums(), _LOCAL if whole else _PILOT)
             hinges.move(fit.path[-1])
-        fit.path, fit.done = [fit.path[-1], fit.path[-1]._replace(width=_FIRST_PASS_WIDTH)], whole
-        return fit
+        restart = [fit.path[-1], fit.path[-1]._replace(width=_FIRST_PASS_WIDTH)]
+        return replace(fit, path=restart, steps=0, done=whole)
 
     def sums(self, points: np.ndarray, sign: int, fold: np.ndarray) -> Sums:
         """One block's share of the next step.
@@ -81,7 +98,8 @@ class PairFit:
 
     def advance(self, sums: Sums, tolerance: _Tolerance = _DISTRIBUTED) -> None:
         self.path.append(step(self.path[-1], sums, self.penalty, tolerance.rounding))
-        self.done = bool(settled(*self.path[-2:], self.moments, tolerance.margin))
+        self.steps += 1
+        self.done = self.steps >= _MIN_STEPS and settled(*self.path[-2:], self.moments, tolerance.margin)
 
     def coefficients(self) -> tuple[np.ndarray, np.ndarray]:
         """Each variant's intercept, and its weights on the landmarks' kernel values."""

@@ -31,16 +31,16 @@ class Machine(NamedTuple):
         return margins
 
 
-def read_machines(parts: pa.Table, width: int) -> dict[int, list[Machine]]:
-    """Each `_group`'s machines in class order, from pairs that are left-joined with their vectors."""
+def read_machines(terms: pa.Table, width: int) -> dict[int, list[Machine]]:
+    """Each `_group`'s machines in class order, from the rows of `KernelModel.terms`."""
     keys = ["_group", "class_a", "class_b"]
-    parts = parts.sort_by([(name, "ascending") for name in (*keys, "vector_id")])
-    starts = np.unique(np.column_stack([parts[name].to_numpy() for name in keys]), axis=0, return_index=True)[1]
-    filled = parts["weight"].is_valid()
-    vectors = parts.filter(filled)
+    terms = terms.sort_by([(name, "ascending") for name in (*keys, "vector_id")])
+    starts = np.unique(np.column_stack([terms[name].to_numpy() for name in keys]), axis=0, return_index=True)[1]
+    filled = terms["weight"].is_valid()
+    vectors = terms.filter(filled)
     cuts = np.concatenate([[0], np.cumsum(filled.to_numpy())])[starts[1:]]
     columns = vectors["vector_id"].to_numpy(), vectors["weight"].to_numpy(), to_matrix(vectors["vector"], width)
-    pairs = parts.select(["_group", *Machine._fields[:6]]).take(starts).to_pylist()
+    pairs = terms.select(["_group", *Machine._fields[:6]]).take(starts).to_pylist()
     machines = {}
     for pair, *arrays in zip(pairs, *(np.split(column, cuts) for column in columns)):
         machines.setdefault(pair.pop("_group"), []).append(Machine(*pair.values(), *arrays))

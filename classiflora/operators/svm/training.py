@@ -1,7 +1,7 @@
-"""Fitting every pairwise machine of every group and setting in one Spark job sequence.
+"""Fitting every pairwise machine of every group and setting in one sequence of Spark jobs.
 
-1. Each class pair is fitted in a task of its own on at most `pilot_rows` rows. A pair with no more
-   rows than that is finished; for a larger one this only picks landmarks and a starting point.
+1. Each class pair is fitted in a task on about `pilot_rows` rows at most. A pair with no more rows
+   than that is finished; for a larger one this only picks landmarks and a starting point.
 2. The larger pairs then take Newton passes over all their rows: blocks of rows yield partial sums,
    a tree of aggregations adds them up, and one small linear system per pair gives the next step.
 
@@ -14,7 +14,6 @@ import math
 import pickle
 import warnings
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
@@ -24,11 +23,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classiflora.functions.numbers import uniform_draw
-from classiflora.operators.arrays import to_matrix
-from classiflora.operators.distribution import broadcast_if_small, checkpoint_measured, task_count
+from classiflora.operators.arrays import from_matrix, to_lists, to_matrix
+from classiflora.operators.distribution import (
+    broadcast_if_small,
+    cached,
+    checkpoint_measured,
+    group_in_tasks,
+    task_count,
+)
 from classiflora.operators.features import TooFewExamples
-from classiflora.operators.svm.pair_fit import PairFit, Setting
+from classiflora.operators.svm.newton import Sums
+from classiflora.operators.svm.pair_fit import FitOptions, PairFit, Setting
 from classiflora.session import broadcast_bytes, ship_package, task_bytes
+from classiflora.spec import DatasetSpec
 
 _PAIR = ["group", "setting", "class_a", "class_b"]
 _PAIR_SCHEMA = "group long, setting int, class_a int, class_b int"
@@ -38,63 +45,42 @@ _FIT_SCHEMA = (
 )
 _SUMS_SCHEMA = f"{_PAIR_SCHEMA}, part long, sums binary"
 _FAN_IN = 32
-_ROWS_PER_TASK = 1 << 17
+_ROWS_PER_PILOT_TASK = 1 << 15
+_ROWS_PER_PASS_TASK = 1 << 18
 _ROWS_PER_SUM = 2048
 
 
-@dataclass(frozen=True)
-class FitOptions:
-    """With `folds`, each pair is also fitted once without each fold, for calibration."""
-
-    landmarks: int = 128
-    folds: int = 0
-    seed: int = 1
-    pilot_rows: int = 8192
-    max_passes: int = 60
-
-
-def fit_pairs(examples: DataFrame, width: int, settings: Sequence[Setting], options: FitOptions) -> DataFrame:
+def fit_pairs(examples: DataFrame, spec: DatasetSpec, settings: Sequence[Setting], options: FitOptions) -> DataFrame:
     """Fit rows of `group`, `id`, `features` and `label`; return a row per group, setting and class pair.
 
-    A row holds the machine's `vectors` and, per variant, its `weights` and one of `intercepts`. A
-    group with a single class gets one machine without vectors that pairs the class with itself.
+    A row holds the machine's `gamma` and `vectors` and, per variant, `weights` and one of
+    `intercepts`. A group with a single class gets an empty machine that pairs the class with itself.
     """
-    spark = examples.sparkSession
+    if not all(0 < value < math.inf for setting in settings for value in setting):
+        raise ValueError(f"The penalty and gamma must be finite and positive, got {settings}.")
+    spark, width, class_count = examples.sparkSession, len(spec.features), len(spec.classes)
     ship_package(spark)
-    sizes = examples.groupBy("group", "label").count()
-    sizes = sizes.groupBy("group").agg(
-        F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("sizes"),
-        F.sum("count").alias("group_rows"),
-    )
+    class_sizes = F.array(*(F.count_if(F.col("label") == code) for code in range(class_count)))
     sizes, census = checkpoint_measured(
-        sizes, groups=F.count("*"), classes=F.max(F.size("sizes")), rows=F.sum("group_rows")
+        examples.groupBy("group").agg(class_sizes.alias("sizes"), F.count("*").alias("group_rows")),
+        groups=F.count("*"),
+        rows=F.sum("group_rows"),
+        sampled=F.sum(F.least(F.col("group_rows"), F.lit(options.pilot_rows * class_count // 2))),
     )
     if not census["groups"]:
         raise TooFewExamples("There are no examples to train on.")
-    sizes = broadcast_if_small(sizes, 64 + 16 * census["classes"], census["groups"])
+    sizes = broadcast_if_small(sizes, row_bytes=64 + 8 * class_count, count=census["groups"])
     rows = examples.join(sizes, "group").withColumn("fold", fold_of(options))
-    tasks = task_count(spark, census["rows"] // _ROWS_PER_TASK)
-    pilot_load = min(census["rows"], census["groups"] * options.pilot_rows) * census["classes"]
-    pilot_tasks = task_count(spark, 4 * pilot_load * len(settings) // _ROWS_PER_TASK)
 
+    pilot_tasks = task_count(spark, census["sampled"] * (class_count - 1) * len(settings) // _ROWS_PER_PILOT_TASK)
     fits, open_bytes = _store(_fit_in_tasks(rows, width, settings, options, pilot_tasks))
-    finished = [fits.where(F.isnull("state"))]
     if open_bytes:
+        tasks = task_count(spark, census["rows"] // _ROWS_PER_PASS_TASK)
         block_rows = min(task_bytes(spark) // (64 * width), census["rows"] // (4 * tasks)) + 1
-        blocks = _pack_blocks(rows, options.pilot_rows, block_rows, tasks).persist()
-        try:
-            for passes_left in reversed(range(options.max_passes)):
-                unfinished = fits.where(F.isnotnull("state")).select(*_PAIR, "state")
-                sums = _sum_blocks(blocks, unfinished, open_bytes, width, tasks)
-                fits, open_bytes = _store(_take_step(unfinished, sums))
-                finished.append(fits.where(F.isnull("state")) if passes_left else fits)
-                if not open_bytes:
-                    break
-            else:
-                warnings.warn(f"Some machines had not converged after {options.max_passes} passes.", stacklevel=2)
-        finally:
-            blocks.unpersist()
-    return reduce(DataFrame.union, finished).drop("state")
+        with cached(_pack_blocks(rows, options.pilot_rows, block_rows, tasks)) as blocks:
+            fits = _refine(fits, open_bytes, blocks, width, tasks, options.max_passes)
+    gammas = F.lit([float(setting.gamma) for setting in settings])
+    return fits.drop("state").withColumn("gamma", F.get(gammas, "setting"))
 
 
 def fold_of(options: FitOptions) -> Column:
@@ -102,107 +88,119 @@ def fold_of(options: FitOptions) -> Column:
     return F.floor(uniform_draw(options.seed, F.lit("fold"), "id") * options.folds).cast("int")
 
 
-def _store(fits: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint the fits and measure the state of those that are unfinished."""
-    stored, measured = checkpoint_measured(fits, open_bytes=F.sum(F.length("state")))
-    return stored, measured["open_bytes"] or 0
-
-
-def _fit_row(keys: pa.Table, fit: PairFit | None) -> pa.Table:
-    intercepts, weights = (part.tolist() for part in fit.coefficients()) if fit else ([], [])
-    nested = pa.list_(pa.list_(pa.float64()))
-    columns = {
-        "state": pa.array([pickle.dumps(fit) if fit and not fit.done else None], pa.binary()),
-        "intercepts": pa.array([intercepts], pa.list_(pa.float64())),
-        "weights": pa.array([weights], nested),
-        "vectors": pa.array([fit.landmarks.points.tolist() if fit else []], nested),
-    }
-    return pa.table({name: keys[name][:1] for name in _PAIR} | columns)
-
-
 def _fit_in_tasks(
     rows: DataFrame, width: int, settings: Sequence[Setting], options: FitOptions, tasks: int
 ) -> DataFrame:
     def fit(sample: pa.Table) -> pa.Table:
-        sample = sample.sort_by("id")
         setting, class_a, class_b = (sample[name][0].as_py() for name in _PAIR[1:])
         if class_a == class_b:
             return _fit_row(sample, None)
-        started = PairFit.start(
-            to_matrix(sample["features"], width),
-            np.where(sample["label"].to_numpy() == class_a, 1, -1),
-            sample["fold"].to_numpy(),
-            sample["stands_for"].to_numpy(),
-            settings[setting],
-            options.folds,
-            options.landmarks,
-            options.seed,
-        )
-        return _fit_row(sample, started)
-
-    label, rival = F.col("label"), F.col("rival")
-    own_size, rival_size = F.col("sizes")[label], F.col("sizes")[rival]
+        by_id = np.argsort(sample["id"].to_numpy())
+        points = to_matrix(sample["features"], width)[by_id]
+        label, fold, stands_for = (sample[name].to_numpy()[by_id] for name in ("label", "fold", "stands_for"))
+        signs = np.where(label == class_a, 1, -1)
+        return _fit_row(sample, PairFit.start(points, signs, fold, stands_for, settings[setting], options))
+
+    label, rival, rival_size = F.col("label"), F.col("rival"), F.col("rival_size")
+    own_size = F.col("sizes")[label]
     # A rare class keeps all its rows, and its rival gets the room that is left.
     room = F.greatest(options.pilot_rows - rival_size, F.lit(options.pilot_rows / 2))
     sampled = (
-        rows.withColumn("rival", F.explode(F.map_keys("sizes")))
-        .where((rival != label) | (F.size("sizes") == 1))
+        rows.select("*", F.posexplode("sizes").alias("rival", "rival_size"))
+        .where(F.when(rival == label, rival_size == F.col("group_rows")).otherwise(rival_size > 0))
         .withColumn("stands_for", F.greatest(own_size / room, F.lit(1.0)))
         .where(uniform_draw(options.seed, "id") * F.col("stands_for") < 1)
         .withColumns({"class_a": F.least(label, rival), "class_b": F.greatest(label, rival)})
         .withColumn("setting", F.explode(F.lit(list(range(len(settings))))))
         .select(*_PAIR, "id", "label", "features", "fold", "stands_for")
     )
-    return sampled.repartition(tasks, *_PAIR).groupBy(*_PAIR).applyInArrow(fit, _FIT_SCHEMA)
+    slot = F.expr(f"bigint(hash(group)) + (class_b * (class_b - 1) div 2 + class_a) * {len(settings)} + setting")
+    return group_in_tasks(sampled, tasks, slot, *_PAIR).applyInArrow(fit, _FIT_SCHEMA)
 
 
 def _pack_blocks(rows: DataFrame, pilot_rows: int, block_rows: int, tasks: int) -> DataFrame:
     """Pack each class of the groups with a large pair into rows of about `block_rows` examples."""
-    largest = F.sort_array(F.map_values("sizes"), asc=False)
+    largest = F.sort_array("sizes", asc=False)
     block = F.pmod(F.xxhash64("id"), F.ceil(F.col("sizes")[F.col("label")] / block_rows))
-    packed = (
-        rows.where(F.get(largest, 0) + F.get(largest, 1) > pilot_rows)
-        .withColumn("block", block)
-        .repartition(tasks, "group", "label", "block")
-        .groupBy("group", "label", "block")
-        .agg(F.sort_array(F.collect_list(F.struct("id", "fold", "features"))).alias("members"))
-    )
+    members = rows.where(largest[0] + largest[1] > pilot_rows).withColumn("block", block)
+    grouped = group_in_tasks(members, tasks, F.hash("group", "label") + F.col("block"), "group", "label", "block")
+    packed = grouped.agg(F.sort_array(F.collect_list(F.struct("id", "fold", "features"))).alias("members"))
     return packed.select("group", "label", "block", "members.fold", F.flatten("members.features").alias("points"))
 
 
-def _sum_blocks(blocks: DataFrame, fits: DataFrame, state_bytes: int, width: int, tasks: int) -> DataFrame:
-    """The sums of all blocks for their pairs' next steps, added up to at most `_FAN_IN` rows per pair."""
-    held_bytes = 4 * task_bytes(blocks.sparkSession)
+def _refine(fits: DataFrame, open_bytes: int, blocks: DataFrame, width: int, tasks: int, max_passes: int) -> DataFrame:
+    """Take passes until every fit is finished. A finished fit takes no part in later passes."""
+    finished = []
+    while open_bytes and len(finished) < max_passes:
+        finished.append(fits.where("state IS NULL"))
+        unfinished = fits.where("state IS NOT NULL").select(*_PAIR, "state")
+        sums = _sum_blocks(_meet(blocks, unfinished, open_bytes), width, tasks)
+        fits, open_bytes = _store(_take_step(unfinished, sums))
+    if open_bytes:
+        warnings.warn(f"Some machines had not converged after {max_passes} passes.", stacklevel=2)
+    return reduce(DataFrame.union, [*finished, fits])
+
+
+def _meet(blocks: DataFrame, fits: DataFrame, state_bytes: int) -> DataFrame:
+    """Join each block with the fits that need its class."""
+    by_class = fits.selectExpr("*", "explode(array(class_a, class_b)) AS label")
+    if 2 * state_bytes <= broadcast_bytes(blocks.sparkSession):
+        return blocks.join(F.broadcast(by_class), ["group", "label"])
+    # Each block gets its own copy of the state, so that no task joins a whole large group.
+    addressed = blocks.select("group", "label", "block").join(by_class.hint("merge"), ["group", "label"])
+    return blocks.join(addressed.hint("merge"), ["group", "label", "block"])
+
+
+def _sum_blocks(joined: DataFrame, width: int, tasks: int) -> DataFrame:
+    """The blocks' sums for their pairs' next steps, added up to about `_FAN_IN` rows per pair."""
+    held_bytes = 4 * task_bytes(joined.sparkSession)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = {}
-        for batch in batches:
-            for row in (batch.slice(position, 1) for position in range(len(batch))):
-                keys = row.select([*_PAIR, "part"]).take([0])
-                name, sums = str(keys.to_pylist()), _block_sums(row, width)
-                held[name] = keys, held[name][1] + sums if name in held else sums
-                if len(held) * sums.curvature.nbytes > held_bytes:
-                    yield _sums_row(*held.pop(next(iter(held))))
+        for row in (batch.slice(position, 1) for batch in batches for position in range(len(batch))):
+            keys, sums = row.select([*_PAIR, "part"]).take([0]), _block_sums(row, width)
+            pair = tuple(column[0].as_py() for column in keys.columns)
+            held[pair] = keys, (held[pair][1] + sums if pair in held else sums)
+            if len(held) * sums.curvature.nbytes > held_bytes:
+                yield _sums_row(*held.pop(next(iter(held))))
         yield from (_sums_row(keys, sums) for keys, sums in held.values())
 
     def add_up(parts: pa.Table) -> pa.Table:
         return _sums_row(parts.select([*_PAIR, "part"])[:1], _total(parts))
 
-    by_class = fits.withColumn("label", F.explode(F.array("class_a", "class_b")))
-    if 2 * state_bytes <= broadcast_bytes(blocks.sparkSession):
-        joined = blocks.join(F.broadcast(by_class), ["group", "label"])
-    else:
-        # Each block gets its own copy of the state, so that no task joins a whole large group.
-        addressed = blocks.select("group", "label", "block").join(by_class, ["group", "label"])
-        joined = blocks.join(addressed.hint("shuffle_merge"), ["group", "label", "block"])
-    sums = joined.withColumn("part", F.spark_partition_id().cast("long")).mapInArrow(sum_partition, _SUMS_SCHEMA)
+    numbered = joined.selectExpr("*", "bigint(spark_partition_id()) AS part")
+    sums = numbered.mapInArrow(sum_partition, _SUMS_SCHEMA)
     for _ in range(math.ceil(math.log(tasks, _FAN_IN)) - 1):
         coarser = sums.withColumn("part", F.floor(F.col("part") / _FAN_IN))
         sums = coarser.groupBy(*_PAIR, "part").applyInArrow(add_up, _SUMS_SCHEMA)
     return sums
 
 
-def _block_sums(row: pa.RecordBatch, width: int):
+def _take_step(fits: DataFrame, sums: DataFrame) -> DataFrame:
+    def advance(parts: pa.Table) -> pa.Table:
+        fit = pickle.loads(parts["state"].drop_null()[0].as_buffer())
+        fit.advance(_total(parts))
+        return _fit_row(parts, fit)
+
+    return sums.unionByName(fits, allowMissingColumns=True).groupBy(*_PAIR).applyInArrow(advance, _FIT_SCHEMA)
+
+
+def _store(fits: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint the fits and measure the state of those that are unfinished."""
+    stored, measured = checkpoint_measured(fits, open_bytes=F.expr("sum(length(state))"))
+    return stored, measured["open_bytes"] or 0
+
+
+def _fit_row(keys: pa.Table, fit: PairFit | None) -> pa.Table:
+    intercepts, weights = fit.coefficients() if fit else (np.empty(0), np.empty((0, 0)))
+    vectors = fit.landmarks.points if fit else np.empty((0, 0))
+    lists = {"intercepts": pa.array(intercepts), "weights": from_matrix(weights), "vectors": from_matrix(vectors)}
+    columns = {name: keys[name][:1] for name in _PAIR}
+    columns["state"] = pa.array([pickle.dumps(fit) if fit and not fit.done else None], pa.binary())
+    return pa.table(columns | {name: to_lists(values, [len(values)]) for name, values in lists.items()})
+
+
+def _block_sums(row: pa.RecordBatch, width: int) -> Sums:
     fit = pickle.loads(row["state"][0].as_buffer())
     points, fold = row["points"].flatten().to_numpy().reshape(-1, width), row["fold"].flatten().to_numpy()
     sign = 1 if row["label"][0] == row["class_a"][0] else -1
@@ -210,18 +208,9 @@ def _block_sums(row: pa.RecordBatch, width: int):
     return reduce(add, (fit.sums(points[part], sign, fold[part]) for part in parts))
 
 
-def _sums_row(keys: pa.Table | pa.RecordBatch, sums) -> pa.Table | pa.RecordBatch:
+def _sums_row(keys: pa.Table | pa.RecordBatch, sums: Sums) -> pa.Table | pa.RecordBatch:
     return keys.append_column("sums", pa.array([pickle.dumps(sums)]))
 
 
-def _total(parts: pa.Table):
+def _total(parts: pa.Table) -> Sums:
     return reduce(add, (pickle.loads(sums.as_buffer()) for sums in parts.sort_by("part")["sums"].drop_null()))
-
-
-def _take_step(fits: DataFrame, sums: DataFrame) -> DataFrame:
-    def advance(parts: pa.Table) -> pa.Table:
-        fit = pickle.loads(parts["state"].drop_null()[0].as_buffer())
-        fit.advance(_total(parts))
-        return _fit_row(parts, fit)
-
-    return sums.unionByName(fits, allowMissingColumns=True).groupBy(*_PAIR).applyInArrow(advance, _FIT_SCHEMA)

@@ -16,7 +16,7 @@ from classiflora.operators.requests import decode_train_requests
 from classiflora.operators.svm.calibration import Sigmoid, fit_sigmoids
 from classiflora.operators.svm.classifier import KernelSVC
 from classiflora.operators.svm.feature_map import RBFFeatureMap
-from classiflora.operators.svm.training import FitOptions
+from classiflora.operators.svm.pair_fit import FitOptions
 from classiflora.plans import inputs
 from classiflora.session import scratch_folder
 from classiflora.sources.tables import literal_rows, read_table
@@ -45,7 +45,7 @@ def svc_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     model = inputs.stored_kernel_model(spark, data_dir)
     margins = (
         F.col("margins")[position].alias(f"margin_{pair.class_a}{pair.class_b}")
-        for position, pair in enumerate(model.pair_list)
+        for position, pair in enumerate(model.pairs)
     )
     return model.vote(spread(inputs.measured_specimens(spark, data_dir))).select(_specimen_id(), *margins, "prediction")
 
@@ -74,7 +74,7 @@ def svc_calibrate(spark: SparkSession, data_dir: str) -> DataFrame:
     """New sigmoids for the stored model's margins, fitted to examples that it has not seen."""
     model = inputs.stored_kernel_model(spark, data_dir)
     sigmoids = fit_sigmoids(model.pair_margins(spread(inputs.specimen_examples(spark, data_dir))))
-    rows = [(pair.pair_id, *sigmoids.get(pair.pair_id, Sigmoid())) for pair in model.pair_list]
+    rows = [(pair.pair_id, *sigmoids.get(pair.pair_id, Sigmoid())) for pair in model.pairs]
     return literal_rows(spark, rows, "pair_id long, n_a long, n_b long, fitted_a double, fitted_b double, loss double")
 
 

@@ -16,28 +16,42 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_PLAIN_MEMBER = r'"\w++": ?+(?:-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+|"-?+[0-9]++(?:\.[0-9]++)?+")'
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}\z"
 
 
-def json_members(body: Column, names: Sequence[str]) -> Column:
-    """A struct of the named top-level members as text; null unless `body` is one strict JSON object.
+def is_plain_object(body: Column) -> Column:
+    """Whether `body` is a one-line JSON object of simple numbers, bare or quoted, and nothing else."""
+    return body.rlike(_PLAIN_OBJECT)
+
+
+def plain_number(body: Column, name: str) -> Column:
+    """The last member of this name in a plain object, or null. Several times cheaper than parsing."""
+    from_value = F.substring_index(body, f'"{name}":', -1)
+    return F.btrim(F.substring_index(from_value, ",", 1), F.lit(' "}')).try_cast("double")
+
 
-    Members are text because numbers arrive both bare and quoted. `from_json` ignores whatever
-    follows the first value, so the body is parsed as the middle of a three-element array. The
-    outer elements hold a hash of the body, which the body itself cannot imitate.
+def parse_sealed(body: Column, names: Sequence[str]) -> Column:
+    """Parse `body` for `sealed_members`.
+
+    `from_json` ignores whatever follows the first value, so the body is parsed as the middle of a
+    three-element array. The outer elements hold a hash of the body, which it cannot itself imitate.
     """
     members = T.StructType([T.StructField(name, T.StringType()) for name in (*names, _SEAL)])
     schema = T.StructType().add("items", T.ArrayType(members)).add("corrupt", T.StringType())
-    seal = F.xxhash64(body).cast("string")
-    before, after = F.lit(f'{{"items":[{{"{_SEAL}":'), F.lit(f',{{"{_SEAL}":')
-    wrapped = F.concat(before, seal, F.lit("},"), body, after, seal, F.lit("}]}"))
+    seal = F.concat(F.lit(f'{{"{_SEAL}":'), F.xxhash64(body).cast("string"), F.lit("}"))
+    wrapped = F.concat(F.lit('{"items":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
+    return F.from_json(wrapped, schema, _STRICT_JSON)
+
 
-    def unwrap(parsed: Column) -> Column:
-        items = parsed["items"]
-        sealed = (F.get(items, 0)[_SEAL] == seal) & (F.get(items, 2)[_SEAL] == seal)
-        return F.when(parsed["corrupt"].isNull() & sealed, F.get(items, 1))
+def sealed_members(body: Column, parsed: Column) -> Column:
+    """A struct of the named top-level members as text; null unless `body` is one strict JSON object.
 
-    # A lambda parameter is evaluated once, however often `unwrap` mentions it.
-    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), unwrap)[0]
+    Members are text because numbers arrive both bare and quoted.
+    """
+    seals, seal = parsed["items"][_SEAL], F.xxhash64(body).cast("string")
+    intact = parsed["corrupt"].isNull() & (F.get(seals, 0) == seal) & (F.get(seals, 2) == seal)
+    return F.when(intact, F.get(parsed["items"], 1))
 
 
 def named_percentages(probability: Column, names: Sequence[str]) -> Column:

@@ -52,13 +52,6 @@ def assemble(values: Sequence[Column]) -> Column:
     return F.when(reduce(and_, map(is_finite, values)), F.array(*values))
 
 
-def with_parsed_features(rows: DataFrame, texts: Sequence[Column]) -> DataFrame:
-    """Add `features` from decimal numbers written as text."""
-    names = [f"_number_{position}" for position in range(len(texts))]
-    numbers = rows.withColumns(dict(zip(names, map(parse_decimal, texts))))
-    return numbers.withColumn("features", assemble([F.col(name) for name in names])).drop(*names)
-
-
 def label_rows(rows: DataFrame, spec: DatasetSpec, on_invalid: str = "fail") -> DataFrame:
     """Add `features`, `label` and `status` to a table with one numeric column per feature.
 
@@ -80,7 +73,9 @@ def label_text_records(records: DataFrame, spec: DatasetSpec, on_invalid: str =
     The reasons are 'missing' (null or only spaces), 'bad_number' and 'unknown_label'.
     """
     texts = [F.col(name) for name in spec.features]
-    parsed = with_parsed_features(records, texts).withColumn("label", spec.class_code(F.col(spec.label)))
+    numbers = {f"_number_{position}": parse_decimal(text) for position, text in enumerate(texts)}
+    encoded = {"features": assemble(list(map(F.col, numbers))), "label": spec.class_code(F.col(spec.label))}
+    parsed = records.withColumns(numbers).withColumns(encoded).drop(*numbers)
     status = first_reason(
         missing=any_of(text.isNull() | (F.trim(text) == "") for text in texts),
         bad_number=F.isnull("features"),

@@ -14,7 +14,8 @@ import pyarrow as pa
 from classiflora.operators.arrays import positions_by_value, squared_distances, tiles, to_lists, to_matrix
 from classiflora.operators.neighbours.tree import Probes, SplitTree, measure_leaves
 
-_LEAF_ROWS = 384
+_NEIGHBOUR_FIELDS = ["distance", "id", "label"]
+_LEAF_ROWS = 320
 _PENDING_PAIRS = 1 << 21
 
 
@@ -51,26 +52,21 @@ class ExampleBlock:
         A query's `reach` below 1 skips leaves that lie beyond that share of its squared radius.
         """
         points, probes = read_queries(queries, self._points.shape[1], self._tree)
-        query, example, distance = self._rank(points, probes, self._first_guesses(probes, k), k)
-        radius = queries.field("radius").to_numpy().copy()
-        last = k - 1 + np.flatnonzero(query[k - 1 :] == query[: max(len(query) - k + 1, 0)])
-        np.minimum.at(radius, query[last], distance[last])
-
+        home = self._tree.homes(probes)
+        radius = np.minimum(queries.field("radius").to_numpy(), self._home_radius(points, probes, home, k))
         limit = probes.padded(radius)
         cutoff = limit - probes.squared_norms()
-        visits = self._tree.within(probes, limit * queries.field("reach").to_numpy())
-        shortlist, pending = [(query, example)], 0
-        for rows, members, scores in self._scores(probes, visits):
+        reach = np.maximum(limit * queries.field("reach").to_numpy(), probes.padded(self._tree.gap(probes, home)))
+
+        shortlist, pending = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
+        for rows, members, scores in self._scores(probes, self._tree.within(probes, reach)):
             row, column = np.divmod(np.flatnonzero(scores <= cutoff[rows, None]), len(members))
             shortlist.append((rows[row], members[column]))
             if (pending := pending + len(row)) > _PENDING_PAIRS:
-                shortlist, pending = [self._rank(points, probes, shortlist, k)[:2]], 0
-        query, example, distance = self._rank(points, probes, shortlist, k)
-
-        near = distance <= radius[query]
-        columns = [distance[near], self._ids[example[near]], self._labels[example[near]]]
-        found = pa.StructArray.from_arrays(columns, ["distance", "id", "label"])
-        return to_lists(found, np.bincount(query[near], minlength=len(points)))
+                shortlist, pending = [self._rank(points, probes, radius, shortlist, k)[:2]], 0
+        query, example, distance = self._rank(points, probes, radius, shortlist, k)
+        found = pa.StructArray.from_arrays([distance, self._ids[example], self._labels[example]], _NEIGHBOUR_FIELDS)
+        return to_lists(found, np.bincount(query, minlength=len(points)))
 
     def _scores(self, probes: Probes, visits: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple]:
         """Yield tiles of approximate squared distances, less each query's squared norm."""
@@ -81,27 +77,32 @@ class ExampleBlock:
                 for tile in tiles(len(rows), len(members)):
                     yield rows[tile], members, lifted.take(rows[tile], axis=0) @ factors
 
-    def _first_guesses(self, probes: Probes, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Pair each query with `k` close examples of its home leaf; they bound the search radius."""
-        guesses = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-        for rows, members, scores in self._scores(probes, positions_by_value(self._tree.homes(probes))):
-            keys, count = np.asfortranarray(self._keys[members]), min(k, len(members))
-            scores[~probes.may_see(rows[:, None], keys, keys)] = np.inf
-            best = scores.argmin(axis=1) if count == 1 else scores.argpartition(count - 1)[:, :count]
-            guesses.append((rows.repeat(count), members[best].ravel()))
-        return guesses
-
-    def _rank(self, points: np.ndarray, probes: Probes, pairs: list[tuple], k: int) -> tuple:
-        """Keep each query's `k` best distinct, visible pairs, sorted by query, distance and id."""
-        size = len(self._points)
-        codes = np.sort(np.concatenate([query * size + example for query, example in pairs]))
-        query, example = np.divmod(codes[np.diff(codes, prepend=-1) > 0], size)
-        keys = self._keys.take(example, 0)
-        visible = probes.may_see(query, keys, keys)
-        query, example, distance = query[visible], example[visible], np.empty(visible.sum())
+    def _home_radius(self, points: np.ndarray, probes: Probes, home: np.ndarray, k: int) -> np.ndarray:
+        """A distance within which each query's home leaf has `k` visible examples; else infinity."""
+        picks = np.full((len(points), k), -1)
+        for rows, members, scores in self._scores(probes, positions_by_value(home)):
+            if len(members) >= k:
+                keys = np.asfortranarray(self._keys.take(members, 0))
+                if not probes.see_all(rows, keys.min(axis=0), keys.max(axis=0)):
+                    np.putmask(scores, ~probes.may_see(rows[:, None], keys, keys), np.inf)
+                picks[rows] = members[scores.argmin(1, keepdims=True) if k == 1 else scores.argpartition(k - 1)[:, :k]]
+        visible, distance = self._measure(points, probes, np.arange(len(points)).repeat(k), picks.ravel())
+        return np.where(visible & (picks.ravel() >= 0), distance, np.inf).reshape(-1, k).max(axis=1)
+
+    def _measure(self, points: np.ndarray, probes: Probes, query: np.ndarray, example: np.ndarray) -> tuple:
+        """For pairs of positions: whether the query may see the example, and their exact distance."""
+        distance, keys = np.empty(len(query)), self._keys.take(example, 0)
         for tile in tiles(len(query), points.shape[1]):
-            ends = points.take(query[tile], 0), self._points.take(example[tile], 0)
-            distance[tile] = squared_distances(*ends)
-        order = np.lexsort((distance, query))
-        order = np.delete(order, k + np.flatnonzero(query[k:] == query[:-k]))
+            distance[tile] = squared_distances(points.take(query[tile], 0), self._points.take(example[tile], 0))
+        return probes.may_see(query, keys, keys), distance
+
+    def _rank(self, points: np.ndarray, probes: Probes, radius: np.ndarray, pairs: list[tuple], k: int) -> tuple:
+        """Keep each query's `k` best visible pairs within its radius, sorted by query, distance and id."""
+        size = len(self._points)
+        query, example = np.divmod(np.sort(np.concatenate([query * size + example for query, example in pairs])), size)
+        visible, distance = self._measure(points, probes, query, example)
+        kept = np.flatnonzero(visible & (distance <= radius[query]))
+        asker, nearness = query[kept], np.unique(distance[kept], return_inverse=True)[1]
+        order = kept[np.argsort(asker * len(kept) + nearness, kind="stable")]
+        order = np.delete(order, k + np.flatnonzero(asker[k:] == asker[:-k]))
         return query[order], example[order], distance[order]

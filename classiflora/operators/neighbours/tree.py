@@ -38,6 +38,11 @@ class Probes(NamedTuple):
         unskipped = (min_keys[..., 1] < self.skip_from[rows]) | (max_keys[..., 1] > self.skip_to[rows])
         return (min_keys[..., 0] <= group) & (group <= max_keys[..., 0]) & unskipped
 
+    def see_all(self, rows: np.ndarray, min_keys: np.ndarray, max_keys: np.ndarray) -> bool:
+        """Whether every (group, mark) between the two key pairs is visible to all these probes."""
+        unskipped = (max_keys[1] < self.skip_from[rows]) | (min_keys[1] > self.skip_to[rows])
+        return min_keys[0] == max_keys[0] and (unskipped & (self.group[rows] == min_keys[0])).all()
+
     def squared_norms(self) -> np.ndarray:
         return np.einsum("ij,ij->i", self.coordinates, self.coordinates)
 
@@ -111,6 +116,11 @@ class SplitTree:
 
         return self.place(probes.coordinates, probes.group, steer)
 
+    def gap(self, probes: Probes, leaf: np.ndarray) -> np.ndarray:
+        """The squared distance from each probe to the box of its `leaf`."""
+        places = probes.coordinates[:, :SPLIT_AXES]
+        return np.square(places - places.clip(self._bounds.low[leaf], self._bounds.high[leaf])).sum(axis=1)
+
     def within(self, probes: Probes, limit: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Yield each leaf with the probes that may find an example there within their `limit`."""
         places = np.ascontiguousarray(probes.coordinates[:, :SPLIT_AXES].T)

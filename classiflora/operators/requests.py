@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classiflora.functions.messages import json_members
+from classiflora.functions.messages import is_plain_object, parse_sealed, plain_number, sealed_members
 from classiflora.functions.numbers import is_finite, parse_decimal
 from classiflora.operators.distribution import spread, with_columns_once
-from classiflora.operators.features import any_of, first_reason, handle_invalid, is_ok, with_parsed_features
+from classiflora.operators.features import any_of, assemble, first_reason, handle_invalid, is_ok
 from classiflora.spec import DatasetSpec
 
 DEFAULT_PENALTY = 1.0
@@ -20,16 +23,13 @@ def decode_requests(requests: DataFrame, spec: DatasetSpec, on_invalid: str = "k
     Numbers may be bare or quoted, and other members are ignored. The reasons are 'bad_json',
     'missing_field' and 'bad_number'.
     """
-    members = with_columns_once(requests, _members=json_members(F.col("body"), spec.request_fields))
-    texts = [F.col("_members")[field] for field in spec.request_fields]
+    read, is_object, numbers = _read_numbers(requests, spec.request_fields)
     status = first_reason(
-        bad_json=F.isnull("_members"),
-        missing_field=any_of(text.isNull() for text in texts),
-        bad_number=F.isnull("features"),
+        bad_json=~is_object, missing_field=any_of(map(F.isnull, numbers)), bad_number=F.isnull("features")
     )
-    parsed = with_parsed_features(members, texts)
-    decoded = with_columns_once(parsed, features=F.col("features"), status=status)
-    return handle_invalid(decoded.drop("_members"), on_invalid)
+    assembled = read.withColumn("features", assemble(numbers))
+    decoded = with_columns_once(assembled, features=F.col("features"), status=status)
+    return handle_invalid(decoded.select(*requests.columns, "features", "status"), on_invalid)
 
 
 def distinct_requests(log: DataFrame, spec: DatasetSpec, *columns: str, on_invalid: str = "keep") -> DataFrame:
@@ -46,11 +46,27 @@ def decode_train_requests(requests: DataFrame) -> DataFrame:
 
     `status` is 'ok', 'default' (no `C`), 'bad_json' or 'bad_value' (not a finite positive number).
     """
-    members = with_columns_once(requests, _members=json_members(F.col("body"), ["C"]))
-    text, value = F.col("_members")["C"], F.col("penalty")
-    status = first_reason(
-        bad_json=F.isnull("_members"), default=text.isNull(), bad_value=~(is_finite(value) & (value > 0))
-    )
+    read, is_object, (value,) = _read_numbers(requests, ["C"])
+    status = first_reason(bad_json=~is_object, default=value.isNull(), bad_value=~(is_finite(value) & (value > 0)))
     penalty = F.when(is_ok(), value).when(F.col("status") == "default", DEFAULT_PENALTY)
-    checked = members.withColumn("penalty", parse_decimal(text)).withColumn("status", status)
-    return checked.withColumn("penalty", penalty).drop("_members")
+    checked = with_columns_once(read.withColumn("status", status), status=F.col("status"), penalty=penalty)
+    return checked.select(*requests.columns, "status", "penalty")
+
+
+def _read_numbers(requests: DataFrame, names: Sequence[str]) -> tuple[DataFrame, Column, list[Column]]:
+    """The requests with working columns, a test for a strict JSON object, and the named members.
+
+    A member is null if it is absent or JSON null, and NaN if it is no decimal number. Nearly all
+    bodies are plain objects; only the others go through the JSON parser.
+    """
+    body, members, unparsed = F.col("body"), F.col("_members"), F.isnull("_parsed")
+    parsed = requests.withColumn("_parsed", F.when(~is_plain_object(body), parse_sealed(body, names)))
+
+    def number(name: str) -> Column:
+        text = members[name]
+        spelled = F.coalesce(parse_decimal(text), F.lit(math.nan))
+        return F.when(unparsed, plain_number(body, name)).when(text.isNotNull(), spelled)
+
+    numbers = {f"_number_{position}": number(name) for position, name in enumerate(names)}
+    read = parsed.withColumn("_members", sealed_members(body, F.col("_parsed"))).withColumns(numbers)
+    return read, body.isNotNull() & (unparsed | members.isNotNull()), list(map(F.col, numbers))

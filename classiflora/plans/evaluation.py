@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from classiflora.operators import metrics
 from classiflora.operators.distribution import spread
+from classiflora.operators.features import label_text_records
 from classiflora.operators.neighbours import validation
 from classiflora.operators.neighbours.approximate import estimate_accuracy
 from classiflora.operators.neighbours.classifier import KNNClassifier
 from classiflora.operators.neighbours.history import replay_training
 from classiflora.operators.neighbours.index import nearest
 from classiflora.operators.neighbours.scope import Scope
+from classiflora.operators.records import with_side
 from classiflora.plans import inputs
 from classiflora.sources.tables import read_table
 from classiflora.spec import FLOWERS
@@ -32,6 +34,23 @@ def knn_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.holdout_report(training, KNNClassifier(FLOWERS).fit(training).transform(held_out))
 
 
+def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `knn_holdout_accuracy`, but on the shuffled 80/20 split, which no pattern in the ids can bias."""
+    sided = with_side(inputs.specimen_examples(spark, data_dir), "id", test_fraction=0.2, seed=1)
+    training, held_out = (sided.where(F.col("side") == side) for side in ("train", "test"))
+    return validation.holdout_report(training, KNNClassifier(FLOWERS).fit(training).transform(spread(held_out)))
+
+
+def fit_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save one model per uploaded dataset, and report each one's training accuracy.
+
+    Anything below 100 means that a dataset gives equal measurements different labels.
+    """
+    examples = label_text_records(inputs.uploaded_records(spark, data_dir, "train"), FLOWERS, "drop")
+    models = KNNClassifier(FLOWERS, by="dataset_id").fit(examples)
+    return inputs.scratch_store(spark).save_and_reload(models).training_accuracy("dataset_id")
+
+
 def knn_fit_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save one model per site, and score each on its own site's held-out specimens."""
     training, held_out = inputs.holdout_split(inputs.site_examples(spark, data_dir))

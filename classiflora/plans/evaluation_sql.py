@@ -2,6 +2,7 @@
 
 from classiflora.plans.inputs_sql import (
     ACCURACY,
+    CSV_EXAMPLES,
     EXAMPLES,
     MEASUREMENTS,
     SCANS,
@@ -14,6 +15,7 @@ from classiflora.plans.inputs_sql import (
     vector_distance,
     votes,
 )
+from classiflora.plans.preparation_sql import TRAIN_TEST_SPLIT
 
 KNN_TRAINING_ACCURACY = f"""
 WITH {EXAMPLES},
@@ -26,6 +28,23 @@ WITH {EXAMPLES}
 SELECT (SELECT count(*) FROM training_side) AS n_train, {SCORE} FROM ({nearest("held_out", "training_side")})
 """
 
+HOLDOUT_ACCURACY = f"""
+WITH {EXAMPLES},
+sided AS (SELECT examples.*, side FROM examples JOIN ({TRAIN_TEST_SPLIT}) ON id = specimen_id),
+train_rows AS (FROM sided WHERE side = 'train'),
+test_rows AS (FROM sided WHERE side = 'test')
+SELECT (SELECT count(*) FROM train_rows) AS n_train, {SCORE} FROM ({nearest("test_rows", "train_rows")})
+"""
+
+FIT_PER_GROUP = f"""
+WITH {CSV_EXAMPLES},
+scored AS (
+    SELECT dataset_id, label, min(label) OVER (PARTITION BY dataset_id, {MEASUREMENTS}) AS prediction
+    FROM csv_examples WHERE file_kind = 'train'
+)
+SELECT dataset_id, {SCORE} FROM scored GROUP BY dataset_id
+"""
+
 KNN_FIT_PER_SITE = f"""
 WITH {EXAMPLES}, scored AS ({nearest("held_out", "training_side", "q.site_id = e.site_id")})
 SELECT x.site_id, count(*) - count(scored.id) AS n_train, count(scored.id) AS n,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classiflora.functions.votes import top_class
-from classiflora.jobs.predict import write_replies
+from classiflora.jobs.predict import predict, write_replies
 from classiflora.jobs.study import study
 from classiflora.jobs.train import search_parameters, train_on_request
 from classiflora.operators.distribution import spread
@@ -93,13 +93,20 @@ def svc_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svc_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the latest training request that names a valid penalty, or else use the default."""
-    usable = decode_train_requests(read_table(spark, data_dir, "train_requests")).where(is_ok())
-    latest = usable.orderBy(F.desc("logged_at"), F.desc("train_id")).select("body").first()
-    folder, labelled = scratch_folder(spark, "train"), inputs.specimens(spark, data_dir)
-    scored = train_on_request(latest.body if latest else "{}", labelled, f"{folder}/model", f"{folder}/reply")
+    request, labelled = _latest_train_request(spark, data_dir), inputs.specimens(spark, data_dir)
+    scored = train_on_request(request, labelled, scratch_folder(spark, "model"), scratch_folder(spark, "reply"))
     return scored.select(_specimen_id(), "penalty", "label", "prediction", "accuracy")
 
 
+def svc_train_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a calibrated model as last requested, then answer every prediction request from it."""
+    request, labelled = _latest_train_request(spark, data_dir), inputs.specimens(spark, data_dir)
+    model_path, requests = scratch_folder(spark, "model"), read_table(spark, data_dir, "predict_requests")
+    train_on_request(request, labelled, model_path, scratch_folder(spark, "reply"), probability=True)
+    replies = predict(requests, model_path, scratch_folder(spark, "replies"), all_classes=True)
+    return replies.select("request_id", "status", "prediction", *_per_class("percentages", "value"), "reply")
+
+
 def svc_holdout_proba(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes and calibrated probabilities for specimens that the classifier has not seen."""
     training, held_out = inputs.holdout_split(inputs.specimen_examples(spark, data_dir))
@@ -130,6 +137,12 @@ def svc_classify_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(spread(scans.where(~trains))).select(F.col("id").alias("scan_id"), "label", "prediction")
 
 
+def _latest_train_request(spark: SparkSession, data_dir: str) -> str:
+    usable = decode_train_requests(read_table(spark, data_dir, "train_requests")).where(is_ok())
+    latest = usable.orderBy(F.desc("logged_at"), F.desc("train_id")).select("body").first()
+    return latest.body if latest else "{}"
+
+
 def _specimen_id() -> Column:
     return F.col("id").alias("specimen_id")
 

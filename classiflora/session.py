@@ -35,7 +35,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The most data that an operator may copy to every executor; larger sides are shuffled."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
 
 
 def task_bytes(spark: SparkSession) -> int:

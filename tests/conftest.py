@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from classiflora.session import BROADCAST_BYTES, TASK_BYTES, build_session
+from tests.odd_tables import write_odd_tables
 from tests.support import settings
 
 
@@ -29,12 +30,17 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_tables(data_root, tmp_path_factory) -> str:
+    return write_odd_tables(data_root / "sf0.001", tmp_path_factory.mktemp("tables"))
+
+
 @pytest.fixture
 def large_data_plans(spark):
     """Lower the size limits until small inputs take the plans meant for large ones."""
     limits = {
         BROADCAST_BYTES: "0",
-        TASK_BYTES: "4096",
+        TASK_BYTES: "16000",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
     }
     with settings(spark, limits):

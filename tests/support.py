@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from itertools import combinations
+from pathlib import Path
 
 import duckdb
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from classiflora.sources.tables import SCHEMAS
+from classiflora.spec import FLOWERS, DatasetSpec
+
+HEADER = ",".join(FLOWERS.columns)
+PLANE = DatasetSpec(("x", "y"), "kind", ("a", "b", "c"), ("A", "B", "C"))
 
 
 @contextmanager
@@ -67,6 +74,32 @@ def _same(left, right) -> bool:
     return type(left) is type(right) and left == right
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, nulls first."""
+    chosen = frame.select(*columns) if columns else frame
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def write_files(folder: Path, **contents: str) -> str:
+    """Write `<name>.csv` for each keyword, and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in contents.items():
+        (folder / f"{name}.csv").write_bytes(content.encode())
+    return str(folder)
+
+
+def request_body(value: float) -> str:
+    """A prediction request with this value for every measurement."""
+    return json.dumps(dict.fromkeys(FLOWERS.request_fields, value))
+
+
+def request_log(spark: SparkSession, *requests: tuple[int, str | None, str | None]) -> DataFrame:
+    """A request log from (request_id, time, body). A request is logged at the time it is sent."""
+    times = [time and datetime.fromisoformat(time) for _, time, _ in requests]
+    rows = [(number, 1, time, time or datetime(2017, 1, 1), body) for (number, _, body), time in zip(requests, times)]
+    return spark.createDataFrame(rows, SCHEMAS["predict_requests"]).coalesce(1)
+
+
 def example_frame(spark: SparkSession, points, labels=None, **columns) -> DataFrame:
     """Examples with ids 0, 1, ... unless `id` is given, and any further integer columns."""
     columns = {"id": range(len(points))} | columns

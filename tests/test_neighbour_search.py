@@ -71,9 +71,9 @@ def test_scope_limits_the_candidates(spark, either_plan, scope):
 
 
 def test_copies_that_all_matter_are_sharded(spark, large_data_plans):
-    rows = example_frame(spark, np.ones((400, 2)), id=range(400, 0, -1), time=range(400), position=range(400))
+    rows = example_frame(spark, np.ones((1200, 2)), id=range(1200, 0, -1), time=range(1200), position=range(1200))
     found = found_pairs(build_index(rows, 1, Scope(not_after="time")), rows)
-    assert found == [[(0.0, 400 - time)] for time in range(400)]
+    assert found == [[(0.0, 1200 - time)] for time in range(1200)]
 
 
 def test_a_hot_point_shrinks_to_k_rows(spark):

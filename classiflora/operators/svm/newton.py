@@ -34,12 +34,17 @@ class Iterate(NamedTuple):
 
 @dataclass
 class Sums:
-    """What a step needs from the rows. Sums over disjoint sets of rows add up."""
+    """What a step needs from the rows. Sums over disjoint sets of rows add up.
+
+    `rounding` is what the rounding adds to the true `hinge` loss. `gap` is the rows' part of the
+    duality gap, which is 0 only once the dual variables agree with the shortfalls.
+    """
 
     pull: np.ndarray
     curvature: np.ndarray
     hinge: float
     rounding: float
+    gap: float
 
     def __add__(self, other: Sums) -> Sums:
         return Sums(*(mine + theirs for mine, theirs in zip(vars(self).values(), vars(other).values())))
@@ -81,6 +86,7 @@ class Hinges:
             curvature=curvature,
             hinge=np.vdot(self._counts, np.maximum(self._shortfall, 0)),
             rounding=np.vdot(self._counts, radius - np.abs(self._shortfall)) / 2,
+            gap=np.vdot(self._counts, np.abs(self._shortfall) - self._dual * self._shortfall) / 2,
         )
 
     def _radius(self) -> np.ndarray:
@@ -90,17 +96,14 @@ class Hinges:
         return np.maximum(1 - self._dual * self._shortfall / radius, 0) / radius
 
 
-def step(at: Iterate, sums: Sums, penalty: float, tolerated_rounding: float) -> Iterate:
-    """The next iterate. Its width shrinks while the rounding exceeds that share of the objective."""
-    ridge = np.append(np.ones(len(at.weights) - 1), _INTERCEPT_RIDGE * penalty)
-    gradient = ridge[:, None] * at.weights - penalty * sums.pull
-    change = np.linalg.solve(np.diag(ridge) + penalty * sums.curvature, gradient.T[:, :, None])
-    objective = np.square(at.weights[:-1]).sum() / 2 + penalty * sums.hinge
-    coarse = penalty * sums.rounding > tolerated_rounding * objective
-    return Iterate(at.weights - change[:, :, 0].T, at.width * (_WIDTH_FACTOR if coarse else 1))
+def objective(at: Iterate, sums: Sums, penalty: float) -> float:
+    """The objective of all variants together, in units of the penalty."""
+    return np.square(at.weights[:-1]).sum() / (2 * penalty) + sums.hinge
 
 
-def settled(before: Iterate, after: Iterate, moments: np.ndarray, tolerance: float) -> bool:
-    """Whether the width held and the margins of rows with these second moments hardly moved."""
-    change = after.weights - before.weights
-    return before.width == after.width and (change * (moments @ change)).sum(axis=0).max() < tolerance**2
+def step(at: Iterate, sums: Sums, penalty: float, narrow: bool) -> Iterate:
+    """The next iterate, with a smaller width if `narrow`."""
+    ridge = np.append(np.full(len(at.weights) - 1, 1 / penalty), _INTERCEPT_RIDGE)
+    gradient = ridge[:, None] * at.weights - sums.pull
+    change = np.linalg.solve(np.diag(ridge) + sums.curvature, gradient.T[:, :, None])
+    return Iterate(at.weights - change[:, :, 0].T, at.width * (_WIDTH_FACTOR if narrow else 1))

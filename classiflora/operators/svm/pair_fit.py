@@ -9,11 +9,11 @@ from typing import NamedTuple
 import numpy as np
 
 from classiflora.operators.svm.kernel import Landmarks, choose_landmarks
-from classiflora.operators.svm.newton import Hinges, Iterate, Sums, settled, signed_rows, step
+from classiflora.operators.svm.newton import Hinges, Iterate, Sums, objective, signed_rows, step
 
 _START_WIDTH = 0.03
 _FIRST_PASS_WIDTH = 0.005
-_MIN_STEPS = 3
+_SHRINKAGE = 0.8
 _MAX_LOCAL_STEPS = 100
 
 
@@ -40,27 +40,30 @@ class FitOptions:
 
 
 class _Tolerance(NamedTuple):
-    """The share of the objective due to rounding, and the last step's root-mean-square margin change."""
+    """The duality gap as a share of the objective, and a step's root-mean-square change of margins."""
 
-    rounding: float
-    margin: float
+    gap: float
+    change: float
 
 
-_PILOT = _Tolerance(rounding=math.inf, margin=0.03)
-_LOCAL = _Tolerance(rounding=0.002, margin=0.005)
-_DISTRIBUTED = _Tolerance(rounding=0.02, margin=0.05)
+_PILOT = _Tolerance(gap=math.inf, change=0.03)
+_LOCAL = _Tolerance(gap=0.002, change=0.005)
+_DISTRIBUTED = _Tolerance(gap=0.012, change=0.05)
 
 
 @dataclass
 class PairFit:
-    """Variant 0 counts all rows; with `folds`, variant f + 1 leaves out fold f."""
+    """Variant 0 counts all rows; with `folds`, variant f + 1 leaves out fold f.
+
+    `moments` are the mapped rows' second moments, which tell how far a step moves their margins.
+    """
 
     penalty: float
     folds: int
     landmarks: Landmarks
     moments: np.ndarray
     path: list[Iterate]
-    steps: int = 0
+    last_change: float = 0.0
     done: bool = False
 
     @classmethod
@@ -80,11 +83,11 @@ class PairFit:
         origin = Iterate(np.zeros((rows.shape[1], options.folds + 1)), _START_WIDTH)
         fit = cls(setting.penalty, options.folds, basis, moments, [origin])
         hinges = Hinges(rows, fit._counted(fold) * stands_for[:, None], origin)
-        while not fit.done and fit.steps < _MAX_LOCAL_STEPS:
+        while not fit.done and len(fit.path) <= _MAX_LOCAL_STEPS:
             fit.advance(hinges.sums(), _LOCAL if whole else _PILOT)
             hinges.move(fit.path[-1])
         restart = [fit.path[-1], fit.path[-1]._replace(width=_FIRST_PASS_WIDTH)]
-        return replace(fit, path=restart, steps=0, done=whole)
+        return replace(fit, path=restart, last_change=0.0, done=whole)
 
     def sums(self, points: np.ndarray, sign: int, fold: np.ndarray) -> Sums:
         """One block's share of the next step.
@@ -97,9 +100,14 @@ class PairFit:
         return hinges.sums()
 
     def advance(self, sums: Sums, tolerance: _Tolerance = _DISTRIBUTED) -> None:
-        self.path.append(step(self.path[-1], sums, self.penalty, tolerance.rounding))
-        self.steps += 1
-        self.done = self.steps >= _MIN_STEPS and settled(*self.path[-2:], self.moments, tolerance.margin)
+        """Take a step. The fit is done once the gap is small and the steps are short and shrinking."""
+        at = self.path[-1]
+        allowed_gap = tolerance.gap * objective(at, sums, self.penalty)
+        self.path.append(step(at, sums, self.penalty, narrow=sums.rounding > allowed_gap))
+        moved = self.path[-1].weights - at.weights
+        change = math.sqrt(abs((moved * (self.moments @ moved)).sum(axis=0).max()))
+        shrinking = change < max(_SHRINKAGE * self.last_change, tolerance.change / 4)
+        self.done, self.last_change = bool(sums.gap <= allowed_gap and change < tolerance.change and shrinking), change
 
     def coefficients(self) -> tuple[np.ndarray, np.ndarray]:
         """Each variant's intercept, and its weights on the landmarks' kernel values."""

@@ -41,14 +41,12 @@ def list_files(spark: SparkSession, folder: str, partitions: str | None = None)
     described = "path string, modificationTime timestamp, length long, content binary"
     reader = spark.read.format("binaryFile").schema(f"{described}, {partitions}" if partitions else described)
     files = reader.load(folder, recursiveFileLookup=not partitions)
-    return files.drop("modificationTime", "length", "content").withColumnRenamed("path", "file")
+    return files.select(_file(), "*").drop("path", "modificationTime", "length", "content")
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """Add to a batch or streaming text scan what `bind_file_lines` needs to find the headers."""
-    located = text.select(
-        "*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_offset")
-    )
+    located = text.select("*", _file(), F.col("_metadata.file_block_start").alias("_offset"))
     return located.withColumnRenamed("value", "line")
 
 
@@ -81,6 +79,10 @@ def _bind(records: DataFrame, headers: DataFrame, file_keys: Sequence[str], colu
     return joined.withColumns(fields).select(*records.columns, *texts)
 
 
+def _file() -> Column:
+    return F.col("_metadata.file_path").alias("file")
+
+
 def _opens_file() -> Column:
     """True on each file's first line: where a scan enters a file split that begins at offset 0."""
 

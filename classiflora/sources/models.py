@@ -39,7 +39,7 @@ class ModelStore:
         version.properties = _describe(model, notes)
         return self._folder.commit(version).number
 
-    def add_examples(self, addition: KNNModel, batch: BatchId) -> int:
+    def add_examples(self, addition: KNNModel, batch: BatchId) -> None:
         """Make a version that holds the current keyless examples and those of `addition`.
 
         Only the addition is written, and a replayed batch changes nothing.
@@ -47,7 +47,7 @@ class ModelStore:
         description, current = _describe(addition, {}), self._folder.current()
         if not addition.keyless or (current and current.properties["parameters"] != description["parameters"]):
             raise ValueError("Examples can only be added to a keyless model with the same parameters.")
-        return self._folder.append("examples", addition.examples, merge_copies, batch, description).number
+        self._folder.append("examples", addition.examples, merge_copies, batch, description)
 
     def load(self, version: int | None = None) -> SavedModel:
         """Load a version, by default the newest complete one. Raises `NoCompleteVersion`.

@@ -98,15 +98,15 @@ class VersionedFolder:
         merge: Callable[[DataFrame], DataFrame],
         batch: BatchId,
         properties: dict | None = None,
-    ) -> Version:
-        """Commit the current table plus a micro-batch's rows, unless it already includes the batch.
+    ) -> Version | None:
+        """Commit the current table plus a micro-batch's rows; return None if it already has the batch.
 
         Only the new rows are written, and readers `merge` the parts. Once there are many parts they
         are merged into one, so `merge` must accept its own output.
         """
         current = self.current()
         if current and current.batches.get(batch.stream, -1) >= batch.number:
-            return current
+            return None
         parts = current.tables[name]["parts"] if current else []
         version = self.begin()
         if len(parts) < _MAX_PARTS:

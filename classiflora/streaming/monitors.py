@@ -34,7 +34,9 @@ class _MergedTable(NamedTuple):
         folder = VersionedFolder(stream.sparkSession, path)
 
         def upsert(rows: DataFrame, batch: BatchId) -> None:
-            folder.append(self.name, prepare(rows), self.merge, batch)
+            if folder.append(self.name, prepare(rows), self.merge, batch) is None:
+                # A replayed batch must still be read, or stateful steps upstream would not save their state.
+                rows.write.save(format="noop", mode="overwrite")
 
         return for_each_batch(stream, upsert, checkpoint, interval)
 

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from classiflora.sources.tables import SCHEMAS
@@ -104,12 +105,9 @@ def example_frame(spark: SparkSession, points, labels=None, **columns) -> DataFr
     """Examples with ids 0, 1, ... unless `id` is given, and any further integer columns."""
     columns = {"id": range(len(points))} | columns
     labels = [0] * len(points) if labels is None else labels
-    rows = [
-        ([float(value) for value in point], int(label), *map(int, others))
-        for point, label, *others in zip(points, labels, *columns.values())
-    ]
-    schema = ", ".join(["features array<double>", "label int", *(f"{name} long" for name in columns)])
-    return spark.createDataFrame(rows, schema)
+    table = {"features": pa.array(np.asarray(points, float).tolist()), "label": np.asarray(labels, np.int32)}
+    table |= {name: np.asarray(values, np.int64) for name, values in columns.items()}
+    return spark.createDataFrame(pa.table(table))
 
 
 def all_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

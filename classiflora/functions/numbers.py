@@ -12,7 +12,7 @@ _DECIMAL = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?
 
 def is_finite(value: Column) -> Column:
     """False for null, NaN and the infinities. Spark orders NaN above infinity."""
-    return value.isNotNull() & (F.abs(value) < math.inf)
+    return F.isnotnull(value) & (F.abs(value) < math.inf)
 
 
 def parse_decimal(text: Column) -> Column:

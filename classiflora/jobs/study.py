@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classiflora.functions.columns import quoted
+from classiflora.operators.distribution import spread
 from classiflora.operators.features import label_dictionary, label_rows
 from classiflora.operators.metrics import accuracy
 from classiflora.operators.profile import class_shares, describe_columns
@@ -26,12 +28,13 @@ def study(labelled: DataFrame, probe: Sequence[float], dest: str, spec: DatasetS
         raise ValueError(f"The probe needs one value for each of {spec.features}.")
     spark = labelled.sparkSession
     declared = literal_rows(spark, [(spec.label, list(spec.classes), list(spec.display_names))], SCHEMAS["label_sets"])
-    labels = labelled.select(F.lit(spec.label).alias("label_set"), F.col(spec.label).alias("class_name"))
+    labels = labelled.select(F.lit(spec.label).alias("label_set"), F.col(quoted(spec.label)).alias("class_name"))
     write_records(describe_columns(labelled, spec), f"{dest}/features")
     write_records(class_shares(labels, label_dictionary(declared)), f"{dest}/classes")
 
     examples = label_rows(labelled, spec, "drop")
     model = KernelSVC(spec, probability=True).fit(examples)
-    score = accuracy(model.vote(examples)).first()
-    result = literal_rows(spark, [(score.n, score.n_correct / score.n, list(probe))], "n long, accuracy double, features array<double>")
+    score = accuracy(model.vote(spread(examples))).first()
+    row = score.n, score.n_correct / score.n, list(probe)
+    result = literal_rows(spark, [row], "n long, accuracy double, features array<double>")
     return model.transform(result).select("n", "accuracy", "probability")

@@ -57,9 +57,10 @@ def evaluate_uploads(spark: SparkSession, folder: str, spec: DatasetSpec = FLOWE
 
     The folder is laid out as `dataset_id=<number>/file_kind=<kind>/`.
     """
-    records = read_csv_folder(spark, folder, spec.columns, UPLOAD_PARTITIONS, F.col("file_kind").isin("train", "test"))
-    examples = checkpoint(label_text_records(records, spec, "drop").select("dataset_id", "file_kind", "features", "label"))
-    training, held_out = (examples.where(F.col("file_kind") == kind) for kind in ("train", "test"))
+    sides, kind = ("train", "test"), F.col("file_kind")
+    records = read_csv_folder(spark, folder, spec.columns, UPLOAD_PARTITIONS, where=kind.isin(*sides))
+    examples = checkpoint(label_text_records(records, spec, "drop").select("dataset_id", kind, "features", "label"))
+    training, held_out = (examples.where(kind == side) for side in sides)
     scored = KNNClassifier(spec, k, by="dataset_id").fit(training).transform(held_out)
     return holdout_report(training, scored, "dataset_id", groups=list_files(spark, folder, UPLOAD_PARTITIONS))
 
@@ -118,4 +119,5 @@ def search_parameters(
         (penalty, str(rule), gammas[rule], *scores[setting], setting == best)
         for setting, (penalty, rule) in enumerate(grid)
     ]
-    return literal_rows(spark, report, "penalty double, gamma_rule string, gamma double, n long, n_correct long, best boolean")
+    schema = "penalty double, gamma_rule string, gamma double, n long, n_correct long, best boolean"
+    return literal_rows(spark, report, schema)

@@ -50,7 +50,7 @@ def with_row_key(rows: DataFrame) -> DataFrame:
     return checkpoint(rows.withColumn(ROW_KEY, F.monotonically_increasing_id()))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Shuffle a small input over all cores, ahead of costly per-row work.
 
     A small Parquet file has few row groups, and so is read by few tasks. Inputs that Spark
@@ -59,7 +59,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or _estimated_bytes(rows) > cores * _SMALL_BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(cores)
 
 
 def task_count(spark: SparkSession, parts: int) -> int:
@@ -85,17 +85,6 @@ def broadcast_if_small(side: DataFrame, row_bytes: int, count: int | None = None
     return F.broadcast(side) if count * row_bytes <= broadcast_bytes(side.sparkSession) else side
 
 
-def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like `withColumns`, but later filters read the results instead of computing them again.
-
-    Catalyst pushes a filter below a projection by copying the projected expressions into it, which
-    would repeat any parsing. It does not push filters on a generator's output.
-    """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(values)))
-
-
 def cogroup_salted(
     rows: DataFrame,
     shared: DataFrame,
@@ -103,18 +92,22 @@ def cogroup_salted(
     rows_per_task: int,
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
+    shared_per_key: int,
 ) -> DataFrame:
     """Call `function(some rows of a key, all shared rows of that key)` until `rows` is covered.
 
     A key with more than `rows_per_task` rows is split by `ROW_KEY`, and its shared rows are copied
-    to each part. The caller guarantees that `shared` is bounded per key.
+    to each part. `shared` must be bounded per key; `shared_per_key`, its usual number of rows, decides
+    how many small parts share a task.
     """
     spark = rows.sparkSession
     ship_package(spark)
-    salts = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
-    salts, totals = checkpoint_measured(salts, keys=F.count("*"), parts=F.sum("_salts"))
-    salts = broadcast_if_small(salts, row_bytes=32, count=totals["keys"])
-    tasks = task_count(spark, totals["parts"] or 0)
+    sizes = rows.groupBy(key).count().withColumn("_salts", F.ceil(F.col("count") / rows_per_task))
+    sizes, totals = checkpoint_measured(sizes, keys=F.count("*"), parts=F.sum("_salts"), rows=F.sum("count"))
+    salts = broadcast_if_small(sizes.select(key, "_salts"), row_bytes=32, count=totals["keys"])
+    parts = totals["parts"] or 0
+    load = (totals["rows"] or 0) + parts * shared_per_key
+    tasks = task_count(spark, min(parts, 4 * load // rows_per_task))
 
     def grouped(side: DataFrame, salt: Column) -> GroupedData:
         salted = side.join(salts, key).withColumn("_salt", salt).drop("_salts")

@@ -7,14 +7,15 @@ the row cannot be used. `features` is null unless all its values are present and
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classiflora.functions.columns import Steps, derive, derive_once, quoted
 from classiflora.functions.numbers import is_finite, parse_decimal
-from classiflora.operators.distribution import broadcast_if_small, with_columns_once
+from classiflora.operators.distribution import broadcast_if_small
 from classiflora.spec import DatasetSpec
 
 OK = "ok"
@@ -57,14 +58,7 @@ def label_rows(rows: DataFrame, spec: DatasetSpec, on_invalid: str = "fail") ->
 
     The reasons are 'missing_value', 'not_finite' and 'unknown_label'.
     """
-    values = [F.col(name).cast("double") for name in spec.features]
-    encoded = rows.withColumns({"features": assemble(values), "label": spec.class_code(F.col(spec.label))})
-    status = first_reason(
-        missing_value=any_of(value.isNull() for value in values),
-        not_finite=F.isnull("features"),
-        unknown_label=F.isnull("label"),
-    )
-    return handle_invalid(encoded.withColumn("status", status), on_invalid)
+    return handle_invalid(derive(rows, _typed_steps(spec)), on_invalid)
 
 
 def label_text_records(records: DataFrame, spec: DatasetSpec, on_invalid: str = "fail") -> DataFrame:
@@ -72,17 +66,7 @@ def label_text_records(records: DataFrame, spec: DatasetSpec, on_invalid: str =
 
     The reasons are 'missing' (null or only spaces), 'bad_number' and 'unknown_label'.
     """
-    texts = [F.col(name) for name in spec.features]
-    numbers = {f"_number_{position}": parse_decimal(text) for position, text in enumerate(texts)}
-    encoded = {"features": assemble(list(map(F.col, numbers))), "label": spec.class_code(F.col(spec.label))}
-    parsed = records.withColumns(numbers).withColumns(encoded).drop(*numbers)
-    status = first_reason(
-        missing=any_of(text.isNull() | (F.trim(text) == "") for text in texts),
-        bad_number=F.isnull("features"),
-        unknown_label=F.isnull("label"),
-    )
-    checked = with_columns_once(parsed, features=F.col("features"), label=F.col("label"), status=status)
-    return handle_invalid(checked, on_invalid)
+    return handle_invalid(derive_once(records, _text_steps(spec), "features", "label", "status"), on_invalid)
 
 
 def check_vectors(rows: DataFrame, column: str, width: int, on_invalid: str = "fail") -> DataFrame:
@@ -90,11 +74,11 @@ def check_vectors(rows: DataFrame, column: str, width: int, on_invalid: str = "f
 
     The reasons are 'wrong_dimension' and 'not_finite'.
     """
-    vector = F.col(column)
+    vector = F.col(quoted(column))
     status = first_reason(
         wrong_dimension=vector.isNull() | (F.size(vector) != width), not_finite=~F.forall(vector, is_finite)
     )
-    checked = with_columns_once(rows, status=status)
+    checked = derive_once(rows, [{"status": status}], "status")
     widened = checked.withColumn("features", F.when(is_ok(), vector.cast("array<double>")))
     return handle_invalid(widened, on_invalid)
 
@@ -117,3 +101,24 @@ def encode_labels(rows: DataFrame, column: str, dictionary: DataFrame) -> DataFr
     reason = first_reason(unlabelled=F.isnull(column), unknown_label=F.isnull("label"))
     encoded = rows.join(broadcast_if_small(entries, row_bytes=256), column, "left")
     return encoded.withColumn("status", F.when(is_ok(), reason).otherwise(F.col("status")))
+
+
+@cache
+def _typed_steps(spec: DatasetSpec) -> Steps:
+    values = [F.col(quoted(name)).cast("double") for name in spec.features]
+    status = first_reason(
+        missing_value=any_of(map(F.isnull, values)), not_finite=F.isnull("features"), unknown_label=F.isnull("label")
+    )
+    return {"features": assemble(values), "label": spec.label_code()}, {"status": status}
+
+
+@cache
+def _text_steps(spec: DatasetSpec) -> Steps:
+    texts = [F.col(quoted(name)) for name in spec.features]
+    numbers = {f"_number_{position}": parse_decimal(text) for position, text in enumerate(texts)}
+    status = first_reason(
+        missing=any_of(F.isnull(F.nullif(F.trim(text), F.lit(""))) for text in texts),
+        bad_number=F.isnull("features"),
+        unknown_label=F.isnull("label"),
+    )
+    return numbers, {"features": assemble(list(map(F.col, numbers))), "label": spec.label_code()}, {"status": status}

@@ -36,4 +36,4 @@ def list_members(request: dict) -> Iterator[dict]:
 
 def _storable(text: str) -> str:
     """JSON can escape half of a surrogate pair, which UTF-8 cannot hold."""
-    return text if text.isascii() else _LONE_SURROGATE.sub("�", text)
+    return text if text.isascii() else _LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", text)

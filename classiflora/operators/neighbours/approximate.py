@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classiflora.functions.numbers import uniform_draw
+from classiflora.operators.distribution import spread
 from classiflora.operators.neighbours.index import NeighbourIndex, build_index, nearest
 from classiflora.operators.neighbours.scope import Scope
 
@@ -24,18 +25,11 @@ def search_with_recall(index: NeighbourIndex, queries: DataFrame, recall: float,
     result. If no shorter reach is good enough with a wide margin, the search is exact.
     """
     share = _TRIAL_QUERIES / max(queries.count(), 1)
-    trials = queries.where(uniform_draw(seed, "id") < share).withColumn("reach", F.explode(F.lit(list(_REACHES))))
-    found = index.search(trials, F.col("reach")).select("id", "reach", F.col("neighbours.distance").alias("found"))
-    compared = found.groupBy("id").agg(
-        F.max_by(F.array_max("found"), "reach").alias("true_radius"),
-        F.collect_list(F.struct("reach", "found")).alias("results"),
-    )
-    hits = F.size(F.filter("found", lambda distance: distance <= F.col("true_radius")))
-    recalls = compared.select("true_radius", F.inline("results")).withColumn("recall", F.try_divide(hits, F.size("found")))
+    recalls = _recall_by_reach(index, queries.where(uniform_draw(seed, "id") < share))
     margin = _STANDARD_ERRORS * (F.stddev("recall") / F.sqrt(F.count("*")) + 1 / F.count("*"))
     assured = recalls.groupBy("reach").agg((F.avg("recall") - margin).alias("assured"))
     sufficient = [row.reach for row in assured.where(F.col("assured") >= recall).collect()]
-    return index.search(queries, min(sufficient, default=1.0))
+    return index.search(spread(queries), min(sufficient, default=1.0))
 
 
 def estimate_accuracy(examples: DataFrame, error: float = 0.01, risk: float = 1e-4, seed: int = 1) -> DataFrame:
@@ -49,6 +43,18 @@ def estimate_accuracy(examples: DataFrame, error: float = 0.01, risk: float = 1e
     independent_draws = math.log(2 / risk) / (2 * error**2)
     share = independent_draws / (independent_draws + count) if count * error > 10 else 1.0
     sample = examples.where(uniform_draw(seed, "id") < share)
-    found = build_index(examples, 1, Scope(different="id")).search(sample)
+    found = build_index(examples, 1, Scope(different="id")).search(spread(sample))
     estimate = F.avg((nearest("label") == F.col("label")).cast("double"))
     return found.agg(estimate.alias("estimate")).select(F.lit(count).cast("long").alias("n"), "estimate")
+
+
+def _recall_by_reach(index: NeighbourIndex, trials: DataFrame) -> DataFrame:
+    """Each trial query's `recall` at each `reach`, measured against its own search at full reach."""
+    searched = index.search(trials.withColumn("reach", F.explode(F.lit(list(_REACHES)))), F.col("reach"))
+    found = searched.select("id", "reach", F.col("neighbours.distance").alias("found"))
+    compared = found.groupBy("id").agg(
+        F.max_by(F.array_max("found"), "reach").alias("true_radius"),
+        F.collect_list(F.struct("reach", "found")).alias("results"),
+    )
+    hits = F.size(F.filter("found", lambda distance: distance <= F.col("true_radius")))
+    return compared.select("true_radius", F.inline("results")).withColumn("recall", F.try_divide(hits, F.size("found")))

@@ -14,8 +14,8 @@ import pyarrow as pa
 from classiflora.operators.arrays import positions_by_value, squared_distances, tiles, to_lists, to_matrix
 from classiflora.operators.neighbours.tree import Probes, SplitTree, measure_leaves
 
-_NEIGHBOUR_FIELDS = ["distance", "id", "label"]
 _LEAF_ROWS = 320
+_SPARE_CANDIDATES = 24
 _PENDING_PAIRS = 1 << 21
 
 
@@ -36,73 +36,107 @@ class ExampleBlock:
     """Examples in id order, so that of two equally near ones the earlier position wins."""
 
     def __init__(self, examples: pa.Table, width: int):
-        examples = examples.sort_by([("id", "ascending"), ("label", "ascending")])
-        self._ids, self._labels = examples["id"].to_numpy(), examples["label"].to_numpy()
-        self._points, self._keys = read_examples(examples, width)
-        self._tree = SplitTree(self._points, self._keys[:, 0], _LEAF_ROWS)
-        coordinates = self._tree.rotate(self._points)
-        leaf = self._tree.place(coordinates, self._keys[:, 0])
-        self._tree.set_bounds(measure_leaves(leaf, coordinates, self._keys))
-        factors = np.column_stack([-2 * coordinates, np.square(coordinates).sum(axis=1)])
-        self._leaves = {number: (rows, factors[rows].T.copy()) for number, rows in positions_by_value(leaf)}
+        ids, labels = examples["id"].to_numpy(), examples["label"].to_numpy()
+        columns, order = (ids, labels, *read_examples(examples, width)), np.lexsort((labels, ids))
+        self.ids, self.labels, self.points, self.keys = (column.take(order, 0) for column in columns)
+        self.tree = SplitTree(self.points, self.keys[:, 0], _LEAF_ROWS)
+        coordinates = self.tree.rotate(self.points)
+        leaf = self.tree.place(coordinates, self.keys[:, 0])
+        self.tree.set_bounds(measure_leaves(leaf, coordinates, self.keys))
+        factors = np.column_stack([-2 * coordinates, np.einsum("ij,ij->i", coordinates, coordinates)])
+        self.leaves = {number: (rows, factors.take(rows, 0).T.copy()) for number, rows in positions_by_value(leaf)}
 
     def search(self, queries: pa.StructArray, k: int) -> pa.ListArray:
         """Each query's `k` nearest visible examples within its `radius`, nearest first.
 
         A query's `reach` below 1 skips leaves that lie beyond that share of its squared radius.
         """
-        points, probes = read_queries(queries, self._points.shape[1], self._tree)
-        home = self._tree.homes(probes)
-        radius = np.minimum(queries.field("radius").to_numpy(), self._home_radius(points, probes, home, k))
-        limit = probes.padded(radius)
-        cutoff = limit - probes.squared_norms()
-        reach = np.maximum(limit * queries.field("reach").to_numpy(), probes.padded(self._tree.gap(probes, home)))
+        query, example, distance = _Search(self, queries, k).run()
+        columns = {"distance": distance, "id": self.ids[example], "label": self.labels[example]}
+        found = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+        return to_lists(found, np.bincount(query, minlength=len(queries)))
+
+
+class _Search:
+    """One batch of queries, each with a radius that shrinks as near examples turn up."""
+
+    def __init__(self, block: ExampleBlock, queries: pa.StructArray, k: int):
+        self._block, self._k = block, k
+        self._points, self._probes = read_queries(queries, block.points.shape[1], block.tree)
+        self._lifted = np.column_stack([self._probes.coordinates, np.ones(len(queries))])
+        self._home = block.tree.homes(self._probes)
+        self._home_gap = self._probes.padded(block.tree.gap(self._probes, self._home))
+        self._reach, self._radius = queries.field("reach").to_numpy(), queries.field("radius").to_numpy().copy()
+        self._score_limit, self._leaf_limit = np.empty((2, len(queries)))
+
+    def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions of queries and their neighbours with the distances, sorted by query and rank."""
+        picks = np.full((len(self._points), self._k), -1)
+        for rows, members, scores in self._scores(positions_by_value(self._home)):
+            if len(members) >= self._k:
+                picks[rows] = self._pick(members, self._hide_invisible(rows, members, scores))
+        self._shrink(np.arange(len(picks)), picks)
 
         shortlist, pending = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
-        for rows, members, scores in self._scores(probes, self._tree.within(probes, reach)):
-            row, column = np.divmod(np.flatnonzero(scores <= cutoff[rows, None]), len(members))
-            shortlist.append((rows[row], members[column]))
-            if (pending := pending + len(row)) > _PENDING_PAIRS:
-                shortlist, pending = [self._rank(points, probes, radius, shortlist, k)[:2]], 0
-        query, example, distance = self._rank(points, probes, radius, shortlist, k)
-        found = pa.StructArray.from_arrays([distance, self._ids[example], self._labels[example]], _NEIGHBOUR_FIELDS)
-        return to_lists(found, np.bincount(query, minlength=len(points)))
-
-    def _scores(self, probes: Probes, visits: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple]:
+        for rows, members, scores in self._scores(self._block.tree.within(self._probes, self._leaf_limit)):
+            shortlist.append(self._candidates(rows, members, scores))
+            if (pending := pending + len(shortlist[-1][0])) > _PENDING_PAIRS:
+                shortlist, pending = [self._rank(shortlist)[:2]], 0
+        return self._rank(shortlist)
+
+    def _scores(self, visits: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple]:
         """Yield tiles of approximate squared distances, less each query's squared norm."""
-        lifted = np.column_stack([probes.coordinates, np.ones(len(probes.group))])
         for leaf, rows in visits:
-            if leaf in self._leaves:
-                members, factors = self._leaves[leaf]
+            if leaf in self._block.leaves:
+                members, factors = self._block.leaves[leaf]
                 for tile in tiles(len(rows), len(members)):
-                    yield rows[tile], members, lifted.take(rows[tile], axis=0) @ factors
-
-    def _home_radius(self, points: np.ndarray, probes: Probes, home: np.ndarray, k: int) -> np.ndarray:
-        """A distance within which each query's home leaf has `k` visible examples; else infinity."""
-        picks = np.full((len(points), k), -1)
-        for rows, members, scores in self._scores(probes, positions_by_value(home)):
-            if len(members) >= k:
-                keys = np.asfortranarray(self._keys.take(members, 0))
-                if not probes.see_all(rows, keys.min(axis=0), keys.max(axis=0)):
-                    np.putmask(scores, ~probes.may_see(rows[:, None], keys, keys), np.inf)
-                picks[rows] = members[scores.argmin(1, keepdims=True) if k == 1 else scores.argpartition(k - 1)[:, :k]]
-        visible, distance = self._measure(points, probes, np.arange(len(points)).repeat(k), picks.ravel())
-        return np.where(visible & (picks.ravel() >= 0), distance, np.inf).reshape(-1, k).max(axis=1)
-
-    def _measure(self, points: np.ndarray, probes: Probes, query: np.ndarray, example: np.ndarray) -> tuple:
+                    yield rows[tile], members, self._lifted.take(rows[tile], 0) @ factors
+
+    def _candidates(self, rows: np.ndarray, members: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a tile that may lie within the radius. Queries with many shrink it first."""
+        hits = scores <= self._score_limit[rows, None]
+        crowded = np.flatnonzero(hits.view(np.uint8).sum(axis=1, dtype=np.uint32) > 2 * self._k + _SPARE_CANDIDATES)
+        if len(crowded):
+            visible_scores = self._hide_invisible(rows[crowded], members, scores[crowded])
+            self._shrink(rows[crowded], self._pick(members, visible_scores))
+            hits[crowded] = visible_scores <= np.minimum(self._score_limit[rows[crowded], None], np.finfo(float).max)
+        row, column = np.divmod(np.flatnonzero(hits), len(members))
+        return rows[row], members[column]
+
+    def _hide_invisible(self, rows: np.ndarray, members: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        keys = np.asfortranarray(self._block.keys.take(members, 0))
+        if not self._probes.see_all(rows, keys.min(axis=0), keys.max(axis=0)):
+            np.putmask(scores, ~self._probes.may_see(rows[:, None], keys, keys), np.inf)
+        return scores
+
+    def _pick(self, members: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        best = scores.argmin(axis=1, keepdims=True) if self._k == 1 else scores.argpartition(self._k - 1)
+        return members[best[:, : self._k]]
+
+    def _shrink(self, rows: np.ndarray, picks: np.ndarray) -> None:
+        """Limit each query's radius to the farthest of its `k` picks, if it may see them all."""
+        visible, distance = self._measure(rows.repeat(self._k), picks.ravel())
+        farthest = np.where(visible & (picks.ravel() >= 0), distance, np.inf).reshape(picks.shape).max(axis=1)
+        self._radius[rows] = np.minimum(self._radius[rows], farthest)
+        limit = self._probes.padded(self._radius[rows], rows)
+        self._score_limit[rows] = limit - self._probes.squared_norms(rows)
+        self._leaf_limit[rows] = np.maximum(limit * self._reach[rows], np.minimum(limit, self._home_gap[rows]))
+
+    def _measure(self, query: np.ndarray, example: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For pairs of positions: whether the query may see the example, and their exact distance."""
-        distance, keys = np.empty(len(query)), self._keys.take(example, 0)
-        for tile in tiles(len(query), points.shape[1]):
-            distance[tile] = squared_distances(points.take(query[tile], 0), self._points.take(example[tile], 0))
-        return probes.may_see(query, keys, keys), distance
+        distance, keys = np.empty(len(query)), self._block.keys.take(example, 0)
+        for tile in tiles(len(query), self._points.shape[1]):
+            ends = self._points.take(query[tile], 0), self._block.points.take(example[tile], 0)
+            distance[tile] = squared_distances(*ends)
+        return self._probes.may_see(query, keys, keys), distance
 
-    def _rank(self, points: np.ndarray, probes: Probes, radius: np.ndarray, pairs: list[tuple], k: int) -> tuple:
+    def _rank(self, pairs: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Keep each query's `k` best visible pairs within its radius, sorted by query, distance and id."""
-        size = len(self._points)
+        size = len(self._block.points)
         query, example = np.divmod(np.sort(np.concatenate([query * size + example for query, example in pairs])), size)
-        visible, distance = self._measure(points, probes, query, example)
-        kept = np.flatnonzero(visible & (distance <= radius[query]))
+        visible, distance = self._measure(query, example)
+        kept = np.flatnonzero(visible & (distance <= self._radius[query]))
         asker, nearness = query[kept], np.unique(distance[kept], return_inverse=True)[1]
         order = kept[np.argsort(asker * len(kept) + nearness, kind="stable")]
-        order = np.delete(order, k + np.flatnonzero(asker[k:] == asker[:-k]))
+        order = np.delete(order, self._k + np.flatnonzero(asker[self._k :] == asker[: -self._k]))
         return query[order], example[order], distance[order]

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classiflora.functions.columns import columns_of
 from classiflora.operators.arrays import rebatch, restore_nulls, single_chunk, to_lists
 from classiflora.operators.distribution import (
     ROW_KEY,
@@ -144,7 +145,7 @@ class _PartitionedIndex(NeighbourIndex):
         merged = unfinished.join(further, ROW_KEY, "left").withColumn(
             "neighbours", F.slice(F.sort_array(candidates), 1, self._k)
         )
-        columns = [*rows.columns, "neighbours"]
+        columns = [*columns_of(rows), "neighbours"]
         finished = searched.where(~F.col("_unfinished")).select(columns)
         return finished.union(merged.select(columns)).union(unusable.select(columns))
 
@@ -171,7 +172,7 @@ class _PartitionedIndex(NeighbourIndex):
             return pa.table({name: rows[name] for name in columns} | added)
 
         schema = f"{located.schema.toDDL()}, neighbours {NEIGHBOURS_TYPE}, _radius double, _unfinished boolean"
-        return cogroup_salted(located, self._blocks, "_block", 2 * self._block_rows, search, schema)
+        return self._in_blocks(located, search, schema)
 
     def _search_further(self, unfinished: DataFrame) -> DataFrame:
         """One row of `neighbours` for each query and each other block within its radius."""
@@ -192,7 +193,10 @@ class _PartitionedIndex(NeighbourIndex):
         bounded = unfinished.select("_block", ROW_KEY, query.alias("_query"))
         visits = bounded.mapInArrow(route, bounded.schema)
         schema = f"{ROW_KEY} long, neighbours {NEIGHBOURS_TYPE}"
-        return cogroup_salted(visits, self._blocks, "_block", 2 * self._block_rows, search, schema)
+        return self._in_blocks(visits, search, schema)
+
+    def _in_blocks(self, rows: DataFrame, search: Callable, schema: str) -> DataFrame:
+        return cogroup_salted(rows, self._blocks, "_block", self._block_rows, search, schema, self._block_rows)
 
 
 def _search_block(queries: pa.StructArray, examples: pa.Table, width: int, k: int) -> pa.ListArray:

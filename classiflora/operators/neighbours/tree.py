@@ -43,14 +43,15 @@ class Probes(NamedTuple):
         unskipped = (max_keys[1] < self.skip_from[rows]) | (min_keys[1] > self.skip_to[rows])
         return min_keys[0] == max_keys[0] and (unskipped & (self.group[rows] == min_keys[0])).all()
 
-    def squared_norms(self) -> np.ndarray:
-        return np.einsum("ij,ij->i", self.coordinates, self.coordinates)
+    def squared_norms(self, rows: np.ndarray | slice) -> np.ndarray:
+        chosen = self.coordinates[rows]
+        return np.einsum("ij,ij->i", chosen, chosen)
 
-    def padded(self, radius: np.ndarray) -> np.ndarray:
+    def padded(self, radius: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
         """Widen squared radii by more than the rounding error of any sum in tree coordinates."""
         error = 64 * self.coordinates.shape[1] * np.finfo(float).eps
         with np.errstate(over="ignore"):
-            return radius + error * (radius + self.squared_norms()) + np.finfo(float).tiny
+            return radius + error * (radius + self.squared_norms(rows)) + np.finfo(float).tiny
 
 
 class Bounds(NamedTuple):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classiflora.functions.votes import top_class, vote_shares
+from classiflora.operators.distribution import spread
 from classiflora.operators.metrics import accuracy, is_correct, totals, with_accuracy
 from classiflora.operators.neighbours.index import build_index, nearest
 from classiflora.operators.neighbours.scope import Scope
@@ -29,16 +30,19 @@ def accuracy_by_k(examples: DataFrame, ks: Sequence[int], class_count: int, fold
     itself included. The neighbours for the largest k serve every smaller one.
     """
     ks = sorted(ks)
-    found = build_index(examples, ks[-1], Scope(different=fold), at_least=0 if fold else ks[-1]).search(examples)
+    index = build_index(examples, ks[-1], Scope(different=fold), at_least=0 if fold else ks[-1])
+    found = index.search(spread(examples))
     too_few = F.raise_error(f"An example has fewer than {ks[-1]} candidate neighbours.")
     voters = F.when(F.size("neighbours") == ks[-1], F.col("neighbours.label")).otherwise(too_few)
-    shares = {f"shares_{k}": vote_shares(F.slice("voters", 1, k), class_count) for k in ks}
-    hits = F.array(*(F.count_if(top_class(F.col(name)) == F.col("label")) for name in shares))
-    totals = found.withColumn("voters", voters).withColumns(shares).agg(F.count("*").alias("n"), hits.alias("hits"))
-    per_k = totals.select("*", F.posexplode("hits").alias("position", "n_correct"))
+    ballots = found.select("label", voters.alias("voters")).withColumn("k", F.explode(F.lit(ks)))
+    voted = ballots.withColumn("voters", F.slice("voters", 1, "k"))
+    shares = voted.withColumn("shares", vote_shares(F.col("voters"), class_count))
+    outcomes = shares.select("k", (top_class(F.col("shares")) == F.col("label")).alias("correct"))
+    hits = F.array(*(F.expr(f"count_if(correct AND k = {k})") for k in ks))
+    overall = outcomes.agg(F.count_if(F.col("k") == ks[0]).alias("n"), hits.alias("hits"))
+    per_k = with_accuracy(overall.select("*", F.posexplode("hits").alias("position", "n_correct")))
     best = F.col("position") == top_class(F.col("hits"))
-    k = F.get(F.lit(ks), "position")
-    return with_accuracy(per_k).select(k.alias("k"), "n", "n_correct", "accuracy", best.alias("best"))
+    return per_k.select(F.get(F.lit(ks), "position").alias("k"), "n", "n_correct", "accuracy", best.alias("best"))
 
 
 def learning_curve(training: DataFrame, held_out: DataFrame, order: str, percents: Sequence[int]) -> DataFrame:

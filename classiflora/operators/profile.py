@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from classiflora.functions.columns import quoted
 from classiflora.functions.numbers import count_percent, is_finite
 from classiflora.operators.metrics import totals
 from classiflora.spec import DatasetSpec
@@ -18,10 +19,11 @@ def describe_columns(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
     Statistics cover the feature's finite values, whatever the rest of the row holds. `class_corr`
     is their correlation with the class code. Undefined statistics are null.
     """
-    code = spec.class_code(F.col(spec.label)).cast("double")
+    code = spec.label_code().cast("double")
 
     def describe(name: str) -> Column:
-        value = F.when(is_finite(F.col(name)), F.col(name).cast("double"))
+        raw = F.col(quoted(name)).cast("double")
+        value = F.when(is_finite(raw), raw)
         # Spark's own corr() raises an error on a constant column.
         spreads = F.stddev(F.when(code.isNotNull(), value)) * F.stddev(F.when(value.isNotNull(), code))
         return F.struct(

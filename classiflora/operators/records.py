@@ -6,11 +6,13 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from classiflora.functions.columns import columns_of
 from classiflora.functions.numbers import portable_draw
 from classiflora.operators.running import with_preceding
 from classiflora.session import ship_package
@@ -37,13 +39,27 @@ def number_records(rows: DataFrame) -> DataFrame:
 
     The id is the row's position in sorted order. Unlike a hash, it cannot collide at any size.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    placed = with_preceding(counted, [], rows.columns, _first=("sum", F.col("_copies")))
+    counted = rows.groupBy(*columns_of(rows)).agg(F.count("*").alias("_copies"))
+    placed = with_preceding(counted, [], columns_of(rows), _first=("sum", F.col("_copies")))
     last = F.col("_first") + F.col("_copies") - 1
     # A row with very many copies is cut into runs, and the runs are expanded by different tasks.
     runs = placed.withColumn("_run", F.explode(F.sequence("_first", last, F.lit(_COPIES_PER_RUN))))
     ids = F.sequence("_run", F.least(F.col("_run") + _COPIES_PER_RUN - 1, last))
-    return runs.repartition("_run").select(F.explode(ids).alias("id"), *rows.columns)
+    return runs.repartition("_run").select(F.explode(ids).alias("id"), *columns_of(rows))
+
+
+def drop_nearby_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per `key` within each Arrow batch, without a shuffle.
+
+    A streaming `dropDuplicates` has no partial step of its own, and would send every copy of a
+    much-repeated row to the same task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(first_of_each, rows.schema)
 
 
 def require_unique(rows: DataFrame, key: str) -> None:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classiflora.functions.columns import Steps, derive_once
 from classiflora.functions.messages import is_plain_object, parse_sealed, plain_number, sealed_members
 from classiflora.functions.numbers import is_finite, parse_decimal
-from classiflora.operators.distribution import spread, with_columns_once
+from classiflora.operators.distribution import spread
 from classiflora.operators.features import any_of, assemble, first_reason, handle_invalid, is_ok
 from classiflora.spec import DatasetSpec
 
@@ -23,13 +25,7 @@ def decode_requests(requests: DataFrame, spec: DatasetSpec, on_invalid: str = "k
     Numbers may be bare or quoted, and other members are ignored. The reasons are 'bad_json',
     'missing_field' and 'bad_number'.
     """
-    read, is_object, numbers = _read_numbers(requests, spec.request_fields)
-    status = first_reason(
-        bad_json=~is_object, missing_field=any_of(map(F.isnull, numbers)), bad_number=F.isnull("features")
-    )
-    assembled = read.withColumn("features", assemble(numbers))
-    decoded = with_columns_once(assembled, features=F.col("features"), status=status)
-    return handle_invalid(decoded.select(*requests.columns, "features", "status"), on_invalid)
+    return handle_invalid(derive_once(requests, _feature_steps(spec), "features", "status"), on_invalid)
 
 
 def distinct_requests(log: DataFrame, spec: DatasetSpec, *columns: str, on_invalid: str = "keep") -> DataFrame:
@@ -37,7 +33,7 @@ def distinct_requests(log: DataFrame, spec: DatasetSpec, *columns: str, on_inval
 
     Repeats are merged after decoding, so the shuffle carries numbers instead of bodies.
     """
-    needed = spread(log.select("request_id", "body", *columns), "request_id")
+    needed = spread(log.select("request_id", "body", *columns))
     return decode_requests(needed, spec, on_invalid).drop("body").distinct()
 
 
@@ -46,27 +42,43 @@ def decode_train_requests(requests: DataFrame) -> DataFrame:
 
     `status` is 'ok', 'default' (no `C`), 'bad_json' or 'bad_value' (not a finite positive number).
     """
-    read, is_object, (value,) = _read_numbers(requests, ["C"])
-    status = first_reason(bad_json=~is_object, default=value.isNull(), bad_value=~(is_finite(value) & (value > 0)))
+    return derive_once(requests, _penalty_steps(), "status", "penalty")
+
+
+@cache
+def _feature_steps(spec: DatasetSpec) -> Steps:
+    steps, numbers = _number_steps(spec.request_fields)
+    status = first_reason(
+        bad_json=~F.col("_is_object"), missing_field=any_of(map(F.isnull, numbers)), bad_number=F.isnull("features")
+    )
+    return *steps, {"features": assemble(numbers)}, {"status": status}
+
+
+def _penalty_steps() -> Steps:
+    steps, (value,) = _number_steps(["C"])
+    usable = is_finite(value) & (value > 0)
+    status = first_reason(bad_json=~F.col("_is_object"), default=value.isNull(), bad_value=~usable)
     penalty = F.when(is_ok(), value).when(F.col("status") == "default", DEFAULT_PENALTY)
-    checked = with_columns_once(read.withColumn("status", status), status=F.col("status"), penalty=penalty)
-    return checked.select(*requests.columns, "status", "penalty")
+    return *steps, {"status": status}, {"penalty": penalty}
 
 
-def _read_numbers(requests: DataFrame, names: Sequence[str]) -> tuple[DataFrame, Column, list[Column]]:
-    """The requests with working columns, a test for a strict JSON object, and the named members.
+def _number_steps(names: Sequence[str]) -> tuple[Steps, list[Column]]:
+    """Steps that add `_is_object` and read the named members, and the columns that hold those.
 
     A member is null if it is absent or JSON null, and NaN if it is no decimal number. Nearly all
     bodies are plain objects; only the others go through the JSON parser.
     """
     body, members, unparsed = F.col("body"), F.col("_members"), F.isnull("_parsed")
-    parsed = requests.withColumn("_parsed", F.when(~is_plain_object(body), parse_sealed(body, names)))
 
     def number(name: str) -> Column:
         text = members[name]
         spelled = F.coalesce(parse_decimal(text), F.lit(math.nan))
-        return F.when(unparsed, plain_number(body, name)).when(text.isNotNull(), spelled)
+        return F.when(unparsed, plain_number(body, name)).when(F.isnotnull(text), spelled)
 
     numbers = {f"_number_{position}": number(name) for position, name in enumerate(names)}
-    read = parsed.withColumn("_members", sealed_members(body, F.col("_parsed"))).withColumns(numbers)
-    return read, body.isNotNull() & (unparsed | members.isNotNull()), list(map(F.col, numbers))
+    steps = (
+        {"_parsed": F.when(~is_plain_object(body), parse_sealed(body, names))},
+        {"_members": sealed_members(body, F.col("_parsed"))},
+        {"_is_object": F.isnotnull(body) & (unparsed | F.isnotnull(members)), **numbers},
+    )
+    return steps, list(map(F.col, numbers))

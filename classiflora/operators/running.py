@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from classiflora.functions.columns import columns_of
 from classiflora.operators.distribution import checkpoint
 
 
@@ -60,7 +61,7 @@ def with_preceding(
         _KINDS[kind][1](F.col(name), F.col("_carried")[name]).alias(name)
         for name, (kind, _) in aggregates.items()
     )
-    return joined.select(*rows.columns, *combined)
+    return joined.select(*columns_of(rows), *combined)
 
 
 def as_of(rows: DataFrame, events: DataFrame, key: str, time: str, **aggregates: tuple[str, Column]) -> DataFrame:
@@ -75,9 +76,9 @@ def as_of(rows: DataFrame, events: DataFrame, key: str, time: str, **aggregates:
     running = {name: (kind, F.col("_event")[name]) for name, (kind, _) in aggregates.items()}
     asking = timeline.withColumn("_asks", F.isnull("_event"))
     merged = with_preceding(asking, [key], [time, "_asks", "_scatter"], **running)
-    return merged.where("_asks").select(*rows.columns, *aggregates)
+    return merged.where("_asks").select(*columns_of(rows), *aggregates)
 
 
 def _scatter(rows: DataFrame) -> Column:
     """A last sort key, which lets a slice end among rows of one key and one instant."""
-    return F.xxhash64(*rows.columns).alias("_scatter")
+    return F.xxhash64(*columns_of(rows)).alias("_scatter")

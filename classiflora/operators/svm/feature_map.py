@@ -39,8 +39,9 @@ class RBFFeatureMap(Model):
 
     def tables(self) -> dict[str, DataFrame]:
         points, projection, _ = self._landmarks
-        columns = {"position": np.arange(len(points)), "point": from_matrix(points), "projection": from_matrix(projection)}
-        return {"landmarks": self._spark.createDataFrame(pa.table(columns)).coalesce(1)}
+        columns = np.arange(len(points)), from_matrix(points), from_matrix(projection)
+        table = pa.table(columns, ["position", "point", "projection"])
+        return {"landmarks": self._spark.createDataFrame(table).coalesce(1)}
 
     def parameters(self) -> dict:
         points, projection, gamma = self._landmarks

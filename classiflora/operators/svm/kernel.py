@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -53,17 +54,22 @@ def choose_landmarks(points: np.ndarray, gamma: float, count: int, seed: int) ->
     Randomly pivoted Cholesky (Chen et al. 2022) draws each landmark in proportion to how badly it
     is represented so far, and stops early once every point is represented well.
     """
-    random, by_feature = np.random.default_rng(seed), np.asfortranarray(points)
-    factor, residual, pivots = np.empty((min(count, len(points)), len(points))), np.ones(len(points)), []
-    while len(pivots) < len(factor) and residual.any():
-        mass, rank = residual.cumsum(), len(pivots)
-        pivot = int(mass.searchsorted(random.random() * mass[-1], side="right"))
-        with np.errstate(over="ignore"):
-            column = np.exp(np.maximum(-gamma * squared_distances(by_feature, points[pivot]), _SMALLEST_EXPONENT))
-        column -= factor[:rank, pivot] @ factor[:rank]
-        factor[rank] = column / np.sqrt(column[pivot])
+    by_feature, draws = np.asfortranarray(points), np.random.default_rng(seed).random(min(count, len(points)))
+
+    def kernel_rows(rows: int | slice) -> np.ndarray:
+        distances = squared_distances(points[rows, None], by_feature)
+        return np.exp(-gamma * np.minimum(distances, -_SMALLEST_EXPONENT / gamma))
+
+    kernel_row = kernel_rows(slice(None)).__getitem__ if len(points) <= 2 * count else kernel_rows
+    factor, residual, pivots = np.empty((len(draws), len(points))), np.ones(len(points)), []
+    for rank, draw in enumerate(draws):
+        mass = residual.cumsum()
+        if not mass[-1]:
+            break
+        pivots.append(pivot := int(mass.searchsorted(draw * mass[-1], side="right")))
+        column = kernel_row(pivot) - factor[:rank, pivot] @ factor[:rank]
+        factor[rank] = column / math.sqrt(column[pivot])
         residual -= np.square(factor[rank])
         residual[residual < _NEGLIGIBLE_RESIDUAL] = 0
-        pivots.append(pivot)
     factor = factor[: len(pivots)]
     return Landmarks(points[pivots], np.linalg.inv(factor[:, pivots]), gamma), factor.T

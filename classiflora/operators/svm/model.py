@@ -13,6 +13,7 @@ from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classiflora.functions.columns import columns_of
 from classiflora.operators.arrays import single_chunk
 from classiflora.operators.distribution import cogroup_salted, with_row_key
 from classiflora.operators.svm.scoring import apply_by_group, read_machines, score, strong_similarities
@@ -20,6 +21,8 @@ from classiflora.session import broadcast_bytes, ship_package, task_bytes
 from classiflora.sources.versions import Version
 from classiflora.spec import DatasetSpec
 
+_USUAL_TERMS_PER_GROUP = 512
+
 
 class ClassPair(NamedTuple):
     class_a: int
@@ -77,14 +80,14 @@ class KernelModel(Model):
         """
         entries = (F.struct(*map(F.lit, pair), F.col("margins")[position]) for position, pair in enumerate(self.pairs))
         pairs = F.array(*entries).cast("array<struct<class_a: int, class_b: int, pair_id: long, margin: double>>")
-        scored = self.vote(examples).select(*examples.columns, F.inline(pairs))
+        scored = self.vote(examples).select(*columns_of(examples), F.inline(pairs))
         return scored.where("label IN (class_a, class_b)")
 
     def similar_vectors(self, rows: DataFrame, threshold: float) -> DataFrame:
         """Add `vector_id` and `similarity`: a row for each vector whose kernel value reaches `threshold`."""
         function = partial(strong_similarities, threshold=threshold)
         found = self._apply(rows, function, "array<struct<vector_id: long, similarity: double>>")
-        return found.select(*rows.columns, F.inline("_result"))
+        return found.select(*columns_of(rows), F.inline("_result"))
 
     def tables(self) -> dict[str, DataFrame]:
         # Sorted files let Parquet statistics skip the other groups when one group is loaded.
@@ -106,7 +109,7 @@ class KernelModel(Model):
         fields = "margins: array<double>, prediction: int" + (", probability: array<double>" if calibrated else "")
         function = partial(score, class_count=len(self.spec.classes), calibrated=calibrated)
         rows = rows.drop("margins", "prediction", "probability")
-        return self._apply(rows, function, f"struct<{fields}>").select(*rows.columns, "_result.*")
+        return self._apply(rows, function, f"struct<{fields}>").select(*columns_of(rows), "_result.*")
 
     def _apply(self, rows: DataFrame, function: Callable, result_type: str) -> DataFrame:
         """Add `_result`. A small model goes to the rows; otherwise both are shuffled by group."""
@@ -132,15 +135,15 @@ class KernelModel(Model):
         keyed, terms = (side.withColumn("_group", self._group()) for side in (with_row_key(rows), self.terms))
         rows_per_task = task_bytes(rows.sparkSession) // (8 * (width + 4)) + 1
         schema = f"{rows.schema.toDDL()}, _result {result_type}"
-        scored = cogroup_salted(keyed, terms, "_group", rows_per_task, apply, schema)
-        return scored.unionByName(keyed.where(F.isnull("_group")).select(columns), allowMissingColumns=True)
+        scored = cogroup_salted(keyed, terms, "_group", rows_per_task, apply, schema, _USUAL_TERMS_PER_GROUP)
+        return scored.unionByName(keyed.where(F.isnull("_group")).select(columns_of(rows)), allowMissingColumns=True)
 
     @cached_property
     def _local_terms(self) -> pa.Table | None:
         """The terms, unless there are too many to broadcast."""
-        limit = broadcast_bytes(self.terms.sparkSession) // (8 * (len(self.spec.features) + 10))
-        terms = self.terms.withColumn("_group", self._group()).limit(limit + 1).toArrow()
-        return terms if len(terms) <= limit else None
+        if self.terms.count() * 8 * (len(self.spec.features) + 10) > broadcast_bytes(self.terms.sparkSession):
+            return None
+        return self.terms.withColumn("_group", self._group()).toArrow()
 
     @cached_property
     def _broadcast_machines(self) -> Broadcast:

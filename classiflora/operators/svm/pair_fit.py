@@ -33,7 +33,7 @@ class FitOptions:
     """
 
     landmarks: int = 128
-    pilot_rows: int = 8192
+    pilot_rows: int = 16384
     max_passes: int = 60
     folds: int = 0
     seed: int = 1
@@ -104,8 +104,8 @@ class PairFit:
         at = self.path[-1]
         allowed_gap = tolerance.gap * objective(at, sums, self.penalty)
         self.path.append(step(at, sums, self.penalty, narrow=sums.rounding > allowed_gap))
-        moved = self.path[-1].weights - at.weights
-        change = math.sqrt(abs((moved * (self.moments @ moved)).sum(axis=0).max()))
+        moved = (self.path[-1].weights - at.weights)[:, 0]
+        change = math.sqrt(abs(moved @ self.moments @ moved))
         shrinking = change < max(_SHRINKAGE * self.last_change, tolerance.change / 4)
         self.done, self.last_change = bool(sums.gap <= allowed_gap and change < tolerance.change and shrinking), change
 

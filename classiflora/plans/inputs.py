@@ -91,7 +91,7 @@ def scan_spec(spark: SparkSession, data_dir: str) -> DatasetSpec:
 def usable_scans(spark: SparkSession, data_dir: str, spec: DatasetSpec | None = None) -> DataFrame:
     """`id` and `features` of the well-formed scans; with `spec` also `label`, null if unmatched."""
     scans = check_vectors(read_table(spark, data_dir, "scan_vectors"), "features", SCAN_WIDTH, "drop")
-    label = [spec.class_code(F.col("cultivar")).alias("label")] if spec else []
+    label = [spec.label_code().alias("label")] if spec else []
     return scans.select(F.col("scan_id").alias("id"), "features", *label)
 
 

@@ -16,7 +16,6 @@ from classiflora.operators.requests import decode_train_requests
 from classiflora.operators.svm.calibration import Sigmoid, fit_sigmoids
 from classiflora.operators.svm.classifier import KernelSVC
 from classiflora.operators.svm.feature_map import RBFFeatureMap
-from classiflora.operators.svm.pair_fit import FitOptions
 from classiflora.plans import inputs
 from classiflora.session import scratch_folder
 from classiflora.sources.tables import literal_rows, read_table
@@ -133,7 +132,7 @@ def svc_classify_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = inputs.scan_spec(spark, data_dir)
     scans = inputs.usable_scans(spark, data_dir, spec)
     trains = F.isnotnull("label") & (inputs.fold() != 0)
-    model = KernelSVC(spec, options=FitOptions(landmarks=256)).fit(scans.where(trains))
+    model = KernelSVC(spec).fit(scans.where(trains))
     return model.transform(spread(scans.where(~trains))).select(F.col("id").alias("scan_id"), "label", "prediction")
 
 

@@ -8,14 +8,16 @@ stay splittable, because fields may be quoted but never span lines.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classiflora.functions.columns import Steps, derive, quoted
 from classiflora.functions.csv_fields import field_text, split_fields
-from classiflora.operators.distribution import broadcast_if_small, spread
+from classiflora.operators.distribution import broadcast_if_small, checkpoint_counted, spread
 from classiflora.session import ship_package
 
 
@@ -53,8 +55,9 @@ def locate_lines(text: DataFrame) -> DataFrame:
 def bind_file_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bind the output of `locate_lines`, not yet filtered or shuffled, to each file's first line."""
     ship_package(lines.sparkSession)
-    marked = lines.withColumn("_is_header", _opens_file()).drop("_offset")
-    headers, records = marked.where("_is_header"), marked.where(~F.col("_is_header")).drop("_is_header")
+    opens_file = _opens_file()
+    headers = lines.where("_offset = 0").withColumn("_opens", opens_file).where("_opens")
+    records = lines.withColumn("_opens", opens_file).where("NOT _opens").drop("_opens", "_offset")
     return _bind(records, headers, ["file"], columns)
 
 
@@ -66,17 +69,21 @@ def bind_numbered_lines(lines: DataFrame, file_keys: Sequence[str], columns: Seq
 
 def _bind(records: DataFrame, headers: DataFrame, file_keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per non-empty line. A field is null if empty, beyond the line's end or not in the header."""
-    names = F.transform(split_fields(F.col("line")), field_text)
-    positions = F.array(*((F.array_position("names", name) - 1).cast("int") for name in columns))
-    layouts = headers.withColumn("names", names).select(*file_keys, positions.alias("_positions"))
-    joined = (
-        records.where(F.col("line") != "")
-        .join(broadcast_if_small(layouts, row_bytes=256 + 4 * len(columns)), list(file_keys), "left")
-        .withColumn("_fields", split_fields(F.col("line")))
-    )
-    fields = {name: F.get("_fields", F.col("_positions")[index]) for index, name in enumerate(columns)}
-    texts = (field_text(F.col(name)).alias(name) for name in columns)
-    return joined.withColumns(fields).select(*records.columns, *texts)
+    header_steps, record_steps = _binding_steps(tuple(columns))
+    layouts, files = checkpoint_counted(derive(headers, header_steps).select(*file_keys, "_positions"))
+    layouts = broadcast_if_small(layouts, row_bytes=256 + 4 * len(columns), count=files)
+    joined = records.where("line <> ''").join(layouts, list(file_keys), "left")
+    return derive(joined, record_steps).select(*records.columns, *map(quoted, columns))
+
+
+@cache
+def _binding_steps(columns: tuple[str, ...]) -> tuple[Steps, Steps]:
+    """Steps from a header to its `_positions`, and from a line with `_positions` to the named fields."""
+    fields, positions = split_fields(F.col("line")), F.col("_positions")
+    found = F.array(*(F.array_position("_names", name) - 1 for name in columns)).cast("array<int>")
+    raw = {f"_field_{index}": F.get("_fields", F.get(positions, index)) for index in range(len(columns))}
+    texts = {name: field_text(F.col(source)) for name, source in zip(columns, raw)}
+    return ({"_names": F.transform(fields, field_text)}, {"_positions": found}), ({"_fields": fields}, raw, texts)
 
 
 def _file() -> Column:

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from classiflora.sources.storage import Storage
+
 # Spark's default formats stop at milliseconds.
 _MICROSECONDS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -27,6 +29,7 @@ FORMATS = tuple(_OPTIONS)
 
 def write_records(rows: DataFrame, dest: str, file_format: str = "json") -> None:
     """Write JSON lines, CSV with a header, or Parquet in place of earlier output at `dest`."""
+    _require_earlier_output(rows.sparkSession, dest)
     rows.write.options(**_options(file_format)).save(dest, format=file_format, mode="overwrite")
 
 
@@ -48,6 +51,7 @@ def write_and_read(rows: DataFrame, dest: str, file_format: str = "json") -> Dat
 
 def write_apart(rows: DataFrame, dest: str, column: str) -> DataFrame:
     """Write one Parquet subfolder per value of `column` in a single pass; return the stored rows."""
+    _require_earlier_output(rows.sparkSession, dest, f"{column}=")
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(dest, mode="overwrite", partitionBy=column)
     return rows.sparkSession.read.schema(rows.schema).parquet(dest)
@@ -55,11 +59,23 @@ def write_apart(rows: DataFrame, dest: str, column: str) -> DataFrame:
 
 def replace_table(rows: DataFrame, name: str, location: str | None = None) -> DataFrame:
     """Make `rows` the whole content of a catalog table, which is created if missing."""
-    writer = rows.write.option("path", location) if location else rows.write
+    writer = rows.write
+    if location:
+        _require_earlier_output(rows.sparkSession, location)
+        writer = writer.option("path", location)
     writer.saveAsTable(name, format="parquet", mode="overwrite")
     return rows.sparkSession.table(name)
 
 
+def _require_earlier_output(spark: SparkSession, dest: str, *prefixes: str) -> None:
+    """Refuse a destination that holds anything but Spark output, so that a mistyped path loses nothing."""
+    storage = Storage(spark, dest)
+    if not storage.exists(f"{dest}/_SUCCESS"):
+        own = ("part-", ".part-", "_temporary", *prefixes)
+        if foreign := [name for name in storage.names(dest) if not name.startswith(own)]:
+            raise FileExistsError(f"{dest} is not earlier output, as it holds {foreign[0]!r}.")
+
+
 def _options(file_format: str) -> dict[str, str]:
     if file_format not in _OPTIONS:
         raise ValueError(f"file_format must be one of {FORMATS}, got {file_format!r}.")

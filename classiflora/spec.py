@@ -7,6 +7,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from classiflora.functions.columns import quoted
+
 
 @dataclass(frozen=True)
 class DatasetSpec:
@@ -34,10 +36,10 @@ class DatasetSpec:
         split = (name.split("_") for name in self.features)
         return tuple(first + "".join(word.capitalize() for word in rest) for first, *rest in split)
 
-    def class_code(self, name: Column) -> Column:
-        """The code of the class with exactly this name, or null."""
+    def label_code(self) -> Column:
+        """The code of the class that the label column names exactly, or null."""
         codes = [F.lit(item) for code, declared in enumerate(self.classes) for item in (declared, code)]
-        return F.try_element_at(F.create_map(*codes), name)
+        return F.try_element_at(F.create_map(*codes), F.col(quoted(self.label)))
 
     def display_name(self, code: Column) -> Column:
         """The display name of the class with this code, or null."""

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from classiflora.functions.times import epoch_micros, hour_start
-from classiflora.operators.features import is_ok, label_rows
+from classiflora.operators.features import label_rows
 from classiflora.operators.metrics import is_correct, totals, with_accuracy
 from classiflora.operators.neighbours.classifier import KNNModel
+from classiflora.operators.records import drop_nearby_repeats
 from classiflora.operators.requests import decode_requests
 from classiflora.operators.save_log import newest_per_name
 from classiflora.operators.svm.model import KernelModel
@@ -25,6 +26,8 @@ from classiflora.streaming.batches import for_each_batch
 
 
 class _MergedTable(NamedTuple):
+    """A versioned table that micro-batches append to, with the rule that merges their rows."""
+
     name: str
     merge: Callable[[DataFrame], DataFrame]
 
@@ -65,6 +68,7 @@ def track_latest_models(saves: DataFrame, table: str, checkpoint: str, interval:
 
 
 def read_latest_models(spark: SparkSession, table: str) -> DataFrame:
+    """The current content of a table kept by `track_latest_models`."""
     return _LATEST_MODELS.read(spark, table)
 
 
@@ -81,22 +85,25 @@ def track_prediction_mix(
     Request ids are remembered in Spark's state store, by default for good. `forget_after`, such as
     "7 days", bounds that state; rows whose `logged_at` lags the newest by more are then ignored.
     """
-    decoded = decode_requests(requests.where(F.isnotnull("sent_at")), model.spec).drop("body")
+    decoded = decode_requests(requests.where(F.isnotnull("sent_at")), model.spec)
+    decoded = drop_nearby_repeats(decoded.select("request_id", "sent_at", "logged_at", "features"), "request_id")
     if forget_after:
         timed = decoded.withColumn("logged_at", F.timestamp_micros(epoch_micros(F.col("logged_at"))))
         distinct = timed.withWatermark("logged_at", forget_after).dropDuplicates(["request_id", "logged_at"])
     else:
         distinct = decoded.dropDuplicates(["request_id"])
+    hour = hour_start(F.col("sent_at"))
+    classes = {f"n_class{code}": F.col("prediction") == code for code in range(len(model.spec.classes))}
 
     def outcomes(rows: DataFrame) -> DataFrame:
-        classes = ((F.col("prediction") == code).alias(f"n_class{code}") for code in range(len(model.spec.classes)))
-        flags = model.transform(rows).select(hour_start(F.col("sent_at")).alias("hour_start"), *classes, (~is_ok()).alias("n_invalid"))
-        return _sum_by_first_column(flags)
+        scored = model.transform(rows).withColumn("hour_start", hour)
+        return totals(scored, ["hour_start"], **classes, n_invalid=F.isnull("features"))
 
     return _PREDICTION_MIX.maintain(distinct, outcomes, table, checkpoint, interval)
 
 
 def read_prediction_mix(spark: SparkSession, table: str) -> DataFrame:
+    """The current content of a table kept by `track_prediction_mix`."""
     return _PREDICTION_MIX.read(spark, table)
 
 
@@ -114,4 +121,5 @@ def track_daily_accuracy(
 
 
 def read_daily_accuracy(spark: SparkSession, table: str) -> DataFrame:
+    """The current content of a table kept by `track_daily_accuracy`, with each day's `accuracy`."""
     return with_accuracy(_DAILY_ACCURACY.read(spark, table))

@@ -12,7 +12,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, either_plan):
     folder = write_files(
         tmp_path,
         plain="x,y\n1,2\n\nx,y\n1,2\n   \n3\n4,5,6",
-        swapped='﻿"y",note,x,x\r\n7,"a,b",8,9\r\n"",,0\r\n',
+        swapped='\N{BYTE ORDER MARK}"y",note,x,x\r\n7,"a,b",8,9\r\n"",,0\r\n',
         misnamed="x,Y\n10,11\n",
         header_only="x,y\n",
         empty="",

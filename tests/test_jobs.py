@@ -63,11 +63,11 @@ def test_from_csv_files_to_replies(spark, run, tmp_path, log_path):
 
 
 def test_a_model_carries_its_own_features_and_classes(spark, run, tmp_path):
-    spec = DatasetSpec(("leaf_width", "age"), "tree", ("oak", "ash"), ("Oak", "Ash"))
+    spec = DatasetSpec(("leaf_width", "age.years"), "tree.kind", ("oak", "ash"), ("Oak", "Ash"))
     (tmp_path / "spec.json").write_text(json.dumps(spec.to_dict()))
-    folder = write_files(tmp_path / "in", trees="age,tree,leaf_width\n9,oak,1\n1,ash,9\n2,ash,8\n")
+    folder = write_files(tmp_path / "in", trees="age.years,tree.kind,leaf_width\n9,oak,1\n1,ash,9\n2,ash,8\n")
     run("train", input=folder, model=tmp_path / "model", spec=tmp_path / "spec.json", k=2)
-    requests = request_log(spark, (1, None, '{"age": 9, "leafWidth": 1}'))
+    requests = request_log(spark, (1, None, '{"age.years": 9, "leafWidth": 1}'))
     replies = predict(requests, f"{tmp_path}/model", f"{tmp_path}/replies", all_classes=True)
     assert rows_of(replies, "reply") == [('[{"name":"Oak","value":50.0},{"name":"Ash","value":50.0}]',)]
 
@@ -107,8 +107,9 @@ def test_kernel_training_serving_and_study(spark, run, tmp_path, log_path):
 
     (result,) = run("study", "--probe", "5", "3.4", "1.5", "0.4", input=table, dest=tmp_path / "study")
     assert result["n"] == 300 and result["probability"][0] > 0.9
-    assert rows_of(spark.read.json(f"{tmp_path}/study/features").where("n_missing = 1"), "feature") == [("sepal_width",)]
-    assert rows_of(spark.read.json(f"{tmp_path}/study/classes").where("class_code = -1"), "n") == [(1,)]
+    features, classes = (spark.read.json(f"{tmp_path}/study/{name}") for name in ("features", "classes"))
+    assert rows_of(features.where("n_missing = 1"), "feature") == [("sepal_width",)]
+    assert rows_of(classes.where("class_code = -1"), "n") == [(1,)]
 
 
 def test_tagging_twice_leaves_one_json_line_per_record(run, tmp_path, log_path):
@@ -121,8 +122,9 @@ def test_tagging_twice_leaves_one_json_line_per_record(run, tmp_path, log_path):
 def test_days_are_replaced_independently(spark, run, tmp_path, two_days, log_path):
     dest = f"{tmp_path}/daily"
     run("refresh", input=log_path, day=FIRST, last_day=SECOND, tag_field="tag", tag_value="old", dest=dest)
+    failing = two_days.where("assert_true(request_id < 2, 'lost input') IS NULL")
     with pytest.raises(Exception, match="lost input"):
-        refresh_days(two_days.where("assert_true(request_id < 2, 'lost input') IS NULL"), "sent_at", None, dest, "tag", "x")
+        refresh_days(failing, "sent_at", None, dest, "tag", "partial")
     assert rows_of(spark.read.parquet(dest), "tag") == [("old",)] * 3
     for _ in range(2):
         stored = refresh_days(two_days, "sent_at", [SECOND], dest, "tag", "new")
@@ -133,7 +135,8 @@ def test_days_are_replaced_independently(spark, run, tmp_path, two_days, log_pat
 
 def test_a_repeated_rebuild_follows_the_last_success(spark, tmp_path, two_days):
     def rebuilt(*runs):
-        return rows_of(replay_schedule(spark.createDataFrame(runs, SCHEMAS["refresh_runs"]), two_days, str(tmp_path)), "tag")
+        log = spark.createDataFrame(runs, SCHEMAS["refresh_runs"])
+        return rows_of(replay_schedule(log, two_days, str(tmp_path)), "tag")
 
     success, failure = (1, FIRST, 1, datetime(2017, 11, 2), True, "a"), (2, FIRST, 1, datetime(2017, 11, 3), False, "b")
     assert rebuilt(success, failure) == rebuilt(success, failure) == [("a",)]
@@ -144,5 +147,6 @@ def test_republishing_a_day_leaves_the_others(spark, tmp_path, two_days):
     records = read_csv_folder(spark, write_files(tmp_path / "in", upload=TWO_FLOWERS), FLOWERS.columns)
     publish_scored_days(records, two_days, None, f"{tmp_path}/out", "tag", "old")
     answers = publish_scored_days(records, two_days, [SECOND], f"{tmp_path}/out", "tag", "new")
-    assert rows_of(answers, "request_id", "run_date", "prediction", "tag") == [(1, FIRST, 0, "old"), (2, SECOND, 2, "new")]
+    assert rows_of(answers, "run_date", "prediction", "tag") == [(FIRST, 0, "old"), (SECOND, 2, "new")]
+    assert rows_of(answers, "run_date", "request_id") == [(FIRST, 1), (SECOND, 2)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/invalid_requests"), "request_id", "reason") == [(3, "bad_json")]

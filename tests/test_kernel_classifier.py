@@ -80,8 +80,10 @@ def test_each_group_is_fitted_alone(spark, tmp_path, either_plan):
     models = ModelStore(spark, str(tmp_path)).save_and_reload(fitted)
     predictions = column(models.transform(examples), "prediction")
     for own in (sites == site for site in range(6)):
-        assert (predictions[own] == exact_svc_predictions(points[own], labels[own], points[own], 1, 0.25)).mean() >= 0.99
-    strangers = spark.createDataFrame([([1.0] * 4, 9), ([1.0] * 4, None), (None, 1)], "features array<double>, site int")
+        exact = exact_svc_predictions(points[own], labels[own], points[own], 1, 0.25)
+        assert (predictions[own] == exact).mean() >= 0.99
+    unanswerable = [([1.0] * 4, 9), ([1.0] * 4, None), (None, 1)]
+    strangers = spark.createDataFrame(unanswerable, "features array<double>, site int")
     assert rows_of(models.transform(strangers), "prediction") == [(None,)] * 3
     assert rows_of(models.for_group(0).transform(strangers), "prediction") == [(None,), (2,), (2,)]
 
@@ -130,7 +132,8 @@ def test_sigmoids(spark):
     targets = np.where(labels == 0, *fitted[4].targets())
     claimed = 1 / (1 + np.exp(fitted[4].slope * margins + fitted[4].offset))
     assert [np.mean((targets - claimed) * margins), np.mean(targets - claimed)] == pytest.approx([0, 0], abs=1e-10)
-    assert fitted[4].loss == pytest.approx(-np.mean(targets * np.log(claimed) + (1 - targets) * np.log1p(-claimed)), 1e-12)
+    losses = -targets * np.log(claimed) - (1 - targets) * np.log1p(-claimed)
+    assert fitted[4].loss == pytest.approx(losses.mean(), rel=1e-12)
     assert estimate_sigmoids(frame)[4] == pytest.approx(fitted[4], abs=1e-4)
 
 

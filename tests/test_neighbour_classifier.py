@@ -74,7 +74,7 @@ def test_prototypes_are_few_repeatable_and_change_no_prediction(spark):
 
 def test_well_separated_classes_need_almost_no_prototypes(spark):
     label = (F.col("id") % 2).cast("int")
-    examples = spark.range(60_000).select("id", label.alias("label"), F.array(F.rand(1) + 9 * label, F.rand(2)).alias("features"))
+    examples = spark.range(60_000).withColumns({"label": label, "features": F.array(F.rand(1) + 9 * label, F.rand(2))})
     assert condense(examples, 2).count() == 2
 
 

@@ -69,7 +69,8 @@ def test_approximate_join_has_its_recall(spark, tables):
 def test_accuracy_estimate(spark, tables):
     known = scans(tables)
     right = right_without_itself(known.points[known.label >= 0], known.label[known.label >= 0])
-    assert evaluation.knn_accuracy_estimate(spark, tables).first() == (len(right), pytest.approx(right.mean(), abs=0.01))
+    row = evaluation.knn_accuracy_estimate(spark, tables).first()
+    assert row == (len(right), pytest.approx(right.mean(), abs=0.01))
 
 
 def test_condensed_model(spark, tables):
@@ -127,13 +128,15 @@ def test_training_on_request_and_serving(spark, tables):
     served = result(kernel.svc_train_and_serve, spark, tables)
     valid = served.status == "ok"
     assert (served.prediction[valid] == exact[len(examples.id) :]).mean() >= 0.98
-    assert list(served.value0[valid] + served.value1[valid] + served.value2[valid]) == pytest.approx([100] * valid.sum(), abs=0.02)
+    total = served.value0[valid] + served.value1[valid] + served.value2[valid]
+    assert total.astype(float) == pytest.approx(100, abs=0.02)
 
 
 def test_held_out_probabilities(spark, tables):
     found, training = result(kernel.svc_holdout_proba, spark, tables), flowers(tables, "training_side")
     nearest = training.label[all_distances(flowers(tables, "held_out").points, training.points).argmin(axis=1)]
-    probability, shares = np.column_stack([found.p0, found.p1, found.p2]), np.bincount(training.label) / len(training.id)
+    probability = np.column_stack([found.p0, found.p1, found.p2])
+    shares = np.bincount(training.label) / len(training.id)
     assert (probability > 0).all() and probability.sum(axis=1) == pytest.approx(1)
     assert (found.prediction == found.label).mean() >= (nearest == found.label).mean() - 0.05
     assert -np.log(np.choose(found.label, probability.T)).mean() <= -0.4 * np.log(shares[found.label]).mean()
@@ -154,7 +157,8 @@ def test_site_models(spark, tables):
     agreeing = []
     for site in set(examples.site) - {-1}:
         points, labels = examples.points[examples.site == site], examples.label[examples.site == site]
-        agreeing.append(found.prediction[found.site_id == site] == exact_svc_predictions(points, labels, points, 1, 0.25))
+        exact = exact_svc_predictions(points, labels, points, 1, 0.25)
+        agreeing.append(found.prediction[found.site_id == site] == exact)
     assert np.concatenate(agreeing).mean() >= 0.99
     assert min(site.mean() for site in agreeing if len(site) >= 100) >= 0.97
 

@@ -65,7 +65,7 @@ def test_a_hot_key_is_split_and_every_part_sees_the_shared_rows(spark):
 
     rows = with_row_key(spark.range(3000).select(F.greatest(F.col("id") - 2990, F.lit(0)).alias("key")))
     shared = spark.range(22).select((F.col("id") % 11).alias("key"))
-    parts = cogroup_salted(rows, shared, "key", 200, sizes, "own long, shared long").collect()
+    parts = cogroup_salted(rows, shared, "key", 200, sizes, "own long, shared long", shared_per_key=2).collect()
     assert sum(part.own for part in parts) == 3000
     assert max(part.own for part in parts) < 300
     assert {part.shared for part in parts} == {2}

@@ -38,11 +38,12 @@ def decode_in_python(body):
 
 
 def test_reasons(spark):
-    good = ['{"x":1,"y":"2"}', ' {"y": " 2.0 ",\n"x": 1e0, "z": {"x": 9}}\n', '{"x":7,"y":2,"x":1}', '{"\\u0078":1,"y":2}']
+    good = ['{"x":1,"y":"2"}', ' {"y": " 2.0 ",\n"x": 1e0, "z": {"x": 9}}\n']
+    good += ['{"x":7,"y":2,"x":1}', '{"\\u0078":1,"y":2}']
     bad = {
         "bad_json": [None, "", "null", '[{"x":1,"y":2}]', "{'x':1,'y':2}", '{"x":1,"y":NaN}', '{"x":01,"y":2}'],
         "missing_field": ["{}", '{"X":1,"y":2}', '{"x":1,"y":2,"y":null}', '{"x":"bad"}', '{"xx":1,"y":2}'],
-        "bad_number": ['{"x":1,"y":"5d"}', '{"x":1,"y":1e999}', '{"x":true,"y":2}', '{"x":[1],"y":2}', '{"x":"","y":2}'],
+        "bad_number": [f'{{"x":1,"y":{value}}}' for value in ('"5d"', "1e999", "true", "[1]", '""')],
     }
     expected = {body: ("ok", [1.0, 2.0]) for body in good}
     expected |= {body: (status, None) for status, bodies in bad.items() for body in bodies}

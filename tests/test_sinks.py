@@ -12,8 +12,8 @@ from tests.support import rows_of
 
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_awkward_values_survive_and_replace_earlier_output(spark, tmp_path, file_format):
-    texts = [None, "", " ", " padded ", 'a,"b"', '""', "back\\slash\\", '\\"', "tab\t", "two\nlines", "\n", "cr\r\nlf\r"]
-    texts += ["\\N", "null", "#comment", "żółć 🌼", "x" * 70_000]
+    texts = [None, "", " ", " padded ", 'a,"b"', '""', "back\\slash\\", '\\"', "tab\t"]
+    texts += ["two\nlines", "\n", "cr\r\nlf\r", "\\N", "null", "#comment", "żółć 🌼", "x" * 70_000]
     numbers = [None, nan, inf, -inf, -0.0, 5e-324, 0.1 + 0.2]
     times = [None, datetime(2017, 3, 12, 2, 30, 0, 1), datetime(2017, 11, 1)]
     rows = [(text, n, numbers[n % len(numbers)], times[n % len(times)]) for n, text in enumerate(texts)]
@@ -23,6 +23,13 @@ def test_awkward_values_survive_and_replace_earlier_output(spark, tmp_path, file
     assert [repr(tuple(row)) for row in sorted(stored, key=lambda row: row.n)] == list(map(repr, rows))
 
 
+def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_records(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_sides_are_written_apart(spark, tmp_path):
     rows = spark.range(4).withColumn("side", F.when(F.col("id") < 3, "train").otherwise("test"))
     assert rows_of(write_apart(rows, str(tmp_path), "side")) == rows_of(rows)

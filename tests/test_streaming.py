@@ -54,7 +54,8 @@ def test_answers_survive_a_replay_and_follow_the_current_model(spark, tmp_path,
 
 
 def test_arriving_files_extend_the_model_once(spark, tmp_path):
-    paths = inbox, model, quarantine, checkpoint = [f"{tmp_path}/{name}" for name in ("in", "model", "bad", "checkpoint")]
+    paths = [f"{tmp_path}/{name}" for name in ("in", "model", "rejected", "checkpoint")]
+    inbox, model, quarantine, checkpoint = paths
     swapped = "species,petal_width,petal_length,sepal_width,sepal_length\nIris-setosa,4.0,3,2,1\nrose,1,1,1,1\n"
     write_files(Path(inbox), first=f"{HEADER}\n1,2,3,4,Iris-setosa\n{HEADER}\n", second=swapped, third=HEADER)
     train_on_files(spark, *paths, files_per_batch=2).awaitTermination()
@@ -93,7 +94,8 @@ def test_training_and_answering_run_side_by_side(spark, tmp_path):
     finally:
         for query in spark.streams.active:
             query.stop()
-    assert rows_of(read_replies(spark, dest), "request_id", "model_version", "prediction") == [(1, 1, 0), (2, 2, 2), (3, 2, 2)]
+    replies = rows_of(read_replies(spark, dest), "request_id", "model_version", "prediction")
+    assert replies == [(1, 1, 0), (2, 2, 2), (3, 2, 2)]
     assert ModelStore(spark, model).current_notes()["train_id"] == 12
 
 

@@ -14,6 +14,7 @@ from classiflora.session import broadcast_bytes, scratch_root, ship_package
 
 ROW_KEY = "_row"
 _MAX_TASKS = 100_000
+_TASKS_PER_FULL_LOAD = 4
 _SMALL_BYTES_PER_CORE = 8 << 20
 
 
@@ -24,10 +25,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint the rows and evaluate some aggregates over them in the same pass."""
+    """Checkpoint the rows and evaluate some aggregates over them in the same pass. Null counts as 0."""
     observation = Observation()
     stored = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+    return stored, {name: value or 0 for name, value in observation.get.items()}
 
 
 def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -105,9 +106,8 @@ def cogroup_salted(
     sizes = rows.groupBy(key).count().withColumn("_salts", F.ceil(F.col("count") / rows_per_task))
     sizes, totals = checkpoint_measured(sizes, keys=F.count("*"), parts=F.sum("_salts"), rows=F.sum("count"))
     salts = broadcast_if_small(sizes.select(key, "_salts"), row_bytes=32, count=totals["keys"])
-    parts = totals["parts"] or 0
-    load = (totals["rows"] or 0) + parts * shared_per_key
-    tasks = task_count(spark, min(parts, 4 * load // rows_per_task))
+    load = totals["rows"] + totals["parts"] * shared_per_key
+    tasks = task_count(spark, min(totals["parts"], _TASKS_PER_FULL_LOAD * load // rows_per_task))
 
     def grouped(side: DataFrame, salt: Column) -> GroupedData:
         salted = side.join(salts, key).withColumn("_salt", salt).drop("_salts")

@@ -16,9 +16,7 @@ from classiflora.operators.running import with_preceding
 from classiflora.sources.tables import literal_rows
 
 
-def predict_nearest(
-    examples: DataFrame, queries: DataFrame, scope: Scope = Scope(), at_least: int = 0
-) -> DataFrame:
+def predict_nearest(examples: DataFrame, queries: DataFrame, scope: Scope = Scope(), at_least: int = 0) -> DataFrame:
     """Add `neighbours` and `prediction`, the label of the nearest example in scope."""
     return build_index(examples, 1, scope, at_least).search(queries).withColumn("prediction", nearest("label"))
 
@@ -34,10 +32,13 @@ def accuracy_by_k(examples: DataFrame, ks: Sequence[int], class_count: int, fold
     found = index.search(spread(examples))
     too_few = F.raise_error(f"An example has fewer than {ks[-1]} candidate neighbours.")
     voters = F.when(F.size("neighbours") == ks[-1], F.col("neighbours.label")).otherwise(too_few)
-    ballots = found.select("label", voters.alias("voters")).withColumn("k", F.explode(F.lit(ks)))
-    voted = ballots.withColumn("voters", F.slice("voters", 1, "k"))
-    shares = voted.withColumn("shares", vote_shares(F.col("voters"), class_count))
-    outcomes = shares.select("k", (top_class(F.col("shares")) == F.col("label")).alias("correct"))
+    outcomes = (
+        found.select("label", voters.alias("voters"))
+        .withColumn("k", F.explode(F.lit(ks)))
+        .withColumn("voters", F.slice("voters", 1, "k"))
+        .withColumn("shares", vote_shares(F.col("voters"), class_count))
+        .select("k", (top_class(F.col("shares")) == F.col("label")).alias("correct"))
+    )
     hits = F.array(*(F.expr(f"count_if(correct AND k = {k})") for k in ks))
     overall = outcomes.agg(F.count_if(F.col("k") == ks[0]).alias("n"), hits.alias("hits"))
     per_k = with_accuracy(overall.select("*", F.posexplode("hits").alias("position", "n_correct")))
@@ -48,7 +49,7 @@ def accuracy_by_k(examples: DataFrame, ks: Sequence[int], class_count: int, fold
 def learning_curve(training: DataFrame, held_out: DataFrame, order: str, percents: Sequence[int]) -> DataFrame:
     """Held-out accuracy per `pct`, with the first `n_train` examples by `order` and `id` as the model."""
     total = training.count()
-    sizes = [(percent, -(-total * percent // 100)) for percent in percents]
+    sizes = [(percent, (total * percent + 99) // 100) for percent in percents]
     models = F.array(*(F.struct(F.lit(pct).alias("pct"), F.lit(n).cast("long").alias("n_train")) for pct, n in sizes))
     ranked = with_preceding(training, [], [order, "id"], earlier=("sum", F.lit(1)))
     members = ranked.select("*", F.inline(models)).where(F.col("earlier") < F.col("n_train"))

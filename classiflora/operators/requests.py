@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classiflora.functions.columns import Steps, derive_once
+from classiflora.functions.columns import Steps, derive, derive_once
 from classiflora.functions.messages import is_plain_object, parse_sealed, plain_number, sealed_members
 from classiflora.functions.numbers import is_finite, parse_decimal
 from classiflora.operators.distribution import spread
@@ -25,16 +24,19 @@ def decode_requests(requests: DataFrame, spec: DatasetSpec, on_invalid: str = "k
     Numbers may be bare or quoted, and other members are ignored. The reasons are 'bad_json',
     'missing_field' and 'bad_number'.
     """
-    return handle_invalid(derive_once(requests, _feature_steps(spec), "features", "status"), on_invalid)
+    steps = *_number_steps(spec.request_fields), *_feature_steps(len(spec.features))
+    return handle_invalid(derive_once(requests, steps, "features", "status"), on_invalid)
 
 
 def distinct_requests(log: DataFrame, spec: DatasetSpec, *columns: str, on_invalid: str = "keep") -> DataFrame:
     """One decoded row per `request_id`, with `columns`, from a log that may repeat whole rows.
 
-    Repeats are merged after decoding, so the shuffle carries numbers instead of bodies.
+    Repeats are merged as soon as the numbers are read, so the shuffle carries those and no bodies.
     """
-    needed = spread(log.select("request_id", "body", *columns))
-    return decode_requests(needed, spec, on_invalid).drop("body").distinct()
+    kept, width = ["request_id", *columns], len(spec.features)
+    read = derive(spread(log.select(*kept, "body")), _number_steps(spec.request_fields))
+    distinct = read.select(*kept, "_is_object", *_number_names(width)).dropDuplicates(["request_id"])
+    return handle_invalid(derive(distinct, _feature_steps(width)).select(*kept, "features", "status"), on_invalid)
 
 
 def decode_train_requests(requests: DataFrame) -> DataFrame:
@@ -42,28 +44,21 @@ def decode_train_requests(requests: DataFrame) -> DataFrame:
 
     `status` is 'ok', 'default' (no `C`), 'bad_json' or 'bad_value' (not a finite positive number).
     """
-    return derive_once(requests, _penalty_steps(), "status", "penalty")
-
-
-@cache
-def _feature_steps(spec: DatasetSpec) -> Steps:
-    steps, numbers = _number_steps(spec.request_fields)
-    status = first_reason(
-        bad_json=~F.col("_is_object"), missing_field=any_of(map(F.isnull, numbers)), bad_number=F.isnull("features")
-    )
-    return *steps, {"features": assemble(numbers)}, {"status": status}
-
-
-def _penalty_steps() -> Steps:
-    steps, (value,) = _number_steps(["C"])
+    value = F.col(*_number_names(1))
     usable = is_finite(value) & (value > 0)
     status = first_reason(bad_json=~F.col("_is_object"), default=value.isNull(), bad_value=~usable)
     penalty = F.when(is_ok(), value).when(F.col("status") == "default", DEFAULT_PENALTY)
-    return *steps, {"status": status}, {"penalty": penalty}
+    steps = *_number_steps(("C",)), {"status": status}, {"penalty": penalty}
+    return derive_once(requests, steps, "status", "penalty")
+
 
+def _number_names(count: int) -> list[str]:
+    return [f"_number_{position}" for position in range(count)]
 
-def _number_steps(names: Sequence[str]) -> tuple[Steps, list[Column]]:
-    """Steps that add `_is_object` and read the named members, and the columns that hold those.
+
+@cache
+def _number_steps(names: tuple[str, ...]) -> Steps:
+    """Steps that add `_is_object` and read the named members into `_number_names`.
 
     A member is null if it is absent or JSON null, and NaN if it is no decimal number. Nearly all
     bodies are plain objects; only the others go through the JSON parser.
@@ -75,10 +70,18 @@ def _number_steps(names: Sequence[str]) -> tuple[Steps, list[Column]]:
         spelled = F.coalesce(parse_decimal(text), F.lit(math.nan))
         return F.when(unparsed, plain_number(body, name)).when(F.isnotnull(text), spelled)
 
-    numbers = {f"_number_{position}": number(name) for position, name in enumerate(names)}
-    steps = (
+    numbers = dict(zip(_number_names(len(names)), map(number, names)))
+    return (
         {"_parsed": F.when(~is_plain_object(body), parse_sealed(body, names))},
         {"_members": sealed_members(body, F.col("_parsed"))},
         {"_is_object": F.isnotnull(body) & (unparsed | F.isnotnull(members)), **numbers},
     )
-    return steps, list(map(F.col, numbers))
+
+
+@cache
+def _feature_steps(width: int) -> Steps:
+    numbers = list(map(F.col, _number_names(width)))
+    status = first_reason(
+        bad_json=~F.col("_is_object"), missing_field=any_of(map(F.isnull, numbers)), bad_number=F.isnull("features")
+    )
+    return {"features": assemble(numbers)}, {"status": status}

@@ -33,9 +33,7 @@ def with_preceding(
     """
     series = ["_series", *keys]
     sliced = checkpoint(
-        rows.repartitionByRange(*keys, *order).withColumns(
-            {"_series": F.lit(0), "_slice": F.spark_partition_id()}
-        )
+        rows.repartitionByRange(*keys, *order).withColumns({"_series": F.lit(0), "_slice": F.spark_partition_id()})
     )
     partials = {name: _KINDS[kind][0](value) for name, (kind, value) in aggregates.items()}
 

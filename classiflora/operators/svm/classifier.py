@@ -10,7 +10,7 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classiflora.operators.distribution import spread
+from classiflora.operators.distribution import checkpoint, spread
 from classiflora.operators.records import number_records
 from classiflora.operators.svm.calibration import estimate_sigmoids
 from classiflora.operators.svm.model import KernelModel
@@ -27,7 +27,8 @@ class KernelSVC(Estimator):
     Every row enters the objective, but a machine's decision function is limited to
     `options.landmarks` basis rows, which keeps its size and the cost per row constant. With
     `probability`, sigmoids are fitted to out-of-fold margins. The fit depends on the rows and
-    `options.seed`, and not on their order or partitioning.
+    `options.seed`, and not on their order or partitioning. An `id` column, if there is one, must be
+    unique.
     """
 
     penalty = Param(Params._dummy(), "penalty", "cost C of margin violations", TypeConverters.toFloat)
@@ -53,7 +54,7 @@ class KernelSVC(Estimator):
         examples = _training_rows(dataset, self.by)
         gamma = resolve_gamma(self.getOrDefault(self.gamma), examples, len(self.spec.features))
         settings = [Setting(self.getOrDefault(self.penalty), gamma)]
-        fits = fit_pairs(examples, self.spec, settings, self.options)
+        fits = fit_pairs(examples, self.spec, settings, self.options, allow_empty=bool(self.by))
         model = _as_model(fits.withColumn("variant", F.lit(0)), self.spec, self.by, F.col("group"))
         return self._calibrate(model, fits, examples) if self.probability else model
 
@@ -91,7 +92,7 @@ def _training_rows(dataset: DataFrame, by: str | None) -> DataFrame:
     columns = [group, F.col("features").cast("array<double>"), F.col("label").cast("int")]
     if "id" in dataset.columns:
         return dataset.select("id", *columns).dropna()
-    return number_records(dataset.select(*columns).dropna())
+    return checkpoint(number_records(dataset.select(*columns).dropna()))
 
 
 def _as_model(fits: DataFrame, spec: DatasetSpec, by: str | None, group: Column) -> KernelModel:

@@ -50,7 +50,9 @@ _ROWS_PER_PASS_TASK = 1 << 18
 _ROWS_PER_SUM = 2048
 
 
-def fit_pairs(examples: DataFrame, spec: DatasetSpec, settings: Sequence[Setting], options: FitOptions) -> DataFrame:
+def fit_pairs(
+    examples: DataFrame, spec: DatasetSpec, settings: Sequence[Setting], options: FitOptions, allow_empty: bool = False
+) -> DataFrame:
     """Fit rows of `group`, `id`, `features` and `label`; return a row per group, setting and class pair.
 
     A row holds the machine's `gamma` and `vectors` and, per variant, `weights` and one of
@@ -67,7 +69,7 @@ def fit_pairs(examples: DataFrame, spec: DatasetSpec, settings: Sequence[Setting
         rows=F.sum("group_rows"),
         sampled=F.sum(F.least(F.col("group_rows"), F.lit(options.pilot_rows * class_count // 2))),
     )
-    if not census["groups"]:
+    if not (census["groups"] or allow_empty):
         raise TooFewExamples("There are no examples to train on.")
     sizes = broadcast_if_small(sizes, row_bytes=64 + 8 * class_count, count=census["groups"])
     rows = examples.join(sizes, "group").withColumn("fold", fold_of(options))
@@ -188,7 +190,7 @@ def _take_step(fits: DataFrame, sums: DataFrame) -> DataFrame:
 def _store(fits: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint the fits and measure the state of those that are unfinished."""
     stored, measured = checkpoint_measured(fits, open_bytes=F.expr("sum(length(state))"))
-    return stored, measured["open_bytes"] or 0
+    return stored, measured["open_bytes"]
 
 
 def _fit_row(keys: pa.Table, fit: PairFit | None) -> pa.Table:

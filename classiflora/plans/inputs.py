@@ -79,13 +79,19 @@ def uploaded_records(spark: SparkSession, data_dir: str, file_kind: str | None =
     return bind_numbered_lines(chosen, FILE_KEYS, FLOWERS.columns)
 
 
+def display_names(spark: SparkSession, data_dir: str, label_set: str) -> dict[str, str]:
+    """The declared classes of one label set, in order, each with its display name."""
+    declared = read_table(spark, data_dir, "label_sets").where(F.col("label_set") == label_set).first()
+    if declared is None:
+        raise LookupError(f"The label set {label_set!r} is not declared.")
+    return dict(zip(declared.class_names, declared.display_names))
+
+
 def scan_spec(spark: SparkSession, data_dir: str) -> DatasetSpec:
     """The scans' shape values and the declared cultivars."""
-    declared = read_table(spark, data_dir, "label_sets").where(F.col("label_set") == "cultivar").first()
-    if declared is None:
-        raise LookupError("The label set 'cultivar' is not declared.")
+    cultivars = display_names(spark, data_dir, "cultivar")
     features = tuple(f"shape_{position}" for position in range(SCAN_WIDTH))
-    return DatasetSpec(features, "cultivar", tuple(declared.class_names), tuple(declared.display_names))
+    return DatasetSpec(features, "cultivar", tuple(cultivars), tuple(cultivars.values()))
 
 
 def usable_scans(spark: SparkSession, data_dir: str, spec: DatasetSpec | None = None) -> DataFrame:

@@ -81,7 +81,8 @@ def svc_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the pairwise machines, and return their margins on their own training rows."""
     examples = inputs.specimen_examples(spark, data_dir)
     model = inputs.scratch_store(spark).save_and_reload(KernelSVC(FLOWERS).fit(examples))
-    return model.pair_margins(spread(examples)).select("class_a", "class_b", _specimen_id(), "label", "margin")
+    margins = model.pair_margins(spread(examples)).where("class_a < class_b")
+    return margins.select("class_a", "class_b", _specimen_id(), "label", "margin")
 
 
 def svc_study_job(spark: SparkSession, data_dir: str) -> DataFrame:

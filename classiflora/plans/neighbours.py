@@ -60,7 +60,8 @@ def predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's named percentage of every valid request's five nearest examples."""
     model = KNNClassifier(FLOWERS, k=5).fit(inputs.specimen_examples(spark, data_dir))
-    entries = named_percentages(F.col("probability"), FLOWERS.display_names)
+    shown = inputs.display_names(spark, data_dir, FLOWERS.label)
+    entries = named_percentages(F.col("probability"), [shown[name] for name in FLOWERS.classes])
     scored = model.transform(inputs.valid_requests(spark, data_dir))
     per_class = scored.select("request_id", "prediction", F.posexplode(entries).alias("class_code", "entry"))
     predicted = F.col("class_code") == F.col("prediction")

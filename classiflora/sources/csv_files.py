@@ -14,11 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from classiflora.functions.columns import Steps, derive, quoted
 from classiflora.functions.csv_fields import field_text, split_fields
 from classiflora.operators.distribution import broadcast_if_small, checkpoint_counted, spread
 from classiflora.session import ship_package
+from classiflora.sources.storage import Storage
 
 
 def read_csv_folder(
@@ -33,16 +35,14 @@ def read_csv_folder(
     `partitions` declares the columns of `name=value` subfolders, such as "dataset_id bigint", and
     `where` is a condition on those columns that selects the subfolders to read.
     """
-    reader = spark.read.schema(f"value string, {partitions}" if partitions else "value string")
-    text = reader.text(folder, recursiveFileLookup=not partitions)
+    text = _scan(spark, folder, "text", "value string", partitions)
     return bind_file_lines(locate_lines(text if where is None else text.where(where)), columns)
 
 
 def list_files(spark: SparkSession, folder: str, partitions: str | None = None) -> DataFrame:
     """One row of `file` and the partition columns per non-empty file. No file is opened."""
     described = "path string, modificationTime timestamp, length long, content binary"
-    reader = spark.read.format("binaryFile").schema(f"{described}, {partitions}" if partitions else described)
-    files = reader.load(folder, recursiveFileLookup=not partitions)
+    files = _scan(spark, folder, "binaryFile", described, partitions)
     return files.select(_file(), "*").drop("path", "modificationTime", "length", "content")
 
 
@@ -67,6 +67,16 @@ def bind_numbered_lines(lines: DataFrame, file_keys: Sequence[str], columns: Seq
     return _bind(records, lines.where(F.col("line_no") == 1), file_keys, columns)
 
 
+def _scan(spark: SparkSession, folder: str, file_format: str, schema: str, partitions: str | None) -> DataFrame:
+    if not partitions:
+        return spark.read.load(folder, file_format, schema, recursiveFileLookup=True)
+    if any("=" in name for name in Storage(spark, folder).names(folder)):
+        return spark.read.load(folder, file_format, f"{schema}, {partitions}")
+    # With no subfolder yet, Spark would look for the partition columns inside the files.
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(partitions)}
+    return spark.read.load(folder, file_format, schema).withColumns(absent)
+
+
 def _bind(records: DataFrame, headers: DataFrame, file_keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per non-empty line. A field is null if empty, beyond the line's end or not in the header."""
     header_steps, record_steps = _binding_steps(tuple(columns))

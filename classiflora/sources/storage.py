@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -17,11 +18,10 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
+    def names(self, folder: str) -> Iterator[str]:
         """The names of a folder's entries; none if the folder is missing."""
-        if not self.exists(folder):
-            return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else ()
+        return (entry.getPath().getName() for entry in entries)
 
     def claim(self, path: str) -> bool:
         """Create an empty file, unless it exists."""

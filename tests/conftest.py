@@ -21,7 +21,6 @@ def spark():
             "spark.default.parallelism": "4",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             # Far from UTC and with clock changes, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -41,6 +41,7 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
 
 
 def test_subfolders_become_columns(spark, tmp_path):
+    assert rows_of(read_csv_folder(spark, str(tmp_path), ["x"], "site bigint"), "site", "x") == []
     write_files(tmp_path / "site=1", upload="x\n1\n")
     write_files(tmp_path / "site=2", upload="x\n2\n")
     records = read_csv_folder(spark, str(tmp_path), ["x"], "site bigint", F.col("site") == 2)

@@ -106,6 +106,7 @@ def test_rejects_bad_input(spark):
         KernelSVC(FLOWERS, penalty=0).fit(examples)
     with pytest.raises(TooFewExamples):
         KernelSVC(FLOWERS).fit(examples.where("id < 0"))
+    assert KernelSVC(FLOWERS, by="label").fit(examples.where("id < 0")).pairs == []
     with pytest.raises(ValueError, match="each pair"):
         constant_model(spark, {(0, 1): 0.0, (1, 2): 0.0})
 

@@ -65,7 +65,7 @@ def majority(ballots: str, choice: str, keys: str = "id") -> str:
     """Per `keys`: the commonest `choice` as `prediction`, the lowest winning ties, and its `votes`."""
     return f"""
         SELECT {keys}, {choice} AS prediction, count(*) AS votes FROM {ballots} GROUP BY {keys}, {choice}
-        QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY votes DESC, prediction) = 1"""
+        QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY count(*) DESC, {choice}) = 1"""
 
 
 def margins(rows: str) -> str:

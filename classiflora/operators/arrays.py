@@ -8,6 +8,11 @@ import numpy as np
 import pyarrow as pa
 
 
+def row_bytes(width: int, other_columns: int = 4) -> int:
+    """The memory that a feature row takes together with its id, label and keys."""
+    return 8 * (width + other_columns)
+
+
 def single_chunk(values: pa.Array | pa.ChunkedArray) -> pa.Array:
     return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
 
@@ -31,12 +36,16 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(pa.array(matrix.ravel()), np.full(len(matrix), matrix.shape[1]))
 
 
+def scatter(values: pa.Array, positions: np.ndarray, length: int) -> pa.Array:
+    """An array of `length` entries that holds `values` at `positions`, and null elsewhere."""
+    source = np.full(length, -1)
+    source[positions] = np.arange(len(positions))
+    return values.take(pa.array(source, mask=source < 0))
+
+
 def restore_nulls(results: pa.Array, inputs: pa.Array) -> pa.Array:
     """Align results for the non-null `inputs` with all of them."""
-    if not inputs.null_count:
-        return results
-    present = inputs.is_valid().to_numpy(zero_copy_only=False)
-    return results.take(pa.array(np.cumsum(present) - 1, mask=~present))
+    return scatter(results, np.flatnonzero(inputs.is_valid()), len(inputs)) if inputs.null_count else results
 
 
 def rebatch(batches: Iterable[pa.Array], rows: int) -> Iterator[pa.Array]:

@@ -16,7 +16,8 @@ from classiflora.operators.neighbours.tree import Probes, SplitTree, measure_lea
 
 _LEAF_ROWS = 320
 _SPARE_CANDIDATES = 24
-_PENDING_PAIRS = 1 << 21
+_PENDING_PAIRS = 1 << 22
+_BATCH_VALUES = 1 << 21
 
 
 def read_examples(examples: pa.Table | pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,6 +47,10 @@ class ExampleBlock:
         factors = np.column_stack([-2 * coordinates, np.einsum("ij,ij->i", coordinates, coordinates)])
         self.leaves = {number: (rows, factors.take(rows, 0).T.copy()) for number, rows in positions_by_value(leaf)}
 
+    def batch_rows(self, k: int) -> int:
+        """How many queries to search at once: many, to share each leaf's fixed cost, but bounded in memory."""
+        return _BATCH_VALUES // (self.points.shape[1] + 2 * k + 4) + 1
+
     def search(self, queries: pa.StructArray, k: int) -> pa.ListArray:
         """Each query's `k` nearest visible examples within its `radius`, nearest first.
 

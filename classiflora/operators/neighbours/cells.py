@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classiflora.functions.numbers import uniform_draw
-from classiflora.operators.arrays import from_matrix, to_matrix
+from classiflora.operators.arrays import from_matrix, row_bytes, to_matrix
+from classiflora.operators.distribution import checkpoint
 from classiflora.operators.neighbours.block import read_examples, read_queries
 from classiflora.operators.neighbours.tree import SPLIT_AXES, Bounds, SplitTree, measure_leaves
 from classiflora.session import ship_package
@@ -20,6 +21,8 @@ _SAMPLE_BYTES = 128 << 20
 _MIN_SAMPLE_ROWS = 4096
 _SAMPLE_ROWS_PER_CELL = 128
 _MIN_SAMPLE_ROWS_PER_CELL = 16
+_TOLERATED_OVERSIZE = 1.5
+_IDENTITY = ("id", "features", "group", "mark")
 _BOUNDS_SCHEMA = (
     "leaf long, size long, low array<double>, high array<double>, min_keys array<long>, max_keys array<long>"
 )
@@ -36,55 +39,62 @@ class CellMap:
         tree.set_bounds(cells)
         self._tree, self._width = tree, width
         self._shards = np.zeros(tree.node_count, np.int64)
-        self._shards[cells.leaf] = np.ceil(cells.size / (1.5 * block_rows))
+        self._shards[cells.leaf] = np.ceil(cells.size / (_TOLERATED_OVERSIZE * block_rows))
         self._first_block = np.cumsum(self._shards) - self._shards
 
-    def blocks(self, features: pa.Array, group: np.ndarray, draw: np.ndarray) -> np.ndarray:
-        """The block of each example; `draw` is a hash that picks among its cell's shards."""
-        cell = self._tree.place(self._tree.rotate(to_matrix(features, self._width)), group)
-        return self._first_block[cell] + draw % self._shards[cell]
+    def shard_table(self) -> pa.Table:
+        """For each `_cell` with examples: its `_first_block` and its number of `_shards`."""
+        cells = np.flatnonzero(self._shards)
+        return pa.table({"_cell": cells, "_first_block": self._first_block[cells], "_shards": self._shards[cells]})
 
     def home_blocks(self, queries: pa.StructArray) -> np.ndarray:
         """The block that each query searches first."""
-        return self._first_block[self._tree.homes(read_queries(queries, self._width, self._tree)[1])]
+        _, probes = read_queries(queries, self._width, self._tree)
+        return self._first_block[self._tree.homes(probes)]
 
     def further_blocks(self, queries: pa.StructArray, home: np.ndarray, radius: np.ndarray) -> Iterator[tuple]:
         """Yield each block with the queries from other blocks whose radius reaches into it."""
-        probes = read_queries(queries, self._width, self._tree)[1]
+        _, probes = read_queries(queries, self._width, self._tree)
         for cell, rows in self._tree.within(probes, probes.padded(radius) * queries.field("reach").to_numpy()):
             for block in range(self._first_block[cell], self._first_block[cell] + self._shards[cell]):
                 if len(visitors := rows[home[rows] != block]):
                     yield block, visitors
 
 
-def divide(examples: DataFrame, count: int, width: int, block_rows: int) -> tuple[DataFrame, Broadcast]:
-    """Add `_block` to `count` examples in the form of `Scope.examples`, and broadcast the `CellMap`."""
-    ship_package(examples.sparkSession)
-    wanted = max(_SAMPLE_ROWS_PER_CELL * count // block_rows, _MIN_SAMPLE_ROWS)
-    share = min(wanted, _SAMPLE_BYTES // (8 * (width + 4)), count) / count
-    drawn = examples.withColumn("draw", uniform_draw(0, "id", "features", "group", "mark"))
-    points, keys = read_examples(drawn.where(F.col("draw") < share).toArrow().sort_by("draw"), width)
-    tree = SplitTree(points, keys[:, 0], max(int(block_rows * share), _MIN_SAMPLE_ROWS_PER_CELL))
-    cells = CellMap(tree, _measure_cells(examples, tree, width), width, block_rows)
-    cell_map = examples.sparkSession.sparkContext.broadcast(cells)
+def divide(examples: DataFrame, count: int, width: int, block_rows: int) -> tuple[DataFrame, CellMap]:
+    """Add `_block` to `count` examples in the form of `Scope.examples`, and return their map too."""
+    spark = examples.sparkSession
+    ship_package(spark)
+    tree = _grow_from_sample(examples, count, width, block_rows)
+    shared_tree = spark.sparkContext.broadcast(tree)
 
     @F.arrow_udf("long")
-    def block_of(features: pa.Array, group: pa.Array, draw: pa.Array) -> pa.Array:
-        return pa.array(cell_map.value.blocks(features, group.to_numpy(), draw.to_numpy()))
+    def cell_of(features: pa.Array, group: pa.Array) -> pa.Array:
+        coordinates = shared_tree.value.rotate(to_matrix(features, width))
+        return pa.array(shared_tree.value.place(coordinates, group.to_numpy()))
+
+    # Stored before it is measured: placed twice, a point on a border might round into another cell.
+    placed = checkpoint(examples.withColumn("_cell", cell_of("features", "group")))
+    cell_map = CellMap(tree, _measure_cells(placed, shared_tree, width), width, block_rows)
+    sharded = placed.join(F.broadcast(spark.createDataFrame(cell_map.shard_table())), "_cell")
+    block = F.col("_first_block") + F.pmod(F.xxhash64(*_IDENTITY), "_shards")
+    return sharded.select(*examples.columns, block.alias("_block")), cell_map
 
-    block = block_of("features", "group", F.xxhash64("id", "features", "group", "mark"))
-    return examples.withColumn("_block", block), cell_map
 
+def _grow_from_sample(examples: DataFrame, count: int, width: int, block_rows: int) -> SplitTree:
+    wanted = max(_SAMPLE_ROWS_PER_CELL * count // block_rows, _MIN_SAMPLE_ROWS)
+    share = min(wanted, _SAMPLE_BYTES // row_bytes(width), count) / count
+    sample = examples.withColumn("draw", uniform_draw(0, *_IDENTITY)).where(F.col("draw") < share)
+    points, keys = read_examples(sample.toArrow().sort_by("draw"), width)
+    return SplitTree(points, keys[:, 0], max(int(block_rows * share), _MIN_SAMPLE_ROWS_PER_CELL))
 
-def _measure_cells(examples: DataFrame, tree: SplitTree, width: int) -> Bounds:
-    shared = examples.sparkSession.sparkContext.broadcast(tree)
 
+def _measure_cells(placed: DataFrame, shared_tree: Broadcast, width: int) -> Bounds:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points, keys = read_examples(batch, width)
-            coordinates = shared.value.rotate(points)
-            part = measure_leaves(shared.value.place(coordinates, keys[:, 0]), coordinates, keys)
-            yield pa.record_batch([part.leaf, part.size, *map(from_matrix, part[2:])], list(Bounds._fields))
+            leaf, size, *ranges = measure_leaves(batch["_cell"].to_numpy(), shared_tree.value.rotate(points), keys)
+            yield pa.record_batch([leaf, size, *map(from_matrix, ranges)], list(Bounds._fields))
 
     axes = min(width, SPLIT_AXES)
     extremes = {"low": (F.min, axes), "high": (F.max, axes), "min_keys": (F.min, 2), "max_keys": (F.max, 2)}
@@ -92,7 +102,7 @@ def _measure_cells(examples: DataFrame, tree: SplitTree, width: int) -> Bounds:
         F.array(*(fold(F.col(name)[position]) for position in range(length))).alias(name)
         for name, (fold, length) in extremes.items()
     )
-    parts = examples.select("features", "group", "mark").mapInArrow(measure, _BOUNDS_SCHEMA)
+    parts = placed.select("_cell", "features", "group", "mark").mapInArrow(measure, _BOUNDS_SCHEMA)
     cells = parts.groupBy("leaf").agg(F.sum("size").alias("size"), *folded).toArrow()
     matrices = (to_matrix(cells[name], length) for name, (_, length) in extremes.items())
     return Bounds(cells["leaf"].to_numpy(), cells["size"].to_numpy(), *matrices)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classiflora.functions.columns import columns_of
-from classiflora.operators.arrays import rebatch, restore_nulls, single_chunk, to_lists
+from classiflora.operators.arrays import rebatch, restore_nulls, row_bytes, single_chunk, to_lists
 from classiflora.operators.distribution import (
     ROW_KEY,
     checkpoint,
@@ -38,7 +38,6 @@ from classiflora.session import broadcast_bytes, ship_package, task_bytes
 NEIGHBOURS_TYPE = "array<struct<distance: double, id: long, label: int>>"
 
 _NEIGHBOUR = pa.struct([("distance", pa.float64()), ("id", pa.int64()), ("label", pa.int32())])
-_QUERIES_PER_SEARCH = 1 << 16
 _TOLERATED_COPIES = 8
 
 
@@ -77,17 +76,16 @@ def build_index(examples: DataFrame, k: int, scope: Scope = Scope(), at_least: i
     if count == 0:
         return _EmptyIndex(scope, k)
 
-    row_bytes = 8 * (width + 4)
-    broadcast_rows = broadcast_bytes(spark) // row_bytes
+    broadcast_rows = broadcast_bytes(spark) // row_bytes(width)
     if count <= broadcast_rows:
         table = keyed.withColumn("point", F.xxhash64("group", "features")).toArrow()
-        copies = np.unique(table["point"].to_numpy(), return_counts=True)[1]
-        if np.square(copies).sum() <= (2 * k + _TOLERATED_COPIES) * count:
+        if _copies_per_example(table["point"]) <= 2 * k + _TOLERATED_COPIES:
             return _BroadcastIndex(scope, k, spark, ExampleBlock(table, width))
+    # Thinning takes a shuffle, so small inputs pay for it only if they are full of copies.
     keyed, count = checkpoint_counted(scope.contenders(keyed, k))
     if count <= broadcast_rows:
         return _BroadcastIndex(scope, k, spark, ExampleBlock(keyed.toArrow(), width))
-    return _PartitionedIndex(scope, k, keyed, count, width, max(task_bytes(spark) // row_bytes, 4 * k))
+    return _PartitionedIndex(scope, k, keyed, count, width, max(task_bytes(spark) // row_bytes(width), 4 * k))
 
 
 def nearest(field: str) -> Column:
@@ -102,11 +100,15 @@ def neighbour_rows(found: DataFrame) -> DataFrame:
 
 
 class _EmptyIndex(NeighbourIndex):
+    """Without examples, every query finds nothing."""
+
     def _search(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("neighbours", F.when(F.isnotnull("_query"), F.array()).cast(NEIGHBOURS_TYPE))
 
 
 class _BroadcastIndex(NeighbourIndex):
+    """Every task searches its own queries in a copy of all examples."""
+
     def __init__(self, scope: Scope, k: int, spark: SparkSession, block: ExampleBlock):
         super().__init__(scope, k)
         ship_package(spark)
@@ -117,7 +119,7 @@ class _BroadcastIndex(NeighbourIndex):
 
         @F.arrow_udf(NEIGHBOURS_TYPE)
         def neighbours(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for queries in rebatch(batches, _QUERIES_PER_SEARCH):
+            for queries in rebatch(batches, block.value.batch_rows(k)):
                 yield restore_nulls(block.value.search(queries.drop_null(), k), queries)
 
         # The flag only stops Catalyst from repeating the search inside filters on its result.
@@ -125,10 +127,13 @@ class _BroadcastIndex(NeighbourIndex):
 
 
 class _PartitionedIndex(NeighbourIndex):
+    """Queries are shuffled to their home block, and those near its border to further blocks as well."""
+
     def __init__(self, scope: Scope, k: int, examples: DataFrame, count: int, width: int, block_rows: int):
         super().__init__(scope, k)
-        blocks, self._cell_map = divide(examples, count, width, block_rows)
-        self._blocks, self._width, self._block_rows = checkpoint(blocks), width, block_rows
+        self._blocks, cell_map = divide(examples, count, width, block_rows)
+        self._cell_map = examples.sparkSession.sparkContext.broadcast(cell_map)
+        self._width, self._block_rows = width, block_rows
 
     def _search(self, rows: DataFrame) -> DataFrame:
         located = with_row_key(rows.withColumn("_block", self._home_block()))
@@ -199,12 +204,18 @@ class _PartitionedIndex(NeighbourIndex):
         return cogroup_salted(rows, self._blocks, "_block", self._block_rows, search, schema, self._block_rows)
 
 
+def _copies_per_example(point_hashes: pa.ChunkedArray) -> float:
+    """How many examples lie on an example's point, on average."""
+    _, copies = np.unique(point_hashes.to_numpy(), return_counts=True)
+    return np.average(copies, weights=copies)
+
+
 def _search_block(queries: pa.StructArray, examples: pa.Table, width: int, k: int) -> pa.ListArray:
-    if not len(examples):
+    if not (len(queries) and len(examples)):
         return to_lists(pa.array([], _NEIGHBOUR), np.zeros(len(queries), int))
     block = ExampleBlock(examples, width)
-    starts = range(0, len(queries) or 1, _QUERIES_PER_SEARCH)
-    return pa.concat_arrays([block.search(queries.slice(start, _QUERIES_PER_SEARCH), k) for start in starts])
+    step = block.batch_rows(k)
+    return pa.concat_arrays([block.search(queries.slice(start, step), k) for start in range(0, len(queries), step)])
 
 
 def _kth_distance(found: pa.ListArray, k: int) -> np.ndarray:

@@ -68,7 +68,9 @@ class Bounds(NamedTuple):
 class SplitTree:
     """Median splits, first between groups and then along the principal axes of the points.
 
-    Small groups end up sharing a leaf, and a large group is spread over many.
+    Small groups end up sharing a leaf, and a large group is spread over many. Nodes are numbered
+    level by level, and a node's right child follows its left one. A branch is only split in space
+    once its range of groups, `first` to `last`, is down to one.
     """
 
     def __init__(self, points: np.ndarray, group: np.ndarray, leaf_rows: int):
@@ -140,17 +142,22 @@ class SplitTree:
 
     def set_bounds(self, leaves: Bounds) -> None:
         """Record what the leaves really hold, and with that the bounds of every branch."""
-        parents = np.flatnonzero(self._left != _NO_CHILDREN)[::-1]
-        folds = [(np.add, 0), (np.minimum, np.inf), (np.maximum, -np.inf)]
-        folds += [(np.minimum, LARGEST_KEY), (np.maximum, SMALLEST_KEY)]
-        columns = []
-        for known, (fold, empty) in zip(leaves[1:], folds):
-            column = np.full((self.node_count, *known.shape[1:]), empty, known.dtype)
-            column[leaves.leaf] = known
-            for parent, left in zip(parents, self._left[parents]):
-                column[parent] = fold(column[left], column[left + 1])
-            columns.append(column)
-        self._bounds = Bounds(np.arange(self.node_count), *columns)
+        self._bounds = Bounds(
+            leaf=np.arange(self.node_count),
+            size=self._fold_up(leaves.leaf, leaves.size, np.add, 0),
+            low=self._fold_up(leaves.leaf, leaves.low, np.minimum, np.inf),
+            high=self._fold_up(leaves.leaf, leaves.high, np.maximum, -np.inf),
+            min_keys=self._fold_up(leaves.leaf, leaves.min_keys, np.minimum, LARGEST_KEY),
+            max_keys=self._fold_up(leaves.leaf, leaves.max_keys, np.maximum, SMALLEST_KEY),
+        )
+
+    def _fold_up(self, leaves: np.ndarray, values: np.ndarray, combine: np.ufunc, empty: float) -> np.ndarray:
+        """One value per node: the given one for a leaf, else `empty`, and for a branch its children's."""
+        folded = np.full((self.node_count, *values.shape[1:]), empty, values.dtype)
+        folded[leaves] = values
+        for parent in np.flatnonzero(self._left != _NO_CHILDREN)[::-1]:
+            folded[parent] = combine(folded[self._left[parent]], folded[self._left[parent] + 1])
+        return folded
 
     def _is_open(self, node: np.ndarray | int, probes: Probes, rows: np.ndarray) -> np.ndarray:
         return probes.may_see(rows, self._bounds.min_keys.take(node, 0), self._bounds.max_keys.take(node, 0))

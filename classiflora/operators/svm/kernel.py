@@ -60,14 +60,16 @@ def choose_landmarks(points: np.ndarray, gamma: float, count: int, seed: int) ->
         distances = squared_distances(points[rows, None], by_feature)
         return np.exp(-gamma * np.minimum(distances, -_SMALLEST_EXPONENT / gamma))
 
-    kernel_row = kernel_rows(slice(None)).__getitem__ if len(points) <= 2 * count else kernel_rows
+    # Of few points nearly all become landmarks, and one call for all their rows is then quicker.
+    all_rows = kernel_rows(slice(None)) if len(points) <= 2 * count else None
     factor, residual, pivots = np.empty((len(draws), len(points))), np.ones(len(points)), []
     for rank, draw in enumerate(draws):
         mass = residual.cumsum()
         if not mass[-1]:
             break
-        pivots.append(pivot := int(mass.searchsorted(draw * mass[-1], side="right")))
-        column = kernel_row(pivot) - factor[:rank, pivot] @ factor[:rank]
+        pivot = int(mass.searchsorted(draw * mass[-1], side="right"))
+        pivots.append(pivot)
+        column = (kernel_rows(pivot) if all_rows is None else all_rows[pivot]) - factor[:rank, pivot] @ factor[:rank]
         factor[rank] = column / math.sqrt(column[pivot])
         residual -= np.square(factor[rank])
         residual[residual < _NEGLIGIBLE_RESIDUAL] = 0

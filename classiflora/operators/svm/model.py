@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classiflora.functions.columns import columns_of
-from classiflora.operators.arrays import single_chunk
+from classiflora.operators.arrays import row_bytes, single_chunk
 from classiflora.operators.distribution import cogroup_salted, with_row_key
 from classiflora.operators.svm.scoring import apply_by_group, read_machines, score, strong_similarities
 from classiflora.session import broadcast_bytes, ship_package, task_bytes
@@ -133,7 +133,7 @@ class KernelModel(Model):
             return own.select(columns).append_column("_result", result)
 
         keyed, terms = (side.withColumn("_group", self._group()) for side in (with_row_key(rows), self.terms))
-        rows_per_task = task_bytes(rows.sparkSession) // (8 * (width + 4)) + 1
+        rows_per_task = task_bytes(rows.sparkSession) // row_bytes(width) + 1
         schema = f"{rows.schema.toDDL()}, _result {result_type}"
         scored = cogroup_salted(keyed, terms, "_group", rows_per_task, apply, schema, _USUAL_TERMS_PER_GROUP)
         return scored.unionByName(keyed.where(F.isnull("_group")).select(columns_of(rows)), allowMissingColumns=True)
@@ -141,7 +141,8 @@ class KernelModel(Model):
     @cached_property
     def _local_terms(self) -> pa.Table | None:
         """The terms, unless there are too many to broadcast."""
-        if self.terms.count() * 8 * (len(self.spec.features) + 10) > broadcast_bytes(self.terms.sparkSession):
+        term_bytes = row_bytes(len(self.spec.features), other_columns=len(self.terms.columns))
+        if self.terms.count() * term_bytes > broadcast_bytes(self.terms.sparkSession):
             return None
         return self.terms.withColumn("_group", self._group()).toArrow()
 

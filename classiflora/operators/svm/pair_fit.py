@@ -78,7 +78,8 @@ class PairFit:
     ) -> PairFit:
         """Fit in memory. That is final if each row stands only for itself, and otherwise a pilot."""
         basis, mapped = choose_landmarks(points, setting.gamma, options.landmarks, options.seed)
-        rows, whole = signed_rows(mapped, signs), bool((stands_for == 1).all())
+        rows = signed_rows(mapped, signs)
+        whole = bool((stands_for == 1).all())
         moments = (rows.T * stands_for) @ rows / stands_for.sum()
         origin = Iterate(np.zeros((rows.shape[1], options.folds + 1)), _START_WIDTH)
         fit = cls(setting.penalty, options.folds, basis, moments, [origin])
@@ -107,7 +108,8 @@ class PairFit:
         moved = (self.path[-1].weights - at.weights)[:, 0]
         change = math.sqrt(abs(moved @ self.moments @ moved))
         shrinking = change < max(_SHRINKAGE * self.last_change, tolerance.change / 4)
-        self.done, self.last_change = bool(sums.gap <= allowed_gap and change < tolerance.change and shrinking), change
+        self.done = bool(sums.gap <= allowed_gap and change < tolerance.change and shrinking)
+        self.last_change = change
 
     def coefficients(self) -> tuple[np.ndarray, np.ndarray]:
         """Each variant's intercept, and its weights on the landmarks' kernel values."""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from classiflora.operators.arrays import from_matrix, positions_by_value, tiles, to_lists, to_matrix
+from classiflora.operators.arrays import from_matrix, positions_by_value, scatter, tiles, to_lists, to_matrix
 from classiflora.operators.svm.kernel import rbf
 
 
@@ -33,30 +35,34 @@ class Machine(NamedTuple):
 
 def read_machines(terms: pa.Table, width: int) -> dict[int, list[Machine]]:
     """Each `_group`'s machines in class order, from the rows of `KernelModel.terms`."""
-    keys = ["_group", "class_a", "class_b"]
-    terms = terms.sort_by([(name, "ascending") for name in (*keys, "vector_id")])
-    starts = np.unique(np.column_stack([terms[name].to_numpy() for name in keys]), axis=0, return_index=True)[1]
-    filled = terms["weight"].is_valid()
-    vectors = terms.filter(filled)
-    cuts = np.concatenate([[0], np.cumsum(filled.to_numpy())])[starts[1:]]
-    columns = vectors["vector_id"].to_numpy(), vectors["weight"].to_numpy(), to_matrix(vectors["vector"], width)
-    pairs = terms.select(["_group", *Machine._fields[:6]]).take(starts).to_pylist()
-    machines = {}
-    for pair, *arrays in zip(pairs, *(np.split(column, cuts) for column in columns)):
-        machines.setdefault(pair.pop("_group"), []).append(Machine(*pair.values(), *arrays))
-    return machines
-
-
-def apply_by_group(machines: dict, features: pa.Array, group: pa.Array, width: int, function) -> pa.Array:
+    key_names = ["_group", "class_a", "class_b"]
+    terms = terms.sort_by([(name, "ascending") for name in (*key_names, "vector_id")])
+    shared = [*key_names, "gamma", "intercept", "sigmoid_a", "sigmoid_b"]
+    pairs = terms.group_by(shared).aggregate([("weight", "count")]).sort_by([(name, "ascending") for name in key_names])
+    terms = terms.filter(terms["weight"].is_valid())
+    ids, weights, vectors = terms["vector_id"].to_numpy(), terms["weight"].to_numpy(), to_matrix(terms["vector"], width)
+
+    machines, start = defaultdict(list), 0
+    for pair in pairs.to_pylist():
+        group, own = pair.pop("_group"), slice(start, start + pair.pop("weight_count"))
+        machines[group].append(Machine(**pair, vector_ids=ids[own], weights=weights[own], vectors=vectors[own]))
+        start = own.stop
+    return dict(machines)
+
+
+def apply_by_group(
+    machines: dict[int, list[Machine]], features: pa.Array, group: pa.Array, width: int, function: Callable
+) -> pa.Array:
     """Call `function(machines, points)` per group. Rows without features or a model get null."""
     usable = np.flatnonzero(np.logical_and(features.is_valid(), group.is_valid()))
     points = to_matrix(features.take(usable), width)
-    results, source, filled = [function([], points[:0])], np.full(len(features), -1), 0
+    # The first, empty result gives the output its type even if no row is scored.
+    results, scored_rows = [function([], points[:0])], [usable[:0]]
     for key, rows in positions_by_value(group.take(usable).to_numpy()):
         if key in machines:
             results.append(function(machines[key], points[rows]))
-            source[usable[rows]] = np.arange(filled, filled := filled + len(rows))
-    return pa.concat_arrays(results).take(pa.array(source, mask=source < 0))
+            scored_rows.append(usable[rows])
+    return scatter(pa.concat_arrays(results), np.concatenate(scored_rows), len(features))
 
 
 def score(machines: list[Machine], points: np.ndarray, class_count: int, calibrated: bool) -> pa.StructArray:
@@ -81,11 +87,13 @@ def couple(machines: list[Machine], margins: np.ndarray, class_count: int) -> np
     With `r` a pair's sigmoid, `p` sums to 1 and minimises the sum of `((1 - r) * p[a] - r * p[b])²`.
     Classes that no machine knows get 0.
     """
-    known = sorted({code for machine in machines for code in machine[:2]})
+    known = sorted({code for machine in machines for code in (machine.class_a, machine.class_b)})
+    # The quadratic form of each row, bordered by a last row and column for the sum constraint.
     system = np.zeros((len(margins), class_count + 1, class_count + 1))
     system[:, -1, :-1] = system[:, :-1, -1] = 1
-    for (a, b, _, _, slope, offset, *_), margin in zip(machines, margins.T):
-        exponent = slope * margin + offset
+    for machine, margin in zip(machines, margins.T):
+        a, b = machine.class_a, machine.class_b
+        exponent = machine.sigmoid_a * margin + machine.sigmoid_b
         for_a, for_b = np.exp(-np.logaddexp(0, exponent)), np.exp(-np.logaddexp(0, -exponent))
         system[:, a, a] += for_b**2
         system[:, b, b] += for_a**2

@@ -62,7 +62,8 @@ def replace_table(rows: DataFrame, name: str, location: str | None = None) -> Da
     writer = rows.write
     if location:
         _require_earlier_output(rows.sparkSession, location)
-        writer = writer.option("path", location)
+        # The catalog would look for a relative path in its warehouse, unlike every other sink.
+        writer = writer.option("path", Storage(rows.sparkSession, location).absolute(location))
     writer.saveAsTable(name, format="parquet", mode="overwrite")
     return rows.sparkSession.table(name)
 

@@ -15,6 +15,10 @@ class Storage:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self, path: str) -> str:
+        """The full URI of a path that may be relative or lack a scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

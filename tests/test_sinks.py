@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from datetime import datetime
 from math import inf, nan
 
@@ -37,8 +38,9 @@ def test_sides_are_written_apart(spark, tmp_path):
 
 
 def test_a_retried_load_leaves_exactly_its_own_rows(spark, tmp_path):
-    name, location = "replaced_rows", str(tmp_path / "table")
+    name, location = "replaced_rows", os.path.relpath(tmp_path / "table")
     replace_table(spark.range(10), name, location)
+    assert (tmp_path / "table" / "_SUCCESS").exists()
     with pytest.raises(Exception, match="lost input"):
         replace_table(spark.range(20, 28).where("assert_true(id < 27, 'lost input') IS NULL"), name, location)
     for _ in range(2):

@@ -81,14 +81,19 @@ class PairFit:
         rows = signed_rows(mapped, signs)
         whole = bool((stands_for == 1).all())
         moments = (rows.T * stands_for) @ rows / stands_for.sum()
-        origin = Iterate(np.zeros((rows.shape[1], options.folds + 1)), _START_WIDTH)
-        fit = cls(setting.penalty, options.folds, basis, moments, [origin])
+        # A pilot only finds a starting point, and one serves all variants.
+        folds = options.folds if whole else 0
+        origin = Iterate(np.zeros((rows.shape[1], folds + 1)), _START_WIDTH)
+        fit = cls(setting.penalty, folds, basis, moments, [origin])
         hinges = Hinges(rows, fit._counted(fold) * stands_for[:, None], origin)
         while not fit.done and len(fit.path) <= _MAX_LOCAL_STEPS:
             fit.advance(hinges.sums(), _LOCAL if whole else _PILOT)
             hinges.move(fit.path[-1])
-        restart = [fit.path[-1], fit.path[-1]._replace(width=_FIRST_PASS_WIDTH)]
-        return replace(fit, path=restart, last_change=0.0, done=whole)
+        if whole:
+            return replace(fit, done=True)
+        weights = np.tile(fit.path[-1].weights, options.folds + 1)
+        path = [Iterate(weights, _START_WIDTH), Iterate(weights, _FIRST_PASS_WIDTH)]
+        return cls(setting.penalty, options.folds, basis, moments, path)
 
     def sums(self, points: np.ndarray, sign: int, fold: np.ndarray) -> Sums:
         """One block's share of the next step.

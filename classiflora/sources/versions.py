@@ -66,10 +66,12 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path, self._storage = spark, path, Storage(spark, path)
+        matches = map(_VERSION_NAME.fullmatch, self._storage.names(path))
+        self._highest_seen = max((int(match[1]) for match in matches if match), default=0)
 
     def begin(self) -> Version:
         """Reserve the next number. Write the tables, then `commit`."""
-        number = max(self._numbers(), default=0) + 1
+        number = self._highest() + 1
         if not self._storage.claim(self._file(number, "_STARTED")):
             raise RuntimeError(f"Another writer is saving version {number} under {self._path}.")
         return Version(self._spark, self._path, number)
@@ -81,7 +83,7 @@ class VersionedFolder:
 
     def current(self) -> Version | None:
         """The newest complete version, if there is one."""
-        return next(filter(None, map(self._find, sorted(self._numbers(), reverse=True))), None)
+        return next(filter(None, map(self._find, range(self._highest(), 0, -1))), None)
 
     def load(self, number: int | None = None) -> Version:
         """The complete version with this number, or the newest one."""
@@ -117,9 +119,11 @@ class VersionedFolder:
         version.batches = (current.batches if current else {}) | {batch.stream: batch.number}
         return self.commit(version)
 
-    def _numbers(self) -> list[int]:
-        matches = map(_VERSION_NAME.fullmatch, self._storage.names(self._path))
-        return [int(match[1]) for match in matches if match]
+    def _highest(self) -> int:
+        """Numbers have no gaps, so a long-running stream finds new versions without listing them all."""
+        while self._storage.exists(f"{self._path}/{_folder_name(self._highest_seen + 1)}"):
+            self._highest_seen += 1
+        return self._highest_seen
 
     def _find(self, number: int) -> Version | None:
         manifest = self._file(number, _MANIFEST)

@@ -17,9 +17,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            # The inputs are tiny, so few tasks and a quickly warmed JVM matter more than peak speed.
             "spark.default.parallelism": "4",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
             # Far from UTC and with clock changes, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",

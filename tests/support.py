@@ -7,6 +7,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from functools import cache
 from itertools import combinations
 from pathlib import Path
 
@@ -112,8 +113,11 @@ def example_frame(spark: SparkSession, points, labels=None, **columns) -> DataFr
 
 def all_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Every squared distance, summed in feature order."""
+    distances, columns = np.empty((len(left), len(right))), right.T.copy()
     with np.errstate(over="ignore"):
-        return sum((left[:, None, axis] - right[None, :, axis]) ** 2 for axis in range(left.shape[1]))
+        for rows in (slice(start, start + 16) for start in range(0, len(left), 16)):
+            distances[rows] = sum((left[rows, axis, None] - column) ** 2 for axis, column in enumerate(columns))
+    return distances
 
 
 def brute_force_neighbours(queries, points, ids, k, visible=None) -> list[list[tuple[float, int]]]:
@@ -126,7 +130,11 @@ def brute_force_neighbours(queries, points, ids, k, visible=None) -> list[list[t
 
 def exact_svm(points: np.ndarray, signs: np.ndarray, penalty: float, gamma: float):
     """The decision function of the exact kernel SVM, by pairwise ascent on its dual."""
-    kernel = np.exp(-gamma * all_distances(points, points))
+
+    @cache
+    def kernel(row: int) -> np.ndarray:
+        return np.exp(-gamma * all_distances(points[[row]], points)[0])
+
     low, high = np.minimum(0, penalty * signs), np.maximum(0, penalty * signs)
     weights, gradient = np.zeros(len(signs)), signs.astype(float)
     while True:
@@ -134,14 +142,14 @@ def exact_svm(points: np.ndarray, signs: np.ndarray, penalty: float, gamma: floa
         falling = np.where(weights > low, gradient, np.inf)
         up = rising.argmax()
         if rising[up] - falling.min() < 1e-4:
-            intercept = (rising[up] + falling.min()) / 2
-            return lambda rows: np.exp(-gamma * all_distances(rows, points)) @ weights + intercept
-        gain, curvature = np.maximum(rising[up] - falling, 0), np.maximum(2 - 2 * kernel[up], 1e-12)
+            intercept, used = (rising[up] + falling.min()) / 2, weights != 0
+            return lambda rows: np.exp(-gamma * all_distances(rows, points[used])) @ weights[used] + intercept
+        gain, curvature = np.maximum(rising[up] - falling, 0), np.maximum(2 - 2 * kernel(up), 1e-12)
         down = (gain**2 / curvature).argmax()
         step = min(high[up] - weights[up], weights[down] - low[down], gain[down] / curvature[down])
         weights[up] += step
         weights[down] -= step
-        gradient -= step * (kernel[up] - kernel[down])
+        gradient -= step * (kernel(up) - kernel(down))
 
 
 def exact_svc_predictions(points, labels, queries, penalty: float, gamma: float) -> np.ndarray:

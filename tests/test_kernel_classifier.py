@@ -88,6 +88,15 @@ def test_each_group_is_fitted_alone(spark, tmp_path, either_plan):
     assert rows_of(models.for_group(0).transform(strangers), "prediction") == [(None,), (2,), (2,)]
 
 
+def test_passes_calibrate_like_a_local_fit(spark):
+    examples = example_frame(spark, *made_up_flowers(2400, seed=3))
+    local, distributed = (
+        column(KernelSVC(FLOWERS, probability=True, options=options).fit(examples).transform(examples), "probability")
+        for options in (FitOptions(), FitOptions(pilot_rows=1000))
+    )
+    assert np.abs(local - distributed).mean() < 0.005
+
+
 def test_classes_without_examples_get_no_probability(spark):
     points, labels = made_up_flowers(200, noise=0)
     for present in ([1, 2], [2]):

@@ -112,6 +112,14 @@ def test_kernel_training_serving_and_study(spark, run, tmp_path, log_path):
     assert rows_of(classes.where("class_code = -1"), "n") == [(1,)]
 
 
+def test_streaming_commands_train_answer_and_publish(spark, run, tmp_path, log_path):
+    folder, model, replies = write_files(tmp_path / "in", upload=TWO_FLOWERS), tmp_path / "model", tmp_path / "replies"
+    run("stream-train", input=folder, model=model, dest=tmp_path / "rejected", checkpoint=tmp_path / "training")
+    run("stream-predict", input=log_path, model=model, dest=replies, checkpoint=tmp_path / "answering")
+    run("load-table", input=f"{replies}/*", table="published_replies", dest=tmp_path / "table")
+    assert rows_of(spark.table("published_replies"), "request_id", "prediction") == [(1, 0), (2, 2), (2, 2), (3, None)]
+
+
 def test_tagging_twice_leaves_one_json_line_per_record(run, tmp_path, log_path):
     for value in ("old", "new"):
         run("tag", input=log_path, tag_field="stage", tag_value=value, dest=tmp_path / "out")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from classiflora.session import broadcast_bytes, scratch_root, ship_package
+from classiflora.session import broadcast_bytes, scratch_folder, scratch_root, ship_package
 
 ROW_KEY = "_row"
 _MAX_TASKS = 100_000
@@ -37,6 +37,14 @@ def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows_stored"]
 
 
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store the rows as Parquet in shared scratch space. Unlike a checkpoint, it is compressed and can be pruned."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a block. Lost partitions are recomputed."""
@@ -63,6 +71,10 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, parts: int) -> int:
     """How many partitions to give so many parts of heavy work.
 
@@ -86,6 +98,38 @@ def broadcast_if_small(side: DataFrame, row_bytes: int, count: int | None = None
     return F.broadcast(side) if count * row_bytes <= broadcast_bytes(side.sparkSession) else side
 
 
+def salt_of(spark: SparkSession, *scatter: Column | str) -> Column:
+    """A number that deals the rows of one key over all shuffle partitions, by columns in which they differ."""
+    return F.pmod(F.xxhash64(*scatter), F.lit(shuffle_partitions(spark))).cast("int")
+
+
+def join_salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], scatter: Sequence[Column | str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which one key may hold any share of `rows`.
+
+    A key's rows are dealt out by `scatter`, and its rows of `table` are copied to just the salts that
+    occur, so rare keys are not multiplied. Finding those salts reads `keys` and `scatter` once more.
+    """
+    salted = rows.withColumn("_join_salt", salt_of(rows.sparkSession, *scatter))
+    copies = salted.select(*keys, "_join_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_join_salt"], how).drop("_join_salt")
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    table_bytes: int,
+    keys: Sequence[str],
+    scatter: Sequence[Column | str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join a table of measured size: by broadcast if that allows it, and otherwise by `join_salted`."""
+    if table_bytes <= broadcast_bytes(rows.sparkSession):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return join_salted(rows, table, keys, scatter, how)
+
+
 def cogroup_salted(
     rows: DataFrame,
     shared: DataFrame,

@@ -1,0 +1,23 @@
+"""Remembering results per word inside a task."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+_LONGEST_WORD = 32
+
+
+class WordMemo(dict):
+    """Maps any word to `compute(word)`. Memory is bounded: long words are not kept, and a full memo starts afresh."""
+
+    def __init__(self, compute: Callable[[str], int], capacity: int):
+        super().__init__()
+        self._compute, self._capacity = compute, capacity
+
+    def __missing__(self, word: str) -> int:
+        value = self._compute(word)
+        if len(word) <= _LONGEST_WORD:
+            if len(self) >= self._capacity:
+                self.clear()
+            self[word] = value
+        return value

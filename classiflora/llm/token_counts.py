@@ -7,23 +7,21 @@ longest wins, as in the SentencePiece and Hugging Face tokenizers. Scores are ad
 
 from __future__ import annotations
 
-import heapq
-import math
-import re
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from functools import cached_property
-from operator import itemgetter
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classiflora.llm.automaton import NO_MATCH, ROOT, Automaton
 from classiflora.llm.documents import python_text
-from classiflora.llm.memo import WordMemo
+from classiflora.operators.arrays import positions_by_value
 from classiflora.session import ship_package
 
 SPACE = "▁"
@@ -31,7 +29,9 @@ SPACE = "▁"
 # An unknown character scores this much below the rarest piece.
 _UNKNOWN_PENALTY = 10.0
 _MAX_PIECES = 1 << 21
-_FIRST_SPACE = re.compile(f"(?<!{SPACE}){SPACE}")
+_TEXT_CHARACTERS = 1 << 21
+_FEWEST_IN_LOCKSTEP = 32
+_MOST_IN_LOCKSTEP = 8192
 
 
 def mark_spaces(text: str) -> str:
@@ -72,9 +72,10 @@ class UnigramVocabulary:
         has_bytes = any(map(model.is_byte, range(len(model))))
         return cls(dict(zip(model.id_to_piece(ids), scores.tolist())), has_bytes, model.normalize)
 
-    def count(self, text: str) -> int:
-        """The number of tokens in one text."""
-        return self._viterbi.count(self.normalise(text))
+    def count(self, texts: Iterable[str]) -> list[int]:
+        """The number of tokens in each text."""
+        runs = _runs(map(self.normalise, texts), _TEXT_CHARACTERS)
+        return [count for run in runs for count in self._viterbi.count(run).tolist()]
 
     @cached_property
     def _viterbi(self) -> _CountingViterbi:
@@ -85,73 +86,110 @@ def with_token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFra
     """Add `n_tokens`, the length of each whole text. Null and empty texts have 0; rows are counted independently."""
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(vocabulary)
+    # A copy has no automaton yet, so each worker builds its own.
+    shared = spark.sparkContext.broadcast(replace(vocabulary))
 
     @F.arrow_udf("long")
     def count_tokens(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.count(text.as_py()) for text in texts], pa.int64())
+        return pa.array(shared.value.count(text.as_py() for text in texts), pa.int64())
 
     return docs.withColumn("n_tokens", count_tokens(python_text()))
 
 
 class _CountingViterbi:
-    """Counts a text word by word where no token can cross the cuts, and remembers the words.
+    """Counts each distinct word of many texts once.
 
-    An edge of a word's lattice is its last position with (length, score, tokens). Unknown characters
-    that fuse into one token have 0 tokens.
+    The best path through a character is a score, a count, and whether it ends in a run of unknown
+    characters that fuse. No piece reaches back further than the longest, so a ring of such paths serves
+    a word of any length. Pieces are tried longest first, and only a strictly better path replaces theirs.
     """
 
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool):
-        self._automaton = ahocorasick.Automaton()
-        for piece, score in scores.items():
-            self._automaton.add_word(piece, (len(piece), score, 1))
-        self._automaton.make_automaton()
-        self._characters = {piece for piece in scores if len(piece) == 1}
-        self._pairs = {piece[i : i + 2] for piece in scores for i in range(len(piece) - 1)}
-        self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
-        self._byte_fallback = byte_fallback
+        self._automaton, self._byte_fallback = Automaton(list(scores)), byte_fallback
         self._spaces_part_words = SPACE in scores and not any(SPACE in piece.lstrip(SPACE) for piece in scores)
-        self._line_feeds_part_words = byte_fallback and not any("\n" in piece for piece in scores)
-        self._at_line_start = WordMemo(self._best_path, capacity=100_000)
-        self._after_space = WordMemo(self._count_after_space, capacity=1_000_000)
-
-    def count(self, normalised: str) -> int:
-        lines = normalised.split("\n") if self._line_feeds_part_words else [normalised]
-        return sum(map(self._count_line, lines)) + len(lines) - 1
-
-    def _count_line(self, line: str) -> int:
+        # A last piece stands for an unknown character. It ends every list of matches that has no single character.
+        self._unknown = len(scores)
+        self._lengths = np.array([*map(len, scores), 1])
+        self._scores = np.array([*scores.values(), min(scores.values()) - _UNKNOWN_PENALTY])
+        longest, shorter = np.array(self._automaton.longest), np.array([*self._automaton.shorter, NO_MATCH])
+        self._longest = np.where(longest == NO_MATCH, self._unknown, longest)
+        self._shorter = np.where((shorter == NO_MATCH) & (self._lengths > 1), self._unknown, shorter)
+        self._ring = int(self._lengths.max()) + 1
+
+    def count(self, normalised: list[str]) -> np.ndarray:
+        texts = pa.array(normalised, pa.large_string())
+        text_borders, content = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1), texts.buffers()[2]
+        borders = np.sort(np.append(text_borders, self._word_starts(np.frombuffer(content, np.uint8))), kind="stable")
+        words = pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), content).dictionary_encode()
+
+        counts = np.zeros(len(words.dictionary), np.int32)
+        for size, places in positions_by_value(pc.utf8_length(words.dictionary).to_numpy()):
+            for some in np.array_split(places, len(places) // _MOST_IN_LOCKSTEP + 1):
+                alike = words.dictionary.take(some)
+                if len(some) < _FEWEST_IN_LOCKSTEP:
+                    counts[some] = [self._count_word(word) for word in alike.to_pylist()]
+                else:
+                    codes = str(alike.buffers()[2], "utf-8").encode("utf-32-le")
+                    counts[some] = self._count_in_lockstep(np.frombuffer(codes, np.int32).reshape(len(some), size))
+        before = np.append(0, np.cumsum(counts[words.indices.to_numpy()]))
+        return np.diff(before[np.searchsorted(borders, text_borders)])
+
+    def _word_starts(self, content: np.ndarray) -> np.ndarray:
+        """The bytes at which a run of spaces begins, provided that no piece can cross there."""
         if not self._spaces_part_words:
-            return self._best_path(line)
-        first, *words = _FIRST_SPACE.split(line) if SPACE * 2 in line else line.split(SPACE)
-        return self._at_line_start[first] + sum(map(self._after_space.__getitem__, words))
-
-    def _count_after_space(self, word: str) -> int:
-        """Closing punctuation that no piece joins to its word is a token by itself, and the word may be known."""
-        last = word[-1:]
-        if last in self._characters and word[:-1].isalpha() and word[-2:] not in self._pairs:
-            return self._after_space[word[:-1]] + 1
-        return self._best_path(SPACE + word)
-
-    def _edges(self, word: str) -> Iterator[tuple[int, tuple[int, float, int]]]:
-        """Edges by their last position, and the longest first among those that end together."""
-        known = self._automaton.iter(word)
-        if self._characters.issuperset(word):
-            return known
-        unknown = (
-            (position, (1, self._unknown_score, len(character.encode()) if self._byte_fallback else 0))
-            for position, character in enumerate(word)
-            if character not in self._characters
-        )
-        return heapq.merge(known, unknown, key=itemgetter(0))
-
-    def _best_path(self, word: str) -> int:
-        """Entry i describes the best path through character i, and the last entry the empty path."""
-        totals, counts = [-math.inf] * len(word) + [0.0], [0] * (len(word) + 1)
-        last_fused = None
-        for last, (length, score, tokens) in self._edges(word):
-            total = totals[last - length] + score
-            if total > totals[last]:
-                if not tokens:
-                    tokens, last_fused = last_fused != last - 1, last
-                totals[last], counts[last] = total, counts[last - length] + tokens
-        return counts[len(word) - 1]
+            return np.empty(0, np.int64)
+        first, second, third = SPACE.encode()
+        spaces = np.flatnonzero(content == first)
+        spaces = spaces[(content[1:][spaces] == second) & (content[2:][spaces] == third)]
+        return spaces[np.diff(spaces, prepend=-4) > 3]
+
+    def _unknown_tokens(self, code: np.ndarray | int, after_unknown: np.ndarray | bool) -> np.ndarray | int:
+        return 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000) if self._byte_fallback else 1 - after_unknown
+
+    def _count_word(self, word: str) -> int:
+        paths, state = deque([(0.0, 0, False)], self._ring), ROOT
+        for code in map(ord, word):
+            state = self._automaton.step(state, code)
+            piece, best = self._longest.item(state), None
+            while piece != NO_MATCH:
+                total, count, after_unknown = paths[-self._lengths.item(piece)]
+                total += self._scores.item(piece)
+                if best is None or total > best[0]:
+                    unknown = piece == self._unknown
+                    best = total, count + (self._unknown_tokens(code, after_unknown) if unknown else 1), unknown
+                piece = self._shorter.item(piece)
+            paths.append(best)
+        return paths[-1][1]
+
+    def _count_in_lockstep(self, words: np.ndarray) -> np.ndarray:
+        """`_count_word` for the rows of a matrix of code points. Each has its own column in the ring."""
+        width, everyone, states = len(words), np.arange(len(words)), np.full(len(words), ROOT)
+        totals, counts, in_unknown = (np.zeros(self._ring * width, kind) for kind in (float, np.int64, bool))
+        here = everyone
+        for position, codes in enumerate(words.T, start=1):
+            states, here = self._automaton.step_all(states, codes), position % self._ring * width + everyone
+            chosen = self._longest[states]
+            best = totals[here - self._lengths[chosen] * width] + self._scores[chosen]
+            rows, pieces = everyone, self._shorter[chosen]
+            while len(left := np.flatnonzero(pieces != NO_MATCH)):
+                rows, pieces = rows[left], pieces[left]
+                total = totals[here[rows] - self._lengths[pieces] * width] + self._scores[pieces]
+                better = np.flatnonzero(total > best[rows])
+                best[rows[better]], chosen[rows[better]] = total[better], pieces[better]
+                pieces = self._shorter[pieces]
+            origin, unknown = here - self._lengths[chosen] * width, chosen == self._unknown
+            tokens = np.where(unknown, self._unknown_tokens(codes, in_unknown[origin]), 1) if unknown.any() else 1
+            totals[here], counts[here], in_unknown[here] = best, counts[origin] + tokens, unknown
+        return counts[here]
+
+
+def _runs(texts: Iterable[str], characters: int) -> Iterator[list[str]]:
+    """Consecutive texts, until they hold so many characters."""
+    run, size = [], 0
+    for text in texts:
+        run.append(text)
+        if (size := size + len(text)) >= characters:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run

@@ -110,11 +110,12 @@ def peak_entropy(value: Column, characters: CharacterClass) -> Column:
 
     def lowest_total(symbols: Column) -> Column:
         def slide(window: Column, position: Column) -> Column:
-            counts, entering, leaving = window["counts"], symbols[position], F.get(symbols, position - size)
-            change = gain[counts[entering]] - F.coalesce(gain[counts[leaving] - 1], F.lit(0))
+            counts, entering = window["counts"], symbols[position]
+            leaving = F.when(position >= size, symbols[position - size]).otherwise(-1)
+            change = gain[counts[entering]] - F.when(leaving >= 0, gain[counts[leaving] - 1]).otherwise(0)
             total = window["total"] + F.when(entering == leaving, 0).otherwise(change)
             updated = F.transform(
-                counts, lambda count, own: count + (own == entering).cast("int") - own.eqNullSafe(leaving).cast("int")
+                counts, lambda count, own: count + (own == entering).cast("int") - (own == leaving).cast("int")
             )
             return state(updated, total, F.when(position >= size - 1, F.least(window["lowest"], total)))
 

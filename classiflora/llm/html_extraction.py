@@ -73,6 +73,7 @@ class Measures:
     tags: int = 0
     link_chars: int = 0
     link_tags: int = 0
+    excluded_chars: int = 0
     prose: int = 0
     has_headline: bool = False
     has_main: bool = False
@@ -161,6 +162,7 @@ class MeasuredPage:
                 above = self._of[element.parent]
                 above.chars += own.chars
                 above.link_chars += own.link_chars
+                above.excluded_chars += own.chars if own.excluded else own.excluded_chars
                 above.tags += own.tags + 1
                 above.link_tags += own.link_tags + is_link
 
@@ -188,9 +190,9 @@ class MeasuredPage:
         own = self._of[element]
         if own.excluded:
             return self._headline_within(element)
-        is_link_list = 2 * own.link_chars > own.chars and self.density(element) <= self.threshold
+        is_mostly_links = own.link_chars - own.excluded_chars > own.chars - own.link_chars
         may_go = element.tag in BLOCKS and element.tag != "p" and element.tag not in HEADINGS
-        return [] if is_link_list and may_go else element.content
+        return [] if is_mostly_links and may_go and self.density(element) <= self.threshold else element.content
 
     def _headline_within(self, element: Element) -> list[Element | str]:
         if _is_unread(element) or not self._of[element].in_article:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -27,6 +28,9 @@ _CLOSES = {
     "tr": (("tr",), ("table",)),
 }
 
+# A number this long is no code point, and Python refuses to parse a very long one.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 
 @dataclass(eq=False, slots=True)
 class Element:
@@ -49,7 +53,7 @@ def parse_elements(html: str) -> list[Element]:
     End tags may be missing or stray, and nesting may be of any depth.
     """
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("﻿"))
+    builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
     builder.close()
     return builder.elements
 

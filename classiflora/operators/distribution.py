@@ -66,7 +66,7 @@ def spread(rows: DataFrame) -> DataFrame:
     estimates to be large, and streams, pass through.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or _estimated_bytes(rows) > cores * _SMALL_BYTES_PER_CORE:
+    if rows.isStreaming or estimated_bytes(rows) > cores * _SMALL_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores)
 
@@ -138,16 +138,18 @@ def cogroup_salted(
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
     shared_per_key: int,
+    weight: Column | int = 1,
 ) -> DataFrame:
     """Call `function(some rows of a key, all shared rows of that key)` until `rows` is covered.
 
     A key with more than `rows_per_task` rows is split by `ROW_KEY`, and its shared rows are copied
     to each part. `shared` must be bounded per key; `shared_per_key`, its usual number of rows, decides
-    how many small parts share a task.
+    how many small parts share a task. A row that packs several counts as `weight` rows.
     """
     spark = rows.sparkSession
     ship_package(spark)
-    sizes = rows.groupBy(key).count().withColumn("_salts", F.ceil(F.col("count") / rows_per_task))
+    sizes = rows.groupBy(key).agg(F.sum(F.lit(weight)).alias("count"))
+    sizes = sizes.withColumn("_salts", F.ceil(F.col("count") / rows_per_task))
     sizes, totals = checkpoint_measured(sizes, keys=F.count("*"), parts=F.sum("_salts"), rows=F.sum("count"))
     salts = broadcast_if_small(sizes.select(key, "_salts"), row_bytes=32, count=totals["keys"])
     load = totals["rows"] + totals["parts"] * shared_per_key
@@ -162,5 +164,6 @@ def cogroup_salted(
     return own.cogroup(copies).applyInArrow(function, schema)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's guess at the size of the rows. It is good enough for choosing a number of tasks."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -7,6 +7,8 @@ import tempfile
 import threading
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -34,6 +36,22 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The most data that an operator may copy to every executor; larger sides are shuffled."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
@@ -74,7 +92,7 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         if package.is_dir():
             with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-                for module in sorted(package.rglob("*.py")):
+                for module in sorted(set(package.rglob("*.py")) - set(package.rglob("*_sql.py"))):
                     archive.write(module, module.relative_to(package.parent))
             path = scratch_folder(spark, package.name) + ".zip"
             Storage(spark, path).write(path, content.getvalue())

@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from classiflora.session import BROADCAST_BYTES, TASK_BYTES, build_session
+from classiflora.session import BROADCAST_BYTES, TASK_BYTES, build_session, changed_settings
 from tests.odd_tables import write_odd_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +28,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder of sample tables.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -45,7 +46,7 @@ def large_data_plans(spark):
         TASK_BYTES: "16000",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
     }
-    with settings(spark, limits):
+    with changed_settings(spark, limits):
         yield
 
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
 from itertools import combinations
@@ -23,22 +21,6 @@ HEADER = ",".join(FLOWERS.columns)
 PLANE = DatasetSpec(("x", "y"), "kind", ("a", "b", "c"), ("A", "B", "C"))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def run_sql(sql: str, data_dir) -> tuple[list[str], list[tuple]]:
     """Run DuckDB SQL over the tables of a folder; return the column names and the rows."""
     connection = duckdb.connect()

@@ -6,6 +6,7 @@ the row cannot be used. `features` is null unless all its values are present and
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import cache, reduce
 from operator import and_, or_
@@ -58,6 +59,9 @@ def label_rows(rows: DataFrame, spec: DatasetSpec, on_invalid: str = "fail") ->
 
     The reasons are 'missing_value', 'not_finite' and 'unknown_label'.
     """
+    if on_invalid == "drop":
+        # Conditions on the raw columns reach the scan, which one on `status` would not.
+        return derive(rows.where(_is_valid(spec)), _typed_steps(spec))
     return handle_invalid(derive(rows, _typed_steps(spec)), on_invalid)
 
 
@@ -103,6 +107,13 @@ def encode_labels(rows: DataFrame, column: str, dictionary: DataFrame) -> DataFr
     return encoded.withColumn("status", F.when(is_ok(), reason).otherwise(F.col("status")))
 
 
+@cache
+def _is_valid(spec: DatasetSpec) -> Column:
+    values = [F.col(quoted(name)).cast("double") for name in spec.features]
+    finite = ((value > -math.inf) & (value < math.inf) for value in values)
+    return reduce(and_, finite, F.col(quoted(spec.label)).cast("string").isin(*spec.classes))
+
+
 @cache
 def _typed_steps(spec: DatasetSpec) -> Steps:
     values = [F.col(quoted(name)).cast("double") for name in spec.features]

@@ -25,7 +25,7 @@ def describe_columns(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
         raw = F.col(quoted(name)).cast("double")
         value = F.when(is_finite(raw), raw)
         # Spark's own corr() raises an error on a constant column.
-        spreads = F.stddev(F.when(code.isNotNull(), value)) * F.stddev(F.when(value.isNotNull(), code))
+        spreads = _deviation(F.when(code.isNotNull(), value)) * _deviation(F.when(value.isNotNull(), code))
         return F.struct(
             F.lit(name).alias("feature"),
             F.count("*").alias("n_rows"),
@@ -87,5 +87,10 @@ def _by_feature(rows: DataFrame, by: Sequence[str]):
 
 
 def _statistics(value: Column) -> list[Column]:
-    measures = {"min_value": F.min, "max_value": F.max, "mean": F.avg, "sd": F.stddev}
+    measures = {"min_value": F.min, "max_value": F.max, "mean": F.avg, "sd": _deviation}
     return [measure(value).alias(name) for name, measure in measures.items()]
+
+
+def _deviation(value: Column) -> Column:
+    """The sample deviation, exactly 0 for a constant. Merging partial sums would leave rounding noise."""
+    return F.stddev(value) * (F.min(value) < F.max(value)).cast("double")

@@ -5,7 +5,7 @@ from math import inf, nan
 import pytest
 
 from classiflora.operators.features import check_vectors, label_rows, label_text_records
-from classiflora.operators.profile import describe_columns
+from classiflora.operators.profile import describe_columns, feature_drift
 from classiflora.spec import FLOWERS, DatasetSpec
 from tests.support import PLANE, assert_same_rows, rows_of
 
@@ -62,3 +62,16 @@ def test_spec():
     assert DatasetSpec.from_dict(FLOWERS.to_dict()) == FLOWERS
     with pytest.raises(ValueError, match="distinct"):
         DatasetSpec.from_dict({"features": ["x"], "label": "kind", "classes": ["a", "a"]})
+
+
+def test_constants_in_many_parts_have_no_spread(spark):
+    columns = "3.3D AS x", "1.7D AS y", "IF(id % 3 = 0, 'a', 'b') AS kind", "array(3.3D, 1.7D) AS features"
+    rows = spark.range(0, 1000, numPartitions=7).selectExpr(*columns)
+    assert rows_of(describe_columns(rows, PLANE), "sd", "class_corr") == [(0.0, None)] * 2
+    assert rows_of(feature_drift(rows.selectExpr("array(4D, 1D) AS features"), rows), "shift") == [(None,)] * 2
+
+
+def test_dropping_invalid_rows_reaches_the_scan(spark, tmp_path, capsys):
+    spark.range(3).selectExpr("double(id) AS x", "1D AS y", "'a' AS kind").write.parquet(f"{tmp_path}/rows")
+    label_rows(spark.read.parquet(f"{tmp_path}/rows"), PLANE, "drop").explain("formatted")
+    assert "In(kind, [a,b,c])" in capsys.readouterr().out

@@ -1,13 +1,20 @@
-"""Exports and tables that each write replaces whole, so a retry never leaves extra rows."""
+"""Exports and tables that each write replaces whole, so a retry never leaves extra rows.
+
+Earlier output is left alone until the new rows have all been computed and stored.
+"""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from classiflora.operators.distribution import checkpoint
 from classiflora.sources.storage import Storage
+from classiflora.sources.versions import VersionedFolder
 
 # Spark's default formats stop at milliseconds.
 _MICROSECONDS = {
@@ -29,17 +36,17 @@ FORMATS = tuple(_OPTIONS)
 
 def write_records(rows: DataFrame, dest: str, file_format: str = "json") -> None:
     """Write JSON lines, CSV with a header, or Parquet in place of earlier output at `dest`."""
-    _require_earlier_output(rows.sparkSession, dest)
-    rows.write.options(**_options(file_format)).save(dest, format=file_format, mode="overwrite")
+    options = _options(file_format)
+    _ready_to_replace(rows, dest).write.options(**options).save(dest, format=file_format, mode="overwrite")
 
 
 def read_records(spark: SparkSession, dest: str, schema: StructType | str, file_format: str = "json") -> DataFrame:
-    """Read what `write_records` wrote, with every value as it was."""
+    """Read what `write_records` wrote, with every value as it was. A CSV header must match the schema."""
     reader = spark.read.schema(schema).options(**_options(file_format))
     if file_format == "csv":
         # Null is written as nothing and empty text as "". The reader only tells them apart when its
         # null marker is something else, so it gets one that no value equals.
-        reader = reader.option("nullValue", uuid.uuid4().hex)
+        reader = reader.options(nullValue=uuid.uuid4().hex, enforceSchema=False)
     return reader.load(dest, format=file_format)
 
 
@@ -51,30 +58,53 @@ def write_and_read(rows: DataFrame, dest: str, file_format: str = "json") -> Dat
 
 def write_apart(rows: DataFrame, dest: str, column: str) -> DataFrame:
     """Write one Parquet subfolder per value of `column` in a single pass; return the stored rows."""
-    _require_earlier_output(rows.sparkSession, dest, f"{column}=")
-    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer = _ready_to_replace(rows, dest, f"{column}=").write.option("partitionOverwriteMode", "static")
     writer.parquet(dest, mode="overwrite", partitionBy=column)
     return rows.sparkSession.read.schema(rows.schema).parquet(dest)
 
 
-def replace_table(rows: DataFrame, name: str, location: str | None = None) -> DataFrame:
-    """Make `rows` the whole content of a catalog table, which is created if missing."""
-    writer = rows.write
-    if location:
-        _require_earlier_output(rows.sparkSession, location)
-        # The catalog would look for a relative path in its warehouse, unlike every other sink.
-        writer = writer.option("path", Storage(rows.sparkSession, location).absolute(location))
-    writer.saveAsTable(name, format="parquet", mode="overwrite")
-    return rows.sparkSession.table(name)
-
-
-def _require_earlier_output(spark: SparkSession, dest: str, *prefixes: str) -> None:
-    """Refuse a destination that holds anything but Spark output, so that a mistyped path loses nothing."""
+def replace_table(rows: DataFrame, name: str, location: str) -> DataFrame:
+    """Make `rows` the whole content of a catalog table, which is created if missing.
+
+    Each load is a new version under `location`, and the table is pointed at it once it is complete.
+    A failed load therefore leaves the table as it was, and `rows` may come from the table itself.
+    """
+    spark = rows.sparkSession
+    loads = VersionedFolder(spark, location)
+    load = loads.begin()
+    load.write("rows", rows)
+    loads.commit(load)
+    # The catalog would look for a relative path in its warehouse, unlike every other sink.
+    folder = Storage(spark, location).absolute(load.folder("rows"))
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == rows.dtypes:
+        spark.sql("ALTER TABLE IDENTIFIER({name}) SET LOCATION {folder}", name=name, folder=folder)
+    else:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER({name})", name=name)
+        spark.catalog.createTable(name, folder, "parquet", rows.schema)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def _require_apart(spark: SparkSession, inputs: Iterable[str], dest: str) -> None:
+    """Refuse a destination that is, or holds, one of the input paths."""
+    replaced = Storage(spark, dest).absolute(dest).rstrip("/") + "/"
+    for path in inputs:
+        if f"{Storage(spark, path).absolute(path)}/".startswith(replaced):
+            raise FileExistsError(f"Writing to {dest} would replace the input {path}.")
+
+
+def _ready_to_replace(rows: DataFrame, dest: str, *prefixes: str) -> DataFrame:
+    """The rows, stored first if `dest` has content to lose. Only Spark output that is no input may be replaced."""
+    spark = rows.sparkSession
     storage = Storage(spark, dest)
+    if not storage.exists(dest):
+        return rows
     if not storage.exists(f"{dest}/_SUCCESS"):
         own = ("part-", ".part-", "_temporary", *prefixes)
         if foreign := [name for name in storage.names(dest) if not name.startswith(own)]:
             raise FileExistsError(f"{dest} is not earlier output, as it holds {foreign[0]!r}.")
+    _require_apart(spark, {unquote(file.rpartition("/")[0]) for file in rows.inputFiles()}, dest)
+    return checkpoint(rows)
 
 
 def _options(file_format: str) -> dict[str, str]:

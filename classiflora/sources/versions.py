@@ -13,6 +13,7 @@ import json
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from classiflora.sources.storage import Storage
 
 _VERSION_NAME = re.compile(r"version-(\d+)")
 _MANIFEST = "manifest.json"
-_MAX_PARTS = 16
+_PARTS_PER_LEVEL = 16
 
 
 class NoCompleteVersion(LookupError):
@@ -47,18 +48,27 @@ class Version:
     properties: dict = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
-    def read(self, name: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def folder(self, name: str) -> str:
+        """Where this version keeps its own files of that name."""
+        return f"{self.path}/{_folder_name(self.number)}/{name}"
+
+    def read(self, name: str, merge: Callable[[DataFrame], DataFrame] | None = None, first_part: int = 0) -> DataFrame:
         """Read a table. If it was appended to, `merge` combines the rows of its parts."""
         table = self.tables[name]
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        rows = reader.parquet(*(f"{self.path}/{part}" for part in table["parts"]))
+        rows = reader.parquet(*(f"{self.path}/{part}" for part in table["parts"][first_part:]))
         return merge(rows) if merge and len(table["parts"]) > 1 else rows
 
-    def write(self, name: str, rows: DataFrame, after: list[str] | None = None) -> None:
-        """Add a table to a version that is not committed yet, `after` the parts of earlier versions."""
-        part = f"{_folder_name(self.number)}/{name}"
-        rows.write.parquet(f"{self.path}/{part}")
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*(after or []), part]}
+    def levels(self, name: str) -> dict[str, int]:
+        """A table's parts, oldest first, each with the number of times that its rows have been merged."""
+        table = self.tables[name]
+        return dict(zip_longest(table["parts"], table.get("levels", ()), fillvalue=0))
+
+    def write(self, name: str, rows: DataFrame, after: dict[str, int] | None = None, level: int = 0) -> None:
+        """Add a table to a version that is not committed yet, `after` some `levels` of earlier versions."""
+        rows.write.parquet(self.folder(name))
+        parts = (after or {}) | {f"{_folder_name(self.number)}/{name}": level}
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": list(parts), "levels": list(parts.values())}
 
 
 class VersionedFolder:
@@ -103,18 +113,21 @@ class VersionedFolder:
     ) -> Version | None:
         """Commit the current table plus a micro-batch's rows; return None if it already has the batch.
 
-        Only the new rows are written, and readers `merge` the parts. Once there are many parts they
-        are merged into one, so `merge` must accept its own output.
+        Only the new rows are written, and readers `merge` the parts. Many parts of one level are merged
+        into one of the next, so `merge` must accept its own output. Both the number of parts and the
+        times that a row is rewritten grow with the logarithm of the number of batches.
         """
         current = self.current()
         if current and current.batches.get(batch.stream, -1) >= batch.number:
             return None
-        parts = current.tables[name]["parts"] if current else []
+        parts = list(current.levels(name).items()) if current else []
+        level = 0
+        while [own for _, own in parts[-_PARTS_PER_LEVEL:]] == [level] * _PARTS_PER_LEVEL:
+            parts, level = parts[:-_PARTS_PER_LEVEL], level + 1
+        if level:
+            rows = current.read(name, first_part=len(parts)).unionByName(rows)
         version = self.begin()
-        if len(parts) < _MAX_PARTS:
-            version.write(name, merge(rows), after=parts)
-        else:
-            version.write(name, merge(current.read(name).unionByName(rows)))
+        version.write(name, merge(rows), dict(parts), level)
         version.properties = properties or {}
         version.batches = (current.batches if current else {}) | {batch.stream: batch.number}
         return self.commit(version)

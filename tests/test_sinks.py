@@ -7,8 +7,8 @@ from math import inf, nan
 import pytest
 from pyspark.sql import functions as F
 
-from classiflora.sources.sinks import FORMATS, replace_table, write_and_read, write_apart, write_records
-from tests.support import rows_of
+from classiflora.sources.sinks import FORMATS, read_records, replace_table, write_and_read, write_apart, write_records
+from tests.support import rows_of, write_files
 
 
 @pytest.mark.parametrize("file_format", FORMATS)
@@ -40,8 +40,31 @@ def test_sides_are_written_apart(spark, tmp_path):
 def test_a_retried_load_leaves_exactly_its_own_rows(spark, tmp_path):
     name, location = "replaced_rows", os.path.relpath(tmp_path / "table")
     replace_table(spark.range(10), name, location)
-    assert (tmp_path / "table" / "_SUCCESS").exists()
+    assert any((tmp_path / "table").rglob("_SUCCESS"))
     with pytest.raises(Exception, match="lost input"):
         replace_table(spark.range(20, 28).where("assert_true(id < 27, 'lost input') IS NULL"), name, location)
+    assert spark.table(name).count() == 10
     for _ in range(2):
         assert rows_of(replace_table(spark.range(20, 28), name, location)) == [(n,) for n in range(20, 28)]
+    assert rows_of(replace_table(spark.table(name).selectExpr("sum(id) AS total"), name, location)) == [(188,)]
+
+
+@pytest.mark.parametrize("source", ["", "/side=a"])
+def test_an_input_is_never_replaced(spark, tmp_path, source):
+    dest = f"{tmp_path}/in and out"
+    write_apart(spark.range(5).withColumn("side", F.lit("a")), dest, "side")
+    with pytest.raises(FileExistsError, match="would replace the input"):
+        write_records(spark.read.parquet(dest + source), dest)
+    assert spark.read.parquet(dest).count() == 5
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
+    write_records(spark.range(5), str(tmp_path))
+    with pytest.raises(Exception, match="lost input"):
+        write_records(spark.range(9).where("assert_true(id < 8, 'lost input') IS NULL"), str(tmp_path))
+    assert read_records(spark, str(tmp_path), "id long").count() == 5
+
+
+def test_csv_columns_in_another_order_are_refused(spark, tmp_path):
+    with pytest.raises(Exception, match="header"):
+        read_records(spark, write_files(tmp_path, swapped="y,x\n1,2\n"), "x int, y int", "csv").collect()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classiflora.functions.columns import quoted
-from classiflora.operators.distribution import spread
+from classiflora.operators.distribution import cached, spread
 from classiflora.operators.features import label_dictionary, label_rows
 from classiflora.operators.metrics import accuracy
 from classiflora.operators.profile import class_shares, describe_columns
@@ -23,18 +23,24 @@ def study(labelled: DataFrame, probe: Sequence[float], dest: str, spec: DatasetS
 
     Writes `<dest>/features` and `<dest>/classes` as JSON lines. The one result row holds the number
     `n` of valid examples, the training `accuracy` as a fraction, and the probe's `probability`.
+    The input is read once.
     """
     if len(probe) != len(spec.features):
         raise ValueError(f"The probe needs one value for each of {spec.features}.")
-    spark = labelled.sparkSession
-    declared = literal_rows(spark, [(spec.label, list(spec.classes), list(spec.display_names))], SCHEMAS["label_sets"])
+    needed = [*(["id"] if "id" in labelled.columns else []), *map(quoted, spec.columns)]
+    with cached(labelled.select(needed)) as narrow:
+        _describe(narrow, dest, spec)
+        examples = label_rows(narrow, spec, "drop")
+        model = KernelSVC(spec, probability=True).fit(examples)
+        score = accuracy(model.vote(spread(examples))).first()
+    row = score.n, score.n_correct / score.n, list(probe)
+    result = literal_rows(labelled.sparkSession, [row], "n long, accuracy double, features array<double>")
+    return model.transform(result).select("n", "accuracy", "probability")
+
+
+def _describe(labelled: DataFrame, dest: str, spec: DatasetSpec) -> None:
+    label_set = spec.label, list(spec.classes), list(spec.display_names)
+    declared = literal_rows(labelled.sparkSession, [label_set], SCHEMAS["label_sets"])
     labels = labelled.select(F.lit(spec.label).alias("label_set"), F.col(quoted(spec.label)).alias("class_name"))
     write_records(describe_columns(labelled, spec), f"{dest}/features")
     write_records(class_shares(labels, label_dictionary(declared)), f"{dest}/classes")
-
-    examples = label_rows(labelled, spec, "drop")
-    model = KernelSVC(spec, probability=True).fit(examples)
-    score = accuracy(model.vote(spread(examples))).first()
-    row = score.n, score.n_correct / score.n, list(probe)
-    result = literal_rows(spark, [row], "n long, accuracy double, features array<double>")
-    return model.transform(result).select("n", "accuracy", "probability")

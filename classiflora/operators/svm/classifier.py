@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from classiflora.operators.distribution import checkpoint, spread
 from classiflora.operators.records import number_records
-from classiflora.operators.svm.calibration import estimate_sigmoids
+from classiflora.operators.svm.calibration import fit_sigmoids
 from classiflora.operators.svm.model import KernelModel
 from classiflora.operators.svm.pair_fit import FitOptions, Setting
-from classiflora.operators.svm.training import fit_pairs, fold_of
+from classiflora.operators.svm.training import fit_pairs, fold_of, pooled_variance
 from classiflora.spec import DatasetSpec
 
 CALIBRATION_FOLDS = 5
@@ -28,7 +28,7 @@ class KernelSVC(Estimator):
     `options.landmarks` basis rows, which keeps its size and the cost per row constant. With
     `probability`, sigmoids are fitted to out-of-fold margins. The fit depends on the rows and
     `options.seed`, and not on their order or partitioning. An `id` column, if there is one, must be
-    unique.
+    unique. Without any example the fit fails, unless there is `by` or `allow_empty`.
     """
 
     penalty = Param(Params._dummy(), "penalty", "cost C of margin violations", TypeConverters.toFloat)
@@ -42,19 +42,21 @@ class KernelSVC(Estimator):
         probability: bool = False,
         by: str | None = None,
         options: FitOptions = FitOptions(),
+        allow_empty: bool = False,
     ):
         super().__init__()
         if probability and by:
             raise ValueError("Probabilities are not available for per-group models.")
-        self.spec, self.probability, self.by = spec, probability, by
+        self.spec, self.probability, self.by, self.allow_empty = spec, probability, by, allow_empty or bool(by)
         self.options = replace(options, folds=CALIBRATION_FOLDS if probability else 0)
         self._set(penalty=penalty, gamma=gamma)
 
     def _fit(self, dataset: DataFrame) -> KernelModel:
         examples = _training_rows(dataset, self.by)
-        gamma = resolve_gamma(self.getOrDefault(self.gamma), examples, len(self.spec.features))
+        rule = self.getOrDefault(self.gamma)
+        gamma = 1 / len(self.spec.features) if rule in ("auto", "scale") else float(rule)
         settings = [Setting(self.getOrDefault(self.penalty), gamma)]
-        fits = fit_pairs(examples, self.spec, settings, self.options, allow_empty=bool(self.by))
+        fits = fit_pairs(examples, self.spec, settings, self.options, self.allow_empty, scale_gamma=rule == "scale")
         model = _as_model(fits.withColumn("variant", F.lit(0)), self.spec, self.by, F.col("group"))
         return self._calibrate(model, fits, examples) if self.probability else model
 
@@ -62,9 +64,9 @@ class KernelSVC(Estimator):
         variants = fits.withColumn("variant", F.explode(F.sequence(F.lit(1), F.lit(self.options.folds))))
         without_fold = _as_model(variants, self.spec, "fold", F.col("variant") - 1)
         folded = spread(examples).withColumn("fold", fold_of(self.options))
-        sigmoids = estimate_sigmoids(without_fold.pair_margins(folded))
+        sigmoids = fit_sigmoids(without_fold.pair_margins(folded))
         entries = (F.lit(item) for pair, sigmoid in sigmoids.items() for item in (pair, list(sigmoid.or_prior())))
-        fitted = F.create_map(*entries)[F.col("pair_id").cast("int")]
+        fitted = F.create_map(*entries).cast("map<int, array<double>>")[F.col("pair_id").cast("int")]
         terms = model.terms.withColumns({"sigmoid_a": fitted[0], "sigmoid_b": fitted[1]})
         return KernelModel(terms, self.spec, calibrated=True)
 
@@ -82,8 +84,7 @@ def resolve_gamma(rule: str | float, examples: DataFrame, width: int) -> float:
     if rule == "auto":
         return 1 / width
     if rule == "scale":
-        variance = examples.select(F.explode("features").alias("value")).agg(F.var_pop("value")).first()[0]
-        return 1 / (width * variance) if variance else 1.0
+        return 1 / (width * examples.agg(pooled_variance(width)).first()[0])
     return float(rule)
 
 

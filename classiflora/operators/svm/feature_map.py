@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
@@ -14,7 +16,6 @@ from classiflora.operators.svm.kernel import Landmarks, choose_landmarks, rbf
 from classiflora.session import ship_package
 from classiflora.sources.versions import Version
 
-_SAMPLE_ROWS_PER_COMPONENT = 64
 _LANDMARKS_PER_COMPONENT = 2
 
 
@@ -28,13 +29,19 @@ class RBFFeatureMap(Model):
         self._spark, self._landmarks = spark, landmarks
 
     @classmethod
-    def fit(cls, rows: DataFrame, width: int, gamma: float, components: int, seed: int = 1) -> RBFFeatureMap:
-        """Keep the kernel's leading components on a sample of `id` and `features` drawn from all rows."""
-        share = _SAMPLE_ROWS_PER_COMPONENT * components / max(rows.count(), 1)
+    def fit(
+        cls, rows: DataFrame, width: int, gamma: float, components: int, candidates: int = 4096, seed: int = 1
+    ) -> RBFFeatureMap:
+        """Keep the kernel's leading components over all rows of `id` and `features`.
+
+        The landmarks are chosen among about `candidates` rows, drawn evenly. The components come from
+        the second moments of every row's kernel values, summed on the executors.
+        """
+        share = candidates / max(rows.count(), 1)
         sample = rows.where(uniform_draw(seed, "id") < share).select("id", "features").toArrow().sort_by("id")
         points = to_matrix(sample["features"], width)
-        landmarks, mapped = choose_landmarks(points, gamma, _LANDMARKS_PER_COMPONENT * components, seed)
-        leading = np.linalg.eigh(mapped.T @ mapped)[1][:, ::-1][:, :components]
+        landmarks, _ = choose_landmarks(points, gamma, _LANDMARKS_PER_COMPONENT * components, seed)
+        leading = np.linalg.eigh(_second_moments(rows, landmarks))[1][:, ::-1][:, :components]
         return cls(rows.sparkSession, landmarks._replace(projection=landmarks.projection @ leading))
 
     def tables(self) -> dict[str, DataFrame]:
@@ -68,3 +75,20 @@ class RBFFeatureMap(Model):
             return restore_nulls(from_matrix(mapped), features)
 
         return dataset.withColumn("mapped", apply("features"))
+
+
+def _second_moments(rows: DataFrame, landmarks: Landmarks) -> np.ndarray:
+    """The Gram matrix of all mapped rows. Each task gives one such matrix, and Spark adds them cell by cell."""
+    ship_package(rows.sparkSession)
+    size, width = landmarks.points.shape
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            mapped = landmarks.map(to_matrix(batch["features"], width))
+            total += mapped.T @ mapped
+        yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
+
+    parts = rows.select("features").mapInArrow(sum_partition, "cell long, part double")
+    cells = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow().sort_by("cell")
+    return cells["total"].to_numpy().reshape(size, size)

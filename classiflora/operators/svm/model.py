@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cached_property, partial
+import math
+import operator
+from functools import partial
 from itertools import combinations
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.ml import Model
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classiflora.functions.columns import columns_of
-from classiflora.operators.arrays import row_bytes, single_chunk
-from classiflora.operators.distribution import cogroup_salted, with_row_key
-from classiflora.operators.svm.scoring import apply_by_group, read_machines, score, strong_similarities
-from classiflora.session import broadcast_bytes, ship_package, task_bytes
+from classiflora.operators.arrays import from_matrix
+from classiflora.operators.distribution import ROW_KEY, with_row_key
+from classiflora.operators.svm.scoring import Machine, decide, margin_matrix, score, strong_similarities
+from classiflora.operators.svm.terms import TermTable
 from classiflora.sources.versions import Version
 from classiflora.spec import DatasetSpec
 
-_USUAL_TERMS_PER_GROUP = 512
-
 
 class ClassPair(NamedTuple):
     class_a: int
@@ -47,6 +46,7 @@ class KernelModel(Model):
     def __init__(self, terms: DataFrame, spec: DatasetSpec, calibrated: bool, by: str | None = None):
         super().__init__()
         self.terms, self.spec, self.calibrated, self.by = terms, spec, calibrated, by
+        self._table = TermTable(terms, len(spec.features), by)
 
     @classmethod
     def from_tables(cls, class_pairs: DataFrame, support_vectors: DataFrame, spec: DatasetSpec) -> KernelModel:
@@ -62,7 +62,7 @@ class KernelModel(Model):
     def pairs(self) -> list[ClassPair]:
         """The distinct class pairs, in the order of `margins`."""
         names = list(ClassPair._fields)
-        terms = self.terms.select(names).distinct().toArrow() if self._local_terms is None else self._local_terms
+        terms = self.terms.select(names).distinct().toArrow() if self._table.local is None else self._table.local
         return sorted(ClassPair(**pair) for pair in terms.group_by(names).aggregate([]).to_pylist())
 
     def for_group(self, value: int) -> KernelModel:
@@ -86,7 +86,7 @@ class KernelModel(Model):
     def similar_vectors(self, rows: DataFrame, threshold: float) -> DataFrame:
         """Add `vector_id` and `similarity`: a row for each vector whose kernel value reaches `threshold`."""
         function = partial(strong_similarities, threshold=threshold)
-        found = self._apply(rows, function, "array<struct<vector_id: long, similarity: double>>")
+        found = self._table.apply(rows, function, "array<struct<vector_id: long, similarity: double>>")
         return found.select(*columns_of(rows), F.inline("_result"))
 
     def tables(self) -> dict[str, DataFrame]:
@@ -107,50 +107,25 @@ class KernelModel(Model):
 
     def _score(self, rows: DataFrame, calibrated: bool) -> DataFrame:
         fields = "margins: array<double>, prediction: int" + (", probability: array<double>" if calibrated else "")
-        function = partial(score, class_count=len(self.spec.classes), calibrated=calibrated)
+        options = {"class_count": len(self.spec.classes), "calibrated": calibrated}
         rows = rows.drop("margins", "prediction", "probability")
-        return self._apply(rows, function, f"struct<{fields}>").select(*columns_of(rows), "_result.*")
-
-    def _apply(self, rows: DataFrame, function: Callable, result_type: str) -> DataFrame:
-        """Add `_result`. A small model goes to the rows; otherwise both are shuffled by group."""
-        if self._local_terms is None:
-            return self._apply_shuffled(rows, function, result_type)
-        width, machines = len(self.spec.features), self._broadcast_machines
-
-        @F.arrow_udf(result_type)
-        def apply(features: pa.Array, group: pa.Array) -> pa.Array:
-            return apply_by_group(machines.value, features, group, width, function)
-
-        # The flag only stops Catalyst from repeating the work inside filters on its result.
-        return rows.withColumn("_result", apply.asNondeterministic()("features", self._group()))
-
-    def _apply_shuffled(self, rows: DataFrame, function: Callable, result_type: str) -> DataFrame:
-        width, columns = len(self.spec.features), rows.columns
-
-        def apply(own: pa.Table, terms: pa.Table) -> pa.Table:
-            features, group = single_chunk(own["features"]), single_chunk(own["_group"])
-            result = apply_by_group(read_machines(terms, width), features, group, width, function)
-            return own.select(columns).append_column("_result", result)
-
-        keyed, terms = (side.withColumn("_group", self._group()) for side in (with_row_key(rows), self.terms))
-        rows_per_task = task_bytes(rows.sparkSession) // row_bytes(width) + 1
-        schema = f"{rows.schema.toDDL()}, _result {result_type}"
-        scored = cogroup_salted(keyed, terms, "_group", rows_per_task, apply, schema, _USUAL_TERMS_PER_GROUP)
-        return scored.unionByName(keyed.where(F.isnull("_group")).select(columns_of(rows)), allowMissingColumns=True)
-
-    @cached_property
-    def _local_terms(self) -> pa.Table | None:
-        """The terms, unless there are too many to broadcast."""
-        term_bytes = row_bytes(len(self.spec.features), other_columns=len(self.terms.columns))
-        if self.terms.count() * term_bytes > broadcast_bytes(self.terms.sparkSession):
-            return None
-        return self.terms.withColumn("_group", self._group()).toArrow()
-
-    @cached_property
-    def _broadcast_machines(self) -> Broadcast:
-        spark = self.terms.sparkSession
-        ship_package(spark)
-        return spark.sparkContext.broadcast(read_machines(self._local_terms, len(self.spec.features)))
-
-    def _group(self) -> Column:
-        return (F.col(self.by) if self.by else F.lit(0)).cast("long")
+        if self._table.is_sharded:
+            most_pairs = max(math.comb(len(self.spec.classes), 2), 1)
+            machines, summed = self._table.without_vectors(most_pairs), self._with_summed_margins(rows, most_pairs)
+            scored = machines.apply(summed, partial(decide, **options), f"struct<{fields}>", "_margins")
+        else:
+            scored = self._table.apply(rows, partial(score, **options), f"struct<{fields}>")
+        return scored.select(*columns_of(rows), "_result.*")
+
+    def _with_summed_margins(self, rows: DataFrame, width: int) -> DataFrame:
+        """Add `_margins`, the shards' partial margins added in a fixed order so that equal rows get equal sums."""
+
+        def partial_margins(machines: list[Machine], points: np.ndarray) -> pa.ListArray:
+            return from_matrix(margin_matrix(machines, points, width))
+
+        keyed = with_row_key(rows).withColumnRenamed(ROW_KEY, "_scored")
+        narrow = keyed.select("_scored", "features", *filter(None, [self.by]))
+        parts = self._table.apply(narrow, partial_margins, "array<double>").dropna(subset="_result")
+        zeros, ordered = F.array_repeat(F.lit(0.0), width), F.sort_array(F.collect_list("_result"))
+        total = F.aggregate(ordered, zeros, lambda summed, part: F.zip_with(summed, part, operator.add))
+        return keyed.join(parts.groupBy("_scored").agg(total.alias("_margins")), "_scored", "left")

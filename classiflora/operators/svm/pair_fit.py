@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +14,10 @@ from classiflora.operators.svm.newton import Hinges, Iterate, Sums, objective, s
 _START_WIDTH = 0.03
 _FIRST_PASS_WIDTH = 0.005
 _SHRINKAGE = 0.8
-_MAX_LOCAL_STEPS = 100
+
+
+class NotConverged(RuntimeError):
+    """A machine did not reach its optimum within `FitOptions.max_steps`."""
 
 
 class Setting(NamedTuple):
@@ -29,12 +32,13 @@ class FitOptions:
     """How machines are fitted.
 
     `landmarks` is the most basis rows per machine, and `pilot_rows` about the most rows that one
-    task fits by itself. With `folds`, each pair is also fitted once without each fold.
+    task fits by itself. With `folds`, each pair is also fitted once without each fold. A machine that
+    needs more than `max_steps` Newton steps fails the fit with `NotConverged`.
     """
 
     landmarks: int = 128
     pilot_rows: int = 16384
-    max_passes: int = 60
+    max_steps: int = 1000
     folds: int = 0
     seed: int = 1
 
@@ -47,8 +51,7 @@ class _Tolerance(NamedTuple):
 
 
 _PILOT = _Tolerance(gap=math.inf, change=0.03)
-_LOCAL = _Tolerance(gap=0.002, change=0.005)
-_DISTRIBUTED = _Tolerance(gap=0.012, change=0.05)
+_FINAL = _Tolerance(gap=0.002, change=0.005)
 
 
 @dataclass
@@ -86,11 +89,11 @@ class PairFit:
         origin = Iterate(np.zeros((rows.shape[1], folds + 1)), _START_WIDTH)
         fit = cls(setting.penalty, folds, basis, moments, [origin])
         hinges = Hinges(rows, fit._counted(fold) * stands_for[:, None], origin)
-        while not fit.done and len(fit.path) <= _MAX_LOCAL_STEPS:
-            fit.advance(hinges.sums(), _LOCAL if whole else _PILOT)
+        while not fit.done and len(fit.path) <= options.max_steps:
+            fit.advance(hinges.sums(), _FINAL if whole else _PILOT)
             hinges.move(fit.path[-1])
         if whole:
-            return replace(fit, done=True)
+            return fit
         weights = np.tile(fit.path[-1].weights, options.folds + 1)
         path = [Iterate(weights, _START_WIDTH), Iterate(weights, _FIRST_PASS_WIDTH)]
         return cls(setting.penalty, options.folds, basis, moments, path)
@@ -105,7 +108,7 @@ class PairFit:
             hinges.move(iterate)
         return hinges.sums()
 
-    def advance(self, sums: Sums, tolerance: _Tolerance = _DISTRIBUTED) -> None:
+    def advance(self, sums: Sums, tolerance: _Tolerance = _FINAL) -> None:
         """Take a step. The fit is done once the gap is small and the steps are short and shrinking."""
         at = self.path[-1]
         allowed_gap = tolerance.gap * objective(at, sums, self.penalty)

@@ -67,15 +67,27 @@ def apply_by_group(
 
 def score(machines: list[Machine], points: np.ndarray, class_count: int, calibrated: bool) -> pa.StructArray:
     """Each row's `margins`, its `prediction` by their vote and, if calibrated, its `probability`."""
-    margins, votes = np.empty((len(points), len(machines))), np.zeros((len(points), class_count))
+    return decide(machines, margin_matrix(machines, points, len(machines)), class_count, calibrated)
+
+
+def margin_matrix(machines: list[Machine], points: np.ndarray, width: int) -> np.ndarray:
+    """One column of margins per machine, padded with zeros to `width`."""
+    margins = np.zeros((len(points), width))
     for position, machine in enumerate(machines):
         margins[:, position] = machine.margins(points)
+    return margins
+
+
+def decide(machines: list[Machine], padded: np.ndarray, class_count: int, calibrated: bool) -> pa.StructArray:
+    """What `score` makes of a `margin_matrix`. It needs none of the machines' vectors."""
+    margins, votes = padded[:, : len(machines)], np.zeros((len(padded), class_count))
+    for position, machine in enumerate(machines):
         votes[:, machine.class_a] += margins[:, position] > 0
         votes[:, machine.class_b] += margins[:, position] <= 0
     columns = {"margins": from_matrix(margins), "prediction": pa.array(votes.argmax(axis=1), pa.int32())}
     if calibrated:
-        probability = np.zeros((len(points), class_count))
-        for tile in tiles(len(points), class_count**2):
+        probability = np.zeros((len(margins), class_count))
+        for tile in tiles(len(margins), class_count**2):
             probability[tile] = couple(machines, margins[tile], class_count)
         columns["probability"] = from_matrix(probability)
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 import pickle
-import warnings
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import add
@@ -24,24 +23,18 @@ from pyspark.sql import functions as F
 
 from classiflora.functions.numbers import uniform_draw
 from classiflora.operators.arrays import from_matrix, to_lists, to_matrix
-from classiflora.operators.distribution import (
-    broadcast_if_small,
-    cached,
-    checkpoint_measured,
-    group_in_tasks,
-    task_count,
-)
+from classiflora.operators.distribution import cached, checkpoint_measured, group_in_tasks, look_up, task_count
 from classiflora.operators.features import TooFewExamples
 from classiflora.operators.svm.newton import Sums
-from classiflora.operators.svm.pair_fit import FitOptions, PairFit, Setting
+from classiflora.operators.svm.pair_fit import FitOptions, NotConverged, PairFit, Setting
 from classiflora.session import broadcast_bytes, ship_package, task_bytes
 from classiflora.spec import DatasetSpec
 
 _PAIR = ["group", "setting", "class_a", "class_b"]
 _PAIR_SCHEMA = "group long, setting int, class_a int, class_b int"
 _FIT_SCHEMA = (
-    f"{_PAIR_SCHEMA}, state binary, intercepts array<double>, weights array<array<double>>, "
-    "vectors array<array<double>>"
+    f"{_PAIR_SCHEMA}, state binary, steps int, gamma double, intercepts array<double>, "
+    "weights array<array<double>>, vectors array<array<double>>"
 )
 _SUMS_SCHEMA = f"{_PAIR_SCHEMA}, part long, sums binary"
 _FAN_IN = 32
@@ -51,38 +44,52 @@ _ROWS_PER_SUM = 2048
 
 
 def fit_pairs(
-    examples: DataFrame, spec: DatasetSpec, settings: Sequence[Setting], options: FitOptions, allow_empty: bool = False
+    examples: DataFrame,
+    spec: DatasetSpec,
+    settings: Sequence[Setting],
+    options: FitOptions,
+    allow_empty: bool = False,
+    scale_gamma: bool = False,
 ) -> DataFrame:
     """Fit rows of `group`, `id`, `features` and `label`; return a row per group, setting and class pair.
 
     A row holds the machine's `gamma` and `vectors` and, per variant, `weights` and one of
     `intercepts`. A group with a single class gets an empty machine that pairs the class with itself.
+    With `scale_gamma`, each group divides gamma by its own `pooled_variance`.
     """
     if not all(0 < value < math.inf for setting in settings for value in setting):
         raise ValueError(f"The penalty and gamma must be finite and positive, got {settings}.")
     spark, width, class_count = examples.sparkSession, len(spec.features), len(spec.classes)
     ship_package(spark)
     class_sizes = F.array(*(F.count_if(F.col("label") == code) for code in range(class_count)))
+    divisor = (pooled_variance(width) if scale_gamma else F.lit(1.0)).alias("divisor")
     sizes, census = checkpoint_measured(
-        examples.groupBy("group").agg(class_sizes.alias("sizes"), F.count("*").alias("group_rows")),
+        examples.groupBy("group").agg(class_sizes.alias("sizes"), F.count("*").alias("group_rows"), divisor),
         groups=F.count("*"),
         rows=F.sum("group_rows"),
         sampled=F.sum(F.least(F.col("group_rows"), F.lit(options.pilot_rows * class_count // 2))),
     )
     if not (census["groups"] or allow_empty):
         raise TooFewExamples("There are no examples to train on.")
-    sizes = broadcast_if_small(sizes, row_bytes=64 + 8 * class_count, count=census["groups"])
-    rows = examples.join(sizes, "group").withColumn("fold", fold_of(options))
+    sized = look_up(examples, sizes, (64 + 8 * class_count) * census["groups"], ["group"], ["id"])
+    rows = sized.withColumn("fold", fold_of(options))
 
     pilot_tasks = task_count(spark, census["sampled"] * (class_count - 1) * len(settings) // _ROWS_PER_PILOT_TASK)
-    fits, open_bytes = _store(_fit_in_tasks(rows, width, settings, options, pilot_tasks))
+    fits, open_bytes = _store(_fit_in_tasks(rows, width, settings, options, pilot_tasks), options)
     if open_bytes:
         tasks = task_count(spark, census["rows"] // _ROWS_PER_PASS_TASK)
         block_rows = min(task_bytes(spark) // (64 * width), census["rows"] // (4 * tasks)) + 1
         with cached(_pack_blocks(rows, options.pilot_rows, block_rows, tasks)) as blocks:
-            fits = _refine(fits, open_bytes, blocks, width, tasks, options.max_passes)
-    gammas = F.lit([float(setting.gamma) for setting in settings])
-    return fits.drop("state").withColumn("gamma", F.get(gammas, "setting"))
+            fits = _refine(fits, open_bytes, blocks, width, tasks, options)
+    return fits.drop("state")
+
+
+def pooled_variance(width: int) -> Column:
+    """An aggregate: the variance of all values in `features`. If they are all equal it is `1 / width`."""
+    values = [F.col("features")[position] for position in range(width)]
+    mean = sum(map(F.avg, values)) / width
+    variance = sum(F.var_pop(value) + (F.avg(value) - mean) ** 2 for value in values) / width
+    return F.when(F.min(F.array_min("features")) < F.max(F.array_max("features")), variance).otherwise(1 / width)
 
 
 def fold_of(options: FitOptions) -> Column:
@@ -97,11 +104,12 @@ def _fit_in_tasks(
         setting, class_a, class_b = (sample[name][0].as_py() for name in _PAIR[1:])
         if class_a == class_b:
             return _fit_row(sample, None)
+        own = settings[setting]._replace(gamma=settings[setting].gamma / sample["divisor"][0].as_py())
         by_id = np.argsort(sample["id"].to_numpy())
         points = to_matrix(sample["features"], width)[by_id]
         label, fold, stands_for = (sample[name].to_numpy()[by_id] for name in ("label", "fold", "stands_for"))
         signs = np.where(label == class_a, 1, -1)
-        return _fit_row(sample, PairFit.start(points, signs, fold, stands_for, settings[setting], options))
+        return _fit_row(sample, PairFit.start(points, signs, fold, stands_for, own, options))
 
     label, rival, rival_size = F.col("label"), F.col("rival"), F.col("rival_size")
     own_size = F.col("sizes")[label]
@@ -114,7 +122,7 @@ def _fit_in_tasks(
         .where(uniform_draw(options.seed, "id") * F.col("stands_for") < 1)
         .withColumns({"class_a": F.least(label, rival), "class_b": F.greatest(label, rival)})
         .withColumn("setting", F.explode(F.lit(list(range(len(settings))))))
-        .select(*_PAIR, "id", "label", "features", "fold", "stands_for")
+        .select(*_PAIR, "id", "label", "features", "fold", "stands_for", "divisor")
     )
     slot = F.expr(f"bigint(hash(group)) + (class_b * (class_b - 1) div 2 + class_a) * {len(settings)} + setting")
     return group_in_tasks(sampled, tasks, slot, *_PAIR).applyInArrow(fit, _FIT_SCHEMA)
@@ -130,16 +138,16 @@ def _pack_blocks(rows: DataFrame, pilot_rows: int, block_rows: int, tasks: int)
     return packed.select("group", "label", "block", "members.fold", F.flatten("members.features").alias("points"))
 
 
-def _refine(fits: DataFrame, open_bytes: int, blocks: DataFrame, width: int, tasks: int, max_passes: int) -> DataFrame:
+def _refine(
+    fits: DataFrame, open_bytes: int, blocks: DataFrame, width: int, tasks: int, options: FitOptions
+) -> DataFrame:
     """Take passes until every fit is finished. A finished fit takes no part in later passes."""
     finished = []
-    while open_bytes and len(finished) < max_passes:
+    while open_bytes:
         finished.append(fits.where("state IS NULL"))
         unfinished = fits.where("state IS NOT NULL").select(*_PAIR, "state")
         sums = _sum_blocks(_meet(blocks, unfinished, open_bytes), width, tasks)
-        fits, open_bytes = _store(_take_step(unfinished, sums))
-    if open_bytes:
-        warnings.warn(f"Some machines had not converged after {max_passes} passes.", stacklevel=2)
+        fits, open_bytes = _store(_take_step(unfinished, sums), options)
     return reduce(DataFrame.union, [*finished, fits])
 
 
@@ -187,9 +195,12 @@ def _take_step(fits: DataFrame, sums: DataFrame) -> DataFrame:
     return sums.unionByName(fits, allowMissingColumns=True).groupBy(*_PAIR).applyInArrow(advance, _FIT_SCHEMA)
 
 
-def _store(fits: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint the fits and measure the state of those that are unfinished."""
-    stored, measured = checkpoint_measured(fits, open_bytes=F.expr("sum(length(state))"))
+def _store(fits: DataFrame, options: FitOptions) -> tuple[DataFrame, int]:
+    """Checkpoint the fits and measure the state of those that are unfinished, which must have steps left."""
+    stuck = F.count_if(F.isnotnull("state") & (F.col("steps") >= options.max_steps))
+    stored, measured = checkpoint_measured(fits, open_bytes=F.expr("sum(length(state))"), stuck=stuck)
+    if measured["stuck"]:
+        raise NotConverged(f"{measured['stuck']} machines had not converged after {options.max_steps} steps.")
     return stored, measured["open_bytes"]
 
 
@@ -199,6 +210,8 @@ def _fit_row(keys: pa.Table, fit: PairFit | None) -> pa.Table:
     lists = {"intercepts": pa.array(intercepts), "weights": from_matrix(weights), "vectors": from_matrix(vectors)}
     columns = {name: keys[name][:1] for name in _PAIR}
     columns["state"] = pa.array([pickle.dumps(fit) if fit and not fit.done else None], pa.binary())
+    columns["steps"] = pa.array([len(fit.path) - 1 if fit else 0], pa.int32())
+    columns["gamma"] = pa.array([fit.landmarks.gamma if fit else 1.0], pa.float64())
     return pa.table(columns | {name: to_lists(values, [len(values)]) for name, values in lists.items()})
 
 

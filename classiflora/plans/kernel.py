@@ -80,7 +80,7 @@ def svc_calibrate(spark: SparkSession, data_dir: str) -> DataFrame:
 def svc_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the pairwise machines, and return their margins on their own training rows."""
     examples = inputs.specimen_examples(spark, data_dir)
-    model = inputs.scratch_store(spark).save_and_reload(KernelSVC(FLOWERS).fit(examples))
+    model = inputs.scratch_store(spark).save_and_reload(KernelSVC(FLOWERS, allow_empty=True).fit(examples))
     margins = model.pair_margins(spread(examples)).where("class_a < class_b")
     return margins.select("class_a", "class_b", _specimen_id(), "label", "margin")
 

@@ -6,8 +6,11 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from classiflora.operators.distribution import checkpoint
 from classiflora.operators.features import TooFewExamples
 from classiflora.operators.svm import training
 from classiflora.operators.svm.calibration import Sigmoid, estimate_sigmoids, fit_sigmoids
@@ -15,7 +18,8 @@ from classiflora.operators.svm.classifier import KernelSVC, resolve_gamma
 from classiflora.operators.svm.feature_map import RBFFeatureMap
 from classiflora.operators.svm.kernel import rbf
 from classiflora.operators.svm.model import KernelModel
-from classiflora.operators.svm.pair_fit import FitOptions
+from classiflora.operators.svm.pair_fit import FitOptions, NotConverged
+from classiflora.operators.svm.terms import TermTable
 from classiflora.sources.models import ModelStore
 from classiflora.sources.tables import SCHEMAS
 from classiflora.spec import FLOWERS
@@ -66,9 +70,45 @@ def test_the_fit_does_not_depend_on_partitioning_or_plan(spark, request, monkeyp
     assert found == pytest.approx(expected, abs=1e-6)
 
 
-def test_running_out_of_passes_warns(spark):
-    with pytest.warns(UserWarning, match="not converged"):
-        KernelSVC(FLOWERS, options=replace(MANY_PASSES, max_passes=1)).fit(example_frame(spark, *made_up_flowers(900)))
+@pytest.mark.parametrize("options", [FitOptions(), MANY_PASSES], ids=["local", "passes"])
+def test_an_unconverged_fit_is_never_saved(spark, tmp_path, options):
+    store, classifier = ModelStore(spark, str(tmp_path)), KernelSVC(FLOWERS, options=replace(options, max_steps=2))
+    with pytest.raises(NotConverged):
+        store.save(classifier.fit(example_frame(spark, *made_up_flowers(900))))
+    assert store.current_notes() is None
+
+
+def test_each_group_scales_gamma_by_its_own_variance(spark):
+    points, labels = made_up_flowers(200)
+    sites = np.arange(200) // 100
+    points[sites == 1] *= 10
+    model = KernelSVC(FLOWERS, gamma="scale", by="site").fit(example_frame(spark, points, labels, site=sites))
+    expected = {site: 1 / (4 * points[sites == site].var()) for site in (0, 1)}
+    assert dict(model.terms.select("site", "gamma").collect()) == pytest.approx(expected)
+
+
+def test_no_task_holds_all_of_an_oversized_model(spark, request):
+    random = np.random.default_rng(1)
+    pairs = [(n, a, b, 0.5, 0.3, -1.0, 0.1) for n, (a, b) in enumerate([(0, 1), (0, 2), (1, 2)])]
+    vectors = [(n, n % 3, *values) for n, values in enumerate(random.normal(size=(900, 5)).tolist())]
+    tables = list(map(spark.createDataFrame, (pairs, vectors), (SCHEMAS["class_pairs"], SCHEMAS["support_vectors"])))
+    points = [*random.normal(size=(40, 4)).tolist(), None]
+    rows = spark.createDataFrame(list(enumerate(points)), "id long, features array<double>")
+
+    def results(model):
+        scored = rows_of(model.transform(rows), "id", "prediction", "margins", "probability")
+        return scored, rows_of(model.similar_vectors(rows, 0.8), "id", "vector_id")
+
+    def vectors_held(machines, points):
+        return pa.array(np.full(len(points), sum(len(machine.vectors) for machine in machines)))
+
+    expected, expected_similar = results(KernelModel.from_tables(*tables, FLOWERS))
+    request.getfixturevalue("large_data_plans")
+    model = KernelModel.from_tables(*map(checkpoint, tables), FLOWERS)
+    scored, similar = results(model)
+    assert similar == expected_similar and scored[-1] == (40, None, None, None)
+    assert all(np.allclose(np.hstack(row), np.hstack(wanted)) for row, wanted in zip(scored[:-1], expected))
+    assert TermTable(model.terms, 4, None).apply(rows, vectors_held, "long").agg(F.max("_result")).first()[0] < 200
 
 
 def test_each_group_is_fitted_alone(spark, tmp_path, either_plan):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cache
 from itertools import combinations
 from types import SimpleNamespace
@@ -9,6 +10,8 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
+from classiflora.operators.svm import classifier
+from classiflora.operators.svm.training import fit_pairs
 from classiflora.plans import evaluation, kernel, neighbours, profiles
 from classiflora.plans.inputs_sql import EXAMPLES, MEASUREMENTS, REQUESTS, SCANS, margins
 from tests.support import all_distances, exact_svc_predictions, exact_svm, run_sql
@@ -19,6 +22,17 @@ def tables(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(params=["in one task", "in passes"])
+def either_fit(request, monkeypatch):
+    """Run a test again with so small a pilot that the larger class pairs take distributed passes."""
+    if request.param == "in passes":
+
+        def fit_in_passes(examples, spec, settings, options, *more, **named):
+            return fit_pairs(examples, spec, settings, replace(options, pilot_rows=500), *more, **named)
+
+        monkeypatch.setattr(classifier, "fit_pairs", fit_in_passes)
+
+
 def as_arrays(names, rows):
     return SimpleNamespace(**{name: np.array(values) for name, values in zip(names, zip(*rows))})
 
@@ -100,7 +114,7 @@ def test_calibration_is_at_the_optimum(spark, tables):
         assert [error.mean(), (error * margin).mean()] == pytest.approx([0, 0], abs=1e-10)
 
 
-def test_fitted_margins(spark, tables):
+def test_fitted_margins(spark, tables, either_fit):
     found, examples = result(kernel.svc_fit, spark, tables), flowers(tables)
     for first, second in combinations(range(3), 2):
         own, pair = (found.class_a == first) & (found.class_b == second), np.isin(examples.label, (first, second))
@@ -109,7 +123,12 @@ def test_fitted_margins(spark, tables):
         assert np.abs(margin - exact).mean() < 0.05 and (np.sign(margin) == np.sign(exact)).mean() > 0.99
 
 
-def test_study(spark, tables):
+def test_no_specimens_give_no_margins(spark, tables, tmp_path):
+    spark.read.parquet(f"{tables}/specimens.parquet").limit(0).write.parquet(f"{tmp_path}/specimens.parquet")
+    assert kernel.svc_fit(spark, str(tmp_path)).collect() == []
+
+
+def test_study(spark, tables, either_fit):
     row, examples = kernel.svc_study_job(spark, tables).first(), flowers(tables)
     exact = exact_svc_predictions(examples.points, examples.label, examples.points, 1, 0.25)
     assert (row.n, row.accuracy) == (len(exact), pytest.approx((exact == examples.label).mean(), abs=0.01))
@@ -117,7 +136,7 @@ def test_study(spark, tables):
     assert sum(row[2:]) == pytest.approx(1) and np.argmax(row[2:]) == np.bincount(near_probe).argmax()
 
 
-def test_training_on_request_and_serving(spark, tables):
+def test_training_on_request_and_serving(spark, tables, either_fit):
     found, examples = result(kernel.svc_train_job, spark, tables), flowers(tables)
     sql = f"WITH {REQUESTS} SELECT [{MEASUREMENTS}] AS points FROM requests ORDER BY id"
     asked = np.vstack([examples.points, as_arrays(*run_sql(sql, tables)).points])
@@ -132,7 +151,7 @@ def test_training_on_request_and_serving(spark, tables):
     assert total.astype(float) == pytest.approx(100, abs=0.02)
 
 
-def test_held_out_probabilities(spark, tables):
+def test_held_out_probabilities(spark, tables, either_fit):
     found, training = result(kernel.svc_holdout_proba, spark, tables), flowers(tables, "training_side")
     nearest = training.label[all_distances(flowers(tables, "held_out").points, training.points).argmin(axis=1)]
     probability = np.column_stack([found.p0, found.p1, found.p2])
@@ -142,7 +161,7 @@ def test_held_out_probabilities(spark, tables):
     assert -np.log(np.choose(found.label, probability.T)).mean() <= -0.4 * np.log(shares[found.label]).mean()
 
 
-def test_parameter_search(spark, tables):
+def test_parameter_search(spark, tables, either_fit):
     rows = kernel.svc_parameter_search(spark, tables).orderBy("penalty", "gamma_rule").collect()
     training, held_out = flowers(tables, "training_side"), flowers(tables, "held_out")
     assert [row.gamma for row in rows] == pytest.approx([0.25, 1 / (4 * training.points.var())] * 2)
@@ -152,7 +171,7 @@ def test_parameter_search(spark, tables):
         assert row.n_correct / row.n == pytest.approx((exact == held_out.label).mean(), abs=0.01)
 
 
-def test_site_models(spark, tables):
+def test_site_models(spark, tables, either_fit):
     found, examples = result(kernel.svc_fit_per_site, spark, tables), flowers(tables)
     agreeing = []
     for site in set(examples.site) - {-1}:
@@ -163,7 +182,7 @@ def test_site_models(spark, tables):
     assert min(site.mean() for site in agreeing if len(site) >= 100) >= 0.97
 
 
-def test_wide_rows_with_many_classes(spark, tables):
+def test_wide_rows_with_many_classes(spark, tables, either_fit):
     found, known = result(kernel.svc_classify_scans, spark, tables), scans(tables)
     trains = (known.label >= 0) & (known.id % 5 != 0)
     exact = exact_svc_predictions(known.points[trains], known.label[trains], known.points[~trains], 1, 1 / 24)

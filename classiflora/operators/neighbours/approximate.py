@@ -11,19 +11,30 @@ from classiflora.functions.numbers import uniform_draw
 from classiflora.operators.distribution import spread
 from classiflora.operators.neighbours.index import NeighbourIndex, build_index, nearest
 from classiflora.operators.neighbours.scope import Scope
+from classiflora.session import scratch_folder
 
 _REACHES = (0.05, 0.1, 0.15, 0.25, 0.4, 0.7, 1.0)
 _TRIAL_QUERIES = 512
 _STANDARD_ERRORS = 5
 
 
-def search_with_recall(index: NeighbourIndex, queries: DataFrame, recall: float, seed: int = 1) -> DataFrame:
+def search_with_recall(
+    examples: DataFrame,
+    queries: DataFrame,
+    k: int,
+    recall: float,
+    scope: Scope = Scope(),
+    at_least: int = 0,
+    seed: int = 1,
+) -> DataFrame:
     """Search all queries with the shortest reach that still finds `recall` of the true neighbours.
 
-    A shorter reach visits fewer leaves and, in the partitioned plan, shuffles each query to fewer
-    blocks. Trial queries, drawn by `id`, are searched at every reach and compared with their exact
-    result. If no shorter reach is good enough with a wide margin, the search is exact.
+    A shorter reach visits fewer blocks and leaves. What it misses depends on how the examples are cut,
+    so they are partitioned the same way at every size and never broadcast. Trial queries, drawn by `id`,
+    are searched at every reach and compared with their exact result. If no shorter reach is good enough
+    with a wide margin, the search is exact.
     """
+    index = build_index(examples, k, scope, at_least, scratch_folder(examples.sparkSession, "index"))
     share = _TRIAL_QUERIES / max(queries.count(), 1)
     recalls = _recall_by_reach(index, queries.where(uniform_draw(seed, "id") < share))
     margin = _STANDARD_ERRORS * (F.stddev("recall") / F.sqrt(F.count("*")) + 1 / F.count("*"))
@@ -41,8 +52,9 @@ def estimate_accuracy(examples: DataFrame, error: float = 0.01, risk: float = 1e
     """
     count = examples.count()
     independent_draws = math.log(2 / risk) / (2 * error**2)
-    share = independent_draws / (independent_draws + count) if count * error > 10 else 1.0
-    sample = examples.where(uniform_draw(seed, "id") < share)
+    size = math.ceil(independent_draws * (count + 1) / (independent_draws + count))
+    draw, generous_share = uniform_draw(seed, "id"), (size + 10 * math.sqrt(size) + 100) / max(count, 1)
+    sample = examples.where(draw < generous_share).orderBy(draw, "id").limit(size)
     found = build_index(examples, 1, Scope(different="id")).search(spread(sample))
     estimate = F.avg((nearest("label") == F.col("label")).cast("double"))
     return found.agg(estimate.alias("estimate")).select(F.lit(count).cast("long").alias("n"), "estimate")

@@ -40,7 +40,7 @@ class ExampleBlock:
         ids, labels = examples["id"].to_numpy(), examples["label"].to_numpy()
         columns, order = (ids, labels, *read_examples(examples, width)), np.lexsort((labels, ids))
         self.ids, self.labels, self.points, self.keys = (column.take(order, 0) for column in columns)
-        self.tree = SplitTree(self.points, self.keys[:, 0], _LEAF_ROWS)
+        self.tree = SplitTree.grow(self.points, self.keys[:, 0], _LEAF_ROWS)
         coordinates = self.tree.rotate(self.points)
         leaf = self.tree.place(coordinates, self.keys[:, 0])
         self.tree.set_bounds(measure_leaves(leaf, coordinates, self.keys))

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
+import io
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classiflora.functions.numbers import uniform_draw
-from classiflora.operators.arrays import from_matrix, row_bytes, to_matrix
+from classiflora.operators.arrays import from_matrix, positions_by_value, row_bytes, to_matrix
 from classiflora.operators.distribution import checkpoint
 from classiflora.operators.neighbours.block import read_examples, read_queries
-from classiflora.operators.neighbours.tree import SPLIT_AXES, Bounds, SplitTree, measure_leaves
+from classiflora.operators.neighbours.tree import SPLIT_AXES, Bounds, Nodes, SplitTree, grow_nodes, measure_leaves
 from classiflora.session import ship_package
 
 _SAMPLE_BYTES = 128 << 20
 _MIN_SAMPLE_ROWS = 4096
 _SAMPLE_ROWS_PER_CELL = 128
-_MIN_SAMPLE_ROWS_PER_CELL = 16
+_MAX_CELLS = 1 << 19
 _TOLERATED_OVERSIZE = 1.5
 _IDENTITY = ("id", "features", "group", "mark")
 _BOUNDS_SCHEMA = (
@@ -31,16 +33,24 @@ _BOUNDS_SCHEMA = (
 class CellMap:
     """Where the examples lie. A cell is one block, or several shards if it came out too large.
 
-    The sample only decides how even the cells are. Their bounds and sizes are measured on all
-    examples, so routing by them loses no neighbour. The map's size is bounded by the sample's.
+    Samples only decide how even the cells are. Their bounds and sizes are measured on all examples,
+    so routing by them loses no neighbour. The map takes about 400 bytes per cell.
     """
 
-    def __init__(self, tree: SplitTree, cells: Bounds, width: int, block_rows: int):
-        tree.set_bounds(cells)
-        self._tree, self._width = tree, width
-        self._shards = np.zeros(tree.node_count, np.int64)
-        self._shards[cells.leaf] = np.ceil(cells.size / (_TOLERATED_OVERSIZE * block_rows))
+    def __init__(self, tree: SplitTree, width: int, block_rows: int):
+        self._tree, self.width, self.block_rows = tree, width, block_rows
+        self._shards = np.ceil(tree.leaf_sizes() / (_TOLERATED_OVERSIZE * block_rows)).astype(np.int64)
         self._first_block = np.cumsum(self._shards) - self._shards
+        self.block_count = int(self._shards.sum())
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> CellMap:
+        arrays = np.load(io.BytesIO(stored))
+        return cls(SplitTree.from_arrays(arrays), int(arrays["width"]), int(arrays["block_rows"]))
+
+    def to_bytes(self) -> bytes:
+        np.savez(stored := io.BytesIO(), width=self.width, block_rows=self.block_rows, **self._tree.to_arrays())
+        return stored.getvalue()
 
     def shard_table(self) -> pa.Table:
         """For each `_cell` with examples: its `_first_block` and its number of `_shards`."""
@@ -49,12 +59,12 @@ class CellMap:
 
     def home_blocks(self, queries: pa.StructArray) -> np.ndarray:
         """The block that each query searches first."""
-        _, probes = read_queries(queries, self._width, self._tree)
+        _, probes = read_queries(queries, self.width, self._tree)
         return self._first_block[self._tree.homes(probes)]
 
     def further_blocks(self, queries: pa.StructArray, home: np.ndarray, radius: np.ndarray) -> Iterator[tuple]:
         """Yield each block with the queries from other blocks whose radius reaches into it."""
-        _, probes = read_queries(queries, self._width, self._tree)
+        _, probes = read_queries(queries, self.width, self._tree)
         for cell, rows in self._tree.within(probes, probes.padded(radius) * queries.field("reach").to_numpy()):
             for block in range(self._first_block[cell], self._first_block[cell] + self._shards[cell]):
                 if len(visitors := rows[home[rows] != block]):
@@ -62,31 +72,66 @@ class CellMap:
 
 
 def divide(examples: DataFrame, count: int, width: int, block_rows: int) -> tuple[DataFrame, CellMap]:
-    """Add `_block` to `count` examples in the form of `Scope.examples`, and return their map too."""
+    """Add `_block` to `count` examples in the form of `Scope.examples`, and return their map too.
+
+    One bounded sample can split a cell only so many ways. If that is not enough, the executors split
+    the resulting cells again, each from a sample of its own. The map is broadcast, so beyond about
+    `_MAX_CELLS` blocks the cells grow instead of multiplying.
+    """
     spark = examples.sparkSession
     ship_package(spark)
-    tree = _grow_from_sample(examples, count, width, block_rows)
-    shared_tree = spark.sparkContext.broadcast(tree)
+    cell_rows, sample_rows = max(block_rows, count // _MAX_CELLS), _SAMPLE_BYTES // row_bytes(width)
+    ways = max(sample_rows // _SAMPLE_ROWS_PER_CELL, 4)
+    levels = max(math.ceil(math.log(count / cell_rows, ways)), 1)
+    sizes = [count * (cell_rows / count) ** (level / levels) for level in range(1, levels + 1)]
 
-    @F.arrow_udf("long")
-    def cell_of(features: pa.Array, group: pa.Array) -> pa.Array:
-        coordinates = shared_tree.value.rotate(to_matrix(features, width))
-        return pa.array(shared_tree.value.place(coordinates, group.to_numpy()))
+    tree = _grow_from_sample(examples, count, width, sizes[0])
+    for level, size in enumerate(sizes[1:], start=1):
+        tree = _split_cells(examples, spark.sparkContext.broadcast(tree), width, size, level)
 
     # Stored before it is measured: placed twice, a point on a border might round into another cell.
-    placed = checkpoint(examples.withColumn("_cell", cell_of("features", "group")))
-    cell_map = CellMap(tree, _measure_cells(placed, shared_tree, width), width, block_rows)
+    shared_tree = spark.sparkContext.broadcast(tree)
+    placed = checkpoint(examples.withColumn("_cell", _cell_of(shared_tree, width)))
+    tree.set_bounds(_measure_cells(placed, shared_tree, width))
+    cell_map = CellMap(tree, width, block_rows)
     sharded = placed.join(F.broadcast(spark.createDataFrame(cell_map.shard_table())), "_cell")
     block = F.col("_first_block") + F.pmod(F.xxhash64(*_IDENTITY), "_shards")
     return sharded.select(*examples.columns, block.alias("_block")), cell_map
 
 
-def _grow_from_sample(examples: DataFrame, count: int, width: int, block_rows: int) -> SplitTree:
-    wanted = max(_SAMPLE_ROWS_PER_CELL * count // block_rows, _MIN_SAMPLE_ROWS)
-    share = min(wanted, _SAMPLE_BYTES // row_bytes(width), count) / count
-    sample = examples.withColumn("draw", uniform_draw(0, *_IDENTITY)).where(F.col("draw") < share)
-    points, keys = read_examples(sample.toArrow().sort_by("draw"), width)
-    return SplitTree(points, keys[:, 0], max(int(block_rows * share), _MIN_SAMPLE_ROWS_PER_CELL))
+def _sample(examples: DataFrame, share: float, seed: int) -> DataFrame:
+    return examples.withColumn("draw", uniform_draw(seed, *_IDENTITY)).where(F.col("draw") < share)
+
+
+def _grow_from_sample(examples: DataFrame, count: int, width: int, cell_rows: float) -> SplitTree:
+    share = min(max(_SAMPLE_ROWS_PER_CELL / cell_rows, _MIN_SAMPLE_ROWS / count), 1)
+    points, keys = read_examples(_sample(examples, share, 0).toArrow().sort_by("draw"), width)
+    return SplitTree.grow(points, keys[:, 0], round(cell_rows * share))
+
+
+def _split_cells(examples: DataFrame, shared_tree: Broadcast, width: int, cell_rows: float, seed: int) -> SplitTree:
+    share = min(_SAMPLE_ROWS_PER_CELL / cell_rows, 1)
+
+    def grow_branch(sample: pa.Table) -> pa.Table:
+        points, keys = read_examples(sample.sort_by("draw"), width)
+        nodes = grow_nodes(shared_tree.value.rotate(points), keys[:, 0], round(cell_rows * share))
+        numbers = np.arange(len(nodes.left))
+        return pa.table({"_cell": pa.repeat(sample["_cell"][0], len(numbers)), "node": numbers} | nodes._asdict())
+
+    schema = "_cell long, node long, left long, axis long, threshold double, key long"
+    cells = _sample(examples, share, seed).withColumn("_cell", _cell_of(shared_tree, width)).groupBy("_cell")
+    grown = cells.applyInArrow(grow_branch, schema).toArrow().sort_by("node")
+    columns, by_cell = [grown[name].to_numpy() for name in Nodes._fields], positions_by_value(grown["_cell"].to_numpy())
+    return shared_tree.value.graft({cell: Nodes(*(values[own] for values in columns)) for cell, own in by_cell})
+
+
+def _cell_of(shared_tree: Broadcast, width: int) -> Column:
+    @F.arrow_udf("long")
+    def cell_of(features: pa.Array, group: pa.Array) -> pa.Array:
+        coordinates = shared_tree.value.rotate(to_matrix(features, width))
+        return pa.array(shared_tree.value.place(coordinates, group.to_numpy()))
+
+    return cell_of("features", "group")
 
 
 def _measure_cells(placed: DataFrame, shared_tree: Broadcast, width: int) -> Bounds:

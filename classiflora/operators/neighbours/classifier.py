@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classiflora.functions.votes import top_class, vote_shares
+from classiflora.operators.arrays import row_bytes
 from classiflora.operators.metrics import accuracy, totals, with_accuracy
-from classiflora.operators.neighbours.index import NeighbourIndex, build_index
+from classiflora.operators.neighbours.index import NeighbourIndex, build_index, open_index
 from classiflora.operators.neighbours.scope import Scope
+from classiflora.session import broadcast_bytes
 from classiflora.sources.versions import Version
 from classiflora.spec import DatasetSpec
 
+_INDEX = "index"
+
 
 class KNNClassifier(Estimator):
     """Fits a `KNNModel` to validated `features` and `label`; one per value of `by`, if given.
@@ -50,12 +54,14 @@ class KNNModel(Model):
 
     kind = "nearest_neighbours"
 
-    def __init__(self, examples: DataFrame, spec: DatasetSpec, k: int = 1, by: str | None = None):
+    def __init__(
+        self, examples: DataFrame, spec: DatasetSpec, k: int = 1, by: str | None = None, index_folder: str | None = None
+    ):
         super().__init__()
         if k < 1:
             raise ValueError(f"k must be positive, got {k}.")
         self.examples, self.spec, self.k, self.by = examples, spec, k, by
-        self.keyless = "id" not in examples.columns
+        self.keyless, self._index_folder = "id" not in examples.columns, index_folder
 
     def for_group(self, value: int) -> KNNModel:
         """One group's model on its own."""
@@ -84,10 +90,17 @@ class KNNModel(Model):
     def parameters(self) -> dict:
         return {"spec": self.spec.to_dict(), "k": self.k, "by": self.by, "keyless": self.keyless}
 
+    def store_index(self, version: Version) -> None:
+        """Add a search index to an uncommitted version of this model, if it is too large to broadcast."""
+        if self.examples.count() * row_bytes(len(self.spec.features)) > broadcast_bytes(version.spark):
+            self._build_index(version.folder(_INDEX))
+            version.properties[_INDEX] = True
+
     @classmethod
     def restore(cls, version: Version, parameters: dict) -> KNNModel:
         spec = DatasetSpec.from_dict(parameters["spec"])
-        return cls(version.read("examples", merge_copies), spec, parameters["k"], parameters["by"])
+        index_folder = version.folder(_INDEX) if version.properties.get(_INDEX) else None
+        return cls(version.read("examples", merge_copies), spec, parameters["k"], parameters["by"], index_folder)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         shares = vote_shares(F.col("neighbours.label"), len(self.spec.classes))
@@ -96,11 +109,16 @@ class KNNModel(Model):
 
     @cached_property
     def _index(self) -> NeighbourIndex:
+        if self._index_folder:
+            return open_index(self.examples.sparkSession, self._index_folder, self.k, Scope(same=self.by))
+        return self._build_index()
+
+    def _build_index(self, folder: str | None = None) -> NeighbourIndex:
         examples = self.examples
         if self.keyless:
             voters = F.array_repeat("label", F.least("n_copies", F.lit(self.k)).cast("int"))
             examples = examples.withColumn("id", F.explode(voters))
-        return build_index(examples, self.k, Scope(same=self.by), at_least=0 if self.by else self.k)
+        return build_index(examples, self.k, Scope(same=self.by), at_least=0 if self.by else self.k, folder=folder)
 
 
 def merge_copies(examples: DataFrame) -> DataFrame:

@@ -3,41 +3,29 @@
 Two plans give identical results, and the counted size of the examples picks one:
 
 * Broadcast. The examples go to every executor and the queries are never shuffled.
-* Partitioned (after Lu et al. 2012). Examples are divided into blocks of nearby points. A query
-  searches its home block, which gives it a radius, and then only the blocks within that radius.
+* Partitioned. Examples are stored in blocks of nearby points, and queries visit only the near ones.
 
 Distances are squared Euclidean, and ties go to the lower id.
 """
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classiflora.functions.columns import columns_of
-from classiflora.operators.arrays import rebatch, restore_nulls, row_bytes, single_chunk, to_lists
-from classiflora.operators.distribution import (
-    ROW_KEY,
-    checkpoint,
-    checkpoint_counted,
-    cogroup_salted,
-    with_row_key,
-)
+from classiflora.operators.arrays import rebatch, restore_nulls, row_bytes
+from classiflora.operators.distribution import checkpoint_counted
 from classiflora.operators.features import TooFewExamples
 from classiflora.operators.neighbours.block import ExampleBlock
-from classiflora.operators.neighbours.cells import divide
 from classiflora.operators.neighbours.scope import Scope
-from classiflora.session import broadcast_bytes, ship_package, task_bytes
+from classiflora.operators.neighbours.stored_blocks import NEIGHBOURS_TYPE, StoredBlocks, write_blocks
+from classiflora.session import broadcast_bytes, scratch_folder, ship_package, task_bytes
 
-NEIGHBOURS_TYPE = "array<struct<distance: double, id: long, label: int>>"
-
-_NEIGHBOUR = pa.struct([("distance", pa.float64()), ("id", pa.int64()), ("label", pa.int32())])
 _TOLERATED_COPIES = 8
 
 
@@ -61,10 +49,13 @@ class NeighbourIndex(ABC):
         """Add `neighbours` to rows that hold a `_query`."""
 
 
-def build_index(examples: DataFrame, k: int, scope: Scope = Scope(), at_least: int = 0) -> NeighbourIndex:
+def build_index(
+    examples: DataFrame, k: int, scope: Scope = Scope(), at_least: int = 0, folder: str | None = None
+) -> NeighbourIndex:
     """Prepare examples (`id`, `features` and optionally `label`) for searches of `k` neighbours.
 
-    Raises `TooFewExamples` if there are fewer than `at_least`.
+    Raises `TooFewExamples` if there are fewer than `at_least`. With a new `folder`, examples of any
+    number are partitioned and stored there, for `open_index` to use again.
     """
     if k < 1:
         raise ValueError(f"k must be positive, got {k}.")
@@ -76,7 +67,7 @@ def build_index(examples: DataFrame, k: int, scope: Scope = Scope(), at_least: i
     if count == 0:
         return _EmptyIndex(scope, k)
 
-    broadcast_rows = broadcast_bytes(spark) // row_bytes(width)
+    broadcast_rows = 0 if folder else broadcast_bytes(spark) // row_bytes(width)
     if count <= broadcast_rows:
         table = keyed.withColumn("point", F.xxhash64("group", "features")).toArrow()
         if _copies_per_example(table["point"]) <= 2 * k + _TOLERATED_COPIES:
@@ -85,7 +76,14 @@ def build_index(examples: DataFrame, k: int, scope: Scope = Scope(), at_least: i
     keyed, count = checkpoint_counted(scope.contenders(keyed, k))
     if count <= broadcast_rows:
         return _BroadcastIndex(scope, k, spark, ExampleBlock(keyed.toArrow(), width))
-    return _PartitionedIndex(scope, k, keyed, count, width, max(task_bytes(spark) // row_bytes(width), 4 * k))
+    folder = folder or scratch_folder(spark, "index")
+    write_blocks(keyed, count, width, max(task_bytes(spark) // row_bytes(width), 4 * k), folder)
+    return open_index(spark, folder, k, scope)
+
+
+def open_index(spark: SparkSession, folder: str, k: int, scope: Scope = Scope()) -> NeighbourIndex:
+    """The index that `build_index` stored for the same `k` and `scope`. No example is read until a search needs it."""
+    return _PartitionedIndex(scope, k, StoredBlocks(spark, folder))
 
 
 def nearest(field: str) -> Column:
@@ -127,101 +125,17 @@ class _BroadcastIndex(NeighbourIndex):
 
 
 class _PartitionedIndex(NeighbourIndex):
-    """Queries are shuffled to their home block, and those near its border to further blocks as well."""
+    """Queries go to their home block, and those near its border to further blocks as well."""
 
-    def __init__(self, scope: Scope, k: int, examples: DataFrame, count: int, width: int, block_rows: int):
+    def __init__(self, scope: Scope, k: int, blocks: StoredBlocks):
         super().__init__(scope, k)
-        self._blocks, cell_map = divide(examples, count, width, block_rows)
-        self._cell_map = examples.sparkSession.sparkContext.broadcast(cell_map)
-        self._width, self._block_rows = width, block_rows
+        self._blocks = blocks
 
     def _search(self, rows: DataFrame) -> DataFrame:
-        located = with_row_key(rows.withColumn("_block", self._home_block()))
-        unusable = located.where(F.isnull("_query")).withColumn("neighbours", F.lit(None))
-        searched = checkpoint(self._search_home(located.where(F.isnotnull("_query"))))
-        unfinished = searched.where("_unfinished")
-        further = (
-            self._search_further(unfinished)
-            .where(F.size("neighbours") > 0)
-            .groupBy(ROW_KEY)
-            .agg(F.flatten(F.collect_list("neighbours")).alias("_further"))
-        )
-        candidates = F.concat("neighbours", F.coalesce("_further", F.array()))
-        merged = unfinished.join(further, ROW_KEY, "left").withColumn(
-            "neighbours", F.slice(F.sort_array(candidates), 1, self._k)
-        )
-        columns = [*columns_of(rows), "neighbours"]
-        finished = searched.where(~F.col("_unfinished")).select(columns)
-        return finished.union(merged.select(columns)).union(unusable.select(columns))
-
-    def _home_block(self) -> Column:
-        cell_map = self._cell_map
-
-        @F.arrow_udf("long")
-        def home_block(queries: pa.Array) -> pa.Array:
-            return restore_nulls(pa.array(cell_map.value.home_blocks(queries.drop_null())), queries)
-
-        return home_block("_query")
-
-    def _search_home(self, located: DataFrame) -> DataFrame:
-        """Add the home block's `neighbours`, the `_radius` they give, and whether it reaches further."""
-        cell_map, width, k, columns = self._cell_map, self._width, self._k, located.columns
-
-        def search(rows: pa.Table, examples: pa.Table) -> pa.Table:
-            queries = single_chunk(rows["_query"])
-            found = _search_block(queries, examples, width, k)
-            radius, unfinished = _kth_distance(found, k), np.zeros(len(rows), bool)
-            for _, visitors in cell_map.value.further_blocks(queries, rows["_block"].to_numpy(), radius):
-                unfinished[visitors] = True
-            added = {"neighbours": found, "_radius": radius, "_unfinished": unfinished}
-            return pa.table({name: rows[name] for name in columns} | added)
-
-        schema = f"{located.schema.toDDL()}, neighbours {NEIGHBOURS_TYPE}, _radius double, _unfinished boolean"
-        return self._in_blocks(located, search, schema)
-
-    def _search_further(self, unfinished: DataFrame) -> DataFrame:
-        """One row of `neighbours` for each query and each other block within its radius."""
-        cell_map, width, k = self._cell_map, self._width, self._k
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                queries, home = batch["_query"], batch["_block"].to_numpy()
-                radius = queries.field("radius").to_numpy()
-                for block, visitors in cell_map.value.further_blocks(queries, home, radius):
-                    yield batch.take(visitors).set_column(0, "_block", pa.repeat(block, len(visitors)))
-
-        def search(rows: pa.Table, examples: pa.Table) -> pa.Table:
-            found = _search_block(single_chunk(rows["_query"]), examples, width, k)
-            return pa.table({ROW_KEY: rows[ROW_KEY], "neighbours": found})
-
-        query = F.col("_query").withField("radius", F.col("_radius"))
-        bounded = unfinished.select("_block", ROW_KEY, query.alias("_query"))
-        visits = bounded.mapInArrow(route, bounded.schema)
-        schema = f"{ROW_KEY} long, neighbours {NEIGHBOURS_TYPE}"
-        return self._in_blocks(visits, search, schema)
-
-    def _in_blocks(self, rows: DataFrame, search: Callable, schema: str) -> DataFrame:
-        return cogroup_salted(rows, self._blocks, "_block", self._block_rows, search, schema, self._block_rows)
+        return self._blocks.search(rows, self._k)
 
 
 def _copies_per_example(point_hashes: pa.ChunkedArray) -> float:
     """How many examples lie on an example's point, on average."""
     _, copies = np.unique(point_hashes.to_numpy(), return_counts=True)
     return np.average(copies, weights=copies)
-
-
-def _search_block(queries: pa.StructArray, examples: pa.Table, width: int, k: int) -> pa.ListArray:
-    if not (len(queries) and len(examples)):
-        return to_lists(pa.array([], _NEIGHBOUR), np.zeros(len(queries), int))
-    block = ExampleBlock(examples, width)
-    step = block.batch_rows(k)
-    return pa.concat_arrays([block.search(queries.slice(start, step), k) for start in range(0, len(queries), step)])
-
-
-def _kth_distance(found: pa.ListArray, k: int) -> np.ndarray:
-    """The distance of each list's k-th neighbour; infinite where there are fewer."""
-    offsets = found.offsets.to_numpy()
-    full = np.diff(offsets) == k
-    radius = np.full(len(found), math.inf)
-    radius[full] = found.values.field("distance").to_numpy()[offsets[1:][full] - 1]
-    return radius

@@ -8,7 +8,7 @@ way a leaf is skipped only when its bounds prove that it holds no neighbour.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -65,35 +65,55 @@ class Bounds(NamedTuple):
     max_keys: np.ndarray
 
 
+class Nodes(NamedTuple):
+    """A tree's nodes, root first: each one's `left` child, and the `axis` and `threshold` or `key` of its split."""
+
+    left: np.ndarray
+    axis: np.ndarray
+    threshold: np.ndarray
+    key: np.ndarray
+
+
 class SplitTree:
     """Median splits, first between groups and then along the principal axes of the points.
 
-    Small groups end up sharing a leaf, and a large group is spread over many. Nodes are numbered
-    level by level, and a node's right child follows its left one. A branch is only split in space
+    Small groups end up sharing a leaf, and a large group is spread over many. Children come after
+    their parent, and a node's right child follows its left one. A branch is only split in space
     once its range of groups, `first` to `last`, is down to one.
     """
 
-    def __init__(self, points: np.ndarray, group: np.ndarray, leaf_rows: int):
-        self._centre, self._axes = _principal_axes(points)
-        coordinates = self.rotate(points)
-        nodes, pending = [], deque([(np.arange(len(points)), SMALLEST_KEY, LARGEST_KEY)])
-        while pending:
-            rows, first, last = pending.popleft()
-            child = len(nodes) + len(pending) + 1
-            if len(rows) > leaf_rows and first < last:
-                key = max(int(np.sort(group[rows])[len(rows) // 2]), first + 1)
-                left = group[rows] < key
-                nodes.append((child, _BY_GROUP, 0.0, key))
-                pending += [(rows[left], first, key - 1), (rows[~left], key, last)]
-            elif len(rows) > leaf_rows and (split := _median_split(coordinates, rows)):
-                left = coordinates[rows, split[0]] <= split[1]
-                nodes.append((child, *split, 0))
-                pending += [(rows[left], first, last), (rows[~left], first, last)]
-            else:
-                nodes.append((_NO_CHILDREN, 0, 0.0, 0))
-        self._left, self._axis, self._threshold, self._key = map(np.array, zip(*nodes))
-        self.node_count = len(nodes)
-        self._bounds: Bounds | None = None
+    def __init__(self, centre: np.ndarray, axes: np.ndarray, nodes: Nodes, bounds: Bounds | None = None):
+        self._centre, self._axes, self._nodes, self._bounds = centre, axes, nodes, bounds
+        self._left, self._axis, self._threshold, self._key = nodes
+        self.node_count = len(nodes.left)
+
+    @classmethod
+    def grow(cls, points: np.ndarray, group: np.ndarray, leaf_rows: int) -> SplitTree:
+        centre, axes = _principal_axes(points)
+        return cls(centre, axes, grow_nodes((_clip(points) - centre) @ axes, group, leaf_rows))
+
+    @classmethod
+    def from_arrays(cls, arrays: Mapping[str, np.ndarray]) -> SplitTree:
+        nodes, bounds = (kind(*(arrays[name] for name in kind._fields)) for kind in (Nodes, Bounds))
+        return cls(arrays["centre"], arrays["axes"], nodes, bounds)
+
+    def to_arrays(self) -> dict[str, np.ndarray]:
+        return {"centre": self._centre, "axes": self._axes} | self._nodes._asdict() | self._bounds._asdict()
+
+    def graft(self, branches: Mapping[int, Nodes]) -> SplitTree:
+        """A tree without bounds, in which each of these leaves has become the root of its branch."""
+        trunk, added, count = Nodes(*map(np.copy, self._nodes)), [], self.node_count
+        for leaf, branch in branches.items():
+            moved = branch._replace(left=np.where(branch.left == _NO_CHILDREN, _NO_CHILDREN, branch.left + count - 1))
+            for own, new in zip(trunk, moved):
+                own[leaf] = new[0]
+            added.append([values[1:] for values in moved])
+            count += len(branch.left) - 1
+        return SplitTree(self._centre, self._axes, Nodes(*map(np.concatenate, zip(trunk, *added))))
+
+    def leaf_sizes(self) -> np.ndarray:
+        """Each leaf's number of examples, and 0 for branches."""
+        return self._bounds.size * (self._left == _NO_CHILDREN)
 
     def rotate(self, points: np.ndarray) -> np.ndarray:
         """Tree coordinates of `points`; distances are kept up to rounding."""
@@ -163,6 +183,26 @@ class SplitTree:
         return probes.may_see(rows, self._bounds.min_keys.take(node, 0), self._bounds.max_keys.take(node, 0))
 
 
+def grow_nodes(coordinates: np.ndarray, group: np.ndarray, leaf_rows: int) -> Nodes:
+    """Split the rows until each leaf has `leaf_rows` at most, or only rows that coincide."""
+    nodes, pending = [], deque([(np.arange(len(group)), SMALLEST_KEY, LARGEST_KEY)])
+    while pending:
+        rows, first, last = pending.popleft()
+        child = len(nodes) + len(pending) + 1
+        if len(rows) > leaf_rows and first < last:
+            key = max(int(np.sort(group[rows])[len(rows) // 2]), first + 1)
+            left = group[rows] < key
+            nodes.append((child, _BY_GROUP, 0.0, key))
+            pending += [(rows[left], first, key - 1), (rows[~left], key, last)]
+        elif len(rows) > leaf_rows and (split := _median_split(coordinates, rows)):
+            left = coordinates[rows, split[0]] <= split[1]
+            nodes.append((child, *split, 0))
+            pending += [(rows[left], first, last), (rows[~left], first, last)]
+        else:
+            nodes.append((_NO_CHILDREN, 0, 0.0, 0))
+    return Nodes(*map(np.array, zip(*nodes)))
+
+
 def measure_leaves(leaf: np.ndarray, coordinates: np.ndarray, keys: np.ndarray) -> Bounds:
     """The bounds of examples that have been placed in leaves."""
     order = np.argsort(leaf)

@@ -45,8 +45,7 @@ def knn_join_embeddings(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 def knn_join_approx(spark: SparkSession, data_dir: str, k: int = 10, recall: float = 0.9) -> DataFrame:
     """`k` near neighbours of every usable scan, of which at least `recall` are truly nearest."""
     scans = inputs.usable_scans(spark, data_dir)
-    index = build_index(scans, k, _OTHER_ROWS, at_least=k + 1)
-    return _neighbour_graph(search_with_recall(index, scans, recall), "scan_id")
+    return _neighbour_graph(search_with_recall(scans, scans, k, recall, _OTHER_ROWS, at_least=k + 1), "scan_id")
 
 
 def predict_job(spark: SparkSession, data_dir: str) -> DataFrame:

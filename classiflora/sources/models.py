@@ -37,6 +37,8 @@ class ModelStore:
         for name, rows in model.tables().items():
             version.write(name, rows)
         version.properties = _describe(model, notes)
+        if isinstance(model, KNNModel):
+            KNNModel.restore(version, model.parameters()).store_index(version)
         return self._folder.commit(version).number
 
     def add_examples(self, addition: KNNModel, batch: BatchId) -> None:

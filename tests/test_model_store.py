@@ -1,12 +1,17 @@
 from __future__ import annotations
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from classiflora.operators.neighbours import stored_blocks
 from classiflora.operators.neighbours.classifier import KNNClassifier
+from classiflora.session import BROADCAST_BYTES, TASK_BYTES, changed_settings
+from classiflora.sources import versions
 from classiflora.sources.models import ModelStore
 from classiflora.sources.versions import BatchId, NoCompleteVersion, VersionedFolder
-from tests.support import PLANE, example_frame, rows_of
+from tests.support import PLANE, all_distances, brute_force_neighbours, example_frame, rows_of
 
 
 def test_only_complete_versions_are_loaded(spark, tmp_path):
@@ -46,3 +51,35 @@ def test_appended_batches_count_once_and_are_compacted(spark, tmp_path):
     assert rows_of(version.read("total", merge)) == [(19,)]
     assert len(version.tables["total"]["parts"]) == 3
     assert rows_of(folder.load(5).read("total", merge)) == [(5,)]
+
+
+def test_only_parts_of_like_size_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "_PARTS_PER_LEVEL", 2)
+    folder, written = VersionedFolder(spark, str(tmp_path)), []
+    for number in range(13):
+        version = folder.append("ids", spark.range(number, number + 1, 1, 1), lambda rows: rows, BatchId("ids", number))
+        written.append(len(pq.read_table(version.folder("ids"))))
+    assert written == [1, 1, 3, 1, 1, 3, 1, 1, 9, 1, 1, 3, 1]
+    assert rows_of(version.read("ids")) == [(number,) for number in range(13)]
+
+
+def test_a_few_queries_read_only_their_blocks_of_a_large_model(spark, tmp_path, monkeypatch):
+    points = np.random.default_rng(1).random((4000, 2))
+    queries = points[:3] + 0.001
+    with changed_settings(spark, {BROADCAST_BYTES: "20000", TASK_BYTES: "10000"}):
+        store = ModelStore(spark, str(tmp_path))
+        store.save(KNNClassifier(PLANE, k=2).fit(example_frame(spark, points, np.arange(4000) % 3)))
+
+        # Corrupting a file makes any read of it fail. That is done to the examples and to all distant blocks.
+        def is_distant(path) -> bool:
+            members = pq.ParquetFile(path).read()["examples"][0].values.field("features").to_pylist()
+            return all_distances(queries, np.array(members)).min() > 0.01
+
+        distant = list(filter(is_distant, tmp_path.glob("*/index/blocks/*/*.parquet")))
+        assert len(distant) > 10
+        for path in [*distant, *tmp_path.glob("*/examples/*.parquet")]:
+            path.write_bytes(b"corrupt")
+        monkeypatch.delattr(stored_blocks, "cogroup_salted")
+        found = rows_of(store.load().model.transform(example_frame(spark, queries)), "id", "neighbours")
+    expected = brute_force_neighbours(queries, points, np.arange(4000), 2)
+    assert [[near[:2] for near in own] for _, own in found] == expected

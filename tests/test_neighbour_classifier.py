@@ -10,11 +10,11 @@ from classiflora.operators.metrics import accuracy
 from classiflora.operators.neighbours.approximate import estimate_accuracy, search_with_recall
 from classiflora.operators.neighbours.classifier import KNNClassifier
 from classiflora.operators.neighbours.history import replay_training
-from classiflora.operators.neighbours.index import build_index
 from classiflora.operators.neighbours.reduction import condense
 from classiflora.operators.neighbours.scope import Scope
 from classiflora.operators.neighbours.validation import accuracy_by_k
 from classiflora.operators.save_log import newest_per_name
+from classiflora.session import BROADCAST_BYTES, changed_settings
 from tests.support import PLANE, all_distances, example_frame, made_up_flowers, rows_of
 
 
@@ -78,11 +78,16 @@ def test_well_separated_classes_need_almost_no_prototypes(spark):
     assert condense(examples, 2).count() == 2
 
 
-def test_approximate_search_keeps_its_recall(spark, either_plan):
+def test_approximate_search_keeps_its_recall_whatever_may_be_broadcast(spark, either_plan):
     random = np.random.default_rng(4)
     points = random.normal(size=(3000, 6)) @ random.normal(size=(6, 12))
     rows = example_frame(spark, points)
-    found = search_with_recall(build_index(rows, 10, Scope(different="id")), rows, recall=0.9).collect()
+    results = []
+    for limit in (0, 1 << 30):
+        with changed_settings(spark, {BROADCAST_BYTES: str(limit)}):
+            results.append(search_with_recall(rows, rows, 10, 0.9, Scope(different="id")).orderBy("id").collect())
+    found, with_broadcast = results
+    assert found == with_broadcast
     distances = all_distances(points, points)
     tenth = np.sort(distances, axis=1)[:, 10]
     assert all(len({near.id for near in row.neighbours} - {row.id}) == 10 for row in found)

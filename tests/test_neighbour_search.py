@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from classiflora.operators.features import TooFewExamples
+from classiflora.operators.neighbours import cells
 from classiflora.operators.neighbours.block import ExampleBlock
 from classiflora.operators.neighbours.cells import divide
 from classiflora.operators.neighbours.index import build_index
@@ -89,6 +90,18 @@ def test_blocks_stay_bounded_under_skew(spark):
     assert blocks.groupBy("_block").count().agg(F.max("count")).first()[0] <= 400
 
 
+@pytest.mark.parametrize("count", [3000, 48_000])
+def test_visits_do_not_grow_with_the_table_when_samples_are_tiny(spark, monkeypatch, count):
+    monkeypatch.setattr(cells, "_SAMPLE_BYTES", 1000)
+    points = np.random.default_rng(2).random((count, 2))
+    blocks, cell_map = divide(Scope().examples(example_frame(spark, points)), count, 2, block_rows=200)
+    assert blocks.groupBy("_block").count().agg(F.max("count")).first()[0] <= 400
+    unlimited = {"group": 0, "skip_from": 1, "skip_to": 0, "reach": 1.0}
+    queries = pa.array([{"features": point, **unlimited} for point in points[:500].tolist()])
+    further = cell_map.further_blocks(queries, cell_map.home_blocks(queries), np.full(500, 1 / count))
+    assert sum(len(visitors) for _, visitors in further) < 250
+
+
 def test_unusable_and_repeated_queries_are_kept(spark, either_plan):
     examples = example_frame(spark, [[0], [2]], site=[1, 1])
     rows = [([0.5], 1)] * 300 + [(None, 1), ([0.5], None), ([0.5], 2)]

@@ -15,6 +15,7 @@ PLANS = {
     for name, sql in vars(import_module(f"{module.__name__}_sql")).items()
     if name.isupper() and hasattr(module, name.lower())
 }
+CLASSIFIER_PLANS = [name for name in PLANS if any(hasattr(module, name) for module in (neighbours, evaluation, kernel))]
 
 
 @pytest.mark.parametrize("name", PLANS)
@@ -27,7 +28,7 @@ def test_matches_sql_without_pairing_all_rows(spark, odd_tables, capsys, name):
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in physical_plan]
 
 
-@pytest.mark.parametrize("name", ["knn_join", "predict_request_replay", "knn_svc_comparison", "rbf_kernel"])
+@pytest.mark.parametrize("name", CLASSIFIER_PLANS)
 def test_large_data_plans_match_sql(spark, odd_tables, large_data_plans, name):
     plan, sql = PLANS[name]
     assert_matches_sql(plan(spark, odd_tables), sql, odd_tables)

@@ -11,15 +11,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classiflora.functions.columns import quoted
+from classiflora.functions.numbers import parse_decimal
 from classiflora.jobs import predict, publish, study, train, uploads
+from classiflora.operators.features import label_rows
 from classiflora.session import build_session
 from classiflora.sources.csv_files import list_files, read_csv_folder
-from classiflora.sources.sinks import FORMATS, read_records, replace_table
+from classiflora.sources.sinks import FORMATS, read_records, replace_table, write_records
 from classiflora.sources.tables import SCHEMAS
 from classiflora.spec import FLOWERS, DatasetSpec
 from classiflora.streaming.batches import read_arrivals
-from classiflora.streaming.predict import answer_stream
-from classiflora.streaming.train import train_on_files
+from classiflora.streaming.predict import answer_json_files, answer_stream
+from classiflora.streaming.train import train_on_files, train_on_requests
 
 
 def _read_spec(path: str) -> DatasetSpec:
@@ -47,6 +50,9 @@ _OPTIONS = {
     "checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "interval": {"help": "keep running at this interval, such as '10 seconds'; else stop when caught up"},
     "files_per_batch": {"type": int},
+    "request_format": {"choices": ("parquet", "json"), "default": "parquet", "help": "json: one bare body per line"},
+    "examples": {"required": True, "help": "labelled Parquet table with an id and received_at"},
+    "id_column": {"default": "specimen_id", "help": "unique integer column of the examples"},
 }
 _RECORDS = ("input", "input_format", "schema")
 _STREAM = ("checkpoint", "interval", "files_per_batch")
@@ -60,6 +66,14 @@ def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(args.input)
 
 
+def _labelled(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Typed features and labels. CSV files are bound by their own headers, and a bad number becomes null."""
+    if args.input_format != "csv":
+        return _records(spark, args)
+    numbers = {name: parse_decimal(F.col(quoted(name))) for name in args.spec.features}
+    return read_csv_folder(spark, args.input, args.spec.columns).withColumns(numbers)
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Accept or quarantine the records of CSV files, and count the verdicts per file."""
     records = read_csv_folder(spark, args.input, args.spec.columns)
@@ -72,8 +86,11 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _train_svc(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Train and save a kernel model from a labelled table, with the penalty of a request."""
-    train.train_on_request(args.request, _records(spark, args), args.model, args.dest, args.spec, probability=True)
+    """Train and save a kernel model from a labelled table or CSV files, with the penalty of a request."""
+    if args.input_format == "csv":
+        train.train_csv_on_request(spark, args.request, args.input, args.model, args.dest, args.spec)
+    else:
+        train.train_on_request(args.request, _records(spark, args), args.model, args.dest, args.spec, probability=True)
     return read_records(spark, args.dest, "accuracy double")
 
 
@@ -84,7 +101,7 @@ def _holdout(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Describe a labelled table, fit a calibrated kernel model and try it on one row."""
-    return study.study(_records(spark, args), args.probe, args.dest, args.spec)
+    return study.study(_labelled(spark, args), args.probe, args.dest, args.spec)
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,6 +109,12 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     predict.predict(_records(spark, args), args.model, args.dest, args.all_classes)
 
 
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the newest model to a folder of labelled CSV files."""
+    scored = predict.score_records(read_csv_folder(spark, args.input, args.spec.columns), args.model)
+    write_records(scored, args.dest, args.format)
+
+
 def _tag(spark: SparkSession, args: argparse.Namespace) -> None:
     """Set a field to a constant on every record."""
     publish.tag(_records(spark, args), args.dest, args.tag_field, args.tag_value, args.format)
@@ -109,9 +132,27 @@ def _load_table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream_predict(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Answer Parquet files of requests as they arrive, picking up new model versions."""
-    requests = read_arrivals(spark, args.input, SCHEMAS["predict_requests"], args.files_per_batch)
-    answer_stream(requests, args.model, args.dest, args.checkpoint, args.interval, args.all_classes).awaitTermination()
+    """Answer files of requests as they arrive, picking up new model versions."""
+    paths = args.model, args.dest, args.checkpoint
+    if args.request_format == "parquet":
+        requests = read_arrivals(spark, args.input, SCHEMAS["predict_requests"], args.files_per_batch)
+        answer_stream(requests, *paths, args.interval, args.all_classes).awaitTermination()
+    elif args.all_classes:
+        raise SystemExit("Replies to JSON lines hold the first class only.")
+    else:
+        answer_json_files(spark, args.input, *paths, args.interval, args.files_per_batch).awaitTermination()
+
+
+def _stream_retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Retrain the nearest-neighbour model as Parquet files of training requests arrive; replies go to --dest."""
+
+    def read_examples() -> DataFrame:
+        table = spark.read.parquet(args.examples).withColumnRenamed(args.id_column, "id")
+        return label_rows(table, args.spec, "drop").select("id", "features", "label", "received_at")
+
+    requests = read_arrivals(spark, args.input, SCHEMAS["train_requests"], args.files_per_batch)
+    paths = args.model, args.dest, args.checkpoint
+    train_on_requests(requests, read_examples, *paths, args.interval, args.spec).awaitTermination()
 
 
 def _stream_train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,10 +168,12 @@ _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "holdout": (_holdout, ("input", "k", "spec")),
     "study": (_study, (*_RECORDS, "probe", "dest", "spec")),
     "predict": (_predict, (*_RECORDS, "model", "dest", "all_classes")),
+    "score": (_score, ("input", "model", "dest", "format", "spec")),
     "tag": (_tag, (*_RECORDS, "tag_field", "tag_value", "dest", "format")),
     "refresh": (_refresh, (*_RECORDS, "day", "last_day", "time_column", "tag_field", "tag_value", "dest")),
     "load-table": (_load_table, (*_RECORDS, "table", "dest")),
-    "stream-predict": (_stream_predict, ("input", "model", "dest", "all_classes", *_STREAM)),
+    "stream-predict": (_stream_predict, ("input", "request_format", "model", "dest", "all_classes", *_STREAM)),
+    "stream-retrain": (_stream_retrain, ("input", "examples", "id_column", "model", "dest", "spec", *_STREAM)),
     "stream-train": (_stream_train, ("input", "model", "dest", "spec", *_STREAM)),
 }
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classiflora.functions.messages import named_percentages
-from classiflora.operators.features import is_ok
+from classiflora.operators.features import is_ok, label_text_records
 from classiflora.operators.neighbours.classifier import KNNModel
 from classiflora.operators.requests import distinct_requests
 from classiflora.operators.svm.model import KernelModel
@@ -18,19 +20,21 @@ REPLY_SCHEMA = (
 )
 
 
-def replies(decoded: DataFrame, model: KNNModel | KernelModel, all_classes: bool = False) -> DataFrame:
-    """Turn decoded requests into rows of `REPLY_SCHEMA`.
+def replies(
+    decoded: DataFrame, model: KNNModel | KernelModel, all_classes: bool = False, keys: Sequence[str] = ("request_id",)
+) -> DataFrame:
+    """Turn decoded requests into rows of `REPLY_SCHEMA`, with `keys` as the columns that name a request.
 
     `reply` is a JSON array of `{name, value}` with the first class's percentage, or with every
     class's. An unusable request has status 'invalid', a `reason`, and no answer.
     """
-    scored = model.transform(decoded.select("request_id", "status", "features", *filter(None, [model.by])))
+    scored = model.transform(decoded.select(*keys, "status", "features", *filter(None, [model.by])))
     if "probability" not in scored.columns:
         raise ValueError("Replies need probabilities, and this model was fitted without them.")
     entries = named_percentages(F.col("probability"), model.spec.display_names[: None if all_classes else 1])
     reason = F.when(~is_ok(), F.col("status")).when(F.isnull("prediction"), "no_model")
     return scored.withColumns({"entries": entries, "reason": reason}).select(
-        "request_id",
+        *keys,
         F.when(F.isnull("reason"), "ok").otherwise("invalid").alias("status"),
         "reason",
         "prediction",
@@ -50,3 +54,9 @@ def write_replies(
 def predict(requests: DataFrame, model_path: str, dest: str, all_classes: bool = False) -> DataFrame:
     """`write_replies` with the newest complete model under `model_path`; fails if there is none."""
     return write_replies(requests, ModelStore(requests.sparkSession, model_path).load().model, dest, all_classes)
+
+
+def score_records(records: DataFrame, model_path: str) -> DataFrame:
+    """Apply the newest complete model to the valid ones of some labelled CSV records."""
+    model = ModelStore(records.sparkSession, model_path).load().model
+    return model.transform(label_text_records(records, model.spec, "drop").drop(*model.spec.columns, "line", "status"))

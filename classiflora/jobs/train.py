@@ -79,19 +79,41 @@ def train_on_request(
     examples with `penalty`, the reloaded model's `prediction`, and that `accuracy`. A model that is
     to answer prediction requests needs `probability`.
     """
-    spark = labelled.sparkSession
+    penalty = _requested_penalty(labelled.sparkSession, body)
+    examples = label_rows(labelled, spec, "drop").drop(*spec.columns, "status")
+    return _fit_and_reply(KernelSVC(spec, penalty, probability=probability), examples, model_path, reply_dest)
+
+
+def train_csv_on_request(
+    spark: SparkSession, body: str, input_folder: str, model_path: str, reply_dest: str, spec: DatasetSpec = FLOWERS
+) -> DataFrame:
+    """`train_on_request`, with probabilities, on a folder of CSV files that each have their own header.
+
+    Rejected records go to `<model_path>/rejected`.
+    """
+    penalty = _requested_penalty(spark, body)
+    with cached(label_text_records(read_csv_folder(spark, input_folder, spec.columns), spec, "keep")) as checked:
+        quarantine_records(checked, f"{model_path}/rejected", spec)
+        examples = checked.where(is_ok()).select("features", "label")
+        return _fit_and_reply(KernelSVC(spec, penalty, probability=True), examples, model_path, reply_dest)
+
+
+def _requested_penalty(spark: SparkSession, body: str) -> float:
     request = decode_train_requests(literal_rows(spark, [(body,)], "body string")).first()
     if request.penalty is None:
         raise ValueError(f"The training request {body!r} is invalid: {request.status}.")
-    examples = label_rows(labelled, spec, "drop").drop(*spec.columns, "status")
-    fitted = KernelSVC(spec, request.penalty, probability=probability).fit(examples)
-    model = ModelStore(spark, model_path).save_and_reload(fitted, penalty=request.penalty)
+    return request.penalty
+
+
+def _fit_and_reply(classifier: KernelSVC, examples: DataFrame, model_path: str, reply_dest: str) -> DataFrame:
+    spark, penalty = examples.sparkSession, classifier.getOrDefault(classifier.penalty)
+    model = ModelStore(spark, model_path).save_and_reload(classifier.fit(examples), penalty=penalty)
     scored, measured = checkpoint_measured(
         model.vote(spread(examples)).drop("margins"), percent=count_percent(F.count_if(is_correct()), F.count("*"))
     )
     percent = measured["percent"]
     write_records(literal_rows(spark, [(percent,)], "accuracy double"), reply_dest)
-    return scored.withColumns({"penalty": F.lit(request.penalty), "accuracy": F.lit(percent)})
+    return scored.withColumns({"penalty": F.lit(penalty), "accuracy": F.lit(percent)})
 
 
 def search_parameters(

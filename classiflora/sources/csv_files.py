@@ -12,13 +12,13 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from classiflora.functions.columns import Steps, derive, quoted
+from classiflora.functions.columns import Steps, columns_of, derive, quoted
 from classiflora.functions.csv_fields import field_text, split_fields
-from classiflora.operators.distribution import broadcast_if_small, checkpoint_counted, spread
+from classiflora.operators.distribution import checkpoint, checkpoint_counted, look_up, spread
 from classiflora.session import ship_package
 from classiflora.sources.storage import Storage
 
@@ -57,8 +57,8 @@ def bind_file_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     ship_package(lines.sparkSession)
     opens_file = _opens_file()
     headers = lines.where("_offset = 0").withColumn("_opens", opens_file).where("_opens")
-    records = lines.withColumn("_opens", opens_file).where("NOT _opens").drop("_opens", "_offset")
-    return _bind(records, headers, ["file"], columns)
+    records = lines.withColumn("_opens", opens_file).where("NOT _opens").drop("_opens")
+    return _bind(records, headers, ["file"], columns).drop("_offset")
 
 
 def bind_numbered_lines(lines: DataFrame, file_keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -67,6 +67,20 @@ def bind_numbered_lines(lines: DataFrame, file_keys: Sequence[str], columns: Seq
     return _bind(records, lines.where(F.col("line_no") == 1), file_keys, columns)
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Turn the output of `locate_lines`, not yet filtered or shuffled, into `file`, `line_no` from 1 and `line`.
+
+    Each task counts within its file splits, and only the splits' sizes are shuffled to find where they begin.
+    """
+    ship_package(lines.sparkSession)
+    counted = checkpoint(lines.withColumn("_place", _place_in_split()))
+    sizes = counted.groupBy("file", "_offset").count()
+    before = F.sum("count").over(Window.partitionBy("file").orderBy("_offset")) - F.col("count")
+    starts, splits = checkpoint_counted(sizes.select("file", "_offset", before.alias("_before")))
+    placed = look_up(counted, starts, 256 * splits, ["file", "_offset"], ["_place"])
+    return placed.select("file", (F.col("_before") + F.col("_place") + 1).alias("line_no"), "line")
+
+
 def _scan(spark: SparkSession, folder: str, file_format: str, schema: str, partitions: str | None) -> DataFrame:
     if not partitions:
         return spark.read.load(folder, file_format, schema, recursiveFileLookup=True)
@@ -81,8 +95,8 @@ def _bind(records: DataFrame, headers: DataFrame, file_keys: Sequence[str], colu
     """One row per non-empty line. A field is null if empty, beyond the line's end or not in the header."""
     header_steps, record_steps = _binding_steps(tuple(columns))
     layouts, files = checkpoint_counted(derive(headers, header_steps).select(*file_keys, "_positions"))
-    layouts = broadcast_if_small(layouts, row_bytes=256 + 4 * len(columns), count=files)
-    joined = records.where("line <> ''").join(layouts, list(file_keys), "left")
+    layout_bytes = files * (256 + 4 * len(columns))
+    joined = look_up(records.where("line <> ''"), layouts, layout_bytes, file_keys, columns_of(records), "left")
     return derive(joined, record_steps).select(*records.columns, *map(quoted, columns))
 
 
@@ -101,14 +115,21 @@ def _file() -> Column:
 
 
 def _opens_file() -> Column:
-    """True on each file's first line: where a scan enters a file split that begins at offset 0."""
+    """True on each file's first line."""
+    return (_place_in_split() == 0) & (F.col("_offset") == 0)
+
+
+def _place_in_split() -> Column:
+    """A line's position, from 0, in the file split that the scan is reading."""
 
-    @F.arrow_udf("boolean")
-    def changes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        previous = None
+    @F.arrow_udf("long")
+    def places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous, carried = None, 0
         for batch in batches:
-            splits = batch.to_numpy()
-            yield pa.array(np.concatenate([splits[:1] != previous, splits[1:] != splits[:-1]]))
-            previous = splits[-1]
+            splits, rows = batch.to_numpy(), np.arange(len(batch))
+            entering = np.concatenate([splits[:1] != previous, splits[1:] != splits[:-1]])
+            found = rows - np.maximum.accumulate(np.where(entering, rows, -carried))
+            yield pa.array(found)
+            previous, carried = splits[-1], found[-1] + 1
 
-    return changes.asNondeterministic()(F.xxhash64("file", "_offset")) & (F.col("_offset") == 0)
+    return places.asNondeterministic()(F.xxhash64("file", "_offset"))

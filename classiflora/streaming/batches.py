@@ -19,13 +19,17 @@ def read_arrivals(
     schema: StructType | str,
     files_per_batch: int | None = None,
     file_format: str = "parquet",
+    max_file_age: str = "36500d",
 ) -> DataFrame:
-    """A stream of the files that appear anywhere under `folder`. Each must appear whole."""
+    """A stream of the files that appear anywhere under `folder`. Each must appear whole.
+
+    The stream remembers the name of every file within `max_file_age` of the newest, and ignores older
+    ones. By default no file is too old; an age such as "30d" bounds that memory.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file that was last modified a week before the newest one.
-    return reader.load(folder, format=file_format, maxFileAge="36500d")
+    return reader.load(folder, format=file_format, maxFileAge=max_file_age)
 
 
 def for_each_batch(
@@ -52,7 +56,12 @@ def batch_folder(dest: str, batch: BatchId) -> str:
     return f"{dest}/batch-{batch.number:08d}-{batch.stream}"
 
 
-def read_batch_folders(spark: SparkSession, dest: str, schema: str) -> DataFrame:
-    """The Parquet rows of all batch folders; none before the first batch."""
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether an earlier attempt has completed this batch folder, whose content must then stand."""
+    return Storage(spark, folder).exists(f"{folder}/_SUCCESS")
+
+
+def read_batch_folders(spark: SparkSession, dest: str, schema: str, file_format: str = "parquet") -> DataFrame:
+    """The rows of all batch folders; none before the first batch."""
     folders = [dest] if Storage(spark, dest).exists(dest) else []
-    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+    return spark.read.load(folders, file_format, schema, recursiveFileLookup=True)

@@ -21,9 +21,17 @@ from classiflora.operators.records import drop_nearby_repeats
 from classiflora.operators.requests import decode_requests
 from classiflora.operators.save_log import newest_per_name
 from classiflora.operators.svm.model import KernelModel
+from classiflora.session import changed_settings
 from classiflora.sources.versions import BatchId, VersionedFolder
 from classiflora.streaming.batches import for_each_batch
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class _MergedTable(NamedTuple):
     """A versioned table that micro-batches append to, with the rule that merges their rows."""
@@ -82,8 +90,9 @@ def track_prediction_mix(
 ) -> StreamingQuery:
     """Count distinct requests per hour of `sent_at`, by predicted class or as invalid.
 
-    Request ids are remembered in Spark's state store, by default for good. `forget_after`, such as
-    "7 days", bounds that state; rows whose `logged_at` lags the newest by more are then ignored.
+    Request ids are remembered in Spark's RocksDB state store, on disk and by default for good.
+    `forget_after`, such as "7 days", bounds that state; rows whose `logged_at` lags the newest by
+    more are then ignored.
     """
     decoded = decode_requests(requests.where(F.isnotnull("sent_at")), model.spec)
     decoded = drop_nearby_repeats(decoded.select("request_id", "sent_at", "logged_at", "features"), "request_id")
@@ -99,7 +108,8 @@ def track_prediction_mix(
         scored = model.transform(rows).withColumn("hour_start", hour)
         return totals(scored, ["hour_start"], **classes, n_invalid=F.isnull("features"))
 
-    return _PREDICTION_MIX.maintain(distinct, outcomes, table, checkpoint, interval)
+    with changed_settings(requests.sparkSession, _STATE_ON_DISK):
+        return _PREDICTION_MIX.maintain(distinct, outcomes, table, checkpoint, interval)
 
 
 def read_prediction_mix(spark: SparkSession, table: str) -> DataFrame:

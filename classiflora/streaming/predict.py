@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from classiflora.jobs.predict import REPLY_SCHEMA, replies
+from classiflora.operators.distribution import cached
+from classiflora.operators.features import is_ok
 from classiflora.operators.requests import decode_requests
+from classiflora.sources.csv_files import locate_lines, number_lines
 from classiflora.sources.models import ModelStore
 from classiflora.sources.sinks import write_records
-from classiflora.sources.storage import Storage
 from classiflora.sources.versions import BatchId
-from classiflora.streaming.batches import batch_folder, for_each_batch, read_batch_folders
+from classiflora.streaming.batches import batch_folder, for_each_batch, is_written, read_arrivals, read_batch_folders
+
+_LINE_REPLY_SCHEMA = (
+    "file string, line_no bigint, status string, prediction int, name string, value double, model_version int"
+)
 
 
 def answer_stream(
@@ -28,11 +34,11 @@ def answer_stream(
     Every micro-batch looks up the newest complete version, and prepares it only if it is new. Each
     batch has a folder of its own, and a replayed batch that was already written keeps its answers.
     """
-    store, storage = ModelStore(requests.sparkSession, model_path), Storage(requests.sparkSession, dest)
+    store = ModelStore(requests.sparkSession, model_path)
 
     def answer(rows: DataFrame, batch: BatchId) -> None:
         folder = batch_folder(dest, batch)
-        if not storage.exists(f"{folder}/_SUCCESS"):
+        if not is_written(rows.sparkSession, folder):
             model, version, _ = store.load()
             answered = replies(decode_requests(rows, model.spec), model, all_classes)
             write_records(answered.withColumn("model_version", F.lit(version)), folder, "parquet")
@@ -43,3 +49,47 @@ def answer_stream(
 def read_replies(spark: SparkSession, dest: str) -> DataFrame:
     """Everything that `answer_stream` has written."""
     return read_batch_folders(spark, dest, f"{REPLY_SCHEMA}, model_version int")
+
+
+def answer_json_files(
+    spark: SparkSession,
+    input_folder: str,
+    model_path: str,
+    dest: str,
+    checkpoint: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Like `answer_stream`, for arriving text files that hold one bare JSON body per line.
+
+    Every line, even an empty one, gets a JSON line under `<dest>/replies` that names its `file` and
+    `line_no`; a valid one also has the first class's `name` and percentage `value`. Invalid lines are
+    kept with their text and the `reason` under `<dest>/rejected`.
+    """
+    store, keys = ModelStore(spark, model_path), ("file", "line_no")
+
+    def answer(lines: DataFrame, batch: BatchId) -> None:
+        folder = batch_folder(f"{dest}/replies", batch)
+        if is_written(spark, folder):
+            return
+        model, version, _ = store.load()
+        with cached(decode_requests(number_lines(lines).withColumnRenamed("line", "body"), model.spec)) as decoded:
+            rejected = decoded.where(~is_ok()).select(*keys, "body", F.col("status").alias("reason"))
+            write_records(rejected, batch_folder(f"{dest}/rejected", batch))
+            answered = replies(decoded, model, keys=keys).select(
+                *keys,
+                "status",
+                "prediction",
+                F.when(is_ok(), model.spec.display_names[0]).alias("name"),
+                F.col("percentages")[0].alias("value"),
+                F.lit(version).alias("model_version"),
+            )
+            write_records(answered, folder)
+
+    text = read_arrivals(spark, input_folder, "value string", files_per_batch, "text")
+    return for_each_batch(locate_lines(text), answer, checkpoint, interval)
+
+
+def read_line_replies(spark: SparkSession, dest: str) -> DataFrame:
+    """The replies that `answer_json_files` has written."""
+    return read_batch_folders(spark, f"{dest}/replies", _LINE_REPLY_SCHEMA, "json")

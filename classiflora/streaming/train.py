@@ -8,16 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from classiflora.functions.messages import accuracy_reply
 from classiflora.functions.times import epoch_micros
 from classiflora.jobs.uploads import quarantine_records
 from classiflora.operators.distribution import cached
 from classiflora.operators.features import is_ok, label_text_records
 from classiflora.operators.neighbours.classifier import KNNClassifier
+from classiflora.operators.neighbours.history import replay_training
 from classiflora.sources.csv_files import bind_file_lines, locate_lines
 from classiflora.sources.models import ModelStore
+from classiflora.sources.sinks import write_records
 from classiflora.sources.versions import BatchId
 from classiflora.spec import FLOWERS, DatasetSpec
-from classiflora.streaming.batches import batch_folder, for_each_batch, read_arrivals
+from classiflora.streaming.batches import batch_folder, for_each_batch, is_written, read_arrivals, read_batch_folders
+
+_TRAINING_REPLY_SCHEMA = (
+    "train_id bigint, n bigint, n_correct bigint, accuracy double, reply string, superseded_by bigint"
+)
 
 
 def train_on_files(
@@ -32,10 +39,13 @@ def train_on_files(
 ) -> StreamingQuery:
     """Add the examples of arriving CSV files to the model, making a new version per micro-batch.
 
-    A version stores only its own batch and points at the earlier ones, so a batch's cost does not
-    grow with the model.
+    A new model starts as an empty version. A later version stores its own batch and points at the
+    earlier ones, which are merged so seldom that each example is rewritten only a few times.
     """
     store = ModelStore(spark, model_path)
+    if store.current_notes() is None:
+        nothing = spark.range(0).selectExpr("array(double(id)) AS features", "int(id) AS label")
+        store.save(KNNClassifier(spec).fit(nothing))
 
     def learn(lines: DataFrame, batch: BatchId) -> None:
         with cached(label_text_records(bind_file_lines(lines, spec.columns), spec, "keep")) as checked:
@@ -50,26 +60,51 @@ def train_on_requests(
     train_requests: DataFrame,
     read_examples: Callable[[], DataFrame],
     model_path: str,
+    dest: str,
     checkpoint: str,
     interval: str | None = None,
     spec: DatasetSpec = FLOWERS,
 ) -> StreamingQuery:
-    """Replace the model whenever training is requested. Run it beside `answer_stream`.
+    """Reply to every training request, and keep the latest one's model current. Run it beside `answer_stream`.
 
-    A request's model holds the examples with `received_at` up to its `logged_at`; `read_examples`
-    is called anew each time. Within a micro-batch only the latest request is served, since it would
-    replace the others at once. Late and replayed requests, and those without any example, leave the
-    current model in place. A version's notes name its `train_id`.
+    A request's model holds the examples with `received_at` up to its `logged_at`; `read_examples` is
+    called anew for each micro-batch. Running totals give every request the accuracy of its own model,
+    but only the latest model is saved, since it would replace the others at once. Late and replayed
+    requests, and those without any example, leave the current model in place. A version's notes name
+    its `train_id`, and a reply names the later request that it was `superseded_by`, if any.
     """
     store = ModelStore(train_requests.sparkSession, model_path)
+    order = F.struct(epoch_micros(F.col("logged_at")).alias("logged_micros"), "train_id")
 
-    def retrain(requests: DataFrame, batch: BatchId) -> None:
-        order = F.struct(epoch_micros(F.col("logged_at")).alias("logged_micros"), "train_id")
-        latest, served = requests.agg(F.max(order)).first()[0], store.current_notes() or {}
-        if latest is None or ("train_id" in served and latest <= (served["logged_micros"], served["train_id"])):
+    def serve(requests: DataFrame, batch: BatchId) -> None:
+        folder, latest = batch_folder(dest, batch), requests.agg(F.max(order)).first()[0]
+        if latest is None or is_written(requests.sparkSession, folder):
             return
-        examples = read_examples().where(epoch_micros(F.col("received_at")) <= latest.logged_micros)
-        if not examples.isEmpty():
-            store.save(KNNClassifier(spec).fit(examples), **latest.asDict())
+        examples, notes = read_examples(), store.current_notes() or {}
+        if "train_id" in notes and latest <= (notes["logged_micros"], notes["train_id"]):
+            current_id = notes["train_id"]
+        else:
+            current_id = latest.train_id
+            received = examples.where(epoch_micros(F.col("received_at")) <= latest.logged_micros)
+            if not received.isEmpty():
+                store.save(KNNClassifier(spec).fit(received), **latest.asDict())
+        write_records(_training_replies(requests, examples, spec, current_id), folder, "parquet")
+
+    return for_each_batch(train_requests, serve, checkpoint, interval)
+
+
+def read_training_replies(spark: SparkSession, dest: str) -> DataFrame:
+    """Everything that `train_on_requests` has replied."""
+    return read_batch_folders(spark, dest, _TRAINING_REPLY_SCHEMA)
+
 
-    return for_each_batch(train_requests, retrain, checkpoint, interval)
+def _training_replies(requests: DataFrame, examples: DataFrame, spec: DatasetSpec, current_id: int) -> DataFrame:
+    one_site = (rows.withColumn("site_id", F.lit(0)) for rows in (requests.select("train_id", "logged_at"), examples))
+    return replay_training(*one_site, len(spec.classes)).select(
+        "train_id",
+        "n",
+        "n_correct",
+        "accuracy",
+        accuracy_reply(F.col("accuracy")).alias("reply"),
+        F.when(F.col("train_id") != current_id, current_id).cast("long").alias("superseded_by"),
+    )

@@ -4,8 +4,9 @@ import gzip
 
 from pyspark.sql import functions as F
 
-from classiflora.sources.csv_files import bind_numbered_lines, list_files, read_csv_folder
-from tests.support import rows_of, settings, write_files
+from classiflora.session import changed_settings
+from classiflora.sources.csv_files import bind_numbered_lines, list_files, locate_lines, number_lines, read_csv_folder
+from tests.support import rows_of, write_files
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, either_plan):
@@ -34,7 +35,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, either_plan):
 
 def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
     folder = write_files(tmp_path, large="y,x\n" + "".join(f"-{n},{n}\n" for n in range(3000)), small="x,y\na,b")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         records = read_csv_folder(spark, folder, ["x", "y"]).select("x", "y", F.spark_partition_id()).collect()
     assert sorted(record[:2] for record in records) == sorted([("a", "b"), *((f"{n}", f"-{n}") for n in range(3000))])
     assert len({record[2] for record in records}) > 8
@@ -52,3 +53,12 @@ def test_subfolders_become_columns(spark, tmp_path):
 def test_numbered_lines_need_no_order(spark):
     lines = spark.createDataFrame([(1, 5, "1,2"), (2, 2, "3,4"), (1, 1, "y,x")], ["upload", "line_no", "line"])
     assert rows_of(bind_numbered_lines(lines, ["upload"], ["x"]), "upload", "x") == [(1, "2"), (2, None)]
+
+
+def test_lines_are_numbered_across_splits_and_batches(spark, tmp_path, either_plan):
+    lines = ["" if number % 7 == 0 else str(number) for number in range(1, 3000)]
+    folder = write_files(tmp_path, long="\n".join(lines), short="\nonly")
+    small_parts = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
+    with changed_settings(spark, small_parts):
+        numbered = rows_of(number_lines(locate_lines(spark.read.text(folder))), "line_no", "line")
+    assert numbered == sorted([*enumerate(lines, start=1), (1, ""), (2, "only")])

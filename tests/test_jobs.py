@@ -112,6 +112,34 @@ def test_kernel_training_serving_and_study(spark, run, tmp_path, log_path):
     assert rows_of(classes.where("class_code = -1"), "n") == [(1,)]
 
 
+def test_kernel_training_ignores_the_order_of_csv_columns(spark, run, tmp_path):
+    points, labels = made_up_flowers(120)
+    records = [FLOWERS.columns, *([*map(str, point), FLOWERS.classes[label]] for point, label in zip(points, labels))]
+    models = []
+    for step in (1, -1):
+        folder = write_files(tmp_path / f"in{step}", upload="\n".join(",".join(record[::step]) for record in records))
+        model = f"{tmp_path}/model{step}"
+        (reply,) = run("train-svc", input=folder, input_format="csv", model=model, dest=tmp_path / "reply")
+        assert reply["accuracy"] > 90
+        models.append(rows_of(ModelStore(spark, model).load().model.terms, "pair_id", "vector", "weight"))
+    assert models[0] == models[1]
+    run("score", input=folder, model=model, dest=tmp_path / "scored")
+    assert spark.read.json(f"{tmp_path}/scored").where("label = prediction").count() > 108
+
+
+def test_retraining_on_request_and_answering_json_lines(spark, run, tmp_path):
+    time = datetime(2017, 11, 1)
+    specimen = 1, 1, time, time, 1.0, 1.0, 1.0, 1.0, "Iris-setosa", None
+    for name, row in {"specimens": specimen, "train_requests": (7, 1, time, "{}")}.items():
+        spark.createDataFrame([row], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}")
+    model, requests, examples = (tmp_path / name for name in ("model", "train_requests", "specimens"))
+    training, answering = ({"dest": tmp_path / name, "checkpoint": tmp_path / f"{name}-state"} for name in "ab")
+    run("stream-retrain", input=requests, examples=examples, model=model, **training)
+    bodies = write_files(tmp_path / "bodies", first=request_body(2))
+    run("stream-predict", input=bodies, request_format="json", model=model, **answering)
+    assert rows_of(spark.read.json(f"{answering['dest']}/replies/*"), "line_no", "value") == [(1, 100.0)]
+
+
 def test_streaming_commands_train_answer_and_publish(spark, run, tmp_path, log_path):
     folder, model, replies = write_files(tmp_path / "in", upload=TWO_FLOWERS), tmp_path / "model", tmp_path / "replies"
     run("stream-train", input=folder, model=model, dest=tmp_path / "rejected", checkpoint=tmp_path / "training")

@@ -15,8 +15,8 @@ from classiflora.sources.versions import VersionedFolder
 from classiflora.spec import FLOWERS
 from classiflora.streaming import monitors
 from classiflora.streaming.batches import read_arrivals, read_batch_folders
-from classiflora.streaming.predict import answer_stream, read_replies
-from classiflora.streaming.train import train_on_files, train_on_requests
+from classiflora.streaming.predict import answer_json_files, answer_stream, read_line_replies, read_replies
+from classiflora.streaming.train import read_training_replies, train_on_files, train_on_requests
 from tests.support import HEADER, example_frame, request_body, request_log, rows_of, write_files
 
 
@@ -65,7 +65,7 @@ def test_arriving_files_extend_the_model_once(spark, tmp_path):
     os.utime(f"{inbox}/copied_from_an_archive.csv", (1e9, 1e9))
     train_on_files(spark, *paths).awaitTermination()
     saved = ModelStore(spark, model).load()
-    assert (saved.version, rows_of(saved.model.examples)) == (3, [([1, 2, 3, 4], 0, 2), ([1, 2, 3, 4], 2, 1)])
+    assert (saved.version, rows_of(saved.model.examples)) == (4, [([1, 2, 3, 4], 0, 2), ([1, 2, 3, 4], 2, 1)])
     assert rows_of(read_batch_folders(spark, quarantine, "reason string")) == [("bad_number",), ("unknown_label",)]
 
 
@@ -81,7 +81,8 @@ def test_training_and_answering_run_side_by_side(spark, tmp_path):
     examples = spark.createDataFrame(arrivals, "id long, features array<double>, label int, received_at timestamp_ntz")
     model, dest, interval = f"{tmp_path}/model", f"{tmp_path}/replies", "50 milliseconds"
     train_request(10, day=1)
-    training = train_on_requests(train_request(11, day=2), lambda: examples, model, f"{tmp_path}/training", interval)
+    paths = model, f"{tmp_path}/trained", f"{tmp_path}/training"
+    training = train_on_requests(train_request(11, day=2), lambda: examples, *paths, interval)
     try:
         training.processAllAvailable()
         answering = answer_stream(predict_request(1), model, dest, f"{tmp_path}/answering", interval)
@@ -99,6 +100,49 @@ def test_training_and_answering_run_side_by_side(spark, tmp_path):
     assert ModelStore(spark, model).current_notes()["train_id"] == 12
 
 
+def test_every_training_request_gets_one_reply(spark, tmp_path):
+    arrivals = [(2, [1.0] * 4, 0, datetime(2017, 11, 2)), (1, [1.0] * 4, 2, datetime(2017, 11, 9))]
+    examples = spark.createDataFrame(arrivals, "id long, features array<double>, label int, received_at timestamp_ntz")
+    model, dest, checkpoint = paths = [f"{tmp_path}/{name}" for name in ("model", "replies", "checkpoint")]
+    for days in ({10: 1, 11: 9, 12: 2}, {13: 5}):
+        requests = [(train_id, 1, datetime(2017, 11, day), None) for train_id, day in days.items()]
+        stream = deliver(spark.createDataFrame(requests, SCHEMAS["train_requests"]), tmp_path / "in")
+        train_on_requests(stream, lambda: examples, *paths).awaitTermination()
+        lose_last_commit(checkpoint)
+    assert rows_of(read_training_replies(spark, dest), "train_id", "n", "reply", "superseded_by") == [
+        (10, 0, '{"accuracy":null}', 11),
+        (11, 2, '{"accuracy":50.0}', None),
+        (12, 1, '{"accuracy":100.0}', 11),
+        (13, 1, '{"accuracy":100.0}', 11),
+    ]
+    assert ModelStore(spark, model).load().version == 1
+
+
+def test_every_line_of_a_json_file_gets_one_reply(spark, tmp_path):
+    inbox, model, dest, checkpoint = paths = [f"{tmp_path}/{name}" for name in ("in", "model", "out", "checkpoint")]
+    ModelStore(spark, model).save(two_flower_model(spark))
+    for files in ({"a": f"{request_body(1)}\n\n{{\n{request_body(5)}"}, {"b": f"{request_body(1)}\n"}):
+        write_files(Path(inbox), **files)
+        answer_json_files(spark, *paths).awaitTermination()
+        lose_last_commit(checkpoint)
+    replies = rows_of(read_line_replies(spark, dest), "file", "line_no", "name", "value")
+    assert [(Path(file).stem, *rest) for file, *rest in replies] == [
+        ("a", 1, "Iris-Setosa", 100.0),
+        ("a", 2, None, None),
+        ("a", 3, None, None),
+        ("a", 4, "Iris-Setosa", 0.0),
+        ("b", 1, "Iris-Setosa", 100.0),
+    ]
+    rejected = read_batch_folders(spark, f"{dest}/rejected", "line_no long, body string, reason string", "json")
+    assert rows_of(rejected) == [(2, "", "bad_json"), (3, "{", "bad_json")]
+
+
+def test_a_stream_without_files_leaves_an_empty_model(spark, tmp_path):
+    paths = write_files(tmp_path / "in"), f"{tmp_path}/model", f"{tmp_path}/rejected", f"{tmp_path}/checkpoint"
+    train_on_files(spark, *paths).awaitTermination()
+    assert ModelStore(spark, paths[1]).load().model.examples.isEmpty()
+
+
 def test_late_and_repeated_saves_change_nothing(spark, tmp_path):
     table, checkpoint, time = f"{tmp_path}/table", f"{tmp_path}/checkpoint", datetime(2017, 11, 1)
     newest, unfinished = (5, "a", None, 90.0, time, time), (9, "a", 1.0, 99.0, time, None)

@@ -91,7 +91,8 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 def _slot_and_signature(rows: DataFrame) -> DataFrame:
     slots = max(1, broadcast_bytes(rows.sparkSession) // _SLOT_BYTES)
     first, second, third = (bit(F.shiftrightunsigned("hash", shift)) for shift in (46, 52, 58))
-    return rows.withColumns({"slot": F.pmod("hash", F.lit(slots)), "signature": first.bitwiseOR(second).bitwiseOR(third)})
+    signature = first.bitwiseOR(second).bitwiseOR(third)
+    return rows.withColumns({"slot": F.pmod("hash", F.lit(slots)), "signature": signature})
 
 
 def _hash_set(windows: DataFrame) -> DataFrame:

@@ -37,8 +37,8 @@ def span(start: Column, end: Column, **more: Column) -> Column:
 
 
 def plain_words(text: Column) -> Column:
-    """The runs of letters and digits of any script, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """The runs of letters and digits of any script."""
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -70,7 +70,7 @@ def merge_spans(spans: Column) -> Column:
 
     def merge(items: Column, reach: Column) -> Column:
         count = F.size(items)
-        opening = F.filter(indices(count), lambda i: items[i]["start"] > F.coalesce(F.get(reach, i - 1), F.lit(-1)))
+        opening = F.filter(indices(count), lambda i: F.when(i > 0, items[i]["start"] > reach[i - 1]).otherwise(True))
         following = F.array_append(F.slice(opening, 2, count), count)
         merged = F.zip_with(opening, following, lambda first, after: span(items[first]["start"], reach[after - 1]))
         return F.when(count > 0, merged).otherwise(F.array())

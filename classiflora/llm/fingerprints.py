@@ -33,7 +33,7 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
         raise ValueError("A shingle needs at least one word.")
     starts = indices(F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
     terms = (
-        docs.select(*identity(), plain_words(whole_text()).alias("words"))
+        docs.select(*identity(), plain_words(F.lower(whole_text())).alias("words"))
         .withColumn("start", F.explode(starts))
         .select(*IDENTITY, F.concat_ws(" ", F.slice("words", F.col("start") + 1, shingle_words)).alias("term"))
     )

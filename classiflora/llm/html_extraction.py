@@ -180,7 +180,8 @@ class MeasuredPage:
             if sibling.tag in HEADINGS:
                 return sibling.number < article.number and not self._of[article].has_headline
             same_make = (sibling.tag, sibling.attributes.get("class")) == (article.tag, article.attributes.get("class"))
-            is_text = sibling.tag in TEXT_BLOCKS or (same_make and ("class" in sibling.attributes or sibling.tag == "section"))
+            has_make = "class" in sibling.attributes or sibling.tag == "section"
+            is_text = sibling.tag in TEXT_BLOCKS or (has_make and same_make)
             return is_text and self.density(sibling) >= self.threshold
 
         return [sibling for sibling in article.parent.children if sibling is article or continues(sibling)]
@@ -197,7 +198,9 @@ class MeasuredPage:
     def _headline_within(self, element: Element) -> list[Element | str]:
         if _is_unread(element) or not self._of[element].in_article:
             return []
-        return element.content if element.tag == "h1" else [own for own in element.children if self._of[own].has_headline]
+        if element.tag == "h1":
+            return element.content
+        return [child for child in element.children if self._of[child].has_headline]
 
 
 def _own_chars(element: Element) -> int:

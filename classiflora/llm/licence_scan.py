@@ -16,7 +16,7 @@ from classiflora.operators.distribution import checkpoint_measured, look_up
 
 _LINE_BREAK = r"\n"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
-_COPYRIGHT_STATEMENT = r"(?i)(?:copyright(?: \(c\)| ©)?|\(c\)|©) \d{4}[^\n]*?(?:\.\s|\n|\z)"
+_COPYRIGHT_STATEMENT = r"(?:copyright(?: \(c\)| ©)?|\(c\)|©) \d{4}[^\n]*?(?:\.\s|\n|\z)"
 _ROUNDING_SLACK = 1e-9
 
 
@@ -33,7 +33,8 @@ def scan_licences(docs: DataFrame, templates: DataFrame, min_dice: float = 0.8)
         raise ValueError("min_dice must be above 0 and at most 1.")
     entry_bytes = 8 * F.size("template") + F.octet_length("licence") + 96
     banded, measured = checkpoint_measured(_banded_templates(templates, min_dice), size=F.sum(entry_bytes))
-    by_band = banded.groupBy("band").agg(F.collect_list(F.struct("licence", "template", "fewest", "most")).alias("near"))
+    entry = F.struct("licence", "template", "fewest", "most")
+    by_band = banded.groupBy("band").agg(F.collect_list(entry).alias("near"))
 
     pieces = _pieces(docs).withColumn("band", _band(F.size("bigrams")))
     compared = look_up(pieces, by_band, measured["size"], ["band"], ["doc_id", "start"], "left").select(
@@ -52,11 +53,15 @@ def scan_licences(docs: DataFrame, templates: DataFrame, min_dice: float = 0.8)
 
 def _bigrams(text: Column) -> Column:
     """The distinct word bigrams of the normalised text, as 64-bit hashes."""
-    bare = F.regexp_replace(F.regexp_replace(text, _COPYRIGHT_STATEMENT, " "), "(?i)licenc", "licens")
+
+    def without_statements(lowered: Column) -> Column:
+        may_have_one = lowered.contains("copyright") | lowered.contains("(c)") | lowered.contains("©")
+        return F.when(may_have_one, F.regexp_replace(lowered, _COPYRIGHT_STATEMENT, " ")).otherwise(lowered)
 
     def pairs(words: Column) -> Column:
         return F.transform(indices(F.size(words) - 1), lambda i: F.xxhash64(words[i], words[i + 1]))
 
+    bare = F.replace(let(F.lower(text), without_statements), F.lit("licenc"), F.lit("licens"))
     return F.array_distinct(let(plain_words(bare), pairs))
 
 
@@ -107,6 +112,6 @@ def _best_template(min_dice: float) -> Column:
 
 def _most_similar(matches: Column) -> Column:
     """An array with the `licence` and `dice` of the best match, or an empty one."""
-    ranked = F.transform(matches, lambda match: F.struct((-match["dice"]).alias("rank"), match["licence"].alias("name")))
+    ranked = F.transform(matches, lambda own: F.struct((-own["dice"]).alias("rank"), own["licence"].alias("name")))
     best = F.slice(F.sort_array(ranked), 1, 1)
     return F.transform(best, lambda entry: F.struct(entry["name"].alias("licence"), (-entry["rank"]).alias("dice")))

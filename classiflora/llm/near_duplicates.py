@@ -41,7 +41,8 @@ def find_near_duplicates(
     """
     ring = Pigeonring(max_distance)
     ship_package(docs.sparkSession)
-    prints = scratch_table(docs.select(*identity(), _simhash(whole_text(), shingle_words).alias("fingerprint")), "prints")
+    fingerprint = _simhash(whole_text(), shingle_words).alias("fingerprint")
+    prints = scratch_table(docs.select(*identity(), fingerprint), "prints")
 
     groups = bucket_tiles(prints.select("fingerprint").distinct(), ring.keys, tile_rows)
     fingerprints = F.sort_array(F.array_union("left.fingerprint", "right.fingerprint"))

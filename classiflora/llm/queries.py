@@ -49,7 +49,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*wanted))
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"])), ",")
+        entries = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        return F.array_join(entries, ",")
 
     scanned = SecretScanner().scan(_documents(spark, data_dir))
     return scanned.select(

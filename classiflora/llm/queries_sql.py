@@ -6,13 +6,20 @@ WITH texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+    )
 ),
 sizes AS (SELECT DISTINCT least(len(words), 10) AS size FROM texts WHERE is_item AND len(words) > 0),
+tokens AS (SELECT is_item, id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts),
 windows AS (
-    SELECT is_item, id, size, unnest(range(1, len(words) - size + 2)) AS start,
-           unnest([array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
-    FROM texts JOIN sizes ON NOT is_item OR size = least(len(words), 10)
+    SELECT is_item, id, size, start, array_to_string(following[:size], ' ') AS phrase
+    FROM (
+        SELECT *, list(word) OVER (PARTITION BY is_item, id ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
+            AS following
+        FROM tokens
+    )
+    JOIN sizes ON start + size <= n AND (NOT is_item OR size = least(n, 10))
 ),
 hits AS (
     SELECT d.id, b.id::VARCHAR AS item, unnest(range(d.start, d.start + d.size)) AS word

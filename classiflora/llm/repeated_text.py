@@ -79,7 +79,8 @@ class Units:
         width = self.passage_words // 2 + 1
         sums = np.zeros(len(words) + 1, np.uint64)
         np.cumsum(np.fromiter(map(zlib.crc32, words), np.uint64, len(words)), out=sums[1:])
-        stretches = sliding_window_view((sums[width:] - sums[:-width]) * _ODD_MULTIPLIER, self.passage_words - width + 1)
+        hashes = (sums[width:] - sums[:-width]) * _ODD_MULTIPLIER
+        stretches = sliding_window_view(hashes, self.passage_words - width + 1)
         chosen = np.unique(stretches.argmin(axis=1) + np.arange(len(stretches)))
         return [(first, first + width) for first in chosen.tolist()]
 

@@ -40,8 +40,11 @@ class CharacterClass:
     min_entropy: float
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
+# A value assigned to a telling name, a cloud access key id, and a long hexadecimal number.
 SHAPES = (
-    Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2),
+    Shape("assign", _ASSIGNMENT, 12, group=2),
     Shape("access", r"AKIA[A-Z0-9]{14,}", 18),
     Shape("hex", r"[0-9a-f]{16,}", 16),
 )

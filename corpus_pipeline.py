@@ -2,10 +2,16 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of corpus
 tables. All but the last return documents with the columns that they were given.
+
+Null and blank texts fail the quality stage, unless their language has too few rated documents to be
+judged; the deduplication then leaves one of them, and it ends without a batch. Of repeated rows one
+stays. Rows without an id are treated like any other, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +23,9 @@ from classiflora.llm.queries import default_vocabulary
 from classiflora.llm.secret_scan import SecretScanner
 from classiflora.llm.tables import read_corpus_table
 from classiflora.llm.token_counts import with_token_counts
-from classiflora.operators.distribution import scratch_table, spread
+from classiflora.operators.distribution import spread
+from classiflora.session import build_session, scratch_folder
+from classiflora.sources.sinks import write_and_read
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +64,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table. Each result is written to shared scratch space and read again."""
-    rows = read_corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, dest: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` table.
+
+    Each result is written to `<dest>/<stage>` and read again; `dest` defaults to shared scratch space.
+    """
+    rows, dest = read_corpus_table(spark, sf_dir, "documents"), dest or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        rows = scratch_table(stage(spark, rows, sf_dir), name)
+        rows = write_and_read(stage(spark, rows, sf_dir), f"{dest}/{name}", "parquet")
     return rows
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("--dest", required=True, help="folder that gets one Parquet table per stage")
+    args = parser.parse_args()
+    run(SparkSession.getActiveSession() or build_session(), args.input, args.dest)
+
+
+if __name__ == "__main__":
+    main()

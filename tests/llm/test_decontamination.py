@@ -32,13 +32,14 @@ def test_hits_equal_a_plain_search(spark, either_plan):
     draw = random.Random(1)
 
     def text(words: int) -> str:
-        return "".join(draw.choice(["a", "A", "b", "é", "É", "7"]) + draw.choice([" ", "_", ",\n"]) for _ in range(words))
+        return "".join(draw.choice("aAbéÉ7") + draw.choice([" ", "_", ",\n"]) for _ in range(words))
 
     items = [(i % 9, text(2 + i)) for i in range(12)] + [(None, text(3)), (20, None), (21, "?!")]
     docs = [(i, text(i % 40)) for i in range(150)] + [(200, None)]
     found = find_contamination(table(spark, docs), table(spark, items, "item_id"), window_words=4)
     assert_native(found)
-    assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids") == [(i, *plain_search(own, items, 4)) for i, own in docs]
+    expected = [(doc_id, *plain_search(own, items, 4)) for doc_id, own in docs]
+    assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids") == expected
 
 
 def test_dropping_and_cutting_odd_rows(spark):
@@ -50,7 +51,8 @@ def test_dropping_and_cutting_odd_rows(spark):
 
     kept, cut = drop_contaminated(docs, benchmark).collect(), cut_contamination(docs, benchmark).collect()
     assert Counter(row[:2] for row in kept) == Counter(clean)
-    assert Counter(row[:2] for row in cut) == Counter([*clean, (3, "(é) Rest."), (None, "- "), (5, f"{long} end"), (6, "")])
+    remains = [(3, "(é) Rest."), (None, "- "), (5, f"{long} end"), (6, "")]
+    assert Counter(row[:2] for row in cut) == Counter(clean + remains)
     assert_clashes_untouched(kept + cut)
 
 

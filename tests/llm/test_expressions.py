@@ -26,5 +26,6 @@ def test_pieces_are_located_in_code_points(spark):
 def test_merging_and_cutting_spans(spark):
     cases = [([],), ([(0, 9), (1, 2), (3, 4)],), ([(0, 1), (1, 2), (4, 6), (5, 7), (9, 10)],)]
     merged = merge_spans(F.col("spans"))
-    rows = spark.createDataFrame(cases, f"spans {SPANS}").select(merged, join_outside(F.lit(list("0123456789")), merged, "*"))
+    outside = join_outside(F.lit(list("0123456789")), merged, "*")
+    rows = spark.createDataFrame(cases, f"spans {SPANS}").select(merged, outside)
     assert rows.collect() == [([], "0123456789"), ([(0, 9)], "*9"), ([(0, 2), (4, 7), (9, 10)], "*23*78*")]

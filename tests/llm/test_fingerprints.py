@@ -45,8 +45,9 @@ def test_fingerprints_of_odd_rows_equal_plain_voting(spark):
 
 def test_likeness_falls_as_more_of_a_text_changes(spark):
     shared = {0: 400, 1: 390, 2: 200, 3: 0}
-    rows = [(10 * i + kind, f"{prose(i, kept)} {prose(99, 400 - kept)}") for i in range(10) for kind, kept in shared.items()]
-    prints = fingerprint_documents(table(spark, rows)).selectExpr("doc_id div 10 AS i", "doc_id % 10 AS kind", "fingerprint")
+    rows = [(10 * i + kind, f"{prose(i, n)} {prose(99, 400 - n)}") for i in range(10) for kind, n in shared.items()]
+    prints = fingerprint_documents(table(spark, rows))
+    prints = prints.selectExpr("doc_id div 10 AS i", "doc_id % 10 AS kind", "fingerprint")
     compared = prints.join(prints.where("kind = 0").selectExpr("i", "fingerprint AS original"), "i")
     means = dict(compared.groupBy("kind").agg(F.avg(likeness(F.col("fingerprint"), F.col("original")))).collect())
     assert 1 == means[0] > means[1] > 0.85 > means[2] > 0.6 > means[3] > 0.4

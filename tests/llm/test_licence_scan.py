@@ -38,7 +38,8 @@ def test_size_bounds_lose_no_match(spark, either_plan, min_dice):
 
 def test_notices_are_located_in_odd_rows(spark):
     long, notice = prose(1, 50_000), "RELEASED under the MIT licence!"
-    rows = [(1, None), (2, ""), (3, "word"), (4, f"𝄞\n{notice}\n{long}"), (None, "Copyright 2020 Some Company. All rights reserved.")]
+    rows = [(1, None), (2, ""), (3, "word"), (4, f"𝄞\n{notice}\n{long}")]
+    rows += [(None, "Copyright 2020 Some Company. All rights reserved.")]
     rows += [(5, f"{ISC_HEADER}\n#\n{prose(2, 200)}")] * 2 + [(6, "MIT is a university, and a licence is a permit.")]
     found = scan_licences(with_clashes(table(spark, rows)), default_templates(spark))
     assert_native(found)

@@ -79,7 +79,8 @@ def test_groups_equal_brute_force_with_a_crowd_of_near_copies(spark, large_data_
 
 def test_one_row_of_each_group_stays(spark):
     long, a, b, c, d = prose(1, 100_000), *(prose(seed, 40) for seed in range(2, 6))
-    rows = [(1, long), (2, long + " more"), (3, a), (3, a), (4, a), (None, a), (None, b), (None, c), (3, d), (5, None), (6, "")]
+    rows = [(1, long), (2, long + " more"), (3, a), (3, a), (4, a), (None, a)]
+    rows += [(None, b), (None, c), (3, d), (5, None), (6, "")]
     kept = drop_near_duplicates(with_clashes(table(spark, rows))).collect()
     assert len(kept) == 6 and {row[:2] for row in kept} == {(1, long), (3, a), (None, b), (None, c), (3, d), (5, None)}
     assert_clashes_untouched(kept)

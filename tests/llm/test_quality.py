@@ -34,8 +34,8 @@ class TextbookModel:
                 self._taken[gram[:-1]] += self._discounts[order][min(count, 3)]
 
     def perplexity(self, text: list[int]) -> float:
-        costs = [RARE_TOKEN_BITS * (gram[-1] < FIRST_WORD) - math.log2(self._chance(gram)) for gram in self._trigrams(text)]
-        return 2 ** (sum(costs) / len(costs))
+        rare_bits = RARE_TOKEN_BITS * sum(symbol < FIRST_WORD for symbol in text)
+        return 2 ** ((rare_bits - sum(math.log2(self._chance(gram)) for gram in self._trigrams(text))) / len(text))
 
     def _chance(self, gram: tuple) -> float:
         lower = self._chance(gram[1:]) if len(gram) > 1 else 1 / self._symbols
@@ -99,7 +99,8 @@ def test_odd_rows(spark, sample):
     good = trusted_documents(docs, labels).where("lang = 'en' AND n_chars > 2000").orderBy("doc_id").first().text
     # The junk is made up for the test.
     rows = [(1, None, "en"), (2, " ", "en"), (3, "BUY!! NOW!! " * 50, "en"), (4, "BUY!! " * 50, "xx"), (5, None, None)]
-    rows += [(6, good, "en"), (6, good, "en"), (None, good, "en"), (None, "$$$ x " * 90, "en"), (7, f"{good} " * 300, "en")]
+    rows += [(6, good, "en"), (6, good, "en"), (None, good, "en")]
+    rows += [(None, "$$$ x " * 90, "en"), (7, f"{good} " * 300, "en")]
     kept = classifier.filter(with_clashes(spark.createDataFrame(rows, SCHEMA))).collect()
     assert Counter(row.doc_id for row in kept) == Counter([4, 5, 6, 6, None, 7])
     assert_clashes_untouched(kept)

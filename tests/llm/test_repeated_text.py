@@ -17,7 +17,8 @@ def cleaned(spark, rows, units=Units()) -> dict:
 
 
 def test_the_earliest_line_stays_whatever_its_case_and_spacing(spark):
-    rows = [(3, f"é\n  {LINE.upper().replace(' ', '  ')}\r\nend"), (1, f"{LINE}\nOK\n{LINE}"), (2, f"{LINE}\nOK"), (None, LINE)]
+    rows = [(3, f"é\n  {LINE.upper().replace(' ', '  ')}\r\nend")]
+    rows += [(1, f"{LINE}\nOK\n{LINE}"), (2, f"{LINE}\nOK"), (None, LINE)]
     assert cleaned(spark, rows) == {
         1: (f"{LINE}\nOK", [(42, 80)]),
         2: ("OK", [(0, 38)]),

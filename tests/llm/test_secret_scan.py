@@ -39,7 +39,7 @@ def entropy(window: str) -> float:
 
 def test_shapes_match_plain_regular_expressions(spark):
     draw = random.Random(1)
-    parts = ["token", "API_key", "ſecret", "secret", "=", " : ", '"', "AKIA", "QWERTY7", "deadbeef01", "𝄞", " ", "\n", "="]
+    parts = [*"token API_key ſecret secret = = AKIA QWERTY7 deadbeef01 𝄞".split(), " : ", '"', " ", "\n"]
     docs = table(spark, [(i, "".join(draw.choices(parts, k=60))) for i in range(400)])
     scanned = SecretScanner(classes=()).scan(docs).collect()
     assert {secret.kind for row in scanned for secret in row.secrets} == {"assign", "access", "hex"}

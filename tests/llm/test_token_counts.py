@@ -54,7 +54,7 @@ def test_sample_documents(spark, data_root, vocabulary):
 
 
 def test_odd_rows(spark, vocabulary):
-    rows = [(1, None), (2, ""), (3, "  two  spaces "), (3, "  two  spaces "), (None, "a" * 3000), (4, prose(1, 100_000))]
+    rows = [(1, None), (2, ""), *[(3, "  two  spaces ")] * 2, (None, "a" * 3000), (4, prose(1, 100_000))]
     docs = with_clashes(table(spark, rows)).withColumn("n_tokens", F.lit("old"))
     counted = with_token_counts(docs, vocabulary).collect()
     assert [row.n_tokens for row in counted] == tokenizer_counts(vocabulary, [row.text or "" for row in counted])

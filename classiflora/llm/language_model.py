@@ -21,7 +21,13 @@ from classiflora.llm.documents import IDENTITY, identity, python_text
 from classiflora.llm.kneser_ney import Order, Shard, Smoothing, estimate_discounts, pack, trigrams_of, unpack
 from classiflora.llm.word_classes import FIRST_WORD, Vocabulary, fit_vocabulary
 from classiflora.operators.arrays import to_lists
-from classiflora.operators.distribution import checkpoint, scratch_table, shuffle_partitions
+from classiflora.operators.distribution import (
+    checkpoint,
+    estimated_bytes,
+    scratch_table,
+    shuffle_partitions,
+    task_count,
+)
 from classiflora.session import ship_package, task_bytes
 
 # A class of rare tokens shares its probability among 2 to this power of them.
@@ -59,7 +65,7 @@ class LanguageModel:
             lambda batches: _requests(batches, vocabulary.value, first_trigrams),
             StructType().add("shard", "integer").add("documents", ArrayType(document)).add("trigrams", "binary"),
         )
-        costs = self._beside_counts(requests).mapInArrow(
+        costs = self._beside_counts(requests, estimated_bytes(docs)).mapInArrow(
             lambda batches: _partial_costs(batches, smoothing.value),
             StructType().add("document", document).add("cost", "long").add("scored", "long"),
         )
@@ -67,19 +73,23 @@ class LanguageModel:
         documents = costs.select("document.*", "cost", "scored").groupBy(*IDENTITY, "lang", "n_tokens")
         return documents.agg(F.pow(2, bits_per_token).alias("perplexity"))
 
-    def _beside_counts(self, requests: DataFrame) -> DataFrame:
-        """Join requests with counts: each task gets some shards' rows, each followed by requests for it.
+    def _beside_counts(self, requests: DataFrame, text_bytes: int) -> DataFrame:
+        """Join requests with counts: each task gets one shard's row, followed by requests for it.
 
-        A shard is copied to as many tasks as its load calls for, so frequent words make no hot task. The
-        copy is chosen by input partition, which keeps a retried task from sending a document elsewhere.
+        A shard is copied to as many tasks as its share of the text calls for, so frequent words make no
+        hot task. The copy is chosen by input partition, which keeps a retried task from sending a
+        document elsewhere.
         """
-        tasks = shuffle_partitions(requests.sparkSession)
-        loads = np.maximum(self.loads, 1 / max(len(self.loads), 1))
-        copies = F.lit(np.ceil(tasks * np.append(1, loads)).astype(np.int32))[F.col("shard") - _NO_SHARD]
-        counts = self.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-        dealt = requests.withColumn("source", F.spark_partition_id()).withColumn("copy", F.col("source") % copies)
-        together = dealt.drop("source").unionByName(counts, allowMissingColumns=True)
-        return together.repartition(tasks, "shard", "copy").sortWithinPartitions("shard", F.isnull("running_counts"))
+        spark = requests.sparkSession
+        tasks = task_count(spark, min(text_bytes // task_bytes(spark), shuffle_partitions(spark)))
+        loads = np.maximum(np.append(0, self.loads), 1 / (len(self.loads) + 1))
+        numbers = np.ceil(tasks * loads).astype(np.int32)
+        copies, first = (F.lit(own)[F.col("shard") - _NO_SHARD] for own in (numbers, np.cumsum(numbers) - numbers))
+        counts = self.shards.withColumn("task", F.explode(F.sequence(first, first + copies - 1)))
+        dealt = requests.withColumn("task", first + F.spark_partition_id() % copies)
+        together = dealt.unionByName(counts, allowMissingColumns=True)
+        placed = together.repartitionById(int(numbers.sum()), F.col("task").cast("int"))
+        return placed.sortWithinPartitions("shard", F.isnull("running_counts"))
 
 
 def fit_language_model(trusted: DataFrame, words_per_language: int = 1000) -> LanguageModel:
@@ -123,13 +133,14 @@ def _counts_of_counts(column: str) -> list[Column]:
 
 
 def _layout(bigrams: DataFrame, shard_trigrams: int) -> DataFrame:
-    """Give each pivot a `shard`, such that a shard exceeds its size by one pivot at most.
+    """Give each pivot a `shard`, such that shards are even and exceed their size by one pivot at most.
 
     There is one row per symbol, so the vocabulary's limit bounds this window and the result.
     """
     pivots = bigrams.groupBy("pivot").agg(F.sum("continuations").alias("size"), F.sum("tokens").alias("tokens"))
-    in_order = pivots.withColumn("before", F.sum("size").over(Window.orderBy("pivot")) - F.col("size"))
-    shard = F.dense_rank().over(Window.orderBy(_quotient("before", shard_trigrams))) - 1
+    total, through = F.sum("size").over(Window.partitionBy()), F.sum("size").over(Window.orderBy("pivot"))
+    in_order = pivots.withColumn("part", F.floor((through - F.col("size")) / total * F.ceil(total / shard_trigrams)))
+    shard = F.dense_rank().over(Window.orderBy("part")) - 1
     return checkpoint(in_order.select("pivot", "tokens", shard.alias("shard")))
 
 
@@ -183,8 +194,9 @@ def _requests(
     """One row per block and shard: the documents concerned, and their trigrams with the document as a last digit."""
 
     def request(shard: int, documents: pa.Array, trigrams: bytes | None) -> pa.RecordBatch:
-        columns = [pa.array([shard], pa.int32()), to_lists(documents, [len(documents)]), pa.array([trigrams], pa.binary())]
-        return pa.record_batch(columns, ["shard", "documents", "trigrams"])
+        number, packed = pa.array([shard], pa.int32()), pa.array([trigrams], pa.binary())
+        listed = to_lists(documents, [len(documents)])
+        return pa.record_batch({"shard": number, "documents": listed, "trigrams": packed})
 
     for rows, block in _blocks(batches, vocabulary):
         sizes = np.array([len(own) for own in block], np.int64)

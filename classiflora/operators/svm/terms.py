@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from classiflora.functions.columns import columns_of
 from classiflora.operators.arrays import row_bytes, single_chunk
@@ -70,7 +71,7 @@ class TermTable:
         keyed, terms = (side.withColumn("_group", self._group()) for side in (with_row_key(rows), self._terms))
         sides = (*self._in_shards(keyed, terms), "_part") if self.is_sharded else (keyed, terms, "_group")
         rows_per_task = task_bytes(rows.sparkSession) // row_bytes(width) + 1
-        schema = f"{rows.schema.toDDL()}, _result {result_type}"
+        schema = StructType([*rows.schema, *StructType.fromDDL(f"_result {result_type}")])
         scored = cogroup_salted(*sides, rows_per_task, apply, schema, _USUAL_TERMS_PER_GROUP)
         return scored.unionByName(keyed.where(F.isnull("_group")).select(columns_of(rows)), allowMissingColumns=True)
 
@@ -86,8 +87,8 @@ class TermTable:
         dealt = terms.withColumn("_shard", F.pmod(F.xxhash64("pair_id", "vector_id"), shards))
         dealt = dealt.unionByName(_blank_vectors(terms).withColumn("_shard", every_shard))
         dealt = dealt.withColumn("intercept", F.when(F.col("_shard") == 0, F.col("intercept")).otherwise(0.0))
-        part = F.xxhash64("_group", "_shard")
-        return rows.withColumn("_shard", every_shard).withColumn("_part", part), dealt.withColumn("_part", part)
+        sides = rows.withColumn("_shard", every_shard), dealt
+        return tuple(side.withColumn("_part", F.xxhash64("_group", "_shard")).drop("_shards") for side in sides)
 
     @cached_property
     def _large_groups(self) -> tuple[DataFrame, int]:

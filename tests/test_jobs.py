@@ -10,6 +10,7 @@ import pytest
 from classiflora.cli import main
 from classiflora.jobs.predict import predict
 from classiflora.jobs.publish import publish_scored_days, refresh_days, replay_schedule
+from classiflora.jobs.study import study
 from classiflora.jobs.train import train_on_request
 from classiflora.sources.csv_files import read_csv_folder
 from classiflora.sources.models import ModelStore
@@ -112,6 +113,20 @@ def test_kernel_training_serving_and_study(spark, run, tmp_path, log_path):
     assert rows_of(classes.where("class_code = -1"), "n") == [(1,)]
 
 
+def test_a_study_reads_its_input_once(spark, tmp_path):
+    points, labels = made_up_flowers(90)
+    rows = [(n, *point, FLOWERS.classes[label]) for n, (point, label) in enumerate(zip(points.tolist(), labels))]
+    table, rows_read = spark.createDataFrame(rows, ["id", *FLOWERS.columns]), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert study(table.mapInArrow(counted, table.schema), points[0].tolist(), str(tmp_path)).first().n == 90
+    assert rows_read.value == 90
+
+
 def test_kernel_training_ignores_the_order_of_csv_columns(spark, run, tmp_path):
     points, labels = made_up_flowers(120)
     records = [FLOWERS.columns, *([*map(str, point), FLOWERS.classes[label]] for point, label in zip(points, labels))]

@@ -29,6 +29,7 @@ from classiflora.operators.distribution import (
     task_count,
 )
 from classiflora.session import ship_package, task_bytes
+from classiflora.sources.versions import Version
 
 # A class of rare tokens shares its probability among 2 to this power of them.
 RARE_TOKEN_BITS = 16
@@ -43,8 +44,10 @@ _NO_SHARD = -1
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`shards` has a row of packed counts per shard. Each shard begins at its entry of `first_trigrams`,
-    and met its entry of `loads` as its share of the training tokens."""
+    """A fitted model, whose `shards` have a row of packed counts each.
+
+    A shard begins at its entry of `first_trigrams`, and its entry of `loads` is its share of the training tokens.
+    """
 
     vocabulary: Broadcast[Vocabulary]
     smoothing: Broadcast[Smoothing]
@@ -73,6 +76,26 @@ class LanguageModel:
         documents = costs.select("document.*", "cost", "scored").groupBy(*IDENTITY, "lang", "n_tokens")
         return documents.agg(F.pow(2, bits_per_token).alias("perplexity"))
 
+    def write(self, version: Version) -> None:
+        """Add the model to a version that is not committed yet."""
+        version.write("shards", self.shards)
+        version.properties["language_model"] = {
+            "words": list(self.vocabulary.value.words.items()),
+            "smoothing": {name: np.asarray(value).tolist() for name, value in vars(self.smoothing.value).items()},
+            "first_trigrams": self.first_trigrams.tolist(),
+            "loads": self.loads.tolist(),
+        }
+
+    @classmethod
+    def read(cls, version: Version) -> LanguageModel:
+        ship_package(version.spark)
+        stored, share = version.properties["language_model"], version.spark.sparkContext.broadcast
+        vocabulary = Vocabulary(dict(stored["words"]))
+        tables = {name: np.array(value) for name, value in stored["smoothing"].items()}
+        smoothing = Smoothing(**tables | {"base": vocabulary.size})
+        first_trigrams, loads = np.array(stored["first_trigrams"], np.int64), np.array(stored["loads"])
+        return cls(share(vocabulary), share(smoothing), version.read("shards"), first_trigrams, loads)
+
     def _beside_counts(self, requests: DataFrame, text_bytes: int) -> DataFrame:
         """Join requests with counts: each task gets one shard's row, followed by requests for it.
 

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from classiflora.llm.documents import drop_documents
 from classiflora.llm.language_model import LanguageModel, fit_language_model
-from classiflora.operators.distribution import broadcast_if_small, checkpoint
+from classiflora.operators.distribution import checkpoint, checkpoint_counted, scratch_table
+from classiflora.session import broadcast_bytes
+from classiflora.sources.versions import VersionedFolder
 
 _BINS_PER_DOUBLING = 256
 _HOLD_OUT_ONE_IN = 4
+_ID_BYTES = 32
 # About three standard deviations of the cost of one token, in bits.
 _CHANCE_BITS = 20
 
@@ -44,41 +47,64 @@ class QualityClassifier:
         """The rows that `classify` keeps, unchanged."""
         return drop_documents(docs, self.classify(docs).where(~F.col("keep")))
 
+    def save(self, path: str) -> int:
+        """Store the classifier as a new version under `path`, and return its number."""
+        folder = VersionedFolder(self.thresholds.sparkSession, path)
+        version = folder.begin()
+        self.model.write(version)
+        version.write("thresholds", self.thresholds)
+        return folder.commit(version).number
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, version: int | None = None) -> QualityClassifier:
+        """A saved classifier, by default the newest complete one."""
+        stored = VersionedFolder(spark, path).load(version)
+        return cls(LanguageModel.read(stored), stored.read("thresholds"))
+
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that `labels` rates with `quality` 1, and never with quality 0 or as `toxic`."""
     verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
     good = verdicts.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
-    return docs.join(broadcast_if_small(good, row_bytes=32), "doc_id", "left_semi")
+    good, count = checkpoint_counted(good)
+    if count * _ID_BYTES <= broadcast_bytes(docs.sparkSession):
+        return docs.join(F.broadcast(good), "doc_id", "left_semi")
+    # A fit reads its input three times, and would shuffle the whole corpus each time.
+    return scratch_table(docs.join(good, "doc_id", "left_semi"), "trusted")
 
 
 def fit_quality_classifier(
-    trusted: DataFrame, quantile: float = 0.9, tolerance: float = 3.0, words_per_language: int = 1000
+    trusted: DataFrame,
+    quantile: float = 0.9,
+    tolerance: float = 3.0,
+    min_held_out: int = 3,
+    words_per_language: int = 1000,
 ) -> QualityClassifier:
     """Learn from all of `trusted`, which has `doc_id`, `text` and `lang`. A null language is one of its own.
 
     Three quarters of the texts train the model. The others, which it has not seen, set each language's
     threshold: `tolerance` times the `quantile` of their perplexities. A threshold from trusted text
     leaves a clean corpus whole, where one from the corpus itself would always cut a fixed share. A
-    language that is missing from either part gets no threshold.
+    language without training text, or with fewer than `min_held_out` other texts, gets no threshold.
     """
     if not 0 < quantile <= 1 or tolerance <= 0:
         raise ValueError("quantile must be above 0 and at most 1, and tolerance must be positive.")
     held_out = F.pmod(F.xxhash64("text"), F.lit(_HOLD_OUT_ONE_IN)) == 0
     model = fit_language_model(trusted.where(~held_out), words_per_language)
     quantiles = perplexity_quantiles(model.perplexities(trusted.where(held_out)), quantile)
-    thresholds = quantiles.select("lang", (F.col("perplexity") * tolerance).alias("threshold"))
-    return QualityClassifier(model, checkpoint(thresholds))
+    threshold = (F.col("perplexity") * tolerance).alias("threshold")
+    return QualityClassifier(model, checkpoint(quantiles.where(F.col("n") >= min_held_out).select("lang", threshold)))
 
 
 def perplexity_quantiles(scores: DataFrame, quantile: float) -> DataFrame:
     """Per `lang`, the lowest `perplexity` that this share of its scores does not exceed, rounded up by under 0.3%.
 
-    All scores are counted into a histogram, so the documents of a language are never sorted in one task.
+    All `n` scores are counted into a histogram, so the documents of a language are never sorted in one task.
     """
     own_bin = F.ceil(F.log2("perplexity") * _BINS_PER_DOUBLING).alias("bin")
     histogram = scores.dropna(subset="perplexity").groupBy("lang", own_bin).count()
     language = Window.partitionBy("lang")
     share = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
-    reached = histogram.withColumn("share", share).where(F.col("share") >= quantile)
-    return reached.groupBy("lang").agg(F.pow(2, F.min("bin") / _BINS_PER_DOUBLING).alias("perplexity"))
+    reached = F.pow(2, F.min(F.when(F.col("share") >= quantile, F.col("bin"))) / _BINS_PER_DOUBLING)
+    shares = histogram.withColumn("share", share)
+    return shares.groupBy("lang").agg(reached.alias("perplexity"), F.sum("count").alias("n"))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from classiflora.llm import word_classes
 from classiflora.llm.kneser_ney import Shard, pack, unpack
 from classiflora.llm.language_model import RARE_TOKEN_BITS, fit_language_model
-from classiflora.llm.quality import fit_quality_classifier, perplexity_quantiles, trusted_documents
+from classiflora.llm.quality import QualityClassifier, fit_quality_classifier, perplexity_quantiles, trusted_documents
 from classiflora.llm.tables import read_corpus_table
 from classiflora.llm.word_classes import FIRST_WORD, START, Vocabulary
-from tests.llm.support import assert_clashes_untouched, stored_rows, table, with_clashes
+from tests.llm.support import assert_clashes_untouched, prose, stored_rows, table, with_clashes
 from tests.support import rows_of
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -107,13 +107,22 @@ def test_odd_rows(spark, sample):
     assert classifier.classify(spark.createDataFrame([], SCHEMA)).isEmpty()
 
 
-def test_without_trusted_text_everything_passes(spark):
-    classifier = fit_quality_classifier(spark.createDataFrame([], SCHEMA))
-    judged = classifier.classify(spark.createDataFrame([(1, "a b", "en")], SCHEMA))
-    assert rows_of(judged, "doc_id", "perplexity", "keep") == [(1, None, True)]
+def test_a_reloaded_classifier_judges_alike(spark, sample, tmp_path):
+    docs, _, classifier = sample
+    assert classifier.save(str(tmp_path)) == 1
+    reloaded = QualityClassifier.load(spark, str(tmp_path))
+    assert rows_of(reloaded.classify(docs.repartition(5))) == rows_of(classifier.classify(docs))
 
 
-def test_only_undisputed_labels_are_trusted(spark):
+@pytest.mark.parametrize("trusted", [0, 6])
+def test_with_too_little_trusted_text_everything_passes(spark, trusted):
+    rows = [(doc_id, "so so." * (doc_id + 1), "en") for doc_id in range(trusted)]
+    classifier = fit_quality_classifier(spark.createDataFrame(rows, SCHEMA), min_held_out=6)
+    judged = classifier.classify(spark.createDataFrame([(1, prose(1, 200), "en")], SCHEMA))
+    assert rows_of(judged, "doc_id", "threshold", "keep") == [(1, None, True)]
+
+
+def test_only_undisputed_labels_are_trusted(spark, either_plan):
     rated = [(1, 1, 0), (1, 1, 0), (2, 1, None), (3, 1, 1), (4, 1, 0), (4, 0, 0), (5, None, 0), (None, 1, 0)]
     labels = spark.createDataFrame(rated, "doc_id long, quality int, toxic int")
     docs = table(spark, [(doc_id, "x") for doc_id in (1, 2, 3, 4, 5, 6, None)])
@@ -123,7 +132,7 @@ def test_only_undisputed_labels_are_trusted(spark):
 def test_quantiles_per_language(spark):
     scores = [("en", float(value)) for value in range(1, 101)] + [(None, 8.0)] * 3 + [("de", None)]
     found = perplexity_quantiles(spark.createDataFrame(scores, "lang string, perplexity double"), 0.9)
-    assert dict(found.collect()) == pytest.approx({"en": 90, None: 8}, rel=0.003)
+    assert dict(found.drop("n").collect()) == pytest.approx({"en": 90, None: 8}, rel=0.003)
 
 
 def test_rare_and_repeated_tokens_become_classes():

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classiflora.functions.columns import columns_of
-from classiflora.llm.documents import IDENTITY, attach_spans, drop_documents, identity, whole_text
+from classiflora.llm.documents import IDENTITY, attach, broadcast_if_few, drop_documents, identity, whole_text
 from classiflora.llm.expressions import bit, indices, join_outside, merge_spans, span
 from classiflora.operators.distribution import checkpoint_measured, look_up, scratch_table
 from classiflora.session import broadcast_bytes
@@ -63,7 +63,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 def cut_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """All rows, with each hit word and the separators after it cut from `text`. Null stays null."""
     found = find_contamination(docs, benchmark, window_words).where("n_hit > 0")
-    joined, hit_words = attach_spans(docs, found, "hit_words")
+    joined, finding = attach(docs, broadcast_if_few(found.select(*IDENTITY, "hit_words")))
+    hit_words = finding["hit_words"]
     lead = F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0)
     words = F.regexp_extract_all("text", F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
     text = F.when(hit_words.isNotNull(), F.concat(lead, join_outside(words, hit_words, ""))).otherwise(F.col("text"))

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from classiflora.operators.distribution import broadcast_if_small, checkpoint_measured
 
 IDENTITY = ("doc_id", "text_hash")
-_IDENTITY_BYTES = 64
-_SPAN_BYTES = 48
+_ROW_OVERHEAD_BYTES = 32
 
 
 def whole_text() -> Column:
@@ -33,28 +32,30 @@ def identity() -> list[Column]:
 
 def drop_documents(docs: DataFrame, named: DataFrame) -> DataFrame:
     """The rows of `docs` that `named` does not name."""
-    return _join_findings(docs, named.select(*IDENTITY), F.lit(0), "left_anti")[0]
+    return _join(docs, broadcast_if_few(named.select(*IDENTITY)), "left_anti")[0]
 
 
 def keep_documents(docs: DataFrame, named: DataFrame) -> DataFrame:
     """The rows of `docs` that `named` names."""
-    return _join_findings(docs, named.select(*IDENTITY), F.lit(0), "left_semi")[0]
+    return _join(docs, broadcast_if_few(named.select(*IDENTITY)), "left_semi")[0]
 
 
-def attach_spans(docs: DataFrame, findings: DataFrame, spans: str) -> tuple[DataFrame, Column]:
-    """Join findings with one row per document. Returns the rows and their spans, which are null without a finding."""
-    joined, finding = _join_findings(docs, findings.select(*IDENTITY, spans), F.size(spans) * _SPAN_BYTES, "left")
-    return joined, finding[spans]
+def attach(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, Column]:
+    """Join findings with one row per document. Returns the rows, and a struct of each one's finding or null."""
+    return _join(docs, findings, "left")
 
 
-def _join_findings(docs: DataFrame, findings: DataFrame, more_bytes: Column, how: str) -> tuple[DataFrame, Column]:
-    """Few findings are broadcast, which spares the texts a shuffle."""
+def broadcast_if_few(findings: DataFrame) -> DataFrame:
+    """Store and measure findings, and mark them for broadcast if they fit. That spares the texts a shuffle."""
+    row_bytes = _ROW_OVERHEAD_BYTES + 2 * F.octet_length(F.to_json(F.struct("*")))
+    stored, measured = checkpoint_measured(findings.withColumn("bytes", row_bytes), size=F.sum("bytes"))
+    return broadcast_if_small(stored.drop("bytes"), row_bytes=1, count=measured["size"])
+
+
+def _join(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame, Column]:
     name = "_finding"
     while name in map(str.lower, docs.columns):
         name += "_"
-    row_bytes = F.coalesce(F.octet_length(F.col("doc_id").cast("string")), F.lit(0)) + _IDENTITY_BYTES + more_bytes
-    stored, measured = checkpoint_measured(findings, size=F.sum(row_bytes))
-    side = broadcast_if_small(stored.select(F.struct("*").alias(name)), row_bytes=1, count=measured["size"])
     finding = F.col(name)
     same = [own.eqNullSafe(finding[column]) for column, own in zip(IDENTITY, identity())]
-    return docs.join(side, same, how), finding
+    return docs.join(findings.select(F.struct("*").alias(name)), same, how), finding

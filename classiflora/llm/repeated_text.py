@@ -11,16 +11,18 @@ import hashlib
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from classiflora.functions.columns import columns_of
-from classiflora.llm.documents import IDENTITY, attach_spans, identity, python_text
+from classiflora.llm.documents import IDENTITY, attach, identity, python_text
 from classiflora.llm.expressions import span
 from classiflora.operators.distribution import salt_of
 from classiflora.session import ship_package
@@ -29,7 +31,6 @@ _LINE_FEEDS_BETWEEN = {"line": 1, "paragraph": 2}
 # Whether each code point is white space. None above U+3000 is, so the last entry stands for all the rest.
 _IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_DOCUMENTS_PER_STEP = 500
 _UNIT_TYPE = pa.struct({"start": pa.int32(), "end": pa.int32(), "digest": pa.binary()})
 _CUT_TYPE = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
 
@@ -56,10 +57,10 @@ class Units:
         """The units of a text: start and end in code points, and a 128-bit digest of the normalised words."""
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         edges = np.flatnonzero(np.diff(_IS_SPACE.take(codes, mode="clip"), prepend=True, append=True))
-        starts, ends = edges[::2].tolist(), edges[1::2].tolist()
+        starts, ends = edges[::2], edges[1::2]
         words = " ".join(text.casefold().split()).encode().split()
 
-        line_numbers = np.searchsorted(np.flatnonzero(codes == ord("\n")), edges[::2])
+        line_numbers = np.searchsorted(np.flatnonzero(codes == ord("\n")), starts)
         breaks = (np.flatnonzero(np.diff(line_numbers) >= _LINE_FEEDS_BETWEEN[self.block]) + 1).tolist()
         blocks = zip([0, *breaks], [*breaks, len(words)])
 
@@ -69,7 +70,8 @@ class Units:
             # A unit that overlaps an equal one is skipped, or removing it would eat into the copy that stays.
             if len(content.decode()) >= max(self.min_chars, 1) and taken_until.get(content, 0) <= first:
                 taken_until[content] = end
-                units.append((starts[first], ends[end - 1], hashlib.blake2b(content, digest_size=16).digest()))
+                digest = hashlib.blake2b(content, digest_size=16).digest()
+                units.append((starts.item(first), ends.item(end - 1), digest))
         return units
 
     def _passages(self, words: list[bytes]) -> list[tuple[int, int]]:
@@ -92,26 +94,16 @@ def find_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     Repeated rows are one document, so they do not repeat each other.
     """
     ship_package(docs.sparkSession)
+    rank = [F.asc_nulls_last("doc_id"), "text_hash"]
+    texts = docs.select(*identity(), python_text().alias("text")).sortWithinPartitions(*rank)
+    added = StructType.fromDDL("start int, end int, digest binary, leads boolean")
+    found = texts.mapInArrow(partial(_units_of_rows, units), StructType([*texts.select(*IDENTITY).schema, *added]))
 
-    def cut_into_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for offset in range(0, len(batch), _DOCUMENTS_PER_STEP):
-                some = batch.slice(offset, _DOCUMENTS_PER_STEP)
-                found = pa.array([units.of(text.as_py()) for text in some["text"]], pa.list_(_UNIT_TYPE))
-                owners = some.select(IDENTITY).take(found.value_parent_indices())
-                yield pa.record_batch([*owners.columns, *found.flatten().flatten()], [*IDENTITY, *_UNIT_TYPE.names])
-
-    texts = docs.select(*identity(), python_text().alias("text"))
-    schema = StructType([*texts.select(*IDENTITY).schema, *StructType.fromDDL("start int, end int, digest binary")])
-    salted = texts.mapInArrow(cut_into_units, schema).withColumn("salt", salt_of(docs.sparkSession, *IDENTITY))
-
-    # A unit may be in a third of all documents, so its occurrences are first ranked per salt. Only the
-    # winners then meet, under salt -1, while the others keep their salt and stay spread out.
-    by_rank = Window.partitionBy("digest", "salt").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "start")
-    is_earliest = F.rank().over(by_rank) == 1
-    finalists = salted.withColumn("salt", F.when(is_earliest, -1).otherwise(F.col("salt")))
-    judged = finalists.withColumn("stays", is_earliest & (F.col("salt") == -1))
-    return judged.where(~F.col("stays")).select(*IDENTITY, "start", "end")
+    # A unit may be in a third of all documents. Only the occurrence that leads each batch has to meet
+    # the others; the rest have lost already, and a salt keeps them spread out.
+    salt = F.when(F.col("leads"), -1).otherwise(salt_of(docs.sparkSession, *IDENTITY))
+    place = F.rank().over(Window.partitionBy("digest", salt).orderBy(*rank, "start"))
+    return found.withColumn("place", place).where("place > 1 OR NOT leads").select(*IDENTITY, "start", "end")
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
@@ -122,7 +114,9 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     """
     repeats = find_repeats(docs, units).groupBy(*IDENTITY)
     found = repeats.agg(F.sort_array(F.collect_set(span(F.col("start"), F.col("end")))).alias("repeats"))
-    joined, spans = attach_spans(docs, found, "repeats")
+    # A steady share of any corpus has repeats, so these findings are never few enough to broadcast.
+    joined, finding = attach(docs, found)
+    spans = finding["repeats"]
 
     @F.arrow_udf("text string, removed array<struct<start: int, end: int>>")
     def cut_out(texts: pa.Array, cuts: pa.Array) -> pa.Array:
@@ -134,6 +128,18 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     return cleaned.select(*columns_of(docs.drop("removed")), "removed")
 
 
+def _units_of_rows(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The units of rows that come in rank order. A unit `leads` if none before it in its batch is equal."""
+    for batch in batches:
+        names = list(zip(*batch.select(IDENTITY).to_pydict().values()))
+        distinct = batch.filter([name != previous for name, previous in zip(names, [None, *names])])
+        per_row = [pa.array(units.of(text.as_py()), _UNIT_TYPE) for text in distinct["text"]]
+        owners = distinct.select(IDENTITY).take(np.repeat(np.arange(len(per_row)), list(map(len, per_row))))
+        start, end, digest = pa.concat_arrays(per_row).flatten()
+        leads = pc.index_in(digest, digest).to_numpy() == np.arange(len(digest))
+        yield pa.record_batch([*owners.columns, start, end, digest, leads], [*IDENTITY, *_UNIT_TYPE.names, "leads"])
+
+
 def _cut(text: str, spans: list[dict[str, int]]) -> tuple[str, list[tuple[int, int]]]:
     """Remove sorted spans, merging those that only white space parts.
 

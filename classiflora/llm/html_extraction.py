@@ -30,13 +30,13 @@ _UNREAD_TAGS = frozenset(
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies copyright foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
+    "pager pagination popup promo recommended related replies reply share sharing sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar".split()
 )
-# Class names that begin like this describe their element's state or topic, not its purpose.
-_DESCRIPTIVE_PREFIXES = frozenset("category has no tag with without".split())
+# Class names with these words describe their element's state or topic, not its purpose.
+_DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -217,8 +217,9 @@ def _is_furniture(element: Element) -> bool:
     attributes = element.attributes
     if element.tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES:
         return True
-    if element.tag in HEADINGS:
+    # The ids of headings repeat their text, and the classes in program listings name colours.
+    if element.tag in HEADINGS or element.parent.tag in ("code", "pre"):
         return False
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
     words = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    return any(_FURNITURE_WORDS.intersection(own) and not _DESCRIPTIVE_PREFIXES.intersection(own) for own in words)
+    return any(_FURNITURE_WORDS.intersection(own) and not _DESCRIPTIVE_WORDS.intersection(own) for own in words)

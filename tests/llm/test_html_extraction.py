@@ -64,6 +64,7 @@ def test_density_follows_the_published_formula():
     [
         ("<p> a&amp;b \n\t&#233;&lt;i&gt; c<i>d</i>e<p>f", "a&b é<i> cde\nf"),
         ("plain text", "plain text"),
+        ("<h2 id=cookies>Cookies</h2><pre>bake() <i class=comment># slowly</i></pre>", "Cookies\nbake() # slowly"),
         ("<p>cut off</p><a href='/unfinished", "cut off"),
         ("</div></p><![odd[ x ]]><p>stray", "stray"),
         ("<div>" * 20_000 + "deep", "deep"),
@@ -72,7 +73,7 @@ def test_density_follows_the_published_formula():
         (f"<div class=ad>{PARTS['note']}</div><article><h1>A.</h1><p><b>A.<br></article>", "A.\nA."),
         (f"<article><h1>A.</h1><p>B.</p><div class=comments>{PARTS['long_talk']}</div></article>", "A.\nB."),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_small_and_broken_pages(page, text):
     assert main_text(page) == text

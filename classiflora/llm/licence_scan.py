@@ -1,6 +1,6 @@
 """Recognising licences by the Dice coefficient between sets of word bigrams.
 
-A notice would vanish in a long text, so each line and each paragraph is compared as well as the whole.
+A notice would vanish in a long text, so each paragraph, line and sentence is compared as well as the whole.
 Case, punctuation, copyright statements and the spelling of "licence" are ignored. No Python worker is
 involved, and only matches are shuffled.
 """
@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classiflora.llm.documents import IDENTITY, identity, whole_text
-from classiflora.llm.expressions import indices, let, plain_words, span, split_located
+from classiflora.llm.expressions import indices, let, plain_words, running, span, split_located
 from classiflora.operators.distribution import checkpoint_measured, look_up
 
 _LINE_BREAK = r"\n"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+_SENTENCE_END = r"[.!?|]\h+(?=\S)"
 _COPYRIGHT_STATEMENT = r"(?:copyright(?: \(c\)| ©)?|\(c\)|©) \d{4}[^\n]*?(?:\.\s|\n|\z)"
 _ROUNDING_SLACK = 1e-9
 
@@ -26,8 +27,9 @@ def scan_licences(docs: DataFrame, templates: DataFrame, min_dice: float = 0.8)
     Returns one row per document, repeated rows counting once: `doc_id`, `text_hash`, its `matches`
     (`start` and `end` in code points, `licence`, `dice`), their distinct `licences`, and the `licence`
     and `dice` of the best. A piece of text matches only its most similar template, and ties go to the
-    first name. Without a match the lists are empty and the rest is null; so it is for null texts, for
-    texts of under two words, and if there are no templates.
+    first name. A match inside a longer one of its licence is listed only if it is more similar. Without
+    a match the lists are empty and the rest is null; so it is for null texts, for texts of under two
+    words, and if there are no templates.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1.")
@@ -45,7 +47,8 @@ def scan_licences(docs: DataFrame, templates: DataFrame, min_dice: float = 0.8)
     found = (
         compared.where(matched | F.col("is_whole"))
         .groupBy(*IDENTITY)
-        .agg(F.sort_array(F.collect_set(F.when(matched, match))).alias("matches"))
+        .agg(F.collect_set(F.when(matched, match)).alias("matches"))
+        .withColumn("matches", _without_nested(F.col("matches")))
     )
     licences = F.sort_array(F.array_distinct("matches.licence"))
     return found.select("*", licences.alias("licences"), F.inline_outer(_most_similar(F.col("matches"))))
@@ -86,18 +89,57 @@ def _banded_templates(templates: DataFrame, min_dice: float) -> DataFrame:
 
 
 def _pieces(docs: DataFrame) -> DataFrame:
-    """Every whole text, and its paragraphs and lines if it has several, each with its span and `bigrams`."""
-    text = whole_text()
-    parts = [
-        let(split_located(text, separator), lambda pieces: F.when(F.size(pieces) > 1, pieces).otherwise(F.array()))
-        for separator in (_PARAGRAPH_BREAK, _LINE_BREAK)
-    ]
-    whole = F.array(span(F.lit(0), F.length(text), value=text))
-    pieces = docs.select(*identity(), "text").select(*IDENTITY, F.posexplode(F.concat(whole, *parts)))
-    is_whole = (F.col("pos") == 0).alias("is_whole")
+    """Every whole text and its paragraphs, lines and sentences, each with its span and `bigrams`.
+
+    A piece is split only if it has several parts, so no stretch of text is compared twice.
+    """
+    whole = span(F.lit(0), F.length(whole_text()), value=whole_text())
+    paragraphs = F.filter(_parts(whole, _PARAGRAPH_BREAK), lambda own: own["value"].contains("\n"))
+    blocks = F.concat(F.array(whole), paragraphs, _parts(whole, _LINE_BREAK))
+    rows = docs.select(*identity(), "text").select(*IDENTITY, F.posexplode(blocks).alias("block_number", "block"))
+
+    block = F.col("block")
+    sentences = F.when(block["value"].contains("\n"), F.array()).otherwise(_parts(block, _SENTENCE_END))
+    pieces = rows.select(*IDENTITY, "block_number", F.posexplode(F.array_prepend(sentences, block)))
+    is_whole = ((F.col("block_number") == 0) & (F.col("pos") == 0)).alias("is_whole")
     return pieces.select(*IDENTITY, is_whole, "col.start", "col.end", _bigrams(F.col("col.value")).alias("bigrams"))
 
 
+def _parts(piece: Column, separator: str) -> Column:
+    """The parts of a piece as spans of the whole text, or none if there is only one."""
+
+    def placed(part: Column) -> Column:
+        return span(piece["start"] + part["start"], piece["start"] + part["end"], value=part["value"])
+
+    def if_several(parts: Column) -> Column:
+        return F.when(F.size(parts) > 1, F.transform(parts, placed)).otherwise(F.array())
+
+    return let(split_located(piece["value"], separator), if_several)
+
+
+def _without_nested(matches: Column) -> Column:
+    """The matches in text order, less those that the widest one of their licence around them equals or beats."""
+
+    def ordered(match: Column) -> Column:
+        return F.struct(match["licence"], match["start"], -match["end"], match.alias("match"))
+
+    def extent(match: Column) -> Column:
+        return F.struct(*(match[name].alias(name) for name in ("licence", "end", "dice")))
+
+    def telling(items: Column, widest: Column) -> Column:
+        def adds_something(own: Column, i: Column) -> Column:
+            outer = F.get(widest, i - 1)
+            is_inside = outer["licence"].eqNullSafe(own["licence"]) & (outer["end"] >= own["end"])
+            return ~is_inside | (own["dice"] > outer["dice"])
+
+        return F.sort_array(F.filter(items, adds_something))
+
+    def sift(items: Column) -> Column:
+        return let(running(F.transform(items, extent), F.greatest), lambda widest: telling(items, widest))
+
+    return let(F.sort_array(F.transform(matches, ordered))["match"], sift)
+
+
 def _best_template(min_dice: float) -> Column:
     """Of the templates `near` a piece in size, the most similar one if it is similar enough."""
     size = F.size("bigrams")

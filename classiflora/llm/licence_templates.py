@@ -81,11 +81,13 @@ _PARAGRAPHS = {
 
 
 def default_templates(spark: SparkSession) -> DataFrame:
-    """Notices and key paragraphs of common licences, as `licence` and `text`."""
+    """Notices, SPDX tags and key paragraphs of common licences, as `licence` and `text`."""
     names = literal_rows(spark, list(_NAMES.items()), "licence string, name string")
     opened = names.withColumn("opening", F.explode(F.lit(list(_OPENINGS))))
     notices = opened.select("licence", F.concat_ws(" ", "opening", "name").alias("text"))
-    return notices.unionByName(literal_rows(spark, list(_PARAGRAPHS.items()), "licence string, text string"))
+    tags = names.select("licence", F.concat(F.lit("SPDX-License-Identifier: "), "licence").alias("text"))
+    paragraphs = literal_rows(spark, list(_PARAGRAPHS.items()), "licence string, text string")
+    return notices.unionByName(tags).unionByName(paragraphs)
 
 
 def read_templates(spark: SparkSession, folder: str) -> DataFrame:

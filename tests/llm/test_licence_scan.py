@@ -52,6 +52,26 @@ def test_notices_are_located_in_odd_rows(spark):
     ]
 
 
+def test_notices_inside_a_line_are_located(spark):
+    notice, reserved, lead = "Released under the MIT License", "All rights reserved.", f"𝄞\n{prose(1, 300)}. "
+    rows = [(1, f"{lead}{notice}. {prose(2, 300)}"), (2, f"{notice}. {reserved}"), (3, f"Home | {notice} | Contact us")]
+    rows += [(4, "// SPDX-License-Identifier: GPL-2.0-only\nint main;"), (5, "SPDX-License-Identifier: Zlib")]
+    rows += [(6, f"{prose(3, 20)}. {notice}. " * 2000)]
+    texts, found = dict(rows), scan_licences(table(spark, rows), default_templates(spark)).collect()
+    quoted = {
+        row.doc_id: [(own.licence, texts[row.doc_id][own.start : own.end].strip(" .")) for own in row.matches]
+        for row in found
+    }
+    assert quoted == {
+        1: [("MIT", notice)],
+        2: [("MIT", notice), ("LicenseRef-All-Rights-Reserved", reserved[:-1])],
+        3: [("MIT", notice)],
+        4: [("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-only")],
+        5: [],
+        6: [("MIT", notice)] * 2000,
+    }
+
+
 def test_templates_from_a_folder_and_empty_tables(spark, tmp_path):
     (tmp_path / "Own-1.0.txt").write_text(f"{prose(1, 40)}\n\n{prose(2, 40)}", encoding="utf-8")
     docs, templates = table(spark, [(1, f"{prose(1, 40)}\n\n{prose(2, 35)}")]), read_templates(spark, str(tmp_path))

@@ -1,12 +1,15 @@
 """Recognising licences by the Dice coefficient between sets of word bigrams.
 
 A notice would vanish in a long text, so each paragraph, line and sentence is compared as well as the whole.
-Case, punctuation, copyright statements and the spelling of "licence" are ignored. No Python worker is
-involved, and only matches are shuffled.
+Prefix filtering (Chaudhuri et al. 2006) proves of most texts that no part of them can match, and those are
+not split. Case, punctuation, copyright statements and the spelling of "licence" are ignored. No Python
+worker is involved, and only matches are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +20,9 @@ from classiflora.operators.distribution import checkpoint_measured, look_up
 _LINE_BREAK = r"\n"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_END = r"[.!?|]\h+(?=\S)"
-_COPYRIGHT_STATEMENT = r"(?:copyright(?: \(c\)| ©)?|\(c\)|©) \d{4}[^\n]*?(?:\.\s|\n|\z)"
+_COPYRIGHT_STATEMENT = r"(?:copyright(?: \(c\)| ©)?|\(c\)|©) \d{4}[^\n]*?(?:[.!?|]\h|\n|\z)"
 _ROUNDING_SLACK = 1e-9
+_MAX_PREFIX_BIGRAMS = 1 << 16
 
 
 def scan_licences(docs: DataFrame, templates: DataFrame, min_dice: float = 0.8) -> DataFrame:
@@ -38,7 +42,7 @@ def scan_licences(docs: DataFrame, templates: DataFrame, min_dice: float = 0.8)
     entry = F.struct("licence", "template", "fewest", "most")
     by_band = banded.groupBy("band").agg(F.collect_list(entry).alias("near"))
 
-    pieces = _pieces(docs).withColumn("band", _band(F.size("bigrams")))
+    pieces = _pieces(docs, _may_hold_match(banded)).withColumn("band", _band(F.size("bigrams")))
     compared = look_up(pieces, by_band, measured["size"], ["band"], ["doc_id", "start"], "left").select(
         *IDENTITY, "is_whole", "start", "end", F.inline_outer(_best_template(min_dice))
     )
@@ -54,18 +58,32 @@ def scan_licences(docs: DataFrame, templates: DataFrame, min_dice: float = 0.8)
     return found.select("*", licences.alias("licences"), F.inline_outer(_most_similar(F.col("matches"))))
 
 
-def _bigrams(text: Column) -> Column:
-    """The distinct word bigrams of the normalised text, as 64-bit hashes."""
+def _word_pairs(text: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each word of the normalised text with the next."""
 
     def without_statements(lowered: Column) -> Column:
         may_have_one = lowered.contains("copyright") | lowered.contains("(c)") | lowered.contains("©")
         return F.when(may_have_one, F.regexp_replace(lowered, _COPYRIGHT_STATEMENT, " ")).otherwise(lowered)
 
     def pairs(words: Column) -> Column:
-        return F.transform(indices(F.size(words) - 1), lambda i: F.xxhash64(words[i], words[i + 1]))
+        return F.transform(indices(F.size(words) - 1), lambda i: combine(words[i], words[i + 1]))
 
     bare = F.replace(let(F.lower(text), without_statements), F.lit("licenc"), F.lit("licens"))
-    return F.array_distinct(let(plain_words(bare), pairs))
+    return let(plain_words(bare), pairs)
+
+
+def _bigrams(text: Column) -> Column:
+    """The distinct word bigrams of a text, as 64-bit hashes."""
+    return F.array_distinct(_word_pairs(text, F.xxhash64))
+
+
+def _bigrams_by_length(text: Column) -> Column:
+    """The same set with the longest bigrams first, which ordinary text is least likely to hold."""
+
+    def ranked(first: Column, second: Column) -> Column:
+        return F.struct(-F.length(first) - F.length(second), F.xxhash64(first, second).alias("hash"))
+
+    return F.array_distinct(F.sort_array(_word_pairs(text, ranked))["hash"])
 
 
 def _band(size: Column) -> Column:
@@ -81,28 +99,45 @@ def _banded_templates(templates: DataFrame, min_dice: float) -> DataFrame:
     size = F.size("template")
     return (
         templates.dropna(subset=["licence", "text"])
-        .select("licence", _bigrams(F.col("text")).alias("template"))
+        .select("licence", _bigrams_by_length(F.col("text")).alias("template"))
         .where(size > 0)
         .withColumns({"fewest": F.ceil(size / factor), "most": F.floor(size * factor)})
         .withColumn("band", F.explode(F.sequence(_band(F.col("fewest")), _band(F.col("most")))))
     )
 
 
-def _pieces(docs: DataFrame) -> DataFrame:
-    """Every whole text and its paragraphs, lines and sentences, each with its span and `bigrams`.
+def _may_hold_match(templates: DataFrame) -> Column:
+    """False only if no part of a `piece` can match.
 
-    A piece is split only if it has several parts, so no stretch of text is compared twice.
+    A match shares at least `fewest` bigrams with its template, so it cannot lack all the template's first
+    `size - fewest + 1`. If those are too many to put into a plan, every piece is split.
     """
-    whole = span(F.lit(0), F.length(whole_text()), value=whole_text())
-    paragraphs = F.filter(_parts(whole, _PARAGRAPH_BREAK), lambda own: own["value"].contains("\n"))
-    blocks = F.concat(F.array(whole), paragraphs, _parts(whole, _LINE_BREAK))
-    rows = docs.select(*identity(), "text").select(*IDENTITY, F.posexplode(blocks).alias("block_number", "block"))
-
-    block = F.col("block")
-    sentences = F.when(block["value"].contains("\n"), F.array()).otherwise(_parts(block, _SENTENCE_END))
-    pieces = rows.select(*IDENTITY, "block_number", F.posexplode(F.array_prepend(sentences, block)))
-    is_whole = ((F.col("block_number") == 0) & (F.col("pos") == 0)).alias("is_whole")
-    return pieces.select(*IDENTITY, is_whole, "col.start", "col.end", _bigrams(F.col("col.value")).alias("bigrams"))
+    prefix = F.slice("template", 1, (F.size("template") - F.col("fewest") + 1).cast("int"))
+    hashes = templates.select(F.explode(prefix)).distinct().take(_MAX_PREFIX_BIGRAMS + 1)
+    if not 0 < len(hashes) <= _MAX_PREFIX_BIGRAMS:
+        return F.lit(bool(hashes))
+    listed = ", ".join(f"{value}L" for (value,) in hashes)
+    return F.expr(f"exists(piece.bigrams, bigram -> bigram IN ({listed}))")
+
+
+def _pieces(docs: DataFrame, may_hold_match: Column) -> DataFrame:
+    """Every whole text, and its paragraphs, lines and sentences that could match, with their spans and `bigrams`."""
+
+    def hashed(own: Column) -> Column:
+        return own.withField("bigrams", _bigrams(own["value"]))
+
+    def with_parts(rows: DataFrame, splits: Column, parts: Column) -> DataFrame:
+        family = F.array_prepend(F.when(splits, F.transform(parts, hashed)).otherwise(F.array()), piece)
+        members = rows.select(*IDENTITY, "is_whole", F.posexplode(family).alias("place", "piece"))
+        return members.select(*IDENTITY, (F.col("is_whole") & (F.col("place") == 0)).alias("is_whole"), "piece")
+
+    piece = F.col("piece")
+    whole = hashed(span(F.lit(0), F.length(whole_text()), value=whole_text()))
+    texts = docs.select(*identity(), F.lit(True).alias("is_whole"), whole.alias("piece"))
+    paragraphs = F.filter(_parts(piece, _PARAGRAPH_BREAK), lambda own: own["value"].contains("\n"))
+    blocks = with_parts(texts, may_hold_match, F.concat(paragraphs, _parts(piece, _LINE_BREAK)))
+    pieces = with_parts(blocks, ~piece["value"].contains("\n") & may_hold_match, _parts(piece, _SENTENCE_END))
+    return pieces.select(*IDENTITY, "is_whole", "piece.start", "piece.end", "piece.bigrams")
 
 
 def _parts(piece: Column, separator: str) -> Column:

@@ -36,6 +36,20 @@ def test_size_bounds_lose_no_match(spark, either_plan, min_dice):
     assert rows_of(found, "doc_id", "licence", "dice") == expected
 
 
+@pytest.mark.parametrize("prefix_bigrams", [0, 1000])
+def test_prefix_filtering_loses_no_sentence(spark, monkeypatch, prefix_bigrams):
+    monkeypatch.setattr("classiflora.llm.licence_scan._MAX_PREFIX_BIGRAMS", prefix_bigrams)
+    draw, templates = random.Random(2), [(f"L{i}", prose(i, 4 + 3 * i)) for i in range(8)]
+    docs, expected = [], []
+    for doc_id in range(300):
+        name, template = draw.choice(templates)
+        excerpt = " ".join(template.split()[draw.randint(0, 2) :][: draw.randint(2, 30)])
+        docs.append((doc_id, f"{prose(100, 40)}\n{prose(101, 40)}. {excerpt}! {prose(102, 40)}"))
+        expected.append((doc_id, [name] if dice(excerpt, template) >= 0.8 else []))
+    found = scan_licences(table(spark, docs), spark.createDataFrame(templates, SCHEMA))
+    assert rows_of(found, "doc_id", "licences") == expected
+
+
 def test_notices_are_located_in_odd_rows(spark):
     long, notice = prose(1, 50_000), "RELEASED under the MIT licence!"
     rows = [(1, None), (2, ""), (3, "word"), (4, f"𝄞\n{notice}\n{long}")]

@@ -4,6 +4,7 @@ An element's density is its characters per tag, scaled down by its share of link
 container whose children's densities have the largest sum. The lowest density on the path from the body
 to it is the threshold that decides which neighbours belong to the article and which link lists do not.
 Elements that declare themselves menus, adverts, comments and the like count as links and are never kept.
+Where nothing is declared, the place of the headline and the shape of a comment thread weigh the sums.
 """
 
 from __future__ import annotations
@@ -39,9 +40,16 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Headings above reader comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |readers?'? |user )?(?:comments?|kommentare?|commentaires?|comentarios?)(?: \(\d+\))?:?"
+    r"|\d+ (?:reply|replies|responses?)|(?:leave|add|post) a (?:comment|reply)"
+)
 
 # How much more a density sum counts inside an `article` or `main` element, and again beside the headline.
+# Inside a thread of signed posts it counts less, by the square of this.
 _ARTICLE_WEIGHT = 4
+_MAX_BYLINE_CHARS = 48
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -75,9 +83,13 @@ class Measures:
     link_tags: int = 0
     excluded_chars: int = 0
     prose: int = 0
+    is_headline: bool = False
     has_headline: bool = False
     has_main: bool = False
     in_article: bool = False
+    beside_headline: bool = False
+    follows_headline: bool = False
+    in_thread: bool = False
     excluded: bool = False
 
 
@@ -97,11 +109,12 @@ class MeasuredPage:
         elements = parse_elements(html)
         self._of = {element: Measures() for element in elements}
         self._body = self._of[elements[0]]
+        self._find_headlines(elements)
         self._exclude_furniture(elements)
         self._count(elements)
+        self._note_surroundings(elements)
 
-        containers = [own for own in elements if own.tag in CONTAINERS and not self._of[own].excluded]
-        path = [max(reversed(containers), key=self._weighted_sum)]
+        path = [self._densest([own for own in elements if own.tag in CONTAINERS and not self._of[own].excluded])]
         while path[-1].parent:
             path.append(path[-1].parent)
         self.threshold = min(map(self.density, path))
@@ -131,6 +144,13 @@ class MeasuredPage:
                 border = [None] if item.tag in BLOCKS or item.tag == "br" else []
                 pending += [*border, *reversed(self._kept_content(item)), *border]
 
+    def _find_headlines(self, elements: list[Element]) -> None:
+        """A headline is an `h1`, or another heading that makes up most of the page's title."""
+        title = next((_label(own) for own in elements if own.tag == "title"), "")
+        for heading in (own for own in elements if own.tag in HEADINGS):
+            label = _label(heading)
+            self._of[heading].is_headline = heading.tag == "h1" or (2 * len(label) > len(title) and label in title)
+
     def _exclude_furniture(self, elements: list[Element]) -> None:
         """A marked element is spared if it wraps the article, as a form around a whole page does."""
         for element in reversed(elements):
@@ -138,7 +158,7 @@ class MeasuredPage:
             own.excluded = _is_unread(element)
             is_prose = not (own.excluded or element.tag == "a" or element.tag in HEADINGS)
             own.prose = own.prose + _own_chars(element) if is_prose else 0
-            own.has_headline = not own.excluded and (own.has_headline or element.tag == "h1")
+            own.has_headline = not own.excluded and (own.has_headline or own.is_headline)
             own.has_main |= element.tag == "main"
             if element.parent:
                 above = self._of[element.parent]
@@ -166,9 +186,45 @@ class MeasuredPage:
                 above.tags += own.tags + 1
                 above.link_tags += own.link_tags + is_link
 
+    def _note_surroundings(self, elements: list[Element]) -> None:
+        """Mark a headline's parent and the first prose after it, and everything inside a thread."""
+        for element in elements:
+            own, children = self._of[element], [self._of[child] for child in element.children]
+            if own.excluded or not own.prose or not children:
+                continue
+            own.in_thread = own.in_thread or self._is_thread(element)
+            awaits_prose = False
+            for child in children:
+                child.in_thread = own.in_thread
+                child.follows_headline = awaits_prose and child.prose > _MAX_BYLINE_CHARS and not child.excluded
+                awaits_prose = child.is_headline or (awaits_prose and not child.follows_headline)
+                own.beside_headline |= child.is_headline
+
+    def _is_thread(self, element: Element) -> bool:
+        """Whether most prose is in several posts, each of which opens with a short byline that is no heading."""
+
+        def is_post(post: Element) -> bool:
+            byline = next((child for child in post.children if self._of[child].chars), None)
+            if post.tag == "p" or not byline or byline.tag in HEADINGS:
+                return False
+            return self._of[byline].chars <= min(_MAX_BYLINE_CHARS, self._of[post].chars // 2)
+
+        own = self._of[element]
+        posts = [self._of[child].prose for child in element.children if is_post(child) and not self._of[child].excluded]
+        return len(posts) > 1 and 10 * sum(posts) >= 9 * own.prose and not own.has_headline
+
+    def _densest(self, containers: list[Element]) -> Element:
+        """Following the headline is no advantage over the container that holds it, and the rest of the text."""
+        best = max(reversed(containers), key=self._weighted_sum)
+        only_follows = self._of[best].follows_headline and not self._of[best].beside_headline
+        if only_follows and self._weighted_sum(best) < _ARTICLE_WEIGHT * self._weighted_sum(best.parent):
+            return best.parent
+        return best
+
     def _weighted_sum(self, container: Element) -> float:
-        beside_headline = any(child.tag == "h1" for child in container.children) and self._of[container].prose > 0
-        return self.density_sum(container) * _ARTICLE_WEIGHT ** (self._of[container].in_article + beside_headline)
+        own = self._of[container]
+        place = 1 if own.beside_headline or own.follows_headline else -2 * own.in_thread
+        return self.density_sum(container) * _ARTICLE_WEIGHT ** (own.in_article + place)
 
     def _article_parts(self) -> list[Element]:
         """The article with those siblings that continue it: its headline, and dense text of the same make."""
@@ -198,7 +254,7 @@ class MeasuredPage:
     def _headline_within(self, element: Element) -> list[Element | str]:
         if _is_unread(element) or not self._of[element].in_article:
             return []
-        if element.tag == "h1":
+        if self._of[element].is_headline:
             return element.content
         return [child for child in element.children if self._of[child].has_headline]
 
@@ -207,6 +263,20 @@ def _own_chars(element: Element) -> int:
     return sum(len(item.strip()) for item in element.content if isinstance(item, str))
 
 
+def _label(element: Element) -> str:
+    """The text in an element and in its children, in lower case and with white space collapsed."""
+    parts = (part for item in element.content for part in ([item] if isinstance(item, str) else item.content))
+    return " ".join("".join(part for part in parts if isinstance(part, str)).casefold().split())
+
+
+def _announces_comments(element: Element) -> bool:
+    """Whether a heading such as "3 comments" opens a list of posts. Over plain paragraphs it names a topic."""
+    first = next((item for item in element.content if isinstance(item, Element) or item.strip()), None)
+    if not isinstance(first, Element) or first.tag not in HEADINGS or not _COMMENTS_HEADING.fullmatch(_label(first)):
+        return False
+    return not any(child.tag in ("p", "pre") for child in element.children)
+
+
 def _is_unread(element: Element) -> bool:
     attributes = element.attributes
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
@@ -215,7 +285,7 @@ def _is_unread(element: Element) -> bool:
 
 def _is_furniture(element: Element) -> bool:
     attributes = element.attributes
-    if element.tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES:
+    if element.tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES or _announces_comments(element):
         return True
     # The ids of headings repeat their text, and the classes in program listings name colours.
     if element.tag in HEADINGS or element.parent.tag in ("code", "pre"):

@@ -23,6 +23,7 @@ PARTS = {
     "links": "<ul>" + "".join(f"<li><a href='/{i}'>{prose(10 + i, 2)}</a>" for i in range(8)) + "</ul>",
     "note": prose(4, 25),
     "talk": "".join(f"<div><a href='/u'>user</a><p>{prose(20 + i, 30)}</p></div>" for i in range(4)),
+    "signed_talk": "".join(f"<div><b>user {i}</b><p>{prose(40 + i, 200)}</p></div>" for i in range(12)),
     "long_talk": "".join(f"<article><p>{prose(30 + i, 300)}</p></article>" for i in range(9)),
 }
 LAYOUTS = {
@@ -32,6 +33,10 @@ LAYOUTS = {
     "<div>{talk}</div></div><div>{note}</div>",
     "table": "<table><tr><td>{links}<td>{h1}{broken}<td>{note}<tr><td>{note}</table>",
     "comments longer than the article": "<div class=post>{h1}{first}{rest}</div><div id=userComments>{long_talk}</div>",
+    "long thread without a name": "<div><div>{h1}<div>{first}{rest}</div></div><div>{signed_talk}</div></div>",
+    "comments under a heading": "<div>{h1}{first}{rest}<div><h3>9 Comments</h3>{long_talk}</div></div>",
+    "headline known by the title": "<title>The headline | Site</title><article><header><h2>The headline</h2>"
+    "<p>by someone</p></header>{first}{rest}</article><div>{signed_talk}</div>",
     "furniture inside": "<article><header>{h1}<p>by someone</p></header>{first}<div class='ad-slot'>{note}</div>"
     "<div>{links}</div>{rest}<form>{note}</form><p hidden>{note}<section class=comments>{talk}</section></article>",
     "split body": "<div>{links}</div><div>{h1}<div>{first}</div><div>{links}</div><div>{rest}</div></div>",
@@ -53,6 +58,14 @@ def test_dense_siblings_of_the_same_make_continue_the_article():
     assert main_text(page).split("\n") == ["Title", *first, *rest]
 
 
+def test_articles_that_resemble_comments_stay():
+    topic = f"<article>{PARTS['h1']}{PARTS['first']}<section><h2>Comments</h2>{PARTS['rest']}</section></article>"
+    assert main_text(topic).split("\n") == [*LINES[:3], "Comments", *LINES[3:]]
+    interview = f"<div>{PARTS['note']}</div><div>{PARTS['h1']}<div>{PARTS['signed_talk']}</div></div>"
+    turns = [line for i in range(12) for line in (f"user {i}", prose(40 + i, 200))]
+    assert main_text(interview).split("\n") == [LINES[0], *turns]
+
+
 def test_density_follows_the_published_formula():
     own, body = Measures(chars=200, tags=5, link_chars=20, link_tags=2), Measures(chars=1000, link_chars=250)
     base = math.log(200 / 180 * 20 + 250 / 1000 * 200 + math.e)

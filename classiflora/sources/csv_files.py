@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from classiflora.functions.columns import Steps, columns_of, derive, quoted
 from classiflora.functions.csv_fields import field_text, split_fields
-from classiflora.operators.distribution import checkpoint, checkpoint_counted, look_up, spread
+from classiflora.operators.distribution import checkpoint, checkpoint_counted, checkpoint_measured, look_up, spread
 from classiflora.session import ship_package
 from classiflora.sources.storage import Storage
 
@@ -53,18 +53,30 @@ def locate_lines(text: DataFrame) -> DataFrame:
 
 
 def bind_file_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bind the output of `locate_lines`, not yet filtered or shuffled, to each file's first line."""
+    """Bind the output of `locate_lines`, not yet filtered or shuffled, to each file's first line.
+
+    One pass over each file's first split sets aside its header, and any record there with the same hash.
+    The scan of all records then needs no line positions, and so stays in the JVM.
+    """
     ship_package(lines.sparkSession)
-    opens_file = _opens_file()
-    headers = lines.where("_offset = 0").withColumn("_opens", opens_file).where("_opens")
-    records = lines.withColumn("_opens", opens_file).where("NOT _opens").drop("_opens")
-    return _bind(records, headers, ["file"], columns).drop("_offset")
+    in_first_split, line_hash = F.col("_offset") == 0, F.xxhash64("line")
+    marked = lines.where(in_first_split).withColumn("_is_header", _is_header()).where(F.isnotnull("_is_header"))
+    aside, counts = checkpoint_measured(marked, lines=F.count("*"), files=F.count_if("_is_header"))
+
+    headers = aside.where("_is_header").withColumn("_header_hash", line_hash)
+    records = lines.withColumn("_unsure", in_first_split)
+    if counts["lines"] > counts["files"]:
+        look_alikes = aside.where("NOT _is_header").drop("_is_header")
+        records = records.unionByName(look_alikes.withColumn("_unsure", F.lit(False)))
+    bound = _bind(records, headers, counts["files"], ["file"], columns, "_header_hash")
+    was_set_aside = F.col("_unsure") & line_hash.eqNullSafe(F.col("_header_hash"))
+    return bound.where(~was_set_aside).drop("_offset", "_unsure", "_header_hash")
 
 
 def bind_numbered_lines(lines: DataFrame, file_keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Bind a table of `line` and `line_no`, whose files are named by `file_keys`, to each line 1."""
-    records = spread(lines.where(F.col("line_no") > 1))
-    return _bind(records, lines.where(F.col("line_no") == 1), file_keys, columns)
+    headers, files = checkpoint_counted(lines.where(F.col("line_no") == 1).select(*file_keys, "line"))
+    return _bind(spread(lines.where(F.col("line_no") > 1)), headers, files, file_keys, columns)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -91,13 +103,18 @@ def _scan(spark: SparkSession, folder: str, file_format: str, schema: str, parti
     return spark.read.load(folder, file_format, schema).withColumns(absent)
 
 
-def _bind(records: DataFrame, headers: DataFrame, file_keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per non-empty line. A field is null if empty, beyond the line's end or not in the header."""
+def _bind(
+    records: DataFrame, headers: DataFrame, files: int, file_keys: Sequence[str], columns: Sequence[str], *carried: str
+) -> DataFrame:
+    """One row per non-empty line, with the `carried` columns of its file's stored header.
+
+    A field is null if empty, beyond the line's end or not in the header.
+    """
     header_steps, record_steps = _binding_steps(tuple(columns))
-    layouts, files = checkpoint_counted(derive(headers, header_steps).select(*file_keys, "_positions"))
+    layouts = derive(headers, header_steps).select(*file_keys, *carried, "_positions")
     layout_bytes = files * (256 + 4 * len(columns))
     joined = look_up(records.where("line <> ''"), layouts, layout_bytes, file_keys, columns_of(records), "left")
-    return derive(joined, record_steps).select(*records.columns, *map(quoted, columns))
+    return derive(joined, record_steps).select(*records.columns, *carried, *map(quoted, columns))
 
 
 @cache
@@ -114,9 +131,20 @@ def _file() -> Column:
     return F.col("_metadata.file_path").alias("file")
 
 
-def _opens_file() -> Column:
-    """True on each file's first line."""
-    return (_place_in_split() == 0) & (F.col("_offset") == 0)
+def _is_header() -> Column:
+    """In a scan of first splits: true on a file's first line, false on later ones with its hash, and else null."""
+
+    @F.arrow_udf("boolean")
+    def marks(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        previous, carried = None, 0
+        for batch in batches:
+            files, hashes = (column.to_numpy() for column in batch)
+            entering = np.concatenate([files[:1] != previous, files[1:] != files[:-1]])
+            header_hashes = np.concatenate([[carried], hashes[entering]])[np.cumsum(entering)]
+            yield pa.array(entering, mask=hashes != header_hashes)
+            previous, carried = files[-1], header_hashes[-1]
+
+    return marks.asNondeterministic()(F.xxhash64("file"), F.xxhash64("line"))
 
 
 def _place_in_split() -> Column:

@@ -41,6 +41,15 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
     assert len({record[2] for record in records}) > 8
 
 
+def test_repeated_headers_stay_records_and_the_scan_needs_no_python(spark, tmp_path, either_plan):
+    folder = write_files(tmp_path, large="y,x\n2,1\n" * 1000, small="x,y\ny,x", headless="\nx,y\n\n")
+    small_parts = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.execution.arrow.maxRecordsPerBatch": "101"}
+    with changed_settings(spark, small_parts):
+        records = read_csv_folder(spark, folder, ["x"])
+        assert "Python" not in records._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(records.groupBy("x").count(), "x", "count") == [(None, 1), ("1", 1000), ("x", 999), ("y", 1)]
+
+
 def test_subfolders_become_columns(spark, tmp_path):
     assert rows_of(read_csv_folder(spark, str(tmp_path), ["x"], "site bigint"), "site", "x") == []
     write_files(tmp_path / "site=1", upload="x\n1\n")

@@ -17,7 +17,7 @@ from classiflora.jobs import predict, publish, study, train, uploads
 from classiflora.operators.features import label_rows
 from classiflora.session import build_session
 from classiflora.sources.csv_files import list_files, read_csv_folder
-from classiflora.sources.sinks import FORMATS, read_records, replace_table, write_records
+from classiflora.sources.sinks import FORMATS, read_records, replace_table, require_apart, write_records
 from classiflora.sources.tables import SCHEMAS
 from classiflora.spec import FLOWERS, DatasetSpec
 from classiflora.streaming.batches import read_arrivals
@@ -111,6 +111,7 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the newest model to a folder of labelled CSV files."""
+    require_apart(spark, [args.input], args.dest)
     scored = predict.score_records(read_csv_folder(spark, args.input, args.spec.columns), args.model)
     write_records(scored, args.dest, args.format)
 

@@ -13,7 +13,7 @@ from classiflora.operators.neighbours.classifier import KNNModel
 from classiflora.operators.requests import distinct_requests
 from classiflora.operators.svm.model import KernelModel
 from classiflora.sources.models import ModelStore
-from classiflora.sources.sinks import write_and_read
+from classiflora.sources.sinks import require_unread, write_and_read
 
 REPLY_SCHEMA = (
     "request_id bigint, status string, reason string, prediction int, percentages array<double>, reply string"
@@ -47,6 +47,7 @@ def write_replies(
     requests: DataFrame, model: KNNModel | KernelModel, dest: str, all_classes: bool = False
 ) -> DataFrame:
     """Answer each distinct `request_id` of a request log, and return the replies as stored."""
+    require_unread(requests, dest)
     decoded = distinct_requests(requests, model.spec, *filter(None, [model.by]))
     return write_and_read(replies(decoded, model, all_classes), dest, "parquet")
 

@@ -21,7 +21,7 @@ from classiflora.operators.svm.classifier import KernelSVC, fit_each_setting, re
 from classiflora.operators.svm.pair_fit import Setting
 from classiflora.sources.csv_files import list_files, read_csv_folder
 from classiflora.sources.models import ModelStore
-from classiflora.sources.sinks import write_records
+from classiflora.sources.sinks import require_apart, require_unread, write_records
 from classiflora.sources.tables import literal_rows
 from classiflora.spec import FLOWERS, DatasetSpec
 
@@ -79,6 +79,7 @@ def train_on_request(
     examples with `penalty`, the reloaded model's `prediction`, and that `accuracy`. A model that is
     to answer prediction requests needs `probability`.
     """
+    require_unread(labelled, reply_dest)
     penalty = _requested_penalty(labelled.sparkSession, body)
     examples = label_rows(labelled, spec, "drop").drop(*spec.columns, "status")
     return _fit_and_reply(KernelSVC(spec, penalty, probability=probability), examples, model_path, reply_dest)
@@ -91,6 +92,7 @@ def train_csv_on_request(
 
     Rejected records go to `<model_path>/rejected`.
     """
+    require_apart(spark, [input_folder], reply_dest)
     penalty = _requested_penalty(spark, body)
     with cached(label_text_records(read_csv_folder(spark, input_folder, spec.columns), spec, "keep")) as checked:
         quarantine_records(checked, f"{model_path}/rejected", spec)

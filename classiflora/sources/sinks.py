@@ -85,7 +85,7 @@ def replace_table(rows: DataFrame, name: str, location: str) -> DataFrame:
     return spark.table(name)
 
 
-def _require_apart(spark: SparkSession, inputs: Iterable[str], dest: str) -> None:
+def require_apart(spark: SparkSession, inputs: Iterable[str], dest: str) -> None:
     """Refuse a destination that is, or holds, one of the input paths."""
     replaced = Storage(spark, dest).absolute(dest).rstrip("/") + "/"
     for path in inputs:
@@ -93,6 +93,16 @@ def _require_apart(spark: SparkSession, inputs: Iterable[str], dest: str) -> Non
             raise FileExistsError(f"Writing to {dest} would replace the input {path}.")
 
 
+def require_unread(rows: DataFrame, dest: str) -> None:
+    """Refuse a destination that holds files of `rows`.
+
+    Rows forget their files at a cache or checkpoint, so a job that uses either calls this on its input.
+    """
+    spark = rows.sparkSession
+    if Storage(spark, dest).exists(dest):
+        require_apart(spark, {unquote(file.rpartition("/")[0]) for file in rows.inputFiles()}, dest)
+
+
 def _ready_to_replace(rows: DataFrame, dest: str, *prefixes: str) -> DataFrame:
     """The rows, stored first if `dest` has content to lose. Only Spark output that is no input may be replaced."""
     spark = rows.sparkSession
@@ -103,7 +113,7 @@ def _ready_to_replace(rows: DataFrame, dest: str, *prefixes: str) -> DataFrame:
         own = ("part-", ".part-", "_temporary", *prefixes)
         if foreign := [name for name in storage.names(dest) if not name.startswith(own)]:
             raise FileExistsError(f"{dest} is not earlier output, as it holds {foreign[0]!r}.")
-    _require_apart(spark, {unquote(file.rpartition("/")[0]) for file in rows.inputFiles()}, dest)
+    require_unread(rows, dest)
     return checkpoint(rows)
 
 

@@ -78,6 +78,23 @@ def test_predicting_without_a_model_fails(two_days, tmp_path):
         predict(two_days, f"{tmp_path}/model", f"{tmp_path}/replies")
 
 
+def test_replies_never_replace_the_requests(spark, run, tmp_path, log_path, either_plan):
+    run("train", input=write_files(tmp_path / "in", upload=TWO_FLOWERS), model=tmp_path / "model")
+    with pytest.raises(FileExistsError):
+        run("predict", input=log_path, model=tmp_path / "model", dest=log_path)
+    assert spark.read.parquet(str(log_path)).select("body").count() == 4
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_training_reply_never_replaces_the_examples(spark, run, tmp_path, file_format):
+    rows = [(*point.tolist(), FLOWERS.classes[label]) for point, label in zip(*made_up_flowers(60, noise=0))]
+    table = str(tmp_path / "table")
+    spark.createDataFrame(rows, FLOWERS.columns).write.save(table, file_format, header=True)
+    with pytest.raises(FileExistsError):
+        run("train-svc", input=table, input_format=file_format, model=tmp_path / "model", dest=table)
+    assert spark.read.load(table, file_format, header=True).count() == len(rows)
+
+
 def test_validation_counts_every_file(spark, run, tmp_path):
     folder = write_files(tmp_path / "in box", a=TWO_FLOWERS + "1,1\n5d,1,1,1,Iris-setosa\n", b=HEADER)
     report = sorted(run("validate", input=folder, dest=tmp_path / "out"), key=lambda row: row["file"])

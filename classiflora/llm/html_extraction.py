@@ -36,6 +36,8 @@ _FURNITURE_WORDS = frozenset(
     "pager pagination popup promo recommended related replies reply share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar topbar".split()
 )
+# The class names by which pages mark an article without using that element.
+_ARTICLE_CLASSES = frozenset("article entry hentry post story".split())
 # Class names with these words describe their element's state or topic, not its purpose.
 _DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -118,7 +120,7 @@ class MeasuredPage:
         while path[-1].parent:
             path.append(path[-1].parent)
         self.threshold = min(map(self.density, path))
-        self.article = next((own for own in path if own.tag == "article"), path[0])
+        self.article = next(filter(self._is_article, path), path[0])
 
     def density(self, element: Element) -> float:
         measures = self._of[element]
@@ -144,6 +146,13 @@ class MeasuredPage:
                 border = [None] if item.tag in BLOCKS or item.tag == "br" else []
                 pending += [*border, *reversed(self._kept_content(item)), *border]
 
+    def _is_article(self, element: Element) -> bool:
+        """A class name counts only on an element with a headline, since parts of articles carry such names too."""
+        if "article" in (element.tag, element.attributes.get("role")):
+            return True
+        classes = (element.attributes.get("class") or "").split()
+        return self._of[element].has_headline and element.tag in CONTAINERS and not _ARTICLE_CLASSES.isdisjoint(classes)
+
     def _find_headlines(self, elements: list[Element]) -> None:
         """A headline is an `h1`, or another heading that makes up most of the page's title."""
         title = next((_label(own) for own in elements if own.tag == "title"), "")
@@ -159,7 +168,7 @@ class MeasuredPage:
             is_prose = not (own.excluded or element.tag == "a" or element.tag in HEADINGS)
             own.prose = own.prose + _own_chars(element) if is_prose else 0
             own.has_headline = not own.excluded and (own.has_headline or own.is_headline)
-            own.has_main |= element.tag == "main"
+            own.has_main |= _is_main(element)
             if element.parent:
                 above = self._of[element.parent]
                 above.prose += own.prose
@@ -169,7 +178,7 @@ class MeasuredPage:
             own, above = self._of[element], self._of[element.parent]
             wraps_article = own.has_main or (own.has_headline and 2 * own.prose > self._body.prose)
             own.excluded |= above.excluded or (_is_furniture(element) and not wraps_article)
-            own.in_article = above.in_article or element.tag in ("article", "main")
+            own.in_article = above.in_article or self._is_article(element) or _is_main(element)
 
     def _count(self, elements: list[Element]) -> None:
         for element in reversed(elements):
@@ -252,7 +261,8 @@ class MeasuredPage:
         return [] if is_mostly_links and may_go and self.density(element) <= self.threshold else element.content
 
     def _headline_within(self, element: Element) -> list[Element | str]:
-        if _is_unread(element) or not self._of[element].in_article:
+        has_own_headings = element.tag in _FURNITURE_TAGS and element.tag != "header"
+        if has_own_headings or _is_unread(element) or not self._of[element].in_article:
             return []
         if self._of[element].is_headline:
             return element.content
@@ -277,6 +287,10 @@ def _announces_comments(element: Element) -> bool:
     return not any(child.tag in ("p", "pre") for child in element.children)
 
 
+def _is_main(element: Element) -> bool:
+    return "main" in (element.tag, element.attributes.get("role"))
+
+
 def _is_unread(element: Element) -> bool:
     attributes = element.attributes
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))

@@ -39,6 +39,10 @@ LAYOUTS = {
     "<p>by someone</p></header>{first}{rest}</article><div>{signed_talk}</div>",
     "furniture inside": "<article><header>{h1}<p>by someone</p></header>{first}<div class='ad-slot'>{note}</div>"
     "<div>{links}</div>{rest}<form>{note}</form><p hidden>{note}<section class=comments>{talk}</section></article>",
+    "article by class": "<div class=header><h1>Site</h1></div><div class='post wide'><div class=post-header>{h1}"
+    "<p>by someone</p></div><div class=entry>{first}{rest}</div></div>",
+    "article by role": "<div class=content-sidebar><div role=main><div role=article><header>{h1}</header>{first}"
+    "<aside><h1>See also</h1>{note}</aside>{rest}</div></div></div><div id=comments>{long_talk}</div>",
     "split body": "<div>{links}</div><div>{h1}<div>{first}</div><div>{links}</div><div>{rest}</div></div>",
     "sections": "<nav>{links}</nav><article>{h1}<section>{first}</section><section>{rest}</section></article>",
     "wrapped in a form": "<form><div class='has-sidebar'><div>{links}</div><div>{h1}{first}{rest}</div></div></form>",

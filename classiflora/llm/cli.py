@@ -15,8 +15,9 @@ from classiflora.llm.licence_templates import default_templates, read_templates
 from classiflora.llm.near_duplicates import MAX_DISTANCE, drop_near_duplicates
 from classiflora.llm.packing import pack_batches
 from classiflora.llm.quality import QualityClassifier, fit_quality_classifier, trusted_documents
-from classiflora.llm.repeated_text import Units, remove_repeats
+from classiflora.llm.repeated_text import remove_repeats
 from classiflora.llm.secret_scan import SecretScanner
+from classiflora.llm.text_units import Units
 from classiflora.llm.token_counts import UnigramVocabulary, with_token_counts
 from classiflora.operators.distribution import scratch_table, spread
 from classiflora.session import build_session

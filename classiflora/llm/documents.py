@@ -32,17 +32,22 @@ def identity() -> list[Column]:
 
 def drop_documents(docs: DataFrame, named: DataFrame) -> DataFrame:
     """The rows of `docs` that `named` does not name."""
-    return _join(docs, broadcast_if_few(named.select(*IDENTITY)), "left_anti")[0]
+    return attach(docs, broadcast_if_few(named.select(*IDENTITY)), "left_anti")[0]
 
 
 def keep_documents(docs: DataFrame, named: DataFrame) -> DataFrame:
     """The rows of `docs` that `named` names."""
-    return _join(docs, broadcast_if_few(named.select(*IDENTITY)), "left_semi")[0]
+    return attach(docs, broadcast_if_few(named.select(*IDENTITY)), "left_semi")[0]
 
 
-def attach(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, Column]:
+def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> tuple[DataFrame, Column]:
     """Join findings with one row per document. Returns the rows, and a struct of each one's finding or null."""
-    return _join(docs, findings, "left")
+    name = "_finding"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    finding = F.col(name)
+    same = [own.eqNullSafe(finding[column]) for column, own in zip(IDENTITY, identity())]
+    return docs.join(findings.select(F.struct("*").alias(name)), same, how), finding
 
 
 def broadcast_if_few(findings: DataFrame) -> DataFrame:
@@ -50,12 +55,3 @@ def broadcast_if_few(findings: DataFrame) -> DataFrame:
     row_bytes = _ROW_OVERHEAD_BYTES + 2 * F.octet_length(F.to_json(F.struct("*")))
     stored, measured = checkpoint_measured(findings.withColumn("bytes", row_bytes), size=F.sum("bytes"))
     return broadcast_if_small(stored.drop("bytes"), row_bytes=1, count=measured["size"])
-
-
-def _join(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame, Column]:
-    name = "_finding"
-    while name in map(str.lower, docs.columns):
-        name += "_"
-    finding = F.col(name)
-    same = [own.eqNullSafe(finding[column]) for column, own in zip(IDENTITY, identity())]
-    return docs.join(findings.select(F.struct("*").alias(name)), same, how), finding

@@ -1,22 +1,17 @@
-"""Removing text that occurs more than once in a corpus, by hashing its units.
+"""Removing text that occurs more than once in a corpus, by grouping the digests of its units.
 
-A unit is a line or a paragraph, compared without regard to case and spacing. A passage pasted into the
-middle of a line fills no such unit, so windows of words serve as units too. They are chosen by their
-content (winnowing, Schleimer et al. 2003), which makes every copy of a passage yield the same ones.
+The first grouping takes all lines or paragraphs and a sparse choice of word windows. It finds every long
+passage, but not its exact borders. The second takes all windows, though only near those borders.
 """
 
 from __future__ import annotations
 
-import hashlib
-import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,93 +19,38 @@ from pyspark.sql.types import StructType
 from classiflora.functions.columns import columns_of
 from classiflora.llm.documents import IDENTITY, attach, identity, python_text
 from classiflora.llm.expressions import span
-from classiflora.operators.distribution import salt_of
+from classiflora.llm.text_units import Unit, Units
 from classiflora.session import ship_package
 
-_LINE_FEEDS_BETWEEN = {"line": 1, "paragraph": 2}
-# Whether each code point is white space. None above U+3000 is, so the last entry stands for all the rest.
-_IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_UNIT_TYPE = pa.struct({"start": pa.int32(), "end": pa.int32(), "digest": pa.binary()})
+_UNIT_TYPE = pa.struct({"start": pa.int32(), "end": pa.int32(), "digest": pa.binary(), "around": pa.int64()})
 _CUT_TYPE = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
-
-
-@dataclass(frozen=True)
-class Units:
-    """How texts are cut into units.
-
-    `block` is "line" or "paragraph". Blocks of under `min_chars` characters repeat by chance and are
-    never removed by themselves. Any repeated passage of `passage_words` or more is found wherever it
-    lies, though up to half that many words may remain at either end; a repeat of over half that length
-    may be found too. None compares whole blocks only.
-    """
-
-    block: str = "line"
-    min_chars: int = 25
-    passage_words: int | None = 50
-
-    def __post_init__(self) -> None:
-        if self.block not in _LINE_FEEDS_BETWEEN or (self.passage_words is not None and self.passage_words < 2):
-            raise ValueError('block must be "line" or "paragraph", and a passage needs two words or more.')
-
-    def of(self, text: str) -> list[tuple[int, int, bytes]]:
-        """The units of a text: start and end in code points, and a 128-bit digest of the normalised words."""
-        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        edges = np.flatnonzero(np.diff(_IS_SPACE.take(codes, mode="clip"), prepend=True, append=True))
-        starts, ends = edges[::2], edges[1::2]
-        words = " ".join(text.casefold().split()).encode().split()
-
-        line_numbers = np.searchsorted(np.flatnonzero(codes == ord("\n")), starts)
-        breaks = (np.flatnonzero(np.diff(line_numbers) >= _LINE_FEEDS_BETWEEN[self.block]) + 1).tolist()
-        blocks = zip([0, *breaks], [*breaks, len(words)])
-
-        units, taken_until = [], {}
-        for first, end in sorted([*blocks, *self._passages(words)]):
-            content = b" ".join(words[first:end])
-            # A unit that overlaps an equal one is skipped, or removing it would eat into the copy that stays.
-            if len(content.decode()) >= max(self.min_chars, 1) and taken_until.get(content, 0) <= first:
-                taken_until[content] = end
-                digest = hashlib.blake2b(content, digest_size=16).digest()
-                units.append((starts.item(first), ends.item(end - 1), digest))
-        return units
-
-    def _passages(self, words: list[bytes]) -> list[tuple[int, int]]:
-        """For every stretch of `passage_words`, the window in it with the lowest hash. Such windows leave no gaps."""
-        if self.passage_words is None or len(words) < self.passage_words:
-            return []
-        width = self.passage_words // 2 + 1
-        sums = np.zeros(len(words) + 1, np.uint64)
-        np.cumsum(np.fromiter(map(zlib.crc32, words), np.uint64, len(words)), out=sums[1:])
-        hashes = (sums[width:] - sums[:-width]) * _ODD_MULTIPLIER
-        stretches = sliding_window_view(hashes, self.passage_words - width + 1)
-        chosen = np.unique(stretches.argmin(axis=1) + np.arange(len(stretches)))
-        return [(first, first + width) for first in chosen.tolist()]
+# Stands for the checksums of several occurrences that differ.
+_VARIED = -1
 
 
 def find_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
-    """Every occurrence of a unit but the earliest: `doc_id`, `text_hash`, `start` and `end`.
+    """The text of every occurrence of a unit but the earliest: `doc_id`, `text_hash`, `start` and `end`.
 
     Occurrences rank by `doc_id`, nulls last, and then by position; repeats within a document count too.
-    Repeated rows are one document, so they do not repeat each other.
+    Repeated rows are one document, so they do not repeat each other. Spans may overlap.
     """
     ship_package(docs.sparkSession)
-    rank = [F.asc_nulls_last("doc_id"), "text_hash"]
-    texts = docs.select(*identity(), python_text().alias("text")).sortWithinPartitions(*rank)
-    added = StructType.fromDDL("start int, end int, digest binary, leads boolean")
-    found = texts.mapInArrow(partial(_units_of_rows, units), StructType([*texts.select(*IDENTITY).schema, *added]))
-
-    # A unit may be in a third of all documents. Only the occurrence that leads each batch has to meet
-    # the others; the rest have lost already, and a salt keeps them spread out.
-    salt = F.when(F.col("leads"), -1).otherwise(salt_of(docs.sparkSession, *IDENTITY))
-    place = F.rank().over(Window.partitionBy("digest", salt).orderBy(*rank, "start"))
-    return found.withColumn("place", place).where("place > 1 OR NOT leads").select(*IDENTITY, "start", "end")
+    text = python_text().alias("text")
+    judged = _judge(docs.select(*identity(), text), lambda own: units.of(own.as_py()))
+    if units.passage_words is not None:
+        verdict = F.struct("start", "end", "is_repeat", "near_border")
+        joined, finding = attach(docs, judged.groupBy(*IDENTITY).agg(F.collect_set(verdict).alias("verdicts")), "inner")
+        concerned = joined.select(*identity(), text, finding["verdicts"].alias("verdicts"))
+        judged = _judge(concerned, lambda own, verdicts: units.at_borders(own.as_py(), *_fields(verdicts)))
+    return judged.where("is_repeat").select(*IDENTITY, "start", "end")
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     """Cut what `find_repeats` finds out of `text`, and add `removed`: the cuts as spans of the original text.
 
-    All rows stay. A text without repeats is unchanged, null stays null, and a text that is all repeats
-    becomes empty. Repeated rows get equal results.
+    A cut that runs on into a line which stays takes at least `min_chars` of it, or nothing. All rows stay.
+    A text without repeats is unchanged, null stays null, and a text that is all repeats becomes empty.
+    Repeated rows get equal results.
     """
     repeats = find_repeats(docs, units).groupBy(*IDENTITY)
     found = repeats.agg(F.sort_array(F.collect_set(span(F.col("start"), F.col("end")))).alias("repeats"))
@@ -120,7 +60,8 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
 
     @F.arrow_udf("text string, removed array<struct<start: int, end: int>>")
     def cut_out(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        results = [_cut(text.as_py(), own.as_py()) if own.is_valid else (None, []) for text, own in zip(texts, cuts)]
+        rows = zip(texts, cuts)
+        results = [units.cut(text.as_py(), zip(*_fields(own))) if own.is_valid else (None, []) for text, own in rows]
         return pa.array(results, _CUT_TYPE)
 
     result = cut_out(F.when(spans.isNotNull(), python_text()), spans)
@@ -128,35 +69,44 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     return cleaned.select(*columns_of(docs.drop("removed")), "removed")
 
 
-def _units_of_rows(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The units of rows that come in rank order. A unit `leads` if none before it in its batch is equal."""
-    for batch in batches:
-        names = list(zip(*batch.select(IDENTITY).to_pydict().values()))
-        distinct = batch.filter([name != previous for name, previous in zip(names, [None, *names])])
-        per_row = [pa.array(units.of(text.as_py()), _UNIT_TYPE) for text in distinct["text"]]
+def _judge(rows: DataFrame, units_of: Callable[..., list[Unit]]) -> DataFrame:
+    """Group the units that `units_of` makes of each row's columns other than its identity.
+
+    Returns those for which a verdict holds. `is_repeat` says that an equal unit comes earlier.
+    `near_border` marks a window that is a repeat, or that is repeated among other words.
+    """
+    added = StructType.fromDDL("start int, end int, digest binary, around long")
+    found = rows.mapInArrow(partial(_units_of_rows, units_of), StructType([*rows.select(*IDENTITY).schema, *added]))
+
+    # A unit may be in a third of all documents. Only the occurrence that leads each batch has to meet
+    # the others; the rest have lost already, and are spread out by document.
+    has_lost = F.isnull("digest")
+    salted = found.withColumn("salt", F.when(has_lost, F.hash(*IDENTITY)))
+    in_order = Window.partitionBy("digest", "salt").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "start")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lowest, highest = F.min("around").over(whole), F.max("around").over(whole)
+    is_repeat = has_lost | (F.rank().over(in_order) > 1)
+    near_border = F.isnotnull("around") & (is_repeat | (lowest == _VARIED) | (lowest != highest))
+    judged = salted.select(*IDENTITY, "start", "end", is_repeat.alias("is_repeat"), near_border.alias("near_border"))
+    return judged.where("is_repeat OR near_border")
+
+
+def _units_of_rows(units_of: Callable[..., list[Unit]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of the equal units in a batch, only the earliest keeps its digest, and it answers for all their checksums."""
+    for batch in filter(len, batches):
+        ranked = batch.sort_by([(name, "ascending") for name in IDENTITY])
+        names = list(zip(*ranked.select(IDENTITY).to_pydict().values()))
+        distinct = ranked.filter([name != previous for name, previous in zip(names, [None, *names])])
+        per_row = [pa.array(units_of(*row), _UNIT_TYPE) for row in zip(*distinct.drop_columns(IDENTITY).columns)]
         owners = distinct.select(IDENTITY).take(np.repeat(np.arange(len(per_row)), list(map(len, per_row))))
-        start, end, digest = pa.concat_arrays(per_row).flatten()
-        leads = pc.index_in(digest, digest).to_numpy() == np.arange(len(digest))
-        yield pa.record_batch([*owners.columns, start, end, digest, leads], [*IDENTITY, *_UNIT_TYPE.names, "leads"])
+        start, end, digest, around = pa.concat_arrays(per_row).flatten()
 
+        places, leaders = pa.array(np.arange(len(digest), dtype=np.int32)), pc.index_in(digest, digest)
+        varied = leaders.filter(pc.not_equal(around, around.take(leaders)))
+        around = pc.if_else(pc.is_in(places, varied), _VARIED, around)
+        digest = pc.if_else(pc.equal(leaders, places), digest, None)
+        yield pa.record_batch([*owners.columns, start, end, digest, around], [*IDENTITY, *_UNIT_TYPE.names])
 
-def _cut(text: str, spans: list[dict[str, int]]) -> tuple[str, list[tuple[int, int]]]:
-    """Remove sorted spans, merging those that only white space parts.
 
-    Of the white space on the two sides of a cut, the one with more line feeds stays, and none at the
-    ends of the text.
-    """
-    cuts: list[tuple[int, int]] = []
-    for own in spans:
-        if cuts and not text[cuts[-1][1] : own["start"]].strip():
-            cuts[-1] = (cuts[-1][0], max(cuts[-1][1], own["end"]))
-        else:
-            cuts.append((own["start"], own["end"]))
-
-    kept = [text[: cuts[0][0]]]
-    for (_, start), (end, _) in zip(cuts, [*cuts[1:], (len(text), len(text))]):
-        before, after = kept.pop(), text[start:end]
-        left, right = before.rstrip(), after.lstrip()
-        gap = max(before[len(left) :], after[: len(after) - len(right)], key=lambda space: space.count("\n"))
-        kept += [left, gap if left and right else "", right]
-    return "".join(kept), cuts
+def _fields(structs: pa.ListScalar) -> list[np.ndarray]:
+    return [field.to_numpy(zero_copy_only=False) for field in structs.values.flatten()]

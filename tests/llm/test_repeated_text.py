@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
 
-from classiflora.llm.repeated_text import Units, find_repeats, remove_repeats
+from classiflora.llm.repeated_text import find_repeats, remove_repeats
 from classiflora.llm.tables import read_corpus_table
+from classiflora.llm.text_units import Units
+from classiflora.session import changed_settings
 from tests.llm.support import assert_clashes_untouched, prose, stored_rows, table, with_clashes
 from tests.support import rows_of
 
@@ -43,8 +46,52 @@ def test_passages_inside_lines_are_found_and_nothing_else_is_cut(spark):
             assert (text, removed) == (original, [])
             continue
         ((start, end),) = removed
-        assert original[start:end] in passages[doc_id % 40] and text == original[:start] + original[end + 1 :]
-        assert len(original[start:end].split()) >= max(26, len(passages[doc_id % 40].split()) - 48)
+        assert original[start:end] == passages[doc_id % 40] and text == original[:start] + original[end + 1 :]
+
+
+def test_a_shared_opening_or_ending_goes_whole_even_if_its_source_has_exact_copies(spark):
+    opening, ending = prose(1, 70), prose(2, 70)
+    source = f"{opening} {prose(3, 90)} {ending}"
+    rows = [(1, source), (2, source), (3, f"{opening} {prose(4, 40)}"), (4, f"{prose(5, 40)} {ending}")]
+    texts = {doc_id: text for doc_id, (text, _) in cleaned(spark, rows).items()}
+    assert texts == {1: source, 2: "", 3: prose(4, 40), 4: prose(5, 40)}
+
+
+def test_lines_beside_a_repeat_keep_the_words_that_they_share_by_chance(spark):
+    before, after = ([f"The {prose(seed + i, 30)} it." for i in range(2)] for seed in (10, 20))
+    rows = [(i, f"{before[i]}\n{prose(1, 80)}\n{after[i]}") for i in range(2)]
+    assert cleaned(spark, rows)[1][0] == f"{before[1]}\n{after[1]}"
+
+
+def words_in_repeated_runs(rows: list[tuple[int, str]], length: int) -> set[tuple[int, int]]:
+    """The id and offset of each word in a run of so many words that occurs earlier."""
+    seen, found = set(), set()
+    for doc_id, text in sorted(rows):
+        words = list(re.finditer(r"\S+", text))
+        for run in zip(*(words[offset:] for offset in range(length))):
+            content = tuple(word[0].casefold() for word in run)
+            if content in seen:
+                found.update((doc_id, word.start()) for word in run)
+            seen.add(content)
+    return found
+
+
+def test_overlapping_excerpts_equal_a_pass_over_all_windows_in_batches_of_any_size(spark):
+    draw, source = random.Random(3), prose(1, 3000).split()
+    rows = [(0, " ".join(source))]
+    for doc_id in range(1, 150):
+        first, second = (" ".join(source[draw.randrange(2900) :][: draw.randint(10, 120)]) for _ in range(2))
+        rows.append((doc_id, f"{prose(1000 + doc_id, doc_id % 3)} {first} {prose(2000 + doc_id, 2)} {second}"))
+
+    def removed_words(batch_rows: int) -> set[tuple[int, int]]:
+        with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+            spans = rows_of(find_repeats(table(spark, rows)), "doc_id", "start", "end")
+        word = re.compile(r"\S+")
+        return {(own, match.start()) for own, start, end in spans for match in word.finditer(rows[own][1], start, end)}
+
+    removed = removed_words(1000)
+    assert words_in_repeated_runs(rows, 50) <= removed <= words_in_repeated_runs(rows, 26)
+    assert removed == removed_words(1)
 
 
 def test_odd_rows(spark, either_plan):
@@ -54,7 +101,7 @@ def test_odd_rows(spark, either_plan):
     result = remove_repeats(with_clashes(table(spark, rows))).collect()
     assert len(result) == len(rows)
     assert_clashes_untouched(result)
-    expected = dict(rows) | dict.fromkeys([5, *range(101, 400)], "") | {7: "ha " * 52}
+    expected = dict(rows) | dict.fromkeys([5, *range(101, 400)], "") | {7: " ".join(["ha"] * 26)}
     assert {row.doc_id: row.text for row in result} == expected
     assert remove_repeats(table(spark, [])).isEmpty()
 

@@ -11,6 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once for all its uses in `body`. Inside a lambda, Spark would evaluate it per element."""
@@ -41,6 +43,15 @@ def plain_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
+def ngrams(words: Column, length: int, combine: Callable[..., Column]) -> Column:
+    """Combine every run of so many consecutive words."""
+
+    def runs(own: Column) -> Column:
+        return F.transform(indices(F.size(own) - length + 1), lambda i: combine(*(own[i + k] for k in range(length))))
+
+    return let(words, runs)
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Combine each element with all before it, in passes of doubling stride. `combine` must be associative."""
 

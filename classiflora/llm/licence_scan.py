@@ -1,21 +1,20 @@
 """Recognising licences by the Dice coefficient between sets of word bigrams.
 
-A notice would vanish in a long text, so each paragraph, line and sentence is compared as well as the whole.
-Prefix filtering (Chaudhuri et al. 2006) proves of most texts that no part of them can match, and those are
-not split. Case, punctuation, copyright statements and the spelling of "licence" are ignored. No Python
-worker is involved, and only matches are shuffled.
+A notice would vanish in a long text, so each paragraph, line and sentence is compared as well as the whole,
+and so is each passage that follows a template's wording. Prefix filtering (Chaudhuri et al. 2006) proves of
+most texts that no part of them can match, and those are neither split nor shuffled. Case, punctuation,
+copyright statements and the spelling of "licence" are ignored. No Python worker is involved.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classiflora.llm.documents import IDENTITY, identity, whole_text
-from classiflora.llm.expressions import indices, let, plain_words, running, span, split_located
-from classiflora.operators.distribution import checkpoint_measured, look_up
+from classiflora.llm.expressions import let, ngrams, plain_words, span, split_located
+from classiflora.llm.licence_passages import find_passages
+from classiflora.operators.distribution import checkpoint_measured, look_up, scratch_table
 
 _LINE_BREAK = r"\n"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
@@ -31,59 +30,66 @@ def scan_licences(docs: DataFrame, templates: DataFrame, min_dice: float = 0.8)
     Returns one row per document, repeated rows counting once: `doc_id`, `text_hash`, its `matches`
     (`start` and `end` in code points, `licence`, `dice`), their distinct `licences`, and the `licence`
     and `dice` of the best. A piece of text matches only its most similar template, and ties go to the
-    first name. A match inside a longer one of its licence is listed only if it is more similar. Without
-    a match the lists are empty and the rest is null; so it is for null texts, for texts of under two
-    words, and if there are no templates.
+    first name. Of overlapping matches of one licence only the most similar is listed, and of those the
+    widest. Without a match the lists are empty and the rest is null; so it is for null texts, for texts
+    of under two words, and if there are no templates.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1.")
+    templates = templates.dropna(subset=["licence", "text"])
     entry_bytes = 8 * F.size("template") + F.octet_length("licence") + 96
     banded, measured = checkpoint_measured(_banded_templates(templates, min_dice), size=F.sum(entry_bytes))
     entry = F.struct("licence", "template", "fewest", "most")
     by_band = banded.groupBy("band").agg(F.collect_list(entry).alias("near"))
 
-    pieces = _pieces(docs, _may_hold_match(banded)).withColumn("band", _band(F.size("bigrams")))
-    compared = look_up(pieces, by_band, measured["size"], ["band"], ["doc_id", "start"], "left").select(
-        *IDENTITY, "is_whole", "start", "end", F.inline_outer(_best_template(min_dice))
-    )
-    matched = F.col("licence").isNotNull()
-    match = span(F.col("start"), F.col("end"), licence=F.col("licence"), dice=F.col("dice"))
-    found = (
-        compared.where(matched | F.col("is_whole"))
-        .groupBy(*IDENTITY)
-        .agg(F.collect_set(F.when(matched, match)).alias("matches"))
-        .withColumn("matches", _without_nested(F.col("matches")))
-    )
+    may_hold_match = _may_hold_match(banded)
+    suspects = scratch_table(_suspects(docs, may_hold_match), "suspects")
+    texts = suspects.dropna(subset="text")
+    pieces = _pieces(texts, may_hold_match).unionByName(_passages(texts, templates, min_dice))
+    pieces = pieces.withColumn("band", _band(F.size("bigrams")))
+    compared = look_up(pieces, by_band, measured["size"], ["band"], ["doc_id", "start"], "left")
+    matches = _best_of_overlapping(compared.select(*IDENTITY, "start", "end", F.inline(_best_template(min_dice))))
+    documents = matches.unionByName(suspects.select(*IDENTITY), allowMissingColumns=True).groupBy(*IDENTITY)
+    found = documents.agg(F.sort_array(F.collect_set("match")).alias("matches"))
     licences = F.sort_array(F.array_distinct("matches.licence"))
     return found.select("*", licences.alias("licences"), F.inline_outer(_most_similar(F.col("matches"))))
 
 
-def _word_pairs(text: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Combine each word of the normalised text with the next."""
+def _respelt(text: Column) -> Column:
+    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+
+
+def _mentions_copyright(lowered: Column) -> Column:
+    return lowered.contains("copyright") | lowered.contains("(c)") | lowered.contains("©")
+
 
-    def without_statements(lowered: Column) -> Column:
-        may_have_one = lowered.contains("copyright") | lowered.contains("(c)") | lowered.contains("©")
-        return F.when(may_have_one, F.regexp_replace(lowered, _COPYRIGHT_STATEMENT, " ")).otherwise(lowered)
+def _normalised(text: Column) -> Column:
+    def without_statements(own: Column) -> Column:
+        return F.when(_mentions_copyright(own), F.regexp_replace(own, _COPYRIGHT_STATEMENT, " ")).otherwise(own)
 
-    def pairs(words: Column) -> Column:
-        return F.transform(indices(F.size(words) - 1), lambda i: combine(words[i], words[i + 1]))
+    return let(_respelt(text), without_statements)
 
-    bare = F.replace(let(F.lower(text), without_statements), F.lit("licenc"), F.lit("licens"))
-    return let(plain_words(bare), pairs)
 
+def _bigrams(words: Column) -> Column:
+    """The distinct bigrams of some words, as 64-bit hashes."""
+    return F.array_distinct(ngrams(words, 2, F.xxhash64))
 
-def _bigrams(text: Column) -> Column:
-    """The distinct word bigrams of a text, as 64-bit hashes."""
-    return F.array_distinct(_word_pairs(text, F.xxhash64))
+
+def _with_bigrams(piece: Column) -> Column:
+    return piece.withField("bigrams", _bigrams(plain_words(_normalised(piece["value"]))))
+
+
+def _whole_piece() -> Column:
+    return _with_bigrams(span(F.lit(0), F.length(whole_text()), value=whole_text()))
 
 
 def _bigrams_by_length(text: Column) -> Column:
-    """The same set with the longest bigrams first, which ordinary text is least likely to hold."""
+    """The distinct bigrams of a text with the longest first, which ordinary text is least likely to hold."""
 
     def ranked(first: Column, second: Column) -> Column:
         return F.struct(-F.length(first) - F.length(second), F.xxhash64(first, second).alias("hash"))
 
-    return F.array_distinct(F.sort_array(_word_pairs(text, ranked))["hash"])
+    return F.array_distinct(F.sort_array(ngrams(plain_words(_normalised(text)), 2, ranked))["hash"])
 
 
 def _band(size: Column) -> Column:
@@ -98,8 +104,7 @@ def _banded_templates(templates: DataFrame, min_dice: float) -> DataFrame:
     factor = (2 - min_dice) / min_dice + _ROUNDING_SLACK
     size = F.size("template")
     return (
-        templates.dropna(subset=["licence", "text"])
-        .select("licence", _bigrams_by_length(F.col("text")).alias("template"))
+        templates.select("licence", _bigrams_by_length(F.col("text")).alias("template"))
         .where(size > 0)
         .withColumns({"fewest": F.ceil(size / factor), "most": F.floor(size * factor)})
         .withColumn("band", F.explode(F.sequence(_band(F.col("fewest")), _band(F.col("most")))))
@@ -120,24 +125,36 @@ def _may_hold_match(templates: DataFrame) -> Column:
     return F.expr(f"exists(piece.bigrams, bigram -> bigram IN ({listed}))")
 
 
-def _pieces(docs: DataFrame, may_hold_match: Column) -> DataFrame:
-    """Every whole text, and its paragraphs, lines and sentences that could match, with their spans and `bigrams`."""
+def _suspects(docs: DataFrame, may_hold_match: Column) -> DataFrame:
+    """Every document's identity, with its `text` only if some part of it could match.
+
+    A notice may also stand inside a copyright statement, which the bigrams of the whole leave out.
+    """
+    whole = docs.select(*identity(), F.explode(F.array(_whole_piece())).alias("piece"))
+    text = F.col("piece.value")
+    return whole.select(*IDENTITY, F.when(may_hold_match | _mentions_copyright(F.lower(text)), text).alias("text"))
+
+
+def _passages(texts: DataFrame, templates: DataFrame, min_dice: float) -> DataFrame:
+    """The pieces whose borders are set by a template's wording, with their spans and `bigrams`."""
+    wordings = templates.select(_normalised(F.col("text")).alias("text"))
+    found = find_passages(texts.dropDuplicates(list(IDENTITY)), wordings, min_dice, _respelt)
+    return found.select(*IDENTITY, "start", "end", _bigrams(F.col("words")).alias("bigrams"))
 
-    def hashed(own: Column) -> Column:
-        return own.withField("bigrams", _bigrams(own["value"]))
+
+def _pieces(texts: DataFrame, may_hold_match: Column) -> DataFrame:
+    """Every whole text, and its paragraphs, lines and sentences that could match, with their spans and `bigrams`."""
 
     def with_parts(rows: DataFrame, splits: Column, parts: Column) -> DataFrame:
-        family = F.array_prepend(F.when(splits, F.transform(parts, hashed)).otherwise(F.array()), piece)
-        members = rows.select(*IDENTITY, "is_whole", F.posexplode(family).alias("place", "piece"))
-        return members.select(*IDENTITY, (F.col("is_whole") & (F.col("place") == 0)).alias("is_whole"), "piece")
+        family = F.array_prepend(F.when(splits, F.transform(parts, _with_bigrams)).otherwise(F.array()), piece)
+        return rows.select(*IDENTITY, F.explode(family).alias("piece"))
 
     piece = F.col("piece")
-    whole = hashed(span(F.lit(0), F.length(whole_text()), value=whole_text()))
-    texts = docs.select(*identity(), F.lit(True).alias("is_whole"), whole.alias("piece"))
+    wholes = texts.select(*IDENTITY, _whole_piece().alias("piece"))
     paragraphs = F.filter(_parts(piece, _PARAGRAPH_BREAK), lambda own: own["value"].contains("\n"))
-    blocks = with_parts(texts, may_hold_match, F.concat(paragraphs, _parts(piece, _LINE_BREAK)))
+    blocks = with_parts(wholes, may_hold_match, F.concat(paragraphs, _parts(piece, _LINE_BREAK)))
     pieces = with_parts(blocks, ~piece["value"].contains("\n") & may_hold_match, _parts(piece, _SENTENCE_END))
-    return pieces.select(*IDENTITY, "is_whole", "piece.start", "piece.end", "piece.bigrams")
+    return pieces.select(*IDENTITY, "piece.start", "piece.end", "piece.bigrams")
 
 
 def _parts(piece: Column, separator: str) -> Column:
@@ -152,27 +169,15 @@ def _parts(piece: Column, separator: str) -> Column:
     return let(split_located(piece["value"], separator), if_several)
 
 
-def _without_nested(matches: Column) -> Column:
-    """The matches in text order, less those that the widest one of their licence around them equals or beats."""
-
-    def ordered(match: Column) -> Column:
-        return F.struct(match["licence"], match["start"], -match["end"], match.alias("match"))
-
-    def extent(match: Column) -> Column:
-        return F.struct(*(match[name].alias(name) for name in ("licence", "end", "dice")))
-
-    def telling(items: Column, widest: Column) -> Column:
-        def adds_something(own: Column, i: Column) -> Column:
-            outer = F.get(widest, i - 1)
-            is_inside = outer["licence"].eqNullSafe(own["licence"]) & (outer["end"] >= own["end"])
-            return ~is_inside | (own["dice"] > outer["dice"])
-
-        return F.sort_array(F.filter(items, adds_something))
-
-    def sift(items: Column) -> Column:
-        return let(running(F.transform(items, extent), F.greatest), lambda widest: telling(items, widest))
-
-    return let(F.sort_array(F.transform(matches, ordered))["match"], sift)
+def _best_of_overlapping(matches: DataFrame) -> DataFrame:
+    """One `match` for each run of overlapping ones with the same licence."""
+    start, end = F.col("start"), F.col("end")
+    in_order = Window.partitionBy(*IDENTITY, "licence").orderBy("start", "end", "dice")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = matches.distinct().withColumn("opens", start >= reached)
+    runs = opening.withColumn("run", F.count_if("opens").over(in_order)).groupBy(*IDENTITY, "licence", "run")
+    best = F.max_by(F.struct("start", "end", "licence", "dice"), F.struct("dice", end - start, -start))
+    return runs.agg(best.alias("match")).select(*IDENTITY, "match")
 
 
 def _best_template(min_dice: float) -> Column:

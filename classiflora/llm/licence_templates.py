@@ -31,6 +31,9 @@ _NAMES = {
 # How one-line notices begin.
 _OPENINGS = ("Licensed under", "Released under", "This work is licensed under")
 
+# How SPDX tags say whether later versions of a GNU licence apply.
+_GNU_SUFFIXES = ("-only", "-or-later")
+
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
     "as published by the Free Software Foundation, either version {version} of the License, or (at your option) "
@@ -86,8 +89,10 @@ def default_templates(spark: SparkSession) -> DataFrame:
     opened = names.withColumn("opening", F.explode(F.lit(list(_OPENINGS))))
     notices = opened.select("licence", F.concat_ws(" ", "opening", "name").alias("text"))
     tags = names.select("licence", F.concat(F.lit("SPDX-License-Identifier: "), "licence").alias("text"))
+    gnu = tags.where(F.col("licence").contains("GPL")).withColumn("suffix", F.explode(F.lit(list(_GNU_SUFFIXES))))
+    gnu_tags = gnu.select("licence", F.concat("text", "suffix").alias("text"))
     paragraphs = literal_rows(spark, list(_PARAGRAPHS.items()), "licence string, text string")
-    return notices.unionByName(tags).unionByName(paragraphs)
+    return notices.unionByName(tags).unionByName(gnu_tags).unionByName(paragraphs)
 
 
 def read_templates(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from classiflora.llm.licence_passages import MAX_GAP_WORDS
 from classiflora.llm.licence_scan import scan_licences
 from classiflora.llm.licence_templates import default_templates, read_templates
 from classiflora.llm.queries import licence_scan
@@ -16,6 +17,24 @@ ISC_HEADER = """# Copyright (c) 2021 Some Company
 # Permission to use, copy, modify, and/or distribute this software for any
 # purpose with or without fee is hereby granted, provided that the above
 # copyright notice and this permission notice appear in all copies."""
+BSD_FILE = """Copyright (c) 2021 Some Company
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+* Redistributions of source code must retain the above copyright notice, this
+  list of conditions and the following disclaimer.
+
+* Redistributions in binary form must reproduce the above copyright notice,
+  this list of conditions and the following disclaimer in the documentation
+  and/or other materials provided with the distribution.
+{third_clause}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"."""
+THIRD_CLAUSE = """
+* Neither the name of Some Company nor the names of its
+  contributors may be used to endorse or promote products derived from
+  this software without specific prior written permission.
+"""
 
 
 def dice(left: str, right: str) -> float:
@@ -23,6 +42,24 @@ def dice(left: str, right: str) -> float:
     return 2 * len(a & b) / (len(a) + len(b))
 
 
+def passages(text: str, templates: list[tuple[str, str]], min_share: float) -> list[str]:
+    """The stretches that follow any of the templates, found by plain loops."""
+    words, stretches = text.split(), []
+    for wording in (template.split() for _, template in templates):
+        trigrams, runs = set(zip(wording, wording[1:], wording[2:])), []
+        for place in (own for own in range(len(words)) if tuple(words[own : own + 3]) in trigrams):
+            if not runs or place - runs[-1][-1] - 3 > MAX_GAP_WORDS:
+                runs.append([])
+            runs[-1].append(place)
+        stretches += [[run[0], run[-1] + 3] for run in runs if len(run) / len(trigrams) >= min_share]
+    merged = []
+    for start, end in sorted(stretches):
+        if not merged or start >= merged[-1][1]:
+            merged.append([start, end])
+        merged[-1][1] = max(merged[-1][1], end)
+    return [" ".join(words[start:end]) for start, end in merged]
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
 def test_size_bounds_lose_no_match(spark, either_plan, min_dice):
     draw = random.Random(1)
@@ -30,7 +67,8 @@ def test_size_bounds_lose_no_match(spark, either_plan, min_dice):
     docs = [(i, f"{prose(i % 4, draw.randint(2, 70))} {prose(100 + i, draw.randint(0, 6))}") for i in range(300)]
     expected = []
     for doc_id, text in docs:
-        best, name = min((-dice(text, template), name) for name, template in templates)
+        pieces = [text, *passages(text, templates, min_dice)]
+        best, name = min((-dice(piece, template), name) for name, template in templates for piece in pieces)
         expected.append((doc_id, name, -best) if -best >= min_dice else (doc_id, None, None))
     found = scan_licences(table(spark, docs), spark.createDataFrame(templates, SCHEMA), min_dice)
     assert rows_of(found, "doc_id", "licence", "dice") == expected
@@ -86,6 +124,19 @@ def test_notices_inside_a_line_are_located(spark):
     }
 
 
+def test_licences_are_found_across_paragraphs_and_inside_sentences(spark, either_plan):
+    two, three, filler = BSD_FILE.format(third_clause=""), BSD_FILE.format(third_clause=THIRD_CLAUSE), prose(1, 300)
+    notice = "released under the MIT Licence"
+    rows = [(1, f"{two}\n{filler}"), (2, f"{three}\n{filler}"), (3, " ".join(f"{filler}. {three} {filler}".split()))]
+    rows += [(None, f" 𝄞 This tool is {notice}, as is everything else that we make.")] * 2
+    rows += [(4, f"Copyright 2021 Some Company, {notice}"), (5, "This work is licensed under the terms of our shop.")]
+    found = scan_licences(table(spark, rows), default_templates(spark))
+    expected = [(None, ["MIT"]), (1, ["BSD-2-Clause"]), (2, ["BSD-3-Clause"]), (3, ["BSD-3-Clause"]), (4, ["MIT"])]
+    listed = rows_of(found, "doc_id", "licences", "matches")
+    assert [row[:2] for row in listed] == [*expected, (5, [])]
+    assert listed[0][2] == [(16, 16 + len(notice), "MIT", 1.0)]
+
+
 def test_templates_from_a_folder_and_empty_tables(spark, tmp_path):
     (tmp_path / "Own-1.0.txt").write_text(f"{prose(1, 40)}\n\n{prose(2, 40)}", encoding="utf-8")
     docs, templates = table(spark, [(1, f"{prose(1, 40)}\n\n{prose(2, 35)}")]), read_templates(spark, str(tmp_path))

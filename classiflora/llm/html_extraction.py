@@ -32,10 +32,12 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo recommended related replies reply share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar".split()
+    "cookie cookies copyright disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo recommended related replies reply share sharing sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar".split()
 )
+# Names also run such a word together with its place or form, as in "sitefooter" and "commentlist".
+_AFFIXES = re.compile(r"^(?:main|page|reader|site|sub|top|user)|(?:area|bar|box|form|list|section|slot|wrap|wrapper)$")
 # The class names by which pages mark an article without using that element.
 _ARTICLE_CLASSES = frozenset("article entry hentry post story".split())
 # Class names with these words describe their element's state or topic, not its purpose.
@@ -174,10 +176,12 @@ class MeasuredPage:
                 above.prose += own.prose
                 above.has_headline |= own.has_headline
                 above.has_main |= own.has_main
+        announcing = {own.parent for own in elements if _is_comments_heading(own) and not self._of[own].is_headline}
+        comments = {element for parent in announcing for element in _comments_among(parent.children)}
         for element in elements[1:]:
             own, above = self._of[element], self._of[element.parent]
             wraps_article = own.has_main or (own.has_headline and 2 * own.prose > self._body.prose)
-            own.excluded |= above.excluded or (_is_furniture(element) and not wraps_article)
+            own.excluded |= above.excluded or ((element in comments or _is_furniture(element)) and not wraps_article)
             own.in_article = above.in_article or self._is_article(element) or _is_main(element)
 
     def _count(self, elements: list[Element]) -> None:
@@ -279,12 +283,28 @@ def _label(element: Element) -> str:
     return " ".join("".join(part for part in parts if isinstance(part, str)).casefold().split())
 
 
+def _is_comments_heading(element: Element) -> bool:
+    return element.tag in HEADINGS and bool(_COMMENTS_HEADING.fullmatch(_label(element)))
+
+
+def _opens_comments(heading: Element, section: list[Element]) -> bool:
+    """Whether a heading such as "3 comments" opens a list of posts. One word over plain paragraphs names a topic."""
+    if not _is_comments_heading(heading):
+        return False
+    return " " in _label(heading) or not any(own.tag in ("p", "pre") for own in section)
+
+
 def _announces_comments(element: Element) -> bool:
-    """Whether a heading such as "3 comments" opens a list of posts. Over plain paragraphs it names a topic."""
     first = next((item for item in element.content if isinstance(item, Element) or item.strip()), None)
-    if not isinstance(first, Element) or first.tag not in HEADINGS or not _COMMENTS_HEADING.fullmatch(_label(first)):
-        return False
-    return not any(child.tag in ("p", "pre") for child in element.children)
+    return isinstance(first, Element) and _opens_comments(first, element.children)
+
+
+def _comments_among(siblings: list[Element]) -> Iterator[Element]:
+    """Each heading that opens comments, and what follows it up to the next heading."""
+    starts = [place for place, own in enumerate(siblings) if own.tag in HEADINGS]
+    for start, end in zip(starts, [*starts[1:], len(siblings)]):
+        if _opens_comments(siblings[start], siblings[start:end]):
+            yield from siblings[start:end]
 
 
 def _is_main(element: Element) -> bool:
@@ -299,11 +319,19 @@ def _is_unread(element: Element) -> bool:
 
 def _is_furniture(element: Element) -> bool:
     attributes = element.attributes
-    if element.tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES or _announces_comments(element):
+    roles = (attributes.get("role") or "").lower().split()
+    if element.tag in _FURNITURE_TAGS or _FURNITURE_ROLES.intersection(roles) or _announces_comments(element):
         return True
     # The ids of headings repeat their text, and the classes in program listings name colours.
-    if element.tag in HEADINGS or element.parent.tag in ("code", "pre"):
+    if not attributes or element.tag in HEADINGS or element.parent.tag in ("code", "pre"):
         return False
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
-    words = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    return any(_FURNITURE_WORDS.intersection(own) and not _DESCRIPTIVE_WORDS.intersection(own) for own in words)
+    # A label is free text, in which one telling word among others proves nothing.
+    label = (attributes.get("aria-label") or "").lower().split()
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "itemprop")).split()
+    return bool(label and _FURNITURE_WORDS.issuperset(label)) or any(map(_names_furniture, names))
+
+
+def _names_furniture(name: str) -> bool:
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    stems = [_AFFIXES.sub("", word) for word in words]
+    return not _FURNITURE_WORDS.isdisjoint(words + stems) and _DESCRIPTIVE_WORDS.isdisjoint(words)

@@ -14,6 +14,7 @@ CONTAINERS = frozenset("article body center div form main section td".split())
 BLOCKS = TEXT_BLOCKS | CONTAINERS | set("aside details fieldset footer header hgroup hr menu nav table th tr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _IMPLIED = frozenset("body head html".split())
+_FORMATTING = frozenset("b big em font i s small strike strong tt u".split())
 
 # A start tag closes an open element of the first kinds, unless one of the second kinds was opened since.
 _CLOSES_PARAGRAPH = (("p",), ("button", "caption", "object", "table", "td", "template", "th"))
@@ -27,6 +28,8 @@ _CLOSES = {
     "th": (("td", "th"), ("table",)),
     "tr": (("tr",), ("table",)),
 }
+# An end tag is misplaced, and ignored, if one of these was opened since its element.
+_OUTLASTS = dict.fromkeys(_FORMATTING, BLOCKS) | {"div": ("td", "th")}
 
 # A number this long is no code point, and Python refuses to parse a very long one.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -59,6 +62,8 @@ def parse_elements(html: str) -> list[Element]:
 
 
 class _TreeBuilder(HTMLParser):
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea")
+
     def __init__(self) -> None:
         super().__init__()
         self.elements = [Element(0, "body", {}, None)]
@@ -80,7 +85,9 @@ class _TreeBuilder(HTMLParser):
             self._open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
-        self._close(HEADINGS if tag in HEADINGS else (tag,), ())
+        if tag == "br" or (tag == "p" and not self._depths[tag]):
+            self.handle_starttag(tag, [])
+        self._close(HEADINGS if tag in HEADINGS else (tag,), _OUTLASTS.get(tag, ()))
 
     def handle_data(self, data: str) -> None:
         self._open[-1].content.append(data)

@@ -35,6 +35,14 @@ LAYOUTS = {
     "comments longer than the article": "<div class=post>{h1}{first}{rest}</div><div id=userComments>{long_talk}</div>",
     "long thread without a name": "<div><div>{h1}<div>{first}{rest}</div></div><div>{signed_talk}</div></div>",
     "comments under a heading": "<div>{h1}{first}{rest}<div><h3>9 Comments</h3>{long_talk}</div></div>",
+    "comments without a wrapper": "<div>{h1}{first}{rest}<h3>Comments</h3>{talk}<h3>Leave a reply</h3><p>{note}</div>",
+    "counted comments as paragraphs": "<div>{h1}{first}{rest}<div><h3>2 comments</h3><p>{note}<p>{note}</div></div>",
+    "names run together": "<article>{h1}<div id=cookiebar>{note}</div>{first}<p class=adslot>{note}{rest}"
+    "<ol class=commentlist><li>{note}</ol><div id=sitefooter>{note}</div></article>",
+    "labels and properties": "<article>{h1}{first}<section aria-label=Advertisement>{note}</section>"
+    "<section aria-label='Social policy' class=commentary>{rest}</section><div itemprop=comment>{note}</div></article>",
+    "stray end tag in a cell": "<div><table><tr><td>{h1}{first}</div>{rest}</table></div><footer>{note}</footer>",
+    "markup in a text field": "<article>{h1}{first}<textarea><p>{note}</article></textarea>{rest}</article>",
     "headline known by the title": "<title>The headline | Site</title><article><header><h2>The headline</h2>"
     "<p>by someone</p></header>{first}{rest}</article><div>{signed_talk}</div>",
     "furniture inside": "<article><header>{h1}<p>by someone</p></header>{first}<div class='ad-slot'>{note}</div>"
@@ -81,6 +89,8 @@ def test_density_follows_the_published_formula():
     [
         ("<p> a&amp;b \n\t&#233;&lt;i&gt; c<i>d</i>e<p>f", "a&b é<i> cde\nf"),
         ("plain text", "plain text"),
+        ("<b><p>one</b> line</p>", "one line"),
+        ("<div>a</p>b</br>c</div>", "a\nb\nc"),
         ("<h2 id=cookies>Cookies</h2><pre>bake() <i class=comment># slowly</i></pre>", "Cookies\nbake() # slowly"),
         ("<p>cut off</p><a href='/unfinished", "cut off"),
         ("</div></p><![odd[ x ]]><p>stray", "stray"),
@@ -90,7 +100,7 @@ def test_density_follows_the_published_formula():
         (f"<div class=ad>{PARTS['note']}</div><article><h1>A.</h1><p><b>A.<br></article>", "A.\nA."),
         (f"<article><h1>A.</h1><p>B.</p><div class=comments>{PARTS['long_talk']}</div></article>", "A.\nB."),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_small_and_broken_pages(page, text):
     assert main_text(page) == text

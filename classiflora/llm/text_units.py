@@ -95,7 +95,8 @@ class Units:
         first, after = np.searchsorted(words.starts, [start, end])
         repeated = _covered(first[is_repeat], after[is_repeat], len(words))
         is_open = ~sliding_window_view(repeated, self._width).all(axis=1)
-        in_reach = _covered(first[near_border] - self._reach, first[near_border] + self._reach + 1, len(is_open))
+        marked = after[near_border] - self._width
+        in_reach = _covered(marked - self._reach, marked + self._reach + 1, len(is_open))
         windows = {(own, own + self._width): None for own in np.flatnonzero(is_open & in_reach).tolist()}
         run_first, run_after = _runs(repeated)
         return _without_digest(words.starts[run_first], words.ends[run_after - 1]) + self._digested(words, windows)
@@ -143,11 +144,12 @@ class Units:
         units, first_end = [], {}
         for first, end in sorted(checksums):
             content = words.content(first, end)
-            # A unit that overlaps the first equal one is skipped, or removing it would eat into the copy that stays.
-            if content and len(content.decode()) >= self.min_chars and first_end.get(content, 0) <= first:
+            if content and len(content.decode()) >= self.min_chars:
+                # A unit that overlaps the first equal one starts after it, so as not to eat into the copy that stays.
+                start = words.starts.item(max(first, first_end.get(content, 0)))
                 first_end.setdefault(content, end)
                 digest = hashlib.blake2b(content, digest_size=16).digest()
-                units.append((words.starts.item(first), words.ends.item(end - 1), digest, checksums[first, end]))
+                units.append((start, words.ends.item(end - 1), digest, checksums[first, end]))
         return units
 
     def _sparing_neighbours(self, text: str, start: int, end: int) -> Span:

@@ -63,6 +63,12 @@ def test_lines_beside_a_repeat_keep_the_words_that_they_share_by_chance(spark):
     assert cleaned(spark, rows)[1][0] == f"{before[1]}\n{after[1]}"
 
 
+def test_of_a_text_that_repeats_itself_only_the_first_window_stays(spark):
+    rows = [(i, f"{prose(i, 40)} {'ha ' * (60 + 13 * i)}{prose(100 + i, 40)}") for i in range(12)]
+    expected = {i: f"{prose(i, 40)} {'' if i else 'ha ' * 26}{prose(100 + i, 40)}" for i in range(12)}
+    assert {doc_id: text for doc_id, (text, _) in cleaned(spark, rows).items()} == expected
+
+
 def words_in_repeated_runs(rows: list[tuple[int, str]], length: int) -> set[tuple[int, int]]:
     """The id and offset of each word in a run of so many words that occurs earlier."""
     seen, found = set(), set()

@@ -1,9 +1,12 @@
 """The arithmetic of interpolated modified Kneser-Ney smoothing (Chen and Goodman 1998), on one shard of counts.
 
-An n-gram is a number whose digits, in the base of the vocabulary's size, are its symbols. A trigram is
-(language, middle, first, last), a bigram (language, middle, last) and a unigram (language, last). Dropping
-the last digit gives the context. All that a trigram backs off to shares its language and middle symbol,
-its *pivot*, except for the unigram; a range of pivots is therefore a shard that answers by itself.
+An n-gram is a context and a last symbol. A context is a number whose digits are in the base of the
+vocabulary's size: (language, middle, first) for a trigram, (language, middle) for a bigram and the language
+for a unigram. Dropping a digit backs off. A trigram's language and middle symbol are its *pivot*.
+
+A token's probability is that of its unigram, times a factor for its context. The factor depends on the
+unigram only if the bigram was seen, and the unigram is charged where the token is the pivot. A shard thus
+answers by itself if it has the bigrams of its pivots, and the unigrams of both symbols of those.
 """
 
 from __future__ import annotations
@@ -20,9 +23,9 @@ _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
 def trigrams_of(symbols: np.ndarray, language: int, base: int) -> np.ndarray:
-    """The trigram that ends in each symbol of a text."""
-    padded = np.concatenate([[START, START], symbols])
-    return ((language * base + padded[1:-1]) * base + padded[:-2]) * base + symbols
+    """A row of contexts and a row of the symbols after them. A closing `START` makes the last symbol a pivot too."""
+    padded = np.concatenate([[START, START], symbols, [START]])
+    return np.stack([(language * base + padded[1:-1]) * base + padded[:-2], padded[2:]])
 
 
 def estimate_discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -39,61 +42,95 @@ def estimate_discounts(counts_of_counts: np.ndarray) -> np.ndarray:
 class Order:
     """The n-grams of one order, sorted, with their discounted shares and each context's left-over weight."""
 
-    def __init__(self, ngrams: np.ndarray, counts: np.ndarray, order: int, base: int, discounts: np.ndarray):
-        self._ngrams, self._base = ngrams, base
-        self._contexts, context_of = np.unique(ngrams // base, return_inverse=True)
-        taken = discounts[ngrams // base**order, np.minimum(counts, 3) - 1]
+    def __init__(self, ngrams: np.ndarray, order: int, base: int, discounts: np.ndarray):
+        contexts, last, counts = ngrams
+        self._contexts, context_of = np.unique(contexts, return_inverse=True)
+        self._ngrams, self._base = context_of * base + last, base
+        taken = discounts[contexts // base ** (order - 1), np.minimum(counts, 3) - 1]
         totals = np.bincount(context_of, counts)
         self._shares = (counts - taken) / totals[context_of]
         self._left_over = np.bincount(context_of, taken) / totals
 
-    def interpolate(self, wanted: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+    def interpolate(self, contexts: np.ndarray, last: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The probabilities of n-grams, given those of the next lower order."""
-        shares = _look_up(self._ngrams, self._shares, wanted, missing=0.0)
-        return shares + _look_up(self._contexts, self._left_over, wanted // self._base, missing=1.0) * lower
+        seen, places = _find(self._contexts, contexts)
+        shares = values_at(self._ngrams, self._shares, places * self._base + last[seen])
+        probabilities = lower.copy()
+        probabilities[seen] = shares + self._left_over[places] * lower[seen]
+        return probabilities
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """What all shards share. Its size follows the vocabulary, not the amount of text."""
+    """What all shards share: a few numbers per language."""
 
     base: int
-    unigram_probabilities: np.ndarray
+    unigram_totals: np.ndarray
+    unigram_left_over: np.ndarray
+    unigram_discounts: np.ndarray
     bigram_discounts: np.ndarray
     trigram_discounts: np.ndarray
 
 
 class Shard:
-    """The model for a range of pivots. A bigram counts the distinct symbols that were seen before it."""
-
-    def __init__(self, trigrams: np.ndarray, counts: np.ndarray, smoothing: Smoothing):
-        self._smoothing, base = smoothing, smoothing.base
-        self._trigrams = Order(trigrams, counts, 3, base, smoothing.trigram_discounts)
-        bigrams, continuations = np.unique(self._bigrams_of(trigrams), return_counts=True)
-        self._bigrams = Order(bigrams, continuations, 2, base, smoothing.bigram_discounts)
+    """The model for some contexts. Each order comes as sorted rows of contexts, last symbols and counts.
 
-    def probabilities(self, trigrams: np.ndarray) -> np.ndarray:
-        """The probability of each trigram's last symbol after its other two."""
-        base = self._smoothing.base
-        alone = self._smoothing.unigram_probabilities[trigrams // base**3 * base + trigrams % base]
-        return self._trigrams.interpolate(trigrams, self._bigrams.interpolate(self._bigrams_of(trigrams), alone))
+    A unigram or bigram counts the distinct symbols that were seen before it.
+    """
 
-    def _bigrams_of(self, trigrams: np.ndarray) -> np.ndarray:
+    def __init__(self, unigrams: np.ndarray, bigrams: np.ndarray, trigrams: np.ndarray, smoothing: Smoothing):
+        self._smoothing, base = smoothing, smoothing.base
+        languages, symbols, counts = unigrams
+        taken = smoothing.unigram_discounts[languages, np.minimum(counts, 3) - 1]
+        self._unigrams = languages * base + symbols
+        self._shares = (counts - taken) / smoothing.unigram_totals[languages]
+        self._bigrams = Order(bigrams, 2, base, smoothing.bigram_discounts)
+        self._trigrams = Order(trigrams, 3, base, smoothing.trigram_discounts)
+
+    def alone(self, languages: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The unigram probability of symbols that are this shard's pivots or end its bigrams."""
+        base, left_over = self._smoothing.base, self._smoothing.unigram_left_over
+        return values_at(self._unigrams, self._shares, languages * base + symbols) + left_over[languages] / base
+
+    def factors(self, contexts: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """How many times as probable each symbol is after its context as it is alone."""
         base = self._smoothing.base
-        return trigrams // base**2 * base + trigrams % base
+        alone = self.alone(contexts // base**2, last)
+        after_one = self._bigrams.interpolate(contexts // base, last, alone)
+        return self._trigrams.interpolate(contexts, last, after_one) / alone
 
 
-def pack(ascending: np.ndarray) -> bytes:
-    """Ascending numbers in about two bytes each: their gaps, byte plane by byte plane, compressed."""
-    planes = np.diff(ascending, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers in few bytes each, if they are small: byte plane by byte plane, compressed."""
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
     return planes.size.to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd"), np.uint8)
-    return np.cumsum(np.ascontiguousarray(planes.reshape(8, -1).T).view("<i8"))
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<i8").ravel()
+
+
+def pack_ngrams(contexts: np.ndarray, last: np.ndarray, values: np.ndarray) -> bytes:
+    """N-grams with a number each. Their contexts ascend, and are stored as gaps."""
+    return pack(np.concatenate([np.diff(contexts, prepend=0), last, values]))
+
+
+def unpack_ngrams(packed: bytes) -> np.ndarray:
+    ngrams = unpack(packed).reshape(3, -1)
+    return np.stack([np.cumsum(ngrams[0]), *ngrams[1:]])
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the wanted numbers are among the sorted keys, and where those are."""
+    places = np.searchsorted(keys, wanted)
+    found = np.flatnonzero(keys.take(places, mode="clip") == wanted) if len(keys) else places[:0]
+    return found, places[found]
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], missing)
+def values_at(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted number, or 0 if it is not among the sorted keys."""
+    found, places = _find(keys, wanted)
+    result = np.zeros(len(wanted), values.dtype)
+    result[found] = values[places]
+    return result

@@ -2,28 +2,39 @@
 
 The counts are never gathered in one place. To score a corpus, each task sends the trigrams of its
 documents to the shards that hold their counts; the shards answer with each document's partial cost, and
-those are summed. Trigrams travel sorted and packed, which makes that shuffle smaller than the text.
+those are summed. Trigrams travel sorted and packed, to keep that shuffle small.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from classiflora.llm.documents import IDENTITY, identity, python_text
-from classiflora.llm.kneser_ney import Order, Shard, Smoothing, estimate_discounts, pack, trigrams_of, unpack
-from classiflora.llm.word_classes import FIRST_WORD, Vocabulary, fit_vocabulary
+from classiflora.llm.kneser_ney import (
+    Shard,
+    Smoothing,
+    estimate_discounts,
+    pack_ngrams,
+    trigrams_of,
+    unpack_ngrams,
+    values_at,
+)
+from classiflora.llm.word_classes import FIRST_WORD, START, Vocabulary, encode, fit_vocabulary
 from classiflora.operators.arrays import to_lists
 from classiflora.operators.distribution import (
     checkpoint,
     estimated_bytes,
+    group_in_tasks,
+    look_up,
     scratch_table,
     shuffle_partitions,
     task_count,
@@ -40,19 +51,41 @@ _BLOCK_DOCUMENTS = 1 << 12
 _BLOCK_TOKENS = 1 << 21
 _BYTES_PER_TRIGRAM = 32
 _NO_SHARD = -1
+_NO_TRIGRAMS = np.empty((2, 0), np.int64)
+_ORDERS = ("unigrams", "bigrams", "trigrams")
+
+# Rows without their texts, and the trigrams of each.
+Block = tuple[pa.RecordBatch, list[np.ndarray]]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Which shard holds a context. Pivots are dealt out in turn.
+
+    The contexts of a `crowded` pivot are dealt, by their first symbol, over so many `extra` shards after its own.
+    """
+
+    shards: int
+    crowded: list[int]
+    extra: list[int]
+
+    def shards_of(self, contexts: np.ndarray, base: int) -> np.ndarray:
+        pivots, first = np.divmod(contexts, base)
+        extra = values_at(np.array(self.crowded, np.int64), np.array(self.extra, np.int64), pivots)
+        return ((pivots + first % (extra + 1)) % self.shards).astype(np.min_scalar_type(self.shards))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """A fitted model, whose `shards` have a row of packed counts each.
 
-    A shard begins at its entry of `first_trigrams`, and its entry of `loads` is its share of the training tokens.
+    A shard's entry of `loads` is its share of the training tokens.
     """
 
-    vocabulary: Broadcast[Vocabulary]
+    vocabulary: Vocabulary
     smoothing: Broadcast[Smoothing]
     shards: DataFrame
-    first_trigrams: np.ndarray
+    layout: Layout
     loads: np.ndarray
 
     def perplexities(self, docs: DataFrame) -> DataFrame:
@@ -61,11 +94,11 @@ class LanguageModel:
         A text without tokens, or in a language that the model lacks, has 0 tokens and a null perplexity.
         The result depends neither on partitioning nor on the number of shards.
         """
-        vocabulary, smoothing, first_trigrams = self.vocabulary, self.smoothing, self.first_trigrams
+        blocks, smoothing, layout = _encoder(self.vocabulary), self.smoothing, self.layout
         texts = docs.select(*identity(), F.col("lang").cast("string"), python_text().alias("text"))
         document = StructType(texts.drop("text").schema.fields[:]).add("n_tokens", "long")
-        requests = texts.mapInArrow(
-            lambda batches: _requests(batches, vocabulary.value, first_trigrams),
+        requests = self.vocabulary.beside(texts).mapInArrow(
+            lambda batches: _requests(blocks(batches), layout, smoothing.value.base),
             StructType().add("shard", "integer").add("documents", ArrayType(document)).add("trigrams", "binary"),
         )
         costs = self._beside_counts(requests, estimated_bytes(docs)).mapInArrow(
@@ -79,10 +112,10 @@ class LanguageModel:
     def write(self, version: Version) -> None:
         """Add the model to a version that is not committed yet."""
         version.write("shards", self.shards)
+        version.write("words", self.vocabulary.words)
         version.properties["language_model"] = {
-            "words": list(self.vocabulary.value.words.items()),
             "smoothing": {name: np.asarray(value).tolist() for name, value in vars(self.smoothing.value).items()},
-            "first_trigrams": self.first_trigrams.tolist(),
+            "layout": vars(self.layout),
             "loads": self.loads.tolist(),
         }
 
@@ -90,11 +123,13 @@ class LanguageModel:
     def read(cls, version: Version) -> LanguageModel:
         ship_package(version.spark)
         stored, share = version.properties["language_model"], version.spark.sparkContext.broadcast
-        vocabulary = Vocabulary(dict(stored["words"]))
+        if "layout" not in stored:
+            raise ValueError("This model was saved with its most frequent words only; fit it again.")
+        vocabulary = Vocabulary.of(version.read("words"))
         tables = {name: np.array(value) for name, value in stored["smoothing"].items()}
         smoothing = Smoothing(**tables | {"base": vocabulary.size})
-        first_trigrams, loads = np.array(stored["first_trigrams"], np.int64), np.array(stored["loads"])
-        return cls(share(vocabulary), share(smoothing), version.read("shards"), first_trigrams, loads)
+        layout, loads = Layout(**stored["layout"]), np.array(stored["loads"])
+        return cls(vocabulary, share(smoothing), version.read("shards"), layout, loads)
 
     def _beside_counts(self, requests: DataFrame, text_bytes: int) -> DataFrame:
         """Join requests with counts: each task gets one shard's row, followed by requests for it.
@@ -112,144 +147,175 @@ class LanguageModel:
         dealt = requests.withColumn("task", first + F.spark_partition_id() % copies)
         together = dealt.unionByName(counts, allowMissingColumns=True)
         placed = together.repartitionById(int(numbers.sum()), F.col("task").cast("int"))
-        return placed.sortWithinPartitions("shard", F.isnull("running_counts"))
+        return placed.sortWithinPartitions("shard", F.isnull("unigrams"))
 
 
-def fit_language_model(trusted: DataFrame, words_per_language: int = 1000) -> LanguageModel:
+def fit_language_model(trusted: DataFrame) -> LanguageModel:
     """Count every trigram in rows of `lang` and `text`. Null texts add nothing, and repeated rows count again.
 
-    The most frequent tokens of a language are symbols of their own, and the others are known by their
-    shape. The model thus judges how a text is put together rather than what it is about.
+    Every token that occurs twice in a language is a symbol of its own. Only those seen once, or never,
+    are known by their shape.
     """
     spark = trusted.sparkSession
     ship_package(spark)
     texts = trusted.select(F.col("lang").cast("string"), python_text().alias("text"))
-    vocabulary = fit_vocabulary(texts, words_per_language)
-    base, languages = vocabulary.size, len(vocabulary.languages)
-    if languages * base**3 * _BLOCK_DOCUMENTS >= 1 << 63:
-        raise ValueError("Trigrams of so many languages and words do not fit in 64 bits; lower words_per_language.")
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    partial = texts.mapInArrow(lambda batches: _count_trigrams(batches, shared.value), "trigram long, count long")
-    counted = partial.groupBy("trigram").agg(F.sum("count").alias("count"))
-    trigrams = scratch_table(counted, "trigrams").withColumn("pivot", _quotient("trigram", base**2))
-    bigrams = trigrams.groupBy("pivot", (F.col("trigram") % base).alias("last")).agg(
-        F.count("*").alias("continuations"), F.sum("count").alias("tokens"), *_counts_of_counts("count")
-    )
-    bigrams = scratch_table(bigrams, "bigrams")
+    vocabulary = fit_vocabulary(texts)
+    base, languages, blocks = vocabulary.size, len(vocabulary.languages), _encoder(vocabulary)
+    if languages * base**2 >= 1 << 63:
+        raise ValueError("Contexts of so many languages and words do not fit in 64 bits.")
 
-    layout = _layout(bigrams, max(1, task_bytes(spark) // _BYTES_PER_TRIGRAM))
-    extents = layout.groupBy("shard").agg(F.min("pivot"), F.sum("tokens")).toArrow().sort_by("shard")
-    _, first_pivots, tokens = (column.to_numpy() for column in extents.columns)
-    placed = trigrams.join(F.broadcast(layout.select("pivot", "shard")), "pivot").drop("pivot")
-    shards = placed.groupBy("shard").applyInArrow(_pack_shard, "shard int, trigrams binary, running_counts binary")
-    smoothing = spark.sparkContext.broadcast(_smoothing(bigrams, base, languages))
-    return LanguageModel(shared, smoothing, checkpoint(shards), first_pivots * base**2, tokens / max(tokens.sum(), 1))
+    counts = vocabulary.beside(texts).mapInArrow(
+        lambda batches: _count_trigrams(blocks(batches)), "context long, last long, count long"
+    )
+    trigrams = scratch_table(counts.groupBy("context", "last").agg(F.sum("count").alias("count")), "trigrams")
+    bigrams = scratch_table(_continuations(trigrams, base), "bigrams")
+    unigrams = scratch_table(_continuations(bigrams, base), "unigrams")
+    totals = [_totals(own, base**digits, languages) for digits, own in enumerate([unigrams, bigrams, trigrams])]
+    n_unigrams, _, n_trigrams = (int(own[:, 0].sum()) for own in totals)
+
+    layout = _layout(bigrams, n_trigrams, max(1, task_bytes(spark) // _BYTES_PER_TRIGRAM))
+    placed = _placed(unigrams, bigrams, trigrams, n_unigrams, layout, base)
+    packed = group_in_tasks(placed, task_count(spark, layout.shards), F.col("shard"), "shard").applyInArrow(
+        _pack_shard, "shard int, tokens long, unigrams binary, bigrams binary, trigrams binary"
+    )
+    shards, tokens = checkpoint(packed), np.zeros(layout.shards)
+    for shard, own in shards.select("shard", "tokens").collect():
+        tokens[shard] = own
+    smoothing = spark.sparkContext.broadcast(_smoothing(totals, base))
+    return LanguageModel(vocabulary, smoothing, shards.drop("tokens"), layout, tokens / max(tokens.sum(), 1))
 
 
 def _quotient(column: str, divisor: int) -> Column:
     return F.call_function("div", F.col(column), F.lit(divisor))
 
 
-def _counts_of_counts(column: str) -> list[Column]:
-    return [F.count_if(F.col(column) == times).alias(f"{column}_{times}") for times in range(1, 5)]
+def _continuations(ngrams: DataFrame, base: int) -> DataFrame:
+    """The n-grams of the next lower order, each counting the distinct symbols before it."""
+    return ngrams.groupBy(_quotient("context", base).alias("context"), "last").count()
 
 
-def _layout(bigrams: DataFrame, shard_trigrams: int) -> DataFrame:
-    """Give each pivot a `shard`, such that shards are even and exceed their size by one pivot at most.
+def _totals(ngrams: DataFrame, contexts_per_language: int, languages: int) -> np.ndarray:
+    """Per language, the number of n-grams, the numbers of those seen 1 to 4 times, and the sum of their counts."""
+    by_language = ngrams.groupBy(_quotient("context", contexts_per_language))
+    seen = (F.count_if(F.col("count") == times) for times in range(1, 5))
+    rows = sorted(by_language.agg(F.count("*"), *seen, F.sum("count")).collect())
+    return np.array(rows, np.int64).reshape(languages, 7)[:, 1:]
 
-    There is one row per symbol, so the vocabulary's limit bounds this window and the result.
-    """
-    pivots = bigrams.groupBy("pivot").agg(F.sum("continuations").alias("size"), F.sum("tokens").alias("tokens"))
-    total, through = F.sum("size").over(Window.partitionBy()), F.sum("size").over(Window.orderBy("pivot"))
-    in_order = pivots.withColumn("part", F.floor((through - F.col("size")) / total * F.ceil(total / shard_trigrams)))
-    shard = F.dense_rank().over(Window.orderBy("part")) - 1
-    return checkpoint(in_order.select("pivot", "tokens", shard.alias("shard")))
 
+def _smoothing(totals: list[np.ndarray], base: int) -> Smoothing:
+    discounts = [estimate_discounts(own[:, 1:5]) for own in totals]
+    distinct, once, twice, *_, total = totals[0].T
+    taken = (discounts[0] * np.stack([once, twice, distinct - once - twice], axis=1)).sum(axis=1)
+    return Smoothing(base, total, taken / total, *discounts)
+
+
+def _layout(bigrams: DataFrame, n_trigrams: int, shard_trigrams: int) -> Layout:
+    """Split the pivots that would fill over half a shard. There are under two of them per shard."""
+    pivots = bigrams.groupBy("context").agg((F.ceil(2 * F.sum("count") / shard_trigrams) - 1).alias("extra"))
+    crowded = pivots.where("extra > 0").toArrow().sort_by("context").to_pydict()
+    return Layout(-(-n_trigrams // shard_trigrams), crowded["context"], crowded["extra"])
+
+
+def _placed(
+    unigrams: DataFrame, bigrams: DataFrame, trigrams: DataFrame, n_unigrams: int, layout: Layout, base: int
+) -> DataFrame:
+    """All n-grams with their `order`, once for each `shard` that needs them."""
+    crowded = pa.table({"pivot": pa.array(layout.crowded, pa.int64()), "extra": pa.array(layout.extra, pa.int64())})
+    extras = F.broadcast(unigrams.sparkSession.createDataFrame(crowded))
+    context, last, extra = F.col("context"), F.col("last"), F.coalesce("extra", F.lit(0))
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), extra))
+
+    def dealt(ngrams: DataFrame, pivot: Column, part: Column) -> DataFrame:
+        parts = ngrams.withColumn("pivot", pivot).join(extras, "pivot", "left").withColumn("part", part)
+        shard = (F.col("pivot") + F.col("part")) % layout.shards
+        return parts.select(shard.cast("int").alias("shard"), "context", "last", "count")
+
+    third = dealt(trigrams, _quotient("context", base), context % base % (extra + 1))
+    second = dealt(bigrams, context, every_part)
+    as_pivots = dealt(unigrams, context * base + last, every_part).drop("count")
+    needed = as_pivots.union(second.select("shard", _quotient("context", base), "last")).distinct()
+    first = look_up(needed, unigrams, n_unigrams * _BYTES_PER_TRIGRAM, ["context", "last"], ["shard"])
+    first, second, third = (own.withColumn("order", F.lit(n)) for n, own in enumerate([first, second, third], start=1))
+    return first.unionByName(second).unionByName(third)
 
-def _smoothing(bigrams: DataFrame, base: int, languages: int) -> Smoothing:
-    """Gather the unigram counts and the discounts: a few numbers per symbol and per language."""
-    by_language = bigrams.withColumn("language", _quotient("pivot", base))
-    trigram_totals = (F.sum(f"count_{times}") for times in range(1, 5))
-    seen = by_language.groupBy("language").agg(*_counts_of_counts("continuations"), *trigram_totals)
-    totals = np.array(sorted(seen.collect()), np.int64).reshape(languages, 9)
 
-    unigrams = by_language.groupBy((F.col("language") * base + F.col("last")).alias("unigram")).count()
-    keys, counts = (column.to_numpy() for column in unigrams.toArrow().sort_by("unigram").columns)
-    unigrams_seen = np.stack([np.bincount(keys[counts == times] // base, minlength=languages) for times in range(1, 5)])
-    order = Order(keys, counts, 1, base, estimate_discounts(unigrams_seen.T))
-    probabilities = order.interpolate(np.arange(languages * base), 1 / base)
-    return Smoothing(base, probabilities, estimate_discounts(totals[:, 1:5]), estimate_discounts(totals[:, 5:]))
+def _encoder(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Block]]:
+    """`_blocks` for rows from `vocabulary.beside`, in a form that can be sent to workers."""
+    return partial(_blocks, vocabulary.shared, vocabulary.languages, vocabulary.size)
 
 
 def _blocks(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
-) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    shared: Broadcast | None, languages: dict[str | None, int], base: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Block]:
     """Runs of rows of bounded size, with the trigrams of each row."""
     for batch in batches:
         block, tokens = [], 0
-        for end, (language, text) in enumerate(zip(batch["lang"].to_pylist(), batch["text"]), start=1):
-            if language in vocabulary.languages:
-                symbols = vocabulary.encode(language, text.as_py())
-                block.append(trigrams_of(symbols, vocabulary.languages[language], vocabulary.size))
-            else:
-                block.append(np.empty(0, np.int64))
-            tokens += len(block[-1])
+        rows = zip(batch["lang"].to_pylist(), batch["text"], batch["known"])
+        for end, (language, text, known) in enumerate(rows, start=1):
+            symbols = ()
+            if language in languages:
+                symbols = encode(text.as_py(), shared.value[language] if shared else dict(known.as_py() or ()))
+            block.append(trigrams_of(symbols, languages[language], base) if len(symbols) else _NO_TRIGRAMS)
+            tokens += len(symbols)
             if tokens >= _BLOCK_TOKENS or len(block) == _BLOCK_DOCUMENTS or end == len(batch):
-                yield batch.slice(end - len(block), len(block)), block
+                yield batch.drop_columns(["text", "known"]).slice(end - len(block), len(block)), block
                 block, tokens = [], 0
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    for _, block in _blocks(batches, vocabulary):
-        yield pa.record_batch(list(np.unique(np.concatenate(block), return_counts=True)), ["trigram", "count"])
+def _count_trigrams(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+    for _, block in blocks:
+        trigrams = pa.table(list(np.hstack([own[:, :-1] for own in block])), ["context", "last"])
+        counted = trigrams.group_by(["context", "last"], use_threads=False).aggregate([([], "count_all")])
+        yield from counted.rename_columns({"count_all": "count"}).select(["context", "last", "count"]).to_batches()
 
 
 def _pack_shard(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by("trigram")
-    trigrams, running_counts = pack(rows["trigram"].to_numpy()), pack(np.cumsum(rows["count"].to_numpy()))
-    return pa.table({"shard": rows["shard"][:1], "trigrams": [trigrams], "running_counts": [running_counts]})
+    rows = rows.sort_by([("context", "ascending"), ("last", "ascending")])
+    order, *ngrams = (rows[name].to_numpy() for name in ("order", "context", "last", "count"))
+    packed = {name: [pack_ngrams(*(own[order == n] for own in ngrams))] for n, name in enumerate(_ORDERS, start=1)}
+    return pa.table({"shard": rows["shard"][:1], "tokens": [ngrams[-1][order == 3].sum()], **packed})
 
 
-def _requests(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, first_trigrams: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """One row per block and shard: the documents concerned, and their trigrams with the document as a last digit."""
+def _requests(blocks: Iterator[Block], layout: Layout, base: int) -> Iterator[pa.RecordBatch]:
+    """One row per block and shard: the documents concerned, and their trigrams, each with its document's place."""
 
     def request(shard: int, documents: pa.Array, trigrams: bytes | None) -> pa.RecordBatch:
         number, packed = pa.array([shard], pa.int32()), pa.array([trigrams], pa.binary())
         listed = to_lists(documents, [len(documents)])
         return pa.record_batch({"shard": number, "documents": listed, "trigrams": packed})
 
-    for rows, block in _blocks(batches, vocabulary):
-        sizes = np.array([len(own) for own in block], np.int64)
-        documents = rows.drop_columns("text").append_column("n_tokens", pa.array(sizes)).to_struct_array()
+    for rows, block in blocks:
+        sizes = np.array([own.shape[1] for own in block], np.int64)
+        documents = rows.append_column("n_tokens", pa.array(np.maximum(sizes - 1, 0))).to_struct_array()
         if not sizes.all():
             yield request(_NO_SHARD, documents.filter(sizes == 0), None)
-        postings = np.concatenate(block) * len(rows) + np.repeat(np.arange(len(rows)), sizes)
-        postings.sort()
-        for shard, own in enumerate(np.split(postings, np.searchsorted(postings, first_trigrams[1:] * len(rows)))):
-            if len(own):
-                trigrams, owners = np.divmod(own, len(rows))
-                present = np.bincount(owners, minlength=len(rows)) > 0
-                renumbered = trigrams * present.sum() + (np.cumsum(present) - 1)[owners]
-                yield request(shard, documents.filter(present), pack(renumbered))
+        (contexts, last), owners = np.hstack(block), np.repeat(np.arange(len(rows)), sizes)
+        shards, order = layout.shards_of(contexts, base), np.argsort(contexts)
+        order = order[np.argsort(shards[order], kind="stable")]
+        for own in filter(len, np.split(order, np.flatnonzero(np.diff(shards[order])) + 1)):
+            present = np.bincount(owners[own], minlength=len(rows)) > 0
+            packed = pack_ngrams(contexts[own], last[own], (np.cumsum(present) - 1)[owners[own]])
+            yield request(shards.item(own[0]), documents.filter(present), packed)
 
 
 def _partial_costs(batches: Iterator[pa.RecordBatch], smoothing: Smoothing) -> Iterator[pa.RecordBatch]:
     """Answer each request from the counts that came before it. One shard is in memory at a time."""
-    shard = None
+    shard, loaded = None, _NO_SHARD
     for batch in batches:
-        for documents, packed, running_counts in zip(batch["documents"], batch["trigrams"], batch["running_counts"]):
-            if running_counts.is_valid:
-                shard = Shard(unpack(packed.as_py()), np.diff(unpack(running_counts.as_py()), prepend=0), smoothing)
+        rows = zip(batch["shard"].to_pylist(), batch["documents"], *(batch[name] for name in _ORDERS))
+        for number, documents, *orders in rows:
+            if orders[0].is_valid:
+                shard, loaded = Shard(*(unpack_ngrams(own.as_py()) for own in orders), smoothing), number
                 continue
             cost = scored = np.zeros(len(documents), np.int64)
-            if packed.is_valid:
-                trigrams, owners = np.divmod(unpack(packed.as_py()), len(documents))
-                is_new = np.diff(trigrams, prepend=-1) > 0
-                distinct = trigrams[is_new]
-                is_rare = distinct % smoothing.base < FIRST_WORD
-                units = np.rint((is_rare * RARE_TOKEN_BITS - np.log2(shard.probabilities(distinct))) * _UNITS_PER_BIT)
-                cost, scored = np.bincount(owners, units[np.cumsum(is_new) - 1]).astype(np.int64), np.bincount(owners)
+            if orders[-1].is_valid:
+                if number != loaded:
+                    # A shard to which no n-gram was dealt has no row.
+                    shard, loaded = Shard(*np.empty((3, 3, 0), np.int64), smoothing), number
+                contexts, last, owners = unpack_ngrams(orders[-1].as_py())
+                languages, middle = np.divmod(contexts // smoothing.base, smoothing.base)
+                alone = (middle < FIRST_WORD) * RARE_TOKEN_BITS - np.log2(shard.alone(languages, middle))
+                bits = (middle != START) * alone - (last != START) * np.log2(shard.factors(contexts, last))
+                sums = (np.bincount(owners, own) for own in (np.rint(bits * _UNITS_PER_BIT), last != START))
+                cost, scored = (own.astype(np.int64) for own in sums)
             yield pa.record_batch({"document": documents.values, "cost": cost, "scored": scored})

@@ -78,7 +78,6 @@ def fit_quality_classifier(
     quantile: float = 0.9,
     tolerance: float = 3.0,
     min_held_out: int = 3,
-    words_per_language: int = 1000,
 ) -> QualityClassifier:
     """Learn from all of `trusted`, which has `doc_id`, `text` and `lang`. A null language is one of its own.
 
@@ -90,7 +89,7 @@ def fit_quality_classifier(
     if not 0 < quantile <= 1 or tolerance <= 0:
         raise ValueError("quantile must be above 0 and at most 1, and tolerance must be positive.")
     held_out = F.pmod(F.xxhash64("text"), F.lit(_HOLD_OUT_ONE_IN)) == 0
-    model = fit_language_model(trusted.where(~held_out), words_per_language)
+    model = fit_language_model(trusted.where(~held_out))
     quantiles = perplexity_quantiles(model.perplexities(trusted.where(held_out)), quantile)
     threshold = (F.col("perplexity") * tolerance).alias("threshold")
     return QualityClassifier(model, checkpoint(quantiles.where(F.col("n") >= min_held_out).select("lang", threshold)))

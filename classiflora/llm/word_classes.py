@@ -1,83 +1,97 @@
-"""The symbols of a language model: a language's frequent tokens, and classes that stand for all others."""
+"""The symbols of a language model: every token seen twice or more in a language, and classes for the others."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from classiflora.operators.distribution import checkpoint_counted
+from classiflora.operators.distribution import ROW_KEY, join_salted, salt_of, scratch_table, with_row_key
+from classiflora.session import broadcast_bytes
 
 START, REPEAT, LOWER, CAPITALISED, UPPER, NUMBER, MIXED, PUNCTUATION, FIRST_WORD = range(9)
 
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
-_LONGEST_WORD = 32
-_MAX_ENTRIES = 1 << 20
+_WORD_OVERHEAD_BYTES = 32
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent tokens of each language. A null language is one of its own."""
+    """A table of `lang`, `token` and `symbol`, of any size. A null language is one of its own.
 
-    words: Mapping[str | None, Sequence[str]]
-
-    @cached_property
-    def size(self) -> int:
-        """The number of symbols per language."""
-        return FIRST_WORD + max(map(len, self.words.values()), default=0)
-
-    @cached_property
-    def languages(self) -> dict[str | None, int]:
-        return {language: number for number, language in enumerate(self.words)}
-
-    def encode(self, language: str | None, text: str) -> np.ndarray:
-        """A text's symbols. A rare token becomes the class of its shape.
-
-        Classes would make stuttering look fluent. So a rare token that is one of the last two becomes
-        `REPEAT`, as does any token that ends the same pair as the pair before.
-        """
-        tokens = _TOKEN.findall(text)
-        symbols = np.fromiter(map(self._symbols[language].get, tokens, repeat(START)), np.int64, len(tokens))
-        is_rare = symbols == START
-        padded = np.array([0, 1, 2, *tokens], object)
-        symbols[is_rare] = list(map(_shape, padded[3:][is_rare].tolist()))
-        echoes = padded[2:] == padded[:-2]
-        symbols[echoes[1:] & (is_rare | echoes[:-1]) | is_rare & (padded[3:] == padded[2:-1])] = REPEAT
-        return symbols
-
-    @cached_property
-    def _symbols(self) -> dict[str | None, dict[str, int]]:
-        return {language: {word: FIRST_WORD + i for i, word in enumerate(own)} for language, own in self.words.items()}
-
-
-def fit_vocabulary(texts: DataFrame, words_per_language: int) -> Vocabulary:
-    """Count all tokens in rows of `lang` and `text`, and keep the most frequent. Ties go to the first in byte order.
+    `size` is the number of symbols per language. `shared` is a copy of the table, if it is small enough for that.
+    """
 
-    Tokens seen once are left out, so that even little text shows how rare words are used.
+    words: DataFrame
+    languages: dict[str | None, int]
+    size: int
+    shared: Broadcast[dict[str | None, dict[str, int]]] | None
+
+    @classmethod
+    def of(cls, words: DataFrame) -> Vocabulary:
+        spark, word_bytes = words.sparkSession, F.octet_length("token") + _WORD_OVERHEAD_BYTES
+        totals = words.groupBy("lang").agg(F.count("*").alias("words"), F.sum(word_bytes).alias("bytes")).collect()
+        totals.sort(key=lambda row: (row.lang is None, row.lang))
+        languages, shared = {row.lang: number for number, row in enumerate(totals)}, None
+        if sum(row.bytes for row in totals) <= broadcast_bytes(spark):
+            symbols = {language: {} for language in languages}
+            for batch in words.select("lang", "token", "symbol").toArrow().to_batches():
+                for language, token, symbol in zip(*batch.to_pydict().values()):
+                    symbols[language][token] = symbol
+            shared = spark.sparkContext.broadcast(symbols)
+        return cls(words, languages, FIRST_WORD + max((row.words for row in totals), default=0), shared)
+
+    def beside(self, texts: DataFrame) -> DataFrame:
+        """Add `known` to rows of `lang` and `text`: the symbols of their own tokens, unless `shared` has them."""
+        if self.shared is not None:
+            return texts.withColumn("known", F.lit(None).cast("map<string, long>"))
+        keyed, word = with_row_key(texts), F.struct("lang", "token").alias("word")
+        tokens = keyed.mapInArrow(_distinct_tokens, f"{ROW_KEY} long, lang string, token string")
+        found = join_salted(tokens.select(ROW_KEY, word), self.words.select(word, "symbol"), ["word"], [ROW_KEY])
+        known = F.map_from_entries(F.collect_list(F.struct("word.token", "symbol"))).alias("known")
+        return keyed.join(found.groupBy(ROW_KEY).agg(known), ROW_KEY, "left").drop(ROW_KEY)
+
+
+def fit_vocabulary(texts: DataFrame) -> Vocabulary:
+    """Count all tokens in rows of `lang` and `text`, and give each a symbol.
+
+    Tokens seen once are left to the classes, which thus show how unseen words are used. Frequent tokens
+    get low symbols, which pack well. Tokens are numbered in groups, so no task sorts a whole language.
     """
     partial = texts.select("lang", "text").mapInArrow(_count_tokens, "lang string, token string, count long")
     counts = partial.groupBy("lang", "token").agg(F.sum("count").alias("count")).where("count > 1")
+    rarity, salt = -F.floor(F.log2("count")), salt_of(texts.sparkSession, "token")
+    group = F.struct("lang", rarity.alias("rarity"), salt.alias("salt")).alias("group")
+    grouped = scratch_table(counts.select(group, "token"), "tokens")
+    before = F.sum("count").over(Window.partitionBy("group.lang").orderBy("group")) - F.col("count")
+    offsets = grouped.groupBy("group").count().select("group", before.alias("before"))
+    ranked = grouped.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy("token")))
+    symbol = (FIRST_WORD + F.col("before") + F.col("rank") - 1).alias("symbol")
+    return Vocabulary.of(scratch_table(ranked.join(offsets, "group").select("group.lang", "token", symbol), "words"))
+
 
-    def most_frequent(rows: DataFrame, *groups: str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("count"), "token"))
-        return rows.withColumn("rank", rank).where(F.col("rank") <= words_per_language)
+def encode(text: str, known: Mapping[str, int]) -> np.ndarray:
+    """A text's symbols. A token that is not `known` is rare, and becomes the class of its shape.
 
-    finalists = most_frequent(counts.withColumn("salt", F.pmod(F.hash("token"), F.lit(64))), "lang", "salt")
-    chosen, entries = checkpoint_counted(most_frequent(finalists, "lang"))
-    if entries > _MAX_ENTRIES:
-        raise ValueError(f"The vocabulary is copied to every worker, and may hold {_MAX_ENTRIES} words in all.")
-    words = defaultdict(list)
-    for row in sorted(chosen.collect(), key=lambda row: (row.lang is None, row.lang, row.rank)):
-        words[row.lang].append(row.token)
-    return Vocabulary(dict(words))
+    Classes would make stuttering look fluent. So a rare token that is one of the last two becomes
+    `REPEAT`, as does any token that ends the same pair as the pair before.
+    """
+    tokens = _TOKEN.findall(text)
+    symbols = np.fromiter(map(known.get, tokens, repeat(START)), np.int64, len(tokens))
+    is_rare = symbols == START
+    padded = np.array([0, 1, 2, *tokens], object)
+    symbols[is_rare] = list(map(_shape, padded[3:][is_rare].tolist()))
+    echoes = padded[2:] == padded[:-2]
+    symbols[echoes[1:] & (is_rare | echoes[:-1]) | is_rare & (padded[3:] == padded[2:-1])] = REPEAT
+    return symbols
 
 
 def _shape(token: str) -> int:
@@ -92,11 +106,17 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for language, text in zip(batch["lang"].to_pylist(), batch["text"]):
             counts[language].update(_TOKEN.findall(text.as_py()))
         for language, own in counts.items():
-            tokens = [token for token in own if len(token) <= _LONGEST_WORD]
             yield pa.record_batch(
                 {
-                    "lang": pa.repeat(pa.scalar(language, pa.string()), len(tokens)),
-                    "token": pa.array(tokens, pa.string()),
-                    "count": pa.array([own[token] for token in tokens], pa.int64()),
+                    "lang": pa.repeat(pa.scalar(language, pa.string()), len(own)),
+                    "token": pa.array(list(own), pa.string()),
+                    "count": pa.array(list(own.values()), pa.int64()),
                 }
             )
+
+
+def _distinct_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        tokens = [pa.array(list(set(_TOKEN.findall(text.as_py()))), pa.string()) for text in batch["text"]]
+        owners = batch.select([ROW_KEY, "lang"]).take(np.repeat(np.arange(len(batch)), list(map(len, tokens))))
+        yield owners.append_column("token", pa.concat_arrays(tokens))

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from classiflora.llm import word_classes
-from classiflora.llm.kneser_ney import Shard, pack, unpack
+from classiflora.llm.kneser_ney import Shard, pack, unpack, unpack_ngrams
 from classiflora.llm.language_model import RARE_TOKEN_BITS, fit_language_model
 from classiflora.llm.quality import QualityClassifier, fit_quality_classifier, perplexity_quantiles, trusted_documents
 from classiflora.llm.tables import read_corpus_table
-from classiflora.llm.word_classes import FIRST_WORD, START, Vocabulary
+from classiflora.llm.word_classes import FIRST_WORD, START, encode
+from classiflora.session import BROADCAST_BYTES, changed_settings
 from tests.llm.support import assert_clashes_untouched, prose, stored_rows, table, with_clashes
 from tests.support import rows_of
 
@@ -63,14 +64,20 @@ def sample(spark, data_root):
     return docs, labels, fit_quality_classifier(trusted_documents(docs, labels.where("doc_id % 2 = 0")))
 
 
-def test_sharded_perplexities_equal_the_textbook_model(spark, data_root, large_data_plans):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 26])
+def test_sharded_perplexities_equal_the_textbook_model(spark, data_root, large_data_plans, broadcast_bytes):
     docs = read_corpus_table(spark, str(data_root / "sf0.001"), "documents").repartition(3)
-    model = fit_language_model(docs.where("doc_id % 2 = 0"), words_per_language=200)
-    assert len(model.first_trigrams) > 10
-
-    vocabulary, encoded = model.vocabulary.value, defaultdict(dict)
+    with changed_settings(spark, {BROADCAST_BYTES: str(broadcast_bytes)}):
+        model = fit_language_model(docs.where("doc_id % 2 = 0"))
+    assert model.layout.shards > 10 and model.layout.crowded
+    assert (model.vocabulary.shared is None) == (broadcast_bytes == 0)
+
+    vocabulary, known, encoded = model.vocabulary, defaultdict(dict), defaultdict(dict)
+    for word in vocabulary.words.collect():
+        known[word.lang][word.token] = word.symbol
+    assert all(sorted(own.values()) == list(range(FIRST_WORD, FIRST_WORD + len(own))) for own in known.values())
     for doc in stored_rows(data_root / "sf0.001", "documents"):
-        encoded[doc["lang"]][doc["doc_id"]] = vocabulary.encode(doc["lang"], doc["text"]).tolist()
+        encoded[doc["lang"]][doc["doc_id"]] = encode(doc["text"], known[doc["lang"]]).tolist()
     expected = {}
     for texts in encoded.values():
         plain = TextbookModel([text for doc_id, text in texts.items() if doc_id % 2 == 0], vocabulary.size)
@@ -78,13 +85,22 @@ def test_sharded_perplexities_equal_the_textbook_model(spark, data_root, large_d
     assert dict(rows_of(model.perplexities(docs), "doc_id", "perplexity")) == pytest.approx(expected, rel=1e-6)
 
 
+def test_the_order_of_words_counts_however_many_are_more_frequent(spark):
+    frequent, scarce = prose(1, 3000), prose(2, 200)
+    model = fit_language_model(spark.createDataFrame([(1, frequent, None)] * 3 + [(2, scarce, None)] * 2, SCHEMA))
+    docs = spark.createDataFrame([(1, scarce, None), (2, " ".join(reversed(scarce.split())), None)], SCHEMA)
+    scores = dict(rows_of(model.perplexities(docs), "doc_id", "perplexity"))
+    assert 100 * scores[1] < scores[2]
+
+
 def test_probabilities_after_any_context_sum_to_one(sample):
     model = sample[2].model
-    stored, base = model.shards.where("shard = 0").first(), model.smoothing.value.base
-    trigrams, counts = unpack(stored.trigrams), np.diff(unpack(stored.running_counts), prepend=0)
-    shard = Shard(trigrams, counts, model.smoothing.value)
-    for context in [*(trigrams[::5000] // base), base * base - 1]:
-        assert shard.probabilities(context * base + np.arange(base)).sum() == pytest.approx(1)
+    (stored,), base = model.shards.select("unigrams", "bigrams", "trigrams").collect(), model.smoothing.value.base
+    orders, symbols = [unpack_ngrams(own) for own in stored], np.arange(base)
+    shard = Shard(*orders, model.smoothing.value)
+    for context in [*orders[-1][0, ::5000], base * base - 1]:
+        contexts = np.full(base, context)
+        assert shard.alone(contexts // base**2, symbols) @ shard.factors(contexts, symbols) == pytest.approx(1)
 
 
 def test_held_out_labels(sample):
@@ -107,7 +123,7 @@ def test_odd_rows(spark, sample):
     assert classifier.classify(spark.createDataFrame([], SCHEMA)).isEmpty()
 
 
-def test_a_reloaded_classifier_judges_alike(spark, sample, tmp_path):
+def test_a_reloaded_classifier_judges_alike(spark, sample, tmp_path, either_plan):
     docs, _, classifier = sample
     assert classifier.save(str(tmp_path)) == 1
     reloaded = QualityClassifier.load(spark, str(tmp_path))
@@ -137,7 +153,7 @@ def test_quantiles_per_language(spark):
 
 def test_rare_and_repeated_tokens_become_classes():
     the, names = FIRST_WORD, "LOWER CAPITALISED UPPER NUMBER MIXED PUNCTUATION LOWER REPEAT".split()
-    symbols = Vocabulary({"en": ["the"]}).encode("en", "the cat Cat CAT 42 c4t?! dog dog the the the the").tolist()
+    symbols = encode("the cat Cat CAT 42 c4t?! dog dog the the the the", {"the": the}).tolist()
     assert symbols == [the, *(getattr(word_classes, name) for name in names), the, the, the, word_classes.REPEAT]
 
 

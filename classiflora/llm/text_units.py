@@ -53,10 +53,10 @@ class _Words:
 class Units:
     """How texts are cut into units.
 
-    `block` is "line" or "paragraph". Blocks of under `min_chars` characters repeat by chance and are
-    never removed by themselves. A passage of `passage_words` or more whose earliest copy stays is found
-    in every later one, wherever it lies and from its first word to its last; a repeat of over half that
-    length may be found too. None compares whole blocks only.
+    `block` is "line" or "paragraph". Every block that is not blank is a unit, however short. A passage of
+    `passage_words` or more whose earliest copy stays is found in every later one, wherever it lies and
+    from its first word to its last; a repeat of over half that length may be found too. None compares
+    whole blocks only. `min_chars` is the least that a cut takes when it runs on into a line that stays.
     """
 
     block: str = "line"
@@ -144,7 +144,7 @@ class Units:
         units, first_end = [], {}
         for first, end in sorted(checksums):
             content = words.content(first, end)
-            if content and len(content.decode()) >= self.min_chars:
+            if content:
                 # A unit that overlaps the first equal one starts after it, so as not to eat into the copy that stays.
                 start = words.starts.item(max(first, first_end.get(content, 0)))
                 first_end.setdefault(content, end)

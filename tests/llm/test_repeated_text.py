@@ -24,12 +24,19 @@ def test_the_earliest_line_stays_whatever_its_case_and_spacing(spark):
     rows += [(1, f"{LINE}\nOK\n{LINE}"), (2, f"{LINE}\nOK"), (None, LINE)]
     assert cleaned(spark, rows) == {
         1: (f"{LINE}\nOK", [(42, 80)]),
-        2: ("OK", [(0, 38)]),
+        2: ("", [(0, 41)]),
         3: ("é\n  end", [(4, 48)]),
         None: ("", [(0, 38)]),
     }
 
 
+def test_short_lines_go_like_any_other(spark):
+    rows = [(i, f"{prose(i, 60)}\nAll rights reserved.\n{prose(100 + i, 5)}") for i in range(3)]
+    rows += [(3, "é"), (4, "É"), (5, "All rights reserved. Or not.")]
+    expected = dict(rows) | {i: f"{prose(i, 60)}\n{prose(100 + i, 5)}" for i in (1, 2)} | {4: ""}
+    assert {doc_id: text for doc_id, (text, _) in cleaned(spark, rows).items()} == expected
+
+
 def test_paragraphs_match_across_line_wrapping(spark):
     rows = [(1, f"{LINE}\n\nfirst"), (2, f"second\n \n{LINE.replace(' in ', chr(10) + 'in ')}"), (3, f"{LINE}\nthird")]
     texts = {doc_id: text for doc_id, (text, _) in cleaned(spark, rows, Units("paragraph")).items()}
@@ -117,7 +124,7 @@ def test_lines_of_the_sample_documents_equal_a_plain_pass(spark, data_root):
     for doc in sorted(stored_rows(data_root / "sf0.01", "documents"), key=lambda doc: doc["doc_id"]):
         for line in re.finditer(r"\S(?:.*\S)?", doc["text"]):
             content = " ".join(line[0].casefold().split())
-            if content in seen and len(content) >= 25:
+            if content in seen:
                 expected.append((doc["doc_id"], *line.span()))
             seen.add(content)
     docs = read_corpus_table(spark, str(data_root / "sf0.01"), "documents")

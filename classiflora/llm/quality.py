@@ -84,15 +84,24 @@ def fit_quality_classifier(
     Three quarters of the texts train the model. The others, which it has not seen, set each language's
     threshold: `tolerance` times the `quantile` of their perplexities. A threshold from trusted text
     leaves a clean corpus whole, where one from the corpus itself would always cut a fixed share. A
-    language without training text, or with fewer than `min_held_out` other texts, gets no threshold.
+    language with fewer than `min_held_out` other texts takes the quantile of all languages together. It
+    gets no threshold only if the model lacks it, or if all languages together have too few such texts.
     """
     if not 0 < quantile <= 1 or tolerance <= 0:
         raise ValueError("quantile must be above 0 and at most 1, and tolerance must be positive.")
     held_out = F.pmod(F.xxhash64("text"), F.lit(_HOLD_OUT_ONE_IN)) == 0
     model = fit_language_model(trusted.where(~held_out))
-    quantiles = perplexity_quantiles(model.perplexities(trusted.where(held_out)), quantile)
-    threshold = (F.col("perplexity") * tolerance).alias("threshold")
-    return QualityClassifier(model, checkpoint(quantiles.where(F.col("n") >= min_held_out).select("lang", threshold)))
+    scores = checkpoint(model.perplexities(trusted.where(held_out)).select("lang", "perplexity"))
+
+    def limits(rows: DataFrame) -> dict[str | None, float]:
+        enough = perplexity_quantiles(rows, quantile).where(F.col("n") >= min_held_out)
+        return {row.lang: row.perplexity * tolerance for row in enough.collect()}
+
+    thresholds, languages = limits(scores), model.vocabulary.languages
+    if len(thresholds) < len(languages) and (pooled := limits(scores.withColumn("lang", F.lit("all")))):
+        thresholds = dict.fromkeys(languages, pooled["all"]) | thresholds
+    table = trusted.sparkSession.createDataFrame(list(thresholds.items()), "lang string, threshold double")
+    return QualityClassifier(model, checkpoint(table.coalesce(1)))
 
 
 def perplexity_quantiles(scores: DataFrame, quantile: float) -> DataFrame:

@@ -3,9 +3,10 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of corpus
 tables. All but the last return documents with the columns that they were given.
 
-Null and blank texts fail the quality stage, unless their language has too few rated documents to be
-judged; the deduplication then leaves one of them, and it ends without a batch. Of repeated rows one
-stays. Rows without an id are treated like any other, and an empty table gives an empty result.
+Null and blank texts fail the quality stage, unless the model lacks their language or the whole corpus
+has too few rated documents; the deduplication then leaves one of them, and it ends without a batch. Of
+repeated rows one stays. Rows without an id are treated like any other, and an empty table gives an
+empty result.
 """
 
 from __future__ import annotations

@@ -138,6 +138,16 @@ def test_with_too_little_trusted_text_everything_passes(spark, trusted):
     assert rows_of(judged, "doc_id", "threshold", "keep") == [(1, None, True)]
 
 
+def test_languages_with_few_held_out_texts_are_judged_too(spark, data_root):
+    docs, labels = (read_corpus_table(spark, str(data_root / "sf0.001"), name) for name in ("documents", "labels"))
+    docs = docs.withColumn("lang", F.nullif("lang", F.lit("fr")))
+    classifier = fit_quality_classifier(trusted_documents(docs, labels))
+    # The junk is made up for the test.
+    rows = [(1, text, lang) for lang in ("en", "de", "es", None) for text in (" ", "BUY!! NOW!! " * 50)]
+    assert classifier.filter(spark.createDataFrame(rows, SCHEMA)).isEmpty()
+    assert all(row.keep for row in classifier.classify(trusted_documents(docs, labels)).collect())
+
+
 def test_only_undisputed_labels_are_trusted(spark, either_plan):
     rated = [(1, 1, 0), (1, 1, 0), (2, 1, None), (3, 1, 1), (4, 1, 0), (4, 0, 0), (5, None, 0), (None, 1, 0)]
     labels = spark.createDataFrame(rated, "doc_id long, quality int, toxic int")

@@ -32,12 +32,17 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of these characters is a secret if some `window` of it has at least `min_entropy` bits per character."""
+    """A run of these characters is a secret if some `window` of it has at least `min_entropy` bits per character.
+
+    A shorter run of `min_length` or more is one window. It needs the same share of the most bits that its
+    length allows.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_entropy: float
+    min_length: int = 20
 
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -49,10 +54,13 @@ SHAPES = (
     Shape("hex", r"[0-9a-f]{16,}", 16),
 )
 
-# Random windows average 3.6 and 4.2 bits.
+# Random windows average 3.6 bits in hexadecimal, 4.2 in base64 and about 4.0 in the others.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, window=32, min_entropy=3.0),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", window=24, min_entropy=4.0),
+    CharacterClass("entropy_base32", string.ascii_uppercase + "234567", window=24, min_entropy=3.4),
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, window=24, min_entropy=3.5),
+    CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, window=24, min_entropy=3.5),
 )
 
 # Strings that look random but are not secret: words, numbers and paths, in which no letter touches a
@@ -76,10 +84,13 @@ class SecretScanner:
     def spans(self, text: Column) -> Column:
         """The secrets of a text as `start`, `end` (code points), `kind` and, if found that way, `entropy`.
 
-        They are sorted by start and then by kind in declared order. Secrets of different kinds can overlap.
+        They are sorted by start and then by kind in declared order. Secrets of different kinds can overlap,
+        but a run that several character classes find is given once, as the first of them.
         """
         found = [_by_shape(text, shape) for shape in self.shapes]
-        found += [_by_entropy(text, characters, self.allow_list) for characters in self.classes]
+        if self.classes:
+            runs = [_by_entropy(text, characters, self.allow_list) for characters in self.classes]
+            found.append(let(F.concat(*runs), _once_per_span))
         ranked = F.transform(F.concat(*found), lambda secret, i: F.struct(secret["start"], i, secret.alias("secret")))
         return F.sort_array(ranked)["secret"]
 
@@ -99,7 +110,7 @@ class SecretScanner:
 
 
 def peak_entropy(value: Column, characters: CharacterClass) -> Column:
-    """The highest Shannon entropy of any window of a string from the class's alphabet; null if it is too short.
+    """The highest Shannon entropy of any window of a string from the class's alphabet, or of all of a shorter one.
 
     A window's entropy is log2(size) - sum(count * log2(count)) / size. One step changes two counts, so
     the sum is updated from a table of its increments instead of being recomputed.
@@ -111,7 +122,9 @@ def peak_entropy(value: Column, characters: CharacterClass) -> Column:
     def state(counts: Column, total: Column, lowest: Column) -> Column:
         return F.struct(counts.alias("counts"), total.cast("long").alias("total"), lowest.cast("long").alias("lowest"))
 
-    def lowest_total(symbols: Column) -> Column:
+    def peak(symbols: Column) -> Column:
+        filled = F.least(F.size(symbols), F.lit(size))
+
         def slide(window: Column, position: Column) -> Column:
             counts, entering = window["counts"], symbols[position]
             leaving = F.when(position >= size, symbols[position - size]).otherwise(-1)
@@ -120,13 +133,14 @@ def peak_entropy(value: Column, characters: CharacterClass) -> Column:
             updated = F.transform(
                 counts, lambda count, own: count + (own == entering).cast("int") - (own == leaving).cast("int")
             )
-            return state(updated, total, F.when(position >= size - 1, F.least(window["lowest"], total)))
+            return state(updated, total, F.when(position >= filled - 1, F.least(window["lowest"], total)))
 
         empty = state(F.array_repeat(F.lit(0), len(characters.alphabet)), F.lit(0), F.lit(None))
-        return F.aggregate(indices(F.size(symbols)), empty, slide)["lowest"]
+        lowest = F.aggregate(indices(F.size(symbols)), empty, slide)["lowest"]
+        return F.log2(filled) - F.try_divide(lowest, filled) / _UNITS_PER_BIT
 
     numbered = F.transform(F.split(value, ""), lambda character: F.instr(F.lit(characters.alphabet), character) - 1)
-    return F.round(math.log2(size) - let(numbered, lowest_total) / (size * _UNITS_PER_BIT), 6)
+    return F.round(let(numbered, peak), 6)
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -144,6 +158,19 @@ def _secret(match: Column, kind: str, entropy: Column) -> Column:
     return span(match["start"], match["end"], kind=F.lit(kind), entropy=entropy.cast("double"))
 
 
+def _once_per_span(secrets: Column) -> Column:
+    def firsts(ordered: Column) -> Column:
+        def is_first(own: Column, place: Column) -> Column:
+            return ~own["span"].eqNullSafe(F.get(ordered, place - 1)["span"])
+
+        return F.transform(F.sort_array(F.filter(ordered, is_first)["rank"]), lambda rank: secrets[rank])
+
+    def keyed(secret: Column, rank: Column) -> Column:
+        return F.struct(span(secret["start"], secret["end"]).alias("span"), rank.alias("rank"))
+
+    return let(F.sort_array(F.transform(secrets, keyed)), firsts)
+
+
 def _by_shape(text: Column, shape: Shape) -> Column:
     matches = _matches(text, shape.pattern, shape.group)
     long_enough = F.filter(matches, lambda match: match["end"] - match["start"] >= shape.min_length)
@@ -151,11 +178,16 @@ def _by_shape(text: Column, shape: Shape) -> Column:
 
 
 def _by_entropy(text: Column, characters: CharacterClass, allow_list: tuple[str, ...]) -> Column:
-    candidates = _matches(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}")
+    def is_random(secret: Column) -> Column:
+        filled = F.least(secret["end"] - secret["start"], F.lit(characters.window))
+        return secret["entropy"] >= F.round(characters.min_entropy * F.log2(filled) / math.log2(characters.window), 6)
+
+    shortest = min(characters.min_length, characters.window)
+    candidates = _matches(text, f"[{re.escape(characters.alphabet)}]{{{shortest},}}")
     if allow_list:
         allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
         candidates = F.filter(candidates, lambda match: ~match["value"].rlike(allowed))
     measured = F.transform(
         candidates, lambda match: _secret(match, characters.kind, peak_entropy(match["value"], characters))
     )
-    return F.filter(measured, lambda secret: secret["entropy"] >= characters.min_entropy)
+    return F.filter(measured, is_random)

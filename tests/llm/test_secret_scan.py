@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -55,6 +56,28 @@ def test_sliding_entropy_equals_recounting_each_window(spark, characters):
         assert peak == pytest.approx(max(entropy(text[i : i + size]) for i in range(len(text) - size + 1)), abs=1e-6)
 
 
+@pytest.mark.parametrize("characters", CHARACTER_CLASSES, ids=lambda characters: characters.kind)
+def test_a_string_shorter_than_the_window_is_one_window(spark, characters):
+    draw = random.Random(3)
+    values = [(size, "".join(draw.choices(characters.alphabet, k=size))) for size in range(1, characters.window)]
+    for text, peak in table(spark, values).select("text", peak_entropy(F.col("text"), characters)).collect():
+        assert peak == pytest.approx(entropy(text), abs=1e-6)
+
+
+@pytest.mark.parametrize("alphabet", [string.ascii_uppercase + "234567", string.ascii_lowercase + string.digits])
+def test_keys_of_small_alphabets_and_short_keys_are_masked(spark, alphabet):
+    draw = random.Random(4)
+    rows = [(size, "".join(draw.choices(alphabet, k=size))) for size in (20, 23, 24, 32) for _ in range(200)]
+    rows += [(0, RANDOM_KEY[:20]), (1, "z1" * 11), (1, "internationalisations")]
+    masked = Counter(row.doc_id for row in SecretScanner().redact(table(spark, rows), "*").collect() if row.text == "*")
+    assert all(masked[size] >= 190 for size in (20, 23, 24, 32)) and (masked[0], masked[1]) == (1, 0)
+
+
+def test_a_key_that_fits_several_classes_is_given_once(spark):
+    (row,) = SecretScanner().scan(table(spark, [(1, f"{RANDOM_KEY.lower()} {RANDOM_KEY.upper()}")])).collect()
+    assert [secret[:3] for secret in row.secrets] == [(0, 28, "entropy_base64"), (29, 57, "entropy_base64")]
+
+
 def test_entropy_finds_a_key_inside_padding_and_spares_the_allow_list(spark):
     texts = {
         1: f"see {'A' * 200}{RANDOM_KEY}{'A' * 200}.",

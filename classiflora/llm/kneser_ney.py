@@ -102,7 +102,9 @@ class Shard:
 
 def pack(numbers: np.ndarray) -> bytes:
     """Numbers in few bytes each, if they are small: byte plane by byte plane, compressed."""
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
+    numbers, planes = numbers.astype("<u8"), np.zeros((8, len(numbers)), np.uint8)
+    for place in range((int(numbers.max(initial=0)).bit_length() + 7) // 8):
+        planes[place] = numbers.view(np.uint8)[place::8]
     return planes.size.to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 

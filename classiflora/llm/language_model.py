@@ -2,43 +2,31 @@
 
 The counts are never gathered in one place. To score a corpus, each task sends the trigrams of its
 documents to the shards that hold their counts; the shards answer with each document's partial cost, and
-those are summed. Trigrams travel sorted and packed, to keep that shuffle small.
+those are summed. Trigrams and costs travel packed, and the corpus goes in a few waves, each of which
+frees its shuffle files before the next begins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from classiflora.llm.documents import IDENTITY, identity, python_text
-from classiflora.llm.kneser_ney import (
-    Shard,
-    Smoothing,
-    estimate_discounts,
-    pack_ngrams,
-    trigrams_of,
-    unpack_ngrams,
-    values_at,
-)
-from classiflora.llm.word_classes import FIRST_WORD, START, Vocabulary, encode, fit_vocabulary
-from classiflora.operators.arrays import to_lists
-from classiflora.operators.distribution import (
-    checkpoint,
-    estimated_bytes,
-    group_in_tasks,
-    look_up,
-    scratch_table,
-    shuffle_partitions,
-    task_count,
-)
+from classiflora.llm.kneser_ney import Shard, Smoothing, pack, pack_ngrams, trigrams_of, unpack, unpack_ngrams
+from classiflora.llm.ngram_counts import ORDERS, SHARDS_PER_TASK, Layout, add_up, count_in_shards
+from classiflora.llm.word_classes import FIRST_WORD, START, Vocabulary, encode, encode_together, fit_vocabulary
+from classiflora.operators.arrays import positions_by_value
+from classiflora.operators.distribution import estimated_bytes, settled_table, shuffle_partitions, task_count
 from classiflora.session import ship_package, task_bytes
 from classiflora.sources.versions import Version
 
@@ -47,34 +35,14 @@ RARE_TOKEN_BITS = 16
 
 # Costs are summed as integers in this unit, so that the order of summing cannot change them.
 _UNITS_PER_BIT = 1 << 20
-_BLOCK_DOCUMENTS = 1 << 12
-_BLOCK_TOKENS = 1 << 21
-_BYTES_PER_TRIGRAM = 32
+_BLOCK_BYTES = 1 << 22
 _NO_SHARD = -1
 _NO_TRIGRAMS = np.empty((2, 0), np.int64)
-_ORDERS = ("unigrams", "bigrams", "trigrams")
 
 # Rows without their texts, and the trigrams of each.
 Block = tuple[pa.RecordBatch, list[np.ndarray]]
 
 
-@dataclass(frozen=True)
-class Layout:
-    """Which shard holds a context. Pivots are dealt out in turn.
-
-    The contexts of a `crowded` pivot are dealt, by their first symbol, over so many `extra` shards after its own.
-    """
-
-    shards: int
-    crowded: list[int]
-    extra: list[int]
-
-    def shards_of(self, contexts: np.ndarray, base: int) -> np.ndarray:
-        pivots, first = np.divmod(contexts, base)
-        extra = values_at(np.array(self.crowded, np.int64), np.array(self.extra, np.int64), pivots)
-        return ((pivots + first % (extra + 1)) % self.shards).astype(np.min_scalar_type(self.shards))
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """A fitted model, whose `shards` have a row of packed counts each.
@@ -88,25 +56,22 @@ class LanguageModel:
     layout: Layout
     loads: np.ndarray
 
-    def perplexities(self, docs: DataFrame) -> DataFrame:
+    def perplexities(self, docs: DataFrame, waves: int = 3) -> DataFrame:
         """One row per document and `lang`, repeated rows counting once, with `n_tokens` and `perplexity`.
 
         A text without tokens, or in a language that the model lacks, has 0 tokens and a null perplexity.
-        The result depends neither on partitioning nor on the number of shards.
+        The documents are scored in up to so many `waves`. More of them need less disk, but each reads `docs`
+        and the model again. The result depends neither on them, nor on partitioning or the number of shards.
         """
-        blocks, smoothing, layout = _encoder(self.vocabulary), self.smoothing, self.layout
+        if waves < 1:
+            raise ValueError(f"waves must be positive, got {waves}.")
+        text_bytes = estimated_bytes(docs)
+        waves = min(waves, text_bytes // task_bytes(docs.sparkSession) + 1)
         texts = docs.select(*identity(), F.col("lang").cast("string"), python_text().alias("text"))
-        document = StructType(texts.drop("text").schema.fields[:]).add("n_tokens", "long")
-        requests = self.vocabulary.beside(texts).mapInArrow(
-            lambda batches: _requests(blocks(batches), layout, smoothing.value.base),
-            StructType().add("shard", "integer").add("documents", ArrayType(document)).add("trigrams", "binary"),
-        )
-        costs = self._beside_counts(requests, estimated_bytes(docs)).mapInArrow(
-            lambda batches: _partial_costs(batches, smoothing.value),
-            StructType().add("document", document).add("cost", "long").add("scored", "long"),
-        )
-        bits_per_token = F.try_divide(F.sum("cost"), F.sum("scored")) / _UNITS_PER_BIT
-        documents = costs.select("document.*", "cost", "scored").groupBy(*IDENTITY, "lang", "n_tokens")
+        parts = (texts.where(F.pmod(F.xxhash64(*IDENTITY), F.lit(waves)) == wave) for wave in range(waves))
+        costs = [settled_table(self._costs(own, text_bytes // waves), "costs") for own in parts]
+        bits_per_token = F.try_divide(F.sum("cost"), F.sum("n_tokens")) / _UNITS_PER_BIT
+        documents = reduce(DataFrame.union, costs).groupBy(*IDENTITY, "lang", "n_tokens")
         return documents.agg(F.pow(2, bits_per_token).alias("perplexity"))
 
     def write(self, version: Version) -> None:
@@ -131,22 +96,37 @@ class LanguageModel:
         layout, loads = Layout(**stored["layout"]), np.array(stored["loads"])
         return cls(vocabulary, share(smoothing), version.read("shards"), layout, loads)
 
-    def _beside_counts(self, requests: DataFrame, text_bytes: int) -> DataFrame:
-        """Join requests with counts: each task gets one shard's row, followed by requests for it.
+    def _costs(self, texts: DataFrame, text_bytes: int) -> DataFrame:
+        """The rows with `n_tokens` and `cost` in place of their `text`."""
+        spark, blocks, smoothing, layout = texts.sparkSession, _encoder(self.vocabulary), self.smoothing, self.layout
+        tasks = task_count(spark, min(text_bytes // task_bytes(spark), shuffle_partitions(spark)))
+        # Documents are named by their place in a block. Sorting gives a retried task the same blocks.
+        ordered = self.vocabulary.beside(texts).sortWithinPartitions("lang", *IDENTITY)
+        requests = ordered.withColumn("place", F.monotonically_increasing_id()).mapInArrow(
+            lambda batches: _requests(blocks(batches), layout, smoothing.value.base),
+            "shard int, block long, trigrams binary, documents binary",
+        )
+        answers = self._beside_counts(requests, tasks).mapInArrow(
+            lambda batches: _partial_costs(batches, smoothing.value), "block long, documents binary, costs binary"
+        )
+        by_block = answers.repartition(tasks, "block").sortWithinPartitions("block", F.isnull("documents"))
+        schema = StructType(texts.drop("text").schema.fields[:]).add("n_tokens", "long").add("cost", "long")
+        return by_block.mapInArrow(_total_costs, schema)
+
+    def _beside_counts(self, requests: DataFrame, tasks: int) -> DataFrame:
+        """Join requests with counts: a task gets a few shards' rows, each followed by requests for it.
 
         A shard is copied to as many tasks as its share of the text calls for, so frequent words make no
         hot task. The copy is chosen by input partition, which keeps a retried task from sending a
         document elsewhere.
         """
-        spark = requests.sparkSession
-        tasks = task_count(spark, min(text_bytes // task_bytes(spark), shuffle_partitions(spark)))
         loads = np.maximum(np.append(0, self.loads), 1 / (len(self.loads) + 1))
         numbers = np.ceil(tasks * loads).astype(np.int32)
         copies, first = (F.lit(own)[F.col("shard") - _NO_SHARD] for own in (numbers, np.cumsum(numbers) - numbers))
         counts = self.shards.withColumn("task", F.explode(F.sequence(first, first + copies - 1)))
         dealt = requests.withColumn("task", first + F.spark_partition_id() % copies)
         together = dealt.unionByName(counts, allowMissingColumns=True)
-        placed = together.repartitionById(int(numbers.sum()), F.col("task").cast("int"))
+        placed = together.repartitionById(max(tasks, int(numbers.sum()) // SHARDS_PER_TASK), F.col("task").cast("int"))
         return placed.sortWithinPartitions("shard", F.isnull("unigrams"))
 
 
@@ -164,79 +144,13 @@ def fit_language_model(trusted: DataFrame) -> LanguageModel:
     if languages * base**2 >= 1 << 63:
         raise ValueError("Contexts of so many languages and words do not fit in 64 bits.")
 
-    counts = vocabulary.beside(texts).mapInArrow(
-        lambda batches: _count_trigrams(blocks(batches)), "context long, last long, count long"
-    )
-    trigrams = scratch_table(counts.groupBy("context", "last").agg(F.sum("count").alias("count")), "trigrams")
-    bigrams = scratch_table(_continuations(trigrams, base), "bigrams")
-    unigrams = scratch_table(_continuations(bigrams, base), "unigrams")
-    totals = [_totals(own, base**digits, languages) for digits, own in enumerate([unigrams, bigrams, trigrams])]
-    n_unigrams, _, n_trigrams = (int(own[:, 0].sum()) for own in totals)
-
-    layout = _layout(bigrams, n_trigrams, max(1, task_bytes(spark) // _BYTES_PER_TRIGRAM))
-    placed = _placed(unigrams, bigrams, trigrams, n_unigrams, layout, base)
-    packed = group_in_tasks(placed, task_count(spark, layout.shards), F.col("shard"), "shard").applyInArrow(
-        _pack_shard, "shard int, tokens long, unigrams binary, bigrams binary, trigrams binary"
-    )
-    shards, tokens = checkpoint(packed), np.zeros(layout.shards)
+    runs = vocabulary.beside(texts).mapInArrow(lambda batches: _count_trigrams(blocks(batches), base), "ngrams binary")
+    shards, layout, smoothing = count_in_shards(runs, base, languages)
+    tokens = np.zeros(layout.shards)
     for shard, own in shards.select("shard", "tokens").collect():
         tokens[shard] = own
-    smoothing = spark.sparkContext.broadcast(_smoothing(totals, base))
-    return LanguageModel(vocabulary, smoothing, shards.drop("tokens"), layout, tokens / max(tokens.sum(), 1))
-
-
-def _quotient(column: str, divisor: int) -> Column:
-    return F.call_function("div", F.col(column), F.lit(divisor))
-
-
-def _continuations(ngrams: DataFrame, base: int) -> DataFrame:
-    """The n-grams of the next lower order, each counting the distinct symbols before it."""
-    return ngrams.groupBy(_quotient("context", base).alias("context"), "last").count()
-
-
-def _totals(ngrams: DataFrame, contexts_per_language: int, languages: int) -> np.ndarray:
-    """Per language, the number of n-grams, the numbers of those seen 1 to 4 times, and the sum of their counts."""
-    by_language = ngrams.groupBy(_quotient("context", contexts_per_language))
-    seen = (F.count_if(F.col("count") == times) for times in range(1, 5))
-    rows = sorted(by_language.agg(F.count("*"), *seen, F.sum("count")).collect())
-    return np.array(rows, np.int64).reshape(languages, 7)[:, 1:]
-
-
-def _smoothing(totals: list[np.ndarray], base: int) -> Smoothing:
-    discounts = [estimate_discounts(own[:, 1:5]) for own in totals]
-    distinct, once, twice, *_, total = totals[0].T
-    taken = (discounts[0] * np.stack([once, twice, distinct - once - twice], axis=1)).sum(axis=1)
-    return Smoothing(base, total, taken / total, *discounts)
-
-
-def _layout(bigrams: DataFrame, n_trigrams: int, shard_trigrams: int) -> Layout:
-    """Split the pivots that would fill over half a shard. There are under two of them per shard."""
-    pivots = bigrams.groupBy("context").agg((F.ceil(2 * F.sum("count") / shard_trigrams) - 1).alias("extra"))
-    crowded = pivots.where("extra > 0").toArrow().sort_by("context").to_pydict()
-    return Layout(-(-n_trigrams // shard_trigrams), crowded["context"], crowded["extra"])
-
-
-def _placed(
-    unigrams: DataFrame, bigrams: DataFrame, trigrams: DataFrame, n_unigrams: int, layout: Layout, base: int
-) -> DataFrame:
-    """All n-grams with their `order`, once for each `shard` that needs them."""
-    crowded = pa.table({"pivot": pa.array(layout.crowded, pa.int64()), "extra": pa.array(layout.extra, pa.int64())})
-    extras = F.broadcast(unigrams.sparkSession.createDataFrame(crowded))
-    context, last, extra = F.col("context"), F.col("last"), F.coalesce("extra", F.lit(0))
-    every_part = F.explode(F.sequence(F.lit(0).cast("long"), extra))
-
-    def dealt(ngrams: DataFrame, pivot: Column, part: Column) -> DataFrame:
-        parts = ngrams.withColumn("pivot", pivot).join(extras, "pivot", "left").withColumn("part", part)
-        shard = (F.col("pivot") + F.col("part")) % layout.shards
-        return parts.select(shard.cast("int").alias("shard"), "context", "last", "count")
-
-    third = dealt(trigrams, _quotient("context", base), context % base % (extra + 1))
-    second = dealt(bigrams, context, every_part)
-    as_pivots = dealt(unigrams, context * base + last, every_part).drop("count")
-    needed = as_pivots.union(second.select("shard", _quotient("context", base), "last")).distinct()
-    first = look_up(needed, unigrams, n_unigrams * _BYTES_PER_TRIGRAM, ["context", "last"], ["shard"])
-    first, second, third = (own.withColumn("order", F.lit(n)) for n, own in enumerate([first, second, third], start=1))
-    return first.unionByName(second).unionByName(third)
+    shared = spark.sparkContext.broadcast(smoothing)
+    return LanguageModel(vocabulary, shared, shards.drop("tokens"), layout, tokens / max(tokens.sum(), 1))
 
 
 def _encoder(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Block]]:
@@ -249,73 +163,83 @@ def _blocks(
 ) -> Iterator[Block]:
     """Runs of rows of bounded size, with the trigrams of each row."""
     for batch in batches:
-        block, tokens = [], 0
-        rows = zip(batch["lang"].to_pylist(), batch["text"], batch["known"])
-        for end, (language, text, known) in enumerate(rows, start=1):
-            symbols = ()
-            if language in languages:
-                symbols = encode(text.as_py(), shared.value[language] if shared else dict(known.as_py() or ()))
-            block.append(trigrams_of(symbols, languages[language], base) if len(symbols) else _NO_TRIGRAMS)
-            tokens += len(symbols)
-            if tokens >= _BLOCK_TOKENS or len(block) == _BLOCK_DOCUMENTS or end == len(batch):
-                yield batch.drop_columns(["text", "known"]).slice(end - len(block), len(block)), block
-                block, tokens = [], 0
-
-
-def _count_trigrams(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        for _, own in positions_by_value(np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _BLOCK_BYTES):
+            rows, block = batch.slice(own[0], len(own)), [_NO_TRIGRAMS] * len(own)
+            texts, known, names = rows["text"], rows["known"], rows["lang"].to_pylist()
+            for language in languages.keys() & names:
+                places = [place for place, name in enumerate(names) if name == language]
+                if shared:
+                    encoded = encode_together((texts[place].as_py() for place in places), shared.value[language])
+                else:
+                    encoded = (encode(texts[place].as_py(), dict(known[place].as_py() or ())) for place in places)
+                for place, symbols in zip(places, encoded):
+                    if len(symbols):
+                        block[place] = trigrams_of(symbols, languages[language], base)
+            yield rows.drop_columns(["text", "known"]), block
+
+
+def _count_trigrams(blocks: Iterator[Block], base: int) -> Iterator[pa.RecordBatch]:
     for _, block in blocks:
-        trigrams = pa.table(list(np.hstack([own[:, :-1] for own in block])), ["context", "last"])
-        counted = trigrams.group_by(["context", "last"], use_threads=False).aggregate([([], "count_all")])
-        yield from counted.rename_columns({"count_all": "count"}).select(["context", "last", "count"]).to_batches()
-
-
-def _pack_shard(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by([("context", "ascending"), ("last", "ascending")])
-    order, *ngrams = (rows[name].to_numpy() for name in ("order", "context", "last", "count"))
-    packed = {name: [pack_ngrams(*(own[order == n] for own in ngrams))] for n, name in enumerate(_ORDERS, start=1)}
-    return pa.table({"shard": rows["shard"][:1], "tokens": [ngrams[-1][order == 3].sum()], **packed})
+        contexts, last = np.hstack([own[:, :-1] for own in block])
+        if len(last):
+            counted = add_up(np.stack([contexts, last, np.ones_like(last)]), base)
+            yield pa.record_batch({"ngrams": [pack_ngrams(*counted)]})
 
 
 def _requests(blocks: Iterator[Block], layout: Layout, base: int) -> Iterator[pa.RecordBatch]:
-    """One row per block and shard: the documents concerned, and their trigrams, each with its document's place."""
-
-    def request(shard: int, documents: pa.Array, trigrams: bytes | None) -> pa.RecordBatch:
-        number, packed = pa.array([shard], pa.int32()), pa.array([trigrams], pa.binary())
-        listed = to_lists(documents, [len(documents)])
-        return pa.record_batch({"shard": number, "documents": listed, "trigrams": packed})
-
+    """Per block, one row of its documents, and one per shard of trigrams, each with its document's place."""
+    schema = pa.schema({"shard": pa.int32(), "block": pa.int64(), "trigrams": pa.binary(), "documents": pa.binary()})
     for rows, block in blocks:
-        sizes = np.array([own.shape[1] for own in block], np.int64)
-        documents = rows.append_column("n_tokens", pa.array(np.maximum(sizes - 1, 0))).to_struct_array()
-        if not sizes.all():
-            yield request(_NO_SHARD, documents.filter(sizes == 0), None)
-        (contexts, last), owners = np.hstack(block), np.repeat(np.arange(len(rows)), sizes)
-        shards, order = layout.shards_of(contexts, base), np.argsort(contexts)
-        order = order[np.argsort(shards[order], kind="stable")]
-        for own in filter(len, np.split(order, np.flatnonzero(np.diff(shards[order])) + 1)):
-            present = np.bincount(owners[own], minlength=len(rows)) > 0
-            packed = pack_ngrams(contexts[own], last[own], (np.cumsum(present) - 1)[owners[own]])
-            yield request(shards.item(own[0]), documents.filter(present), packed)
+        sizes, number = np.array([own.shape[1] for own in block], np.int64), rows["place"][0].as_py()
+        documents = rows.drop_columns("place").append_column("n_tokens", pa.array(np.maximum(sizes - 1, 0)))
+        with pa.ipc.new_stream(listed := pa.BufferOutputStream(), documents.schema) as writer:
+            writer.write(documents)
+        requests = [{"shard": _NO_SHARD, "block": number, "documents": listed.getvalue().to_pybytes()}]
+        (contexts, last), owners = np.hstack(block), np.repeat(np.arange(len(rows), dtype=np.int32), sizes)
+        for shard, own in positions_by_value(layout.shards_of(contexts, base)):
+            own = own[np.argsort(contexts[own])]
+            packed = pack_ngrams(contexts[own], last[own], owners[own])
+            requests.append({"shard": shard, "block": number, "trigrams": packed})
+        yield pa.RecordBatch.from_pylist(requests, schema)
 
 
 def _partial_costs(batches: Iterator[pa.RecordBatch], smoothing: Smoothing) -> Iterator[pa.RecordBatch]:
     """Answer each request from the counts that came before it. One shard is in memory at a time."""
+    schema = pa.schema({"block": pa.int64(), "documents": pa.binary(), "costs": pa.binary()})
     shard, loaded = None, _NO_SHARD
     for batch in batches:
-        rows = zip(batch["shard"].to_pylist(), batch["documents"], *(batch[name] for name in _ORDERS))
-        for number, documents, *orders in rows:
-            if orders[0].is_valid:
-                shard, loaded = Shard(*(unpack_ngrams(own.as_py()) for own in orders), smoothing), number
-                continue
-            cost = scored = np.zeros(len(documents), np.int64)
-            if orders[-1].is_valid:
-                if number != loaded:
+        answers = []
+        for row in (own.as_py() for own in batch.to_struct_array()):
+            if row["unigrams"] is not None:
+                shard, loaded = Shard(*(unpack_ngrams(row[name]) for name in ORDERS), smoothing), row["shard"]
+            elif row["documents"] is not None:
+                answers.append(row)
+            else:
+                if row["shard"] != loaded:
                     # A shard to which no n-gram was dealt has no row.
-                    shard, loaded = Shard(*np.empty((3, 3, 0), np.int64), smoothing), number
-                contexts, last, owners = unpack_ngrams(orders[-1].as_py())
-                languages, middle = np.divmod(contexts // smoothing.base, smoothing.base)
-                alone = (middle < FIRST_WORD) * RARE_TOKEN_BITS - np.log2(shard.alone(languages, middle))
-                bits = (middle != START) * alone - (last != START) * np.log2(shard.factors(contexts, last))
-                sums = (np.bincount(owners, own) for own in (np.rint(bits * _UNITS_PER_BIT), last != START))
-                cost, scored = (own.astype(np.int64) for own in sums)
-            yield pa.record_batch({"document": documents.values, "cost": cost, "scored": scored})
+                    shard, loaded = Shard(*np.empty((3, 3, 0), np.int64), smoothing), row["shard"]
+                answers.append({"block": row["block"], "costs": _answer(shard, row["trigrams"], smoothing.base)})
+        yield pa.RecordBatch.from_pylist(answers, schema)
+
+
+def _answer(shard: Shard, trigrams: bytes, base: int) -> bytes:
+    """The places of the documents concerned, as gaps, followed by their costs."""
+    contexts, last, owners = unpack_ngrams(trigrams)
+    languages, middle = np.divmod(contexts // base, base)
+    alone = (middle < FIRST_WORD) * RARE_TOKEN_BITS - np.log2(shard.alone(languages, middle))
+    bits = (middle != START) * alone - (last != START) * np.log2(shard.factors(contexts, last))
+    costs = np.bincount(owners, np.rint(bits * _UNITS_PER_BIT)).astype(np.int64)
+    places = np.flatnonzero(costs)
+    return pack(np.concatenate([np.diff(places, prepend=0), costs[places]]))
+
+
+def _total_costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the answers that follow each block's row of documents."""
+    rows = (own.as_py() for batch in batches for own in batch.to_struct_array())
+    for _, answers in groupby(rows, lambda row: row["block"]):
+        documents = pa.ipc.open_stream(next(answers)["documents"]).read_next_batch()
+        total = np.zeros(len(documents), np.int64)
+        for answer in answers:
+            gaps, costs = unpack(answer["costs"]).reshape(2, -1)
+            total[np.cumsum(gaps)] += costs
+        yield documents.append_column("cost", pa.array(total))

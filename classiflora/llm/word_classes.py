@@ -4,49 +4,50 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from classiflora.operators.distribution import ROW_KEY, join_salted, salt_of, scratch_table, with_row_key
+from classiflora.operators.distribution import ROW_KEY, join_salted, salt_of, settled_table, with_row_key
 from classiflora.session import broadcast_bytes
 
 START, REPEAT, LOWER, CAPITALISED, UPPER, NUMBER, MIXED, PUNCTUATION, FIRST_WORD = range(9)
 
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
-_WORD_OVERHEAD_BYTES = 32
+_OFFSET_BYTES = 4
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A table of `lang`, `token` and `symbol`, of any size. A null language is one of its own.
 
-    `size` is the number of symbols per language. `shared` is a copy of the table, if it is small enough for that.
+    `size` is the number of symbols per language. `shared` lists each language's tokens in the order of their
+    symbols, if they are few enough to broadcast.
     """
 
     words: DataFrame
     languages: dict[str | None, int]
     size: int
-    shared: Broadcast[dict[str | None, dict[str, int]]] | None
+    shared: Broadcast[dict[str | None, pa.ChunkedArray]] | None
 
     @classmethod
     def of(cls, words: DataFrame) -> Vocabulary:
-        spark, word_bytes = words.sparkSession, F.octet_length("token") + _WORD_OVERHEAD_BYTES
+        spark, word_bytes = words.sparkSession, F.octet_length("token") + _OFFSET_BYTES
         totals = words.groupBy("lang").agg(F.count("*").alias("words"), F.sum(word_bytes).alias("bytes")).collect()
         totals.sort(key=lambda row: (row.lang is None, row.lang))
         languages, shared = {row.lang: number for number, row in enumerate(totals)}, None
         if sum(row.bytes for row in totals) <= broadcast_bytes(spark):
-            symbols = {language: {} for language in languages}
-            for batch in words.select("lang", "token", "symbol").toArrow().to_batches():
-                for language, token, symbol in zip(*batch.to_pydict().values()):
-                    symbols[language][token] = symbol
-            shared = spark.sparkContext.broadcast(symbols)
+            table = words.select("lang", "token", "symbol").toArrow()
+            numbers = pc.index_in(table["lang"], pa.array(list(languages), table["lang"].type))
+            parts = (table.filter(pc.equal(numbers, number)).sort_by("symbol") for number in languages.values())
+            shared = spark.sparkContext.broadcast({language: own["token"] for language, own in zip(languages, parts)})
         return cls(words, languages, FIRST_WORD + max((row.words for row in totals), default=0), shared)
 
     def beside(self, texts: DataFrame) -> DataFrame:
@@ -70,12 +71,12 @@ def fit_vocabulary(texts: DataFrame) -> Vocabulary:
     counts = partial.groupBy("lang", "token").agg(F.sum("count").alias("count")).where("count > 1")
     rarity, salt = -F.floor(F.log2("count")), salt_of(texts.sparkSession, "token")
     group = F.struct("lang", rarity.alias("rarity"), salt.alias("salt")).alias("group")
-    grouped = scratch_table(counts.select(group, "token"), "tokens")
+    grouped = settled_table(counts.select(group, "token"), "tokens")
     before = F.sum("count").over(Window.partitionBy("group.lang").orderBy("group")) - F.col("count")
     offsets = grouped.groupBy("group").count().select("group", before.alias("before"))
     ranked = grouped.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy("token")))
     symbol = (FIRST_WORD + F.col("before") + F.col("rank") - 1).alias("symbol")
-    return Vocabulary.of(scratch_table(ranked.join(offsets, "group").select("group.lang", "token", symbol), "words"))
+    return Vocabulary.of(settled_table(ranked.join(offsets, "group").select("group.lang", "token", symbol), "words"))
 
 
 def encode(text: str, known: Mapping[str, int]) -> np.ndarray:
@@ -84,11 +85,32 @@ def encode(text: str, known: Mapping[str, int]) -> np.ndarray:
     Classes would make stuttering look fluent. So a rare token that is one of the last two becomes
     `REPEAT`, as does any token that ends the same pair as the pair before.
     """
-    tokens = _TOKEN.findall(text)
-    symbols = np.fromiter(map(known.get, tokens, repeat(START)), np.int64, len(tokens))
-    is_rare = symbols == START
-    padded = np.array([0, 1, 2, *tokens], object)
-    symbols[is_rare] = list(map(_shape, padded[3:][is_rare].tolist()))
+    return _encode([text], lambda tokens: np.array([known.get(token, START) for token in tokens], np.int64))[0]
+
+
+def encode_together(texts: Iterable[str], words: pa.ChunkedArray) -> list[np.ndarray]:
+    """`encode` for many texts at once, given the known tokens in the order of their symbols."""
+
+    def look_up(tokens: list[str]) -> np.ndarray:
+        places, symbols = pc.index_in(words, pa.array(tokens, words.type)), np.full(len(tokens), START)
+        symbols[places.drop_null().to_numpy()] = FIRST_WORD + np.flatnonzero(places.is_valid())
+        return symbols
+
+    return _encode(texts, look_up)
+
+
+def _encode(texts: Iterable[str], look_up: Callable[[list[str]], np.ndarray]) -> list[np.ndarray]:
+    numbers = defaultdict(count().__next__)
+    numbered = [np.fromiter(map(numbers.__getitem__, _TOKEN.findall(text)), np.int32) for text in texts]
+    tokens = list(numbers)
+    symbols = look_up(tokens)
+    rare = np.flatnonzero(symbols == START)
+    symbols[rare] = [_shape(tokens[place]) for place in rare.tolist()]
+    return [_with_repeats(symbols[own], own) for own in numbered]
+
+
+def _with_repeats(symbols: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    is_rare, padded = symbols < FIRST_WORD, np.concatenate([[-3, -2, -1], tokens])
     echoes = padded[2:] == padded[:-2]
     symbols[echoes[1:] & (is_rare | echoes[:-1]) | is_rare & (padded[3:] == padded[2:-1])] = REPEAT
     return symbols

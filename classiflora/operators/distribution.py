@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from classiflora.session import broadcast_bytes, scratch_folder, scratch_root, ship_package
+from classiflora.session import broadcast_bytes, changed_settings, scratch_folder, scratch_root, ship_package
 
 ROW_KEY = "_row"
 _MAX_TASKS = 100_000
@@ -45,6 +45,12 @@ def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def settled_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """A `scratch_table` whose shuffle files Spark drops as soon as it is written, not at some later collection."""
+    with changed_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return scratch_table(rows, purpose)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a block. Lost partitions are recomputed."""

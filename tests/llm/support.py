@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from contextlib import suppress
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -52,3 +54,13 @@ def sql_rows(sql: str, data_dir) -> list[tuple]:
     for name in SCHEMAS:
         connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return connection.sql(sql).fetchall()
+
+
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The size of each shuffle file that the local session holds."""
+    sizes = {}
+    for folder in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs():
+        for path in Path(folder.getPath()).rglob("shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes

@@ -13,8 +13,8 @@ from classiflora.llm.language_model import RARE_TOKEN_BITS, fit_language_model
 from classiflora.llm.quality import QualityClassifier, fit_quality_classifier, perplexity_quantiles, trusted_documents
 from classiflora.llm.tables import read_corpus_table
 from classiflora.llm.word_classes import FIRST_WORD, START, encode
-from classiflora.session import BROADCAST_BYTES, changed_settings
-from tests.llm.support import assert_clashes_untouched, prose, stored_rows, table, with_clashes
+from classiflora.session import BROADCAST_BYTES, TASK_BYTES, changed_settings
+from tests.llm.support import assert_clashes_untouched, prose, shuffle_files, stored_rows, table, with_clashes
 from tests.support import rows_of
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -170,3 +170,16 @@ def test_rare_and_repeated_tokens_become_classes():
 def test_packed_numbers_come_back():
     numbers = np.sort(np.random.default_rng(1).integers(0, 2**62, 1000))
     assert (unpack(pack(numbers)) == numbers).all()
+
+
+def test_a_large_corpus_is_scored_in_waves_that_leave_no_shuffle_files(spark, tmp_path):
+    rows = [(doc_id % 150 or None, prose(doc_id % 150, 2000), "en") for doc_id in range(200)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "docs"))
+    docs, text_bytes = spark.read.parquet(str(tmp_path / "docs")), sum(len(row[1]) for row in rows)
+    before = shuffle_files(spark)
+    with changed_settings(spark, {TASK_BYTES: str(text_bytes // 8)}):
+        model = fit_language_model(docs)
+        scores = model.perplexities(docs)
+        found = Counter(scores.collect())
+    assert sum(size for path, size in shuffle_files(spark).items() if path not in before) < text_bytes / 2
+    assert len(found) == 150 and found == Counter(model.perplexities(docs, waves=1).collect())

@@ -91,7 +91,7 @@ def fit_quality_classifier(
         raise ValueError("quantile must be above 0 and at most 1, and tolerance must be positive.")
     held_out = F.pmod(F.xxhash64("text"), F.lit(_HOLD_OUT_ONE_IN)) == 0
     model = fit_language_model(trusted.where(~held_out))
-    scores = checkpoint(model.perplexities(trusted.where(held_out)).select("lang", "perplexity"))
+    scores = checkpoint(model.perplexities(trusted.where(held_out), waves=1).select("lang", "perplexity"))
 
     def limits(rows: DataFrame) -> dict[str | None, float]:
         enough = perplexity_quantiles(rows, quantile).where(F.col("n") >= min_held_out)

@@ -183,3 +183,12 @@ def test_a_large_corpus_is_scored_in_waves_that_leave_no_shuffle_files(spark, tm
         found = Counter(scores.collect())
     assert sum(size for path, size in shuffle_files(spark).items() if path not in before) < text_bytes / 2
     assert len(found) == 150 and found == Counter(model.perplexities(docs, waves=1).collect())
+
+
+def test_fitting_and_classifying_leave_few_shuffle_files(spark):
+    rows = [(doc_id, prose(doc_id % 100, 2000 + doc_id), "en") for doc_id in range(200)]
+    docs, before = spark.createDataFrame(rows, SCHEMA), shuffle_files(spark)
+    judged = fit_quality_classifier(docs).classify(docs)
+    assert len(judged.collect()) == 200
+    left = sum(size for path, size in shuffle_files(spark).items() if path not in before)
+    assert left < sum(len(row[1]) for row in rows) / 2

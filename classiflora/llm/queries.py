@@ -42,15 +42,21 @@ def length_bucket_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of those that have a known shape."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of those that have a known shape.
+
+    A span is a whole match, so that of an assignment begins at its name.
+    """
     kinds = [shape.kind for shape in SHAPES]
 
     def of_kind(*wanted: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*wanted))
 
     def listed(secrets: Column) -> Column:
-        entries = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
-        return F.array_join(entries, ",")
+        def entry(secret: Column, place: Column) -> Column:
+            text = F.concat_ws(":", secret["kind"], secret["match_start"], secret["end"])
+            return F.struct(secret["match_start"], place, text.alias("text"))
+
+        return F.array_join(F.sort_array(F.transform(secrets, entry))["text"], ",")
 
     scanned = SecretScanner().scan(_documents(spark, data_dir))
     return scanned.select(

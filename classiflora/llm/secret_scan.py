@@ -85,7 +85,8 @@ class SecretScanner:
         """The secrets of a text as `start`, `end` (code points), `kind` and, if found that way, `entropy`.
 
         They are sorted by start and then by kind in declared order. Secrets of different kinds can overlap,
-        but a run that several character classes find is given once, as the first of them.
+        but a run that several character classes find is given once, as the first of them. `match_start` is where
+        the whole match begins, such as the name that a secret is assigned to.
         """
         found = [_by_shape(text, shape) for shape in self.shapes]
         if self.classes:
@@ -144,18 +145,27 @@ def peak_entropy(value: Column, characters: CharacterClass) -> Column:
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """The leftmost non-overlapping matches as spans with their `value`. A text without any is read only once."""
+    """The `group` of each leftmost non-overlapping match, as a span with its `value` and its `match_start`.
+
+    A text without any is read only once.
+    """
 
     def locate(values: Column) -> Column:
-        ends = F.slice(split_located(text, pattern), 2, F.size(values))["start"]
-        located = F.zip_with(values, ends, lambda value, end: span(end - F.length(value), end, value=value))
-        return F.when(F.size(values) > 0, located).otherwise(F.array())
+        def between(pieces: Column) -> Column:
+            def match(value: Column, place: Column) -> Column:
+                end = pieces[place + 1]["start"]
+                return span(end - F.length(value), end, value=value, match_start=pieces[place]["end"])
+
+            return F.transform(values, match)
+
+        return F.when(F.size(values) > 0, let(split_located(text, pattern), between)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), group), locate)
 
 
 def _secret(match: Column, kind: str, entropy: Column) -> Column:
-    return span(match["start"], match["end"], kind=F.lit(kind), entropy=entropy.cast("double"))
+    details = {"kind": F.lit(kind), "entropy": entropy.cast("double"), "match_start": match["match_start"]}
+    return span(match["start"], match["end"], **details)
 
 
 def _once_per_span(secrets: Column) -> Column:

@@ -24,9 +24,9 @@ PLAIN_RULES = (
 )
 
 
-def shaped_secrets(text: str) -> list[tuple[str, int, int]]:
+def shaped_secrets(text: str, whole: bool = False) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, length in PLAIN_RULES
         for match in re.finditer(pattern, text)
         if len(match[group]) >= length
@@ -110,12 +110,20 @@ def test_redaction_of_odd_rows(spark):
     assert SecretScanner().scan(table(spark, [])).isEmpty()
 
 
+def test_an_assignment_is_listed_from_its_name(spark, tmp_path):
+    rows = [(1, f"𝄞 Token = '{'ab' * 8}'"), (2, "token=short"), (3, None)]
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {row.doc_id: (row.spans, row.base_sha256) for row in secret_scan(spark, str(tmp_path)).collect()}
+    expected = {1: "assign:2:27,hex:11:27", 2: "", 3: ""}
+    assert found == {doc_id: (spans, hashlib.sha256(spans.encode()).hexdigest()) for doc_id, spans in expected.items()}
+
+
 def test_sample_documents(spark, data_root):
     texts = {doc["doc_id"]: doc["text"] for doc in stored_rows(data_root / "sf0.01", "documents")}
     rows = secret_scan(spark, str(data_root / "sf0.01")).collect()
     assert len(rows) == len(texts) and any(row.n_assign for row in rows)
     for row in rows:
-        expected = shaped_secrets(texts[row.doc_id])
+        expected = shaped_secrets(texts[row.doc_id], whole=True)
         listed = [":".join(map(str, secret)) for secret in expected]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(expected) and set(listed) <= set(row.spans.split(","))

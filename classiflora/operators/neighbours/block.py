@@ -18,6 +18,7 @@ _LEAF_ROWS = 320
 _SPARE_CANDIDATES = 24
 _PENDING_PAIRS = 1 << 22
 _BATCH_VALUES = 1 << 21
+_PARTS_PER_BATCH = 8
 
 
 def read_examples(examples: pa.Table | pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +62,20 @@ class ExampleBlock:
         found = pa.StructArray.from_arrays(list(columns.values()), list(columns))
         return to_lists(found, np.bincount(query, minlength=len(queries)))
 
+    def search_in_parts(self, queries: pa.StructArray, k: int) -> pa.ListArray:
+        """`search` for any number of queries, with the working memory of a few.
+
+        A part holds queries that start in the same leaves, so they still share each leaf's fixed cost.
+        """
+        step, width = self.batch_rows(k) // _PARTS_PER_BATCH + 1, self.points.shape[1]
+        if len(queries) <= step:
+            return self.search(queries, k)
+        starts = range(0, len(queries), step)
+        homes = (self.tree.homes(read_queries(queries.slice(start, step), width, self.tree)[1]) for start in starts)
+        order = np.argsort(np.concatenate(list(homes)))
+        found = pa.concat_arrays([self.search(queries.take(order[start : start + step]), k) for start in starts])
+        return found.take(np.argsort(order))
+
 
 class _Search:
     """One batch of queries, each with a radius that shrinks as near examples turn up."""

@@ -153,9 +153,7 @@ def _search_block(tiles: pa.Table, stored: pa.Table, width: int, k: int) -> tupl
     if not len(queries):
         return queries, pa.array([], pa.list_(_NEIGHBOUR))
     block = ExampleBlock(pa.Table.from_struct_array(single_chunk(stored["examples"]).flatten()), width)
-    step = block.batch_rows(k)
-    found = [block.search(queries.slice(start, step), k) for start in range(0, len(queries), step)]
-    return queries, pa.concat_arrays(found)
+    return queries, block.search_in_parts(queries, k)
 
 
 def _kth_distance(found: pa.ListArray, k: int) -> np.ndarray:

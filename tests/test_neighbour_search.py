@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from classiflora.operators.arrays import from_matrix, to_lists
 from classiflora.operators.features import TooFewExamples
-from classiflora.operators.neighbours import cells
+from classiflora.operators.neighbours import cells, stored_blocks
 from classiflora.operators.neighbours.block import ExampleBlock
 from classiflora.operators.neighbours.cells import divide
 from classiflora.operators.neighbours.index import build_index
@@ -150,3 +153,24 @@ def test_a_block_is_exact_at_any_scale(seed, count, width, k, scale, offset):
     found = ExampleBlock(examples, width).search(asked, k).to_pylist()
     pairs = [[(neighbour["distance"], neighbour["id"]) for neighbour in row] for row in found]
     assert pairs == brute_force_neighbours(queries, points, ids, k)
+
+
+def test_a_busy_block_needs_little_more_memory_than_a_quiet_one():
+    random = np.random.default_rng(5)
+    points, asked = random.normal(size=(2000, 4)), random.normal(size=(200_000, 4))
+
+    def packed(name, features, **fields):
+        columns = {field: np.full(len(features), value) for field, value in fields.items()}
+        rows = pa.record_batch({"features": from_matrix(features), **columns}).to_struct_array()
+        return pa.table({name: to_lists(rows, [len(rows)])})
+
+    block, peaks = packed("examples", points, id=np.arange(2000), label=0, group=0, mark=0), []
+    for count in (25_000, 200_000):
+        tiles = packed("_tile", asked[:count], group=0, skip_from=1, skip_to=0, radius=np.inf, reach=1.0)
+        tracemalloc.start()
+        _, found = stored_blocks._search_block(tiles, block, 4, 1)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 3 * peaks[0]
+    pairs = [[(own["distance"], own["id"]) for own in row] for row in found[::1000].to_pylist()]
+    assert pairs == brute_force_neighbours(asked[::1000], points, np.arange(2000), 1)

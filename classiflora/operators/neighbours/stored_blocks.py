@@ -20,7 +20,7 @@ from classiflora.operators.arrays import restore_nulls, row_bytes, single_chunk,
 from classiflora.operators.distribution import ROW_KEY, checkpoint_measured, cogroup_salted, with_row_key
 from classiflora.operators.neighbours.block import ExampleBlock
 from classiflora.operators.neighbours.cells import CellMap, divide
-from classiflora.session import broadcast_bytes, ship_package
+from classiflora.session import broadcast_bytes, ship_package, task_bytes
 from classiflora.sources.storage import Storage
 
 NEIGHBOURS_TYPE = "array<struct<distance: double, id: long, label: int>>"
@@ -125,7 +125,9 @@ class StoredBlocks:
 
         visits = sum(loads.values())
         per_task = min(block_rows, max(visits // spark.sparkContext.defaultParallelism, 4 * _TILE_QUERIES))
-        too_many = visits * row_bytes(self._cell_map.width, other_columns=8) > broadcast_bytes(spark)
+        # Every Python worker holds its own copy of broadcast queries, beside its blocks.
+        room = min(broadcast_bytes(spark), task_bytes(spark))
+        too_many = visits * row_bytes(self._cell_map.width, other_columns=8) > room
         if too_many or max(loads.values(), default=0) > 2 * per_task:
             return cogroup_salted(tiles, visited, "_block", per_task, search, schema, block_rows, F.size("_tile"))
         waiting = spark.sparkContext.broadcast(tiles.toArrow())

@@ -18,6 +18,7 @@ from classiflora.operators.neighbours.block import ExampleBlock
 from classiflora.operators.neighbours.cells import divide
 from classiflora.operators.neighbours.index import build_index
 from classiflora.operators.neighbours.scope import Scope
+from classiflora.session import TASK_BYTES, changed_settings
 from tests.support import brute_force_neighbours, example_frame
 
 
@@ -174,3 +175,14 @@ def test_a_busy_block_needs_little_more_memory_than_a_quiet_one():
     assert peaks[1] < 3 * peaks[0]
     pairs = [[(own["distance"], own["id"]) for own in row] for row in found[::1000].to_pylist()]
     assert pairs == brute_force_neighbours(asked[::1000], points, np.arange(2000), 1)
+
+
+def test_no_worker_gets_a_copy_of_more_queries_than_a_task_may_hold(spark, tmp_path, monkeypatch):
+    points, queries = np.random.default_rng(6).normal(size=(2, 600, 4))
+    shared, share = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: shared.append(value) or share(value))
+    with changed_settings(spark, {TASK_BYTES: "16000"}):
+        index = build_index(example_frame(spark, points), 1, folder=str(tmp_path / "index"))
+        found = found_pairs(index, example_frame(spark, queries, position=range(600)))
+    assert all(value.nbytes <= 16000 for value in shared if isinstance(value, pa.Table))
+    assert found == brute_force_neighbours(queries, points, np.arange(600), 1)

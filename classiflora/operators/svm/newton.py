@@ -11,8 +11,8 @@ Weights have one column per variant of the machine; variants differ in the rows
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -68,19 +68,32 @@ class Hinges:
         self._dual = self._shortfall / self._radius() * (_WARM_DUAL if start.weights.any() else 0)
 
     def move(self, to: Iterate) -> None:
-        shortfall, radius = 1 - self._rows @ to.weights, self._radius()
+        self._arrive(1 - self._rows @ to.weights, to.width)
+
+    def walk(self, path: Sequence[Iterate]) -> None:
+        """`move` to each iterate in turn, reading the rows only once."""
+        shortfalls = 1 - np.hstack([to.weights for to in path]).T @ self._rows.T
+        self._shortfall, self._dual = np.asfortranarray(self._shortfall), np.asfortranarray(self._dual)
+        for to, shortfall in zip(path, np.split(shortfalls, len(path))):
+            self._arrive(shortfall.T, to.width)
+
+    def _arrive(self, shortfall: np.ndarray, width: float) -> None:
+        radius = self._radius()
         target = self._shortfall / radius + self._bend(radius) * (shortfall - self._shortfall)
         kept = (1 - _DUAL_STEP) * self._dual
         self._dual = np.clip(target, kept - _DUAL_STEP, kept + _DUAL_STEP)
-        self._shortfall, self._width = shortfall, to.width
+        self._shortfall, self._width = shortfall, width
 
     def sums(self) -> Sums:
         radius = self._radius()
         scales, size = np.sqrt(self._counts * self._bend(radius) / 2), self._rows.shape[1]
         curvature = np.zeros((scales.shape[1], size, size))
-        for tile, variant in product(tiles(*self._rows.shape), range(len(curvature))):
-            scaled = self._rows[tile] * scales[tile, variant, None]
-            curvature[variant] += scaled.T @ scaled
+        for variant, scale in enumerate(scales.T):
+            counted = np.flatnonzero(scale)
+            for tile in tiles(len(counted), size):
+                scaled = self._rows.take(counted[tile], 0)
+                scaled *= scale[counted[tile], None]
+                curvature[variant] += scaled.T @ scaled
         return Sums(
             pull=self._rows.T @ (self._counts * (1 + self._shortfall / radius) / 2),
             curvature=curvature,

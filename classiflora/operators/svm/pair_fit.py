@@ -104,8 +104,7 @@ class PairFit:
         Rows keep no state between passes: their dual variables are rebuilt by walking the path.
         """
         hinges = Hinges(signed_rows(self.landmarks.map(points), sign), self._counted(fold), self.path[0])
-        for iterate in self.path[1:]:
-            hinges.move(iterate)
+        hinges.walk(self.path[1:])
         return hinges.sums()
 
     def advance(self, sums: Sums, tolerance: _Tolerance = _FINAL) -> None:

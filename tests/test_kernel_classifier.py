@@ -18,6 +18,7 @@ from classiflora.operators.svm.classifier import KernelSVC, resolve_gamma
 from classiflora.operators.svm.feature_map import RBFFeatureMap
 from classiflora.operators.svm.kernel import rbf
 from classiflora.operators.svm.model import KernelModel
+from classiflora.operators.svm.newton import Hinges, Iterate
 from classiflora.operators.svm.pair_fit import FitOptions, NotConverged
 from classiflora.operators.svm.terms import TermTable
 from classiflora.sources.models import ModelStore
@@ -203,3 +204,15 @@ def test_the_kernel_of_wide_rows_keeps_its_precision(outlier):
     points = np.random.default_rng(1).normal(size=(40, 24))
     points[0] = outlier
     assert rbf(points, points, 1 / 24) == pytest.approx(np.exp(-all_distances(points, points) / 24), abs=1e-9)
+
+
+def test_walking_a_path_at_once_equals_single_moves():
+    random = np.random.default_rng(2)
+    rows, counts = random.normal(size=(300, 9)), random.integers(0, 2, (300, 6))
+    path = [Iterate(random.normal(size=(9, 6)), 0.5**step) for step in range(7)]
+    stepwise, at_once = Hinges(rows, counts, path[0]), Hinges(rows, counts, path[0])
+    for iterate in path[1:]:
+        stepwise.move(iterate)
+    at_once.walk(path[1:])
+    for name, expected in vars(stepwise.sums()).items():
+        assert getattr(at_once.sums(), name) == pytest.approx(expected)

@@ -98,12 +98,12 @@ class PairFit:
         path = [Iterate(weights, _START_WIDTH), Iterate(weights, _FIRST_PASS_WIDTH)]
         return cls(setting.penalty, options.folds, basis, moments, path)
 
-    def sums(self, points: np.ndarray, sign: int, fold: np.ndarray) -> Sums:
-        """One block's share of the next step.
+    def sums(self, rows: np.ndarray, fold: np.ndarray) -> Sums:
+        """One block's share of the next step, from its `signed_rows`.
 
         Rows keep no state between passes: their dual variables are rebuilt by walking the path.
         """
-        hinges = Hinges(signed_rows(self.landmarks.map(points), sign), self._counted(fold), self.path[0])
+        hinges = Hinges(rows, self._counted(fold), self.path[0])
         hinges.walk(self.path[1:])
         return hinges.sums()
 

@@ -14,6 +14,7 @@ import math
 import pickle
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import groupby, islice
 from operator import add
 
 import numpy as np
@@ -25,7 +26,7 @@ from classiflora.functions.numbers import uniform_draw
 from classiflora.operators.arrays import from_matrix, to_lists, to_matrix
 from classiflora.operators.distribution import cached, checkpoint_measured, group_in_tasks, look_up, task_count
 from classiflora.operators.features import TooFewExamples
-from classiflora.operators.svm.newton import Sums
+from classiflora.operators.svm.newton import Sums, signed_rows
 from classiflora.operators.svm.pair_fit import FitOptions, NotConverged, PairFit, Setting
 from classiflora.session import broadcast_bytes, ship_package, task_bytes
 from classiflora.spec import DatasetSpec
@@ -41,6 +42,7 @@ _FAN_IN = 32
 _ROWS_PER_PILOT_TASK = 1 << 15
 _ROWS_PER_PASS_TASK = 1 << 18
 _ROWS_PER_SUM = 2048
+_FITS_AT_ONCE = 16
 
 
 def fit_pairs(
@@ -167,8 +169,8 @@ def _sum_blocks(joined: DataFrame, width: int, tasks: int) -> DataFrame:
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = {}
-        for row in (batch.slice(position, 1) for batch in batches for position in range(len(batch))):
-            keys, sums = row.select([*_PAIR, "part"]).take([0]), _block_sums(row, width)
+        for row, sums in _sums_by_block(batches, width):
+            keys = row.select([*_PAIR, "part"]).take([0])
             pair = tuple(column[0].as_py() for column in keys.columns)
             held[pair] = keys, (held[pair][1] + sums if pair in held else sums)
             if len(held) * sums.curvature.nbytes > held_bytes:
@@ -215,12 +217,28 @@ def _fit_row(keys: pa.Table, fit: PairFit | None) -> pa.Table:
     return pa.table(columns | {name: to_lists(values, [len(values)]) for name, values in lists.items()})
 
 
-def _block_sums(row: pa.RecordBatch, width: int) -> Sums:
-    fit = pickle.loads(row["state"][0].as_buffer())
-    points, fold = row["points"].flatten().to_numpy().reshape(-1, width), row["fold"].flatten().to_numpy()
-    sign = 1 if row["label"][0] == row["class_a"][0] else -1
-    parts = (slice(start, start + _ROWS_PER_SUM) for start in range(0, len(fold), _ROWS_PER_SUM))
-    return reduce(add, (fit.sums(points[part], sign, fold[part]) for part in parts))
+def _sums_by_block(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, Sums]]:
+    """Each joined row with its sums. The fits that meet one block follow each other, and are served together."""
+    rows = (batch.slice(position, 1) for batch in batches for position in range(len(batch)))
+    for _, meeting in groupby(rows, lambda row: row.select(["group", "label", "block"]).to_pylist()):
+        while some := list(islice(meeting, _FITS_AT_ONCE)):
+            yield from zip(some, _block_sums(some, width))
+
+
+def _block_sums(rows: list[pa.RecordBatch], width: int) -> list[Sums]:
+    """Fits that differ only in their penalty have the same landmarks, so the block is mapped once for them."""
+    fits, alike, totals = [pickle.loads(row["state"][0].as_buffer()) for row in rows], {}, {}
+    for place, (row, fit) in enumerate(zip(rows, fits)):
+        sign, (basis, projection, gamma) = 1 if row["label"][0] == row["class_a"][0] else -1, fit.landmarks
+        alike.setdefault((sign, gamma, basis.tobytes(), projection.tobytes()), []).append(place)
+    points, fold = rows[0]["points"].flatten().to_numpy().reshape(-1, width), rows[0]["fold"].flatten().to_numpy()
+    for part in (slice(start, start + _ROWS_PER_SUM) for start in range(0, len(fold), _ROWS_PER_SUM)):
+        for (sign, *_), places in alike.items():
+            mapped = signed_rows(fits[places[0]].landmarks.map(points[part]), sign)
+            for place in places:
+                sums = fits[place].sums(mapped, fold[part])
+                totals[place] = totals[place] + sums if place in totals else sums
+    return [totals[place] for place in range(len(rows))]
 
 
 def _sums_row(keys: pa.Table | pa.RecordBatch, sums: Sums) -> pa.Table | pa.RecordBatch:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -16,10 +17,10 @@ from classiflora.operators.svm import training
 from classiflora.operators.svm.calibration import Sigmoid, estimate_sigmoids, fit_sigmoids
 from classiflora.operators.svm.classifier import KernelSVC, resolve_gamma
 from classiflora.operators.svm.feature_map import RBFFeatureMap
-from classiflora.operators.svm.kernel import rbf
+from classiflora.operators.svm.kernel import Landmarks, rbf
 from classiflora.operators.svm.model import KernelModel
 from classiflora.operators.svm.newton import Hinges, Iterate
-from classiflora.operators.svm.pair_fit import FitOptions, NotConverged
+from classiflora.operators.svm.pair_fit import FitOptions, NotConverged, PairFit, Setting
 from classiflora.operators.svm.terms import TermTable
 from classiflora.sources.models import ModelStore
 from classiflora.sources.tables import SCHEMAS
@@ -216,3 +217,17 @@ def test_walking_a_path_at_once_equals_single_moves():
     at_once.walk(path[1:])
     for name, expected in vars(stepwise.sums()).items():
         assert getattr(at_once.sums(), name) == pytest.approx(expected)
+
+
+def test_a_block_is_mapped_once_for_all_penalties(monkeypatch):
+    points, labels = made_up_flowers(300)
+    pilot = points, np.where(labels == 1, 1, -1), np.zeros(300, int), np.full(300, 2.0)
+    fits = [PairFit.start(*pilot, Setting(penalty, gamma), FitOptions()) for penalty in (1, 2) for gamma in (0.1, 0.25)]
+    block = {"group": [0], "label": [1], "block": [0], "class_a": [1], "points": [points.ravel()], "fold": [pilot[2]]}
+    rows = [pa.record_batch(block | {"state": [pickle.dumps(fit)]}) for fit in fits]
+    alone = [sums for row in rows for _, sums in training._sums_by_block([row], 4)]
+    gammas, plain_map = [], Landmarks.map
+    monkeypatch.setattr(Landmarks, "map", lambda own, points: gammas.append(own.gamma) or plain_map(own, points))
+    for (_, sums), expected in zip(training._sums_by_block(rows, 4), alone, strict=True):
+        assert np.allclose(sums.pull, expected.pull) and np.allclose(sums.curvature, expected.curvature)
+    assert gammas == [0.1, 0.25]
